@@ -1,0 +1,62 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 100_000
+
+# A key is hot from about this many rows. Only the heaviest are listed: any other holds under a
+# thousandth of the table. The list decides how work is spread and never changes a result.
+HOT_KEY_ROWS = 100_000
+_MAX_HOT_KEYS = 1_000
+_SAMPLED_ROWS_OF_HOT_KEY = 50
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow table for broadcast if a count shows it to be small; otherwise it is shuffled as usual."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> Column | None:
+    """A condition that holds for the keys with about ``hot_rows`` rows or more, or ``None`` if there are none.
+
+    It runs one job that counts a thin sample of the key columns.
+    """
+    key_hash = F.xxhash64(*keys)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_rows)
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
+    hot = sampled.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    return key_hash.isin([row.key_hash for row in hot]) if hot else None
+
+
+def salted_join(
+    skewed: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """An equi-join that spreads each hot key of ``skewed`` over all shuffle partitions.
+
+    Use it where rows cannot be aggregated before the join. Adaptive execution does not split a skewed
+    partition when the other side is an aggregate, or inside a stateful stream. Only the hot keys' rows of
+    ``other`` are replicated, and without hot keys this is the plain join.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be salted")
+    is_hot = hot_key_test(skewed, keys, hot_rows)
+    if is_hot is None:
+        return skewed.join(other, list(keys), how)
+
+    salts = int(skewed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The partition id parts exact copies, and unlike a random number it is the same when a task is retried.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *skewed.columns), F.lit(salts))
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return (
+        skewed.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+        .join(other.withColumn("_salt", every_salt), [*keys, "_salt"], how)
+        .drop("_salt")
+    )

@@ -1,0 +1,22 @@
+"""A Spark session for callers that bring none of their own."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+# Stream state grows with the number of consumers, so it is kept off the JVM heap.
+_STREAM_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. Master, sizing and ``spark.checkpoint.dir`` come from the cluster's configuration."""
+    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    for name, value in _STREAM_STATE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
