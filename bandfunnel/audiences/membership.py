@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from bandfunnel.domain import Band
 from bandfunnel.functions.bands import band_place
-from bandfunnel.operators.consumers import band_states, largest_kpis, outset, winning_updates
+from bandfunnel.functions.times import outset
+from bandfunnel.operators.consumers import band_states, largest_kpis, winning_updates
 from bandfunnel.operators.running import Running, hour_slices, with_running
 
 

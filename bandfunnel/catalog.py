@@ -19,6 +19,9 @@ _PACKAGES = (
     "experiments",
     "audiences",
     "reach",
+    "incremental",
+    "streaming",
+    "models",
 )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import STAGES
+from bandfunnel.domain import CONVERTED, STAGES, TARGETED
 from bandfunnel.functions.columns import ColumnOrName
 
 
@@ -40,6 +40,11 @@ def is_stage() -> Column:
     return has_code(*STAGES.values())
 
 
+def group_name() -> Column:
+    """The group that a stage event belongs to: ``targeted`` or ``cg``."""
+    return F.when(has_code(TARGETED, CONVERTED), "targeted").otherwise("cg")
+
+
 def time_of(*codes: int) -> Column:
     """The event's time if it has one of the codes, else null."""
     return F.when(has_code(*codes), F.col("event_ts"))

@@ -20,6 +20,11 @@ def clock_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def outset() -> Column:
+    """A time before that of any event or update."""
+    return clock_literal(datetime.min) - F.lit(timedelta(days=1))
+
+
 def in_window(moment: ColumnOrName, window: TimeWindow) -> Column:
     """Whether the time lies in the window; null for a null time."""
     return as_column(moment).between(clock_literal(window.start), clock_literal(window.end))

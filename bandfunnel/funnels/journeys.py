@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from bandfunnel.domain import CG, CG_CONVERTED, CONVERSION_HORIZON, CONVERTED, TARGETED
 from bandfunnel.functions.columns import as_rows
-from bandfunnel.functions.measures import has_code, time_of
+from bandfunnel.functions.measures import group_name, time_of
 from bandfunnel.functions.times import follows_within, steps_between
-from bandfunnel.operators.filters import filter_not_null
+from bandfunnel.operators.filters import filter_not_null, placed_events
 from bandfunnel.operators.funnel import first_conversions
 from bandfunnel.operators.running import as_of_join, exact_median, first_per_group
 
@@ -17,17 +17,13 @@ _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_MINUTE = 60 * _MICROS_PER_SECOND
 
 
-def _placed(events: DataFrame, *codes: int) -> DataFrame:
-    return filter_not_null(events, "consumer_id", "campaign_name", "event_ts").where(has_code(*codes))
-
-
 def ordered_funnel(events: DataFrame, horizon: timedelta = CONVERSION_HORIZON) -> DataFrame:
     """Per campaign and group: who entered, who then converted within the horizon, and their median delay."""
     group = ["campaign_name", "group_name"]
     member = ["consumer_id", *group]
-    events = events.withColumn("group_name", F.when(has_code(TARGETED, CONVERTED), "targeted").otherwise("cg"))
-    entries = _placed(events, TARGETED, CG).groupBy(*member).agg(F.min("event_ts").alias("entered_ts"))
-    conversions = _placed(events, CONVERTED, CG_CONVERTED).select(*member, F.col("event_ts").alias("converted_ts"))
+    events = events.withColumn("group_name", group_name())
+    entries = placed_events(events, TARGETED, CG).groupBy(*member).agg(F.min("event_ts").alias("entered_ts"))
+    conversions = placed_events(events, CONVERTED, CG_CONVERTED).select(*member, F.col("event_ts").alias("converted_ts"))
 
     converters = filter_not_null(first_conversions(entries, conversions, member, horizon), "converted_ts")
     delays = converters.withColumn("delay", steps_between("entered_ts", "converted_ts", timedelta(microseconds=1)))
@@ -51,8 +47,8 @@ def last_touch_attribution(events: DataFrame, horizon: timedelta = CONVERSION_HO
     Among campaigns that did so at the same moment the conversion's own wins, and otherwise the first by name.
     """
     columns = ["consumer_id", "campaign_name", "event_ts"]
-    conversions = _placed(events, CONVERTED).select(*columns).distinct()
-    touches = _placed(events, TARGETED).select(*columns).distinct().withColumnRenamed("event_ts", "touch_ts")
+    conversions = placed_events(events, CONVERTED).select(*columns).distinct()
+    touches = placed_events(events, TARGETED).select(*columns).distinct().withColumnRenamed("event_ts", "touch_ts")
     first_by_name = touches.groupBy("consumer_id", "touch_ts").agg(F.min("campaign_name").alias("first_campaign"))
     own_touches = touches.withColumn("own_campaign", F.col("campaign_name"))
 
@@ -76,7 +72,7 @@ def contact_frequency_response(events: DataFrame, max_contacts: int = 10) -> Dat
     pair = ["consumer_id", "campaign_name"]
     # One row per distinct contact, and one with a null contact time, which sorts first, for the first conversion.
     steps = (
-        _placed(events, TARGETED, CONVERTED)
+        placed_events(events, TARGETED, CONVERTED)
         .groupBy(*pair, time_of(TARGETED).alias("contact_ts"))
         .agg(F.min(time_of(CONVERTED)).alias("converted_ts"))
     )

@@ -1,14 +1,13 @@
 """Making sense of the consumer table, in which ids repeat, and of its updates."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandfunnel.domain import KPI_NAMES, Band
 from bandfunnel.functions.bands import finite, in_band
-from bandfunnel.functions.times import clock_literal
+from bandfunnel.functions.times import outset
 from bandfunnel.operators.filters import filter_kpi_band
 
 
@@ -46,15 +45,10 @@ def update_is_inside(band: Band, kpi: str = "kpi1") -> Column:
     return F.coalesce(~F.col("is_closed") & in_band(kpi, band), F.lit(False))
 
 
-def outset() -> Column:
-    """A time before any update, at which the consumer table itself takes effect."""
-    return clock_literal(datetime.min) - F.lit(timedelta(days=1))
-
-
 def band_states(consumers: DataFrame, updates: DataFrame, band: Band) -> DataFrame:
     """Whether a consumer ``is_inside`` the band from each ``effective_ts`` on.
 
-    Consumers with any row in the band are inside from the :func:`outset`. Of updates at the same time, the
+    Consumers with any row in the band are inside from the outset. Of updates at the same time, the
     one with the largest ``update_id`` holds.
     """
     changes = updates.groupBy("consumer_id", "effective_ts").agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bandfunnel.domain import Band, TimeWindow
 from bandfunnel.functions.bands import in_band
+from bandfunnel.functions.measures import has_code
 from bandfunnel.functions.times import clock_literal, epoch_millis, in_window
 
 
@@ -41,3 +42,8 @@ def filter_not_null(rows: DataFrame, *columns: str) -> DataFrame:
     for column in columns:
         rows = rows.where(F.col(column).isNotNull())
     return rows
+
+
+def placed_events(events: DataFrame, *codes: int) -> DataFrame:
+    """The events with one of the codes that have a consumer, a campaign and a time."""
+    return filter_not_null(events, "consumer_id", "campaign_name", "event_ts").where(has_code(*codes))

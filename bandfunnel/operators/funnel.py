@@ -32,6 +32,11 @@ def sum_by_key(rows: DataFrame, keys: Sequence[str], counters: Iterable[str] = S
     return rows.groupBy(*keys).agg(*[F.sum(counter).alias(counter) for counter in counters])
 
 
+def add_up_stages(counts: DataFrame) -> DataFrame:
+    """Merge the rows that differ only in their four stage counters, adding those."""
+    return sum_by_key(counts, [name for name in counts.columns if name not in STAGES])
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per consumer, campaign and code."""
     return events.select("consumer_id", "campaign_name", "event_type_id").distinct()
