@@ -40,21 +40,21 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int, ce
     """
     # Of the candidates at one point, only the first few by id can be anyone's neighbours.
     candidates = checkpointed(first_per_group(candidates, ["point"], ["id"], count).drop("place"))
-    tree = candidates.sparkSession.sparkContext.broadcast(_cut_into_cells(candidates, count, cell_size))
+    tree = _cut_into_cells(candidates, count, cell_size)
 
     @F.arrow_udf("bigint")
     def home_cell(points: pa.Array) -> pa.Array:
-        return pa.array(tree.value.home_leaves(_matrix(points)))
+        return pa.array(tree.home_leaves(_matrix(points)))
 
     @F.arrow_udf("array<bigint>")
     def other_cells(points: pa.Array, radii: pa.Array) -> pa.Array:
-        rows, cells = tree.value.other_leaves(_matrix(points), radii.to_numpy())
+        rows, cells = tree.other_leaves(_matrix(points), radii.to_numpy())
         return _lists(rows, cells, len(points))
 
     candidates = candidates.withColumn("cell", home_cell("point"))
     at_home = queries.withColumns({"cell": home_cell("point"), "radius": F.lit(np.inf)})
     found = _search(at_home, candidates, count, cell_size)
-    if len(tree.value.axis) > 1:
+    if len(tree.axis) > 1:
         found = checkpointed(found)
         radius = F.coalesce(F.get("distances", count - 1), F.lit(np.inf))
         away = found.select("id", "point", F.explode(other_cells("point", radius)).alias("cell"), radius.alias("radius"))
