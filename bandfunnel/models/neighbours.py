@@ -84,7 +84,8 @@ def _search(probes: DataFrame, candidates: DataFrame, count: int, probes_per_sea
             count,
         )
         ids = _lists(rows, stored["id"].combine_chunks().take(matches), len(probing))
-        return pa.table([probing["id"], probing["point"], ids, _lists(rows, distances, len(probing))], names=list(columns))
+        points = probing["point"].cast(pa.list_(pa.float64()))
+        return pa.table([probing["id"], points, ids, _lists(rows, distances, len(probing))], names=list(columns))
 
     columns = {"id": "string", "point": "array<double>", "neighbour_ids": "array<string>", "distances": "array<double>"}
     shards = F.broadcast(probes.groupBy("cell").agg(F.ceil(F.count("*") / probes_per_search).alias("shards")))

@@ -1,14 +1,17 @@
 """Helpers for comparing results and reading plans."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from bandfunnel.settings import HOT_KEY_ROWS, MAX_BROADCAST_BYTES
 from bandfunnel.sources.tables import SCHEMAS
 
+# Settings under which small tables take the paths meant for large ones.
+AS_IF_LARGE = {HOT_KEY_ROWS.name: "12", MAX_BROADCAST_BYTES.name: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _DUCKDB_TYPES = {
     "VARCHAR": "string",
     "DOUBLE": "double",
@@ -44,9 +47,8 @@ def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)], [
-        value is None for value in row
-    ]
+    floats = [(True, 0) if math.isnan(value) else (False, value) for value in row if isinstance(value, float)]
+    return exact, floats, [value is None for value in row]
 
 
 def _same_value(left, right) -> bool:
@@ -78,14 +80,9 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with views of its own and some settings changed."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
