@@ -7,7 +7,8 @@ from bandfunnel.domain import Band
 from bandfunnel.functions.bands import band_place
 from bandfunnel.functions.times import outset
 from bandfunnel.operators.consumers import band_states, largest_kpis, winning_updates
-from bandfunnel.operators.running import Running, hour_slices, with_running
+from bandfunnel.operators.running import Running, with_running
+from bandfunnel.operators.skew import time_slices
 
 
 def band_membership_periods(consumers: DataFrame, updates: DataFrame, band: Band) -> DataFrame:
@@ -18,15 +19,15 @@ def band_membership_periods(consumers: DataFrame, updates: DataFrame, band: Band
     key, is_inside = ["consumer_id"], F.col("is_inside")
     # The states inside the band that share their next exit form one period.
     next_exit = {"to_ts": Running(F.min, F.when(~is_inside, F.col("effective_ts")), backward=True)}
-    states = band_states(consumers, updates, band)
+    slices = time_slices(updates, key, "effective_ts")
     periods = (
-        with_running(states, key, ["effective_ts"], hour_slices("effective_ts"), next_exit, keep=is_inside)
+        with_running(band_states(consumers, updates, band), key, ["effective_ts"], slices, next_exit, keep=is_inside)
         .groupBy("consumer_id", "to_ts")
-        .agg(F.min("effective_ts").alias("from_ts"))
+        .agg(F.min("effective_ts").alias("effective_ts"))
     )
-    numbered = with_running(periods, key, ["from_ts"], hour_slices("from_ts"), {"period_no": Running(F.sum, F.lit(1))})
+    numbered = with_running(periods, key, ["effective_ts"], slices, {"period_no": Running(F.sum, F.lit(1))})
     return numbered.select(
-        "consumer_id", F.col("period_no").cast("int"), F.nullif("from_ts", outset()).alias("from_ts"), "to_ts"
+        "consumer_id", F.col("period_no").cast("int"), F.nullif("effective_ts", outset()).alias("from_ts"), "to_ts"
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandfunnel.audits import coverage, deliveries
+from bandfunnel.audits import coverage, deliveries, pressure
 from bandfunnel.domain import STANDARD_BAND, STANDARD_WINDOW
 from bandfunnel.sources.archive import line_tables
 from bandfunnel.sources.tables import Tables
@@ -28,3 +28,8 @@ def funnel_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's events by whether the funnel counts them, and if not, why."""
     tables = Tables(spark, data_dir)
     return coverage.funnel_loss_audit(tables.events, tables.consumers, STANDARD_BAND, STANDARD_WINDOW)
+
+
+def contact_cap_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's contacts that took a consumer past three in seven days, to show who over-contacts."""
+    return pressure.contact_cap_breaches(Tables(spark, data_dir).events)

@@ -1,6 +1,7 @@
 """What the queries of this package return, stated in DuckDB SQL."""
 
 from bandfunnel.functions.sql import END, EVENT_COLUMNS, IN_WINDOW, IS_STAGE
+from bandfunnel.funnels.sql import distinct_moments
 
 EXPORT_FILE_AUDIT = """
 WITH lines AS (
@@ -21,7 +22,8 @@ FROM measured GROUP BY ALL
 
 LATE_EVENT_RESTATEMENT = f"""
 WITH arrivals AS (
-    SELECT {EVENT_COLUMNS}, min(received_ts) AS arrived FROM campaign_events WHERE {IS_STAGE} AND {IN_WINDOW} GROUP BY ALL
+    SELECT {EVENT_COLUMNS}, min(received_ts) AS arrived
+    FROM campaign_events WHERE {IS_STAGE} AND {IN_WINDOW} GROUP BY ALL
 )
 SELECT campaign_name, event_type_id, count(*) FILTER (arrived <= {END}) AS at_close,
        count(*) FILTER (arrived <= {END} + INTERVAL 24 HOURS) AS after_1_day,
@@ -57,3 +59,13 @@ SELECT campaign_name, count(*) AS event_count, count(*) FILTER (fate = 1) AS no_
        count(*) FILTER (fate = 6) AS counted
 FROM fates GROUP BY ALL
 """
+
+CONTACT_CAP_BREACHES = f"""
+WITH contacts AS (
+    SELECT *, count(*) OVER (PARTITION BY consumer_id ORDER BY event_ts RANGE INTERVAL 168 HOURS PRECEDING) AS recent
+    FROM {distinct_moments(5)}
+)
+SELECT campaign_name, count(*) AS contacts, count(*) FILTER (recent > 3) AS breaches,
+       count(DISTINCT consumer_id) FILTER (recent > 3) AS consumers
+FROM contacts GROUP BY ALL
+"""

@@ -1,4 +1,4 @@
-"""The vocabulary shared by every job: event codes, KPI bands, time windows and funnel kinds."""
+"""The vocabulary shared by every job: event codes, KPI bands, time windows and funnels."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ class Band:
 
 @dataclass(frozen=True)
 class TimeWindow:
-    """A range of wall-clock times, both ends included."""
+    """A range of wall-clock times, both ends included. A reversed one holds no time."""
 
     start: datetime
     end: datetime
@@ -46,11 +46,6 @@ class TimeWindow:
         if self.start.tzinfo or self.end.tzinfo:
             raise ValueError("event times carry no zone, so the ends of a window must carry none")
 
-    @property
-    def is_empty(self) -> bool:
-        """Whether the window is reversed, and so holds no time."""
-        return self.start > self.end
-
     def whole_days(self) -> TimeWindow:
         """The window widened to the whole of its first and last calendar day."""
         return TimeWindow(datetime.combine(self.start, time.min), datetime.combine(self.end, time.max))
@@ -70,9 +65,19 @@ class FunnelKind:
     whole_days: bool = False
     unique: bool = False
 
-    def effective_window(self, window: TimeWindow) -> TimeWindow:
-        """The exact times that this kind of funnel covers when it is asked for ``window``."""
-        return window.whole_days() if self.whole_days else window
+
+@dataclass(frozen=True)
+class Funnel:
+    """One funnel report: its kind, the band that chooses its audience and the window that chooses its events."""
+
+    kind: FunnelKind
+    band: Band
+    window: TimeWindow
+
+    @property
+    def exact_window(self) -> TimeWindow:
+        """The times that the funnel covers: its window, widened to whole days if its kind counts those."""
+        return self.window.whole_days() if self.kind.whole_days else self.window
 
 
 BY_TIME = FunnelKind("kpi2")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from bandfunnel.domain import CG, KPI_NAMES, TARGETED, Band, TimeWindow
 from bandfunnel.functions.bands import slab_number
 from bandfunnel.functions.columns import as_rows
-from bandfunnel.functions.measures import has_code, population_stddev, snap_to_zero
+from bandfunnel.functions.measures import has_code, population_stddev, snap_to_zero, time_of
 from bandfunnel.operators.consumers import audience_members, largest_kpis
-from bandfunnel.operators.filters import filter_not_null, filter_time_window
+from bandfunnel.operators.filters import filter_time_window, placed_events
 from bandfunnel.operators.funnel import participation
-from bandfunnel.operators.joins import salted_join
-from bandfunnel.operators.running import Running, hour_slices, with_ranks, with_running
+from bandfunnel.operators.running import Running, with_ranks, with_running
+from bandfunnel.operators.skew import time_slices
 
 # The leading bits of a random draw cut each slab into 16,384 slices of equal expected size.
 _DRAW_SLICE_BITS = 14
@@ -50,12 +50,12 @@ def control_group_balance(events: DataFrame, consumers: DataFrame, kpis: Sequenc
         return F.struct(F.count(value).alias("n"), F.avg(value).alias("mean"), population_stddev(value).alias("spread"))
 
     members = participation(events.where(has_code(TARGETED, CG))).join(largest_kpis(consumers, kpis), "consumer_id")
-    per_kpi = as_rows({"kpi_name": kpi, "test": moments(kpi, "targeted"), "control": moments(kpi, "cg")} for kpi in kpis)
+    per_kpi = [{"kpi_name": kpi, "test": moments(kpi, "targeted"), "control": moments(kpi, "cg")} for kpi in kpis]
     test, control = F.col("test"), F.col("control")
     pooled_spread = F.sqrt((test.spread**2 + control.spread**2) / 2)
     return (
         members.groupBy("campaign_name")
-        .agg(per_kpi)
+        .agg(as_rows(per_kpi))
         .where((test.n > 0) & (control.n > 0))
         .select(
             "campaign_name",
@@ -71,27 +71,20 @@ def control_group_balance(events: DataFrame, consumers: DataFrame, kpis: Sequenc
 
 def control_group_contamination(events: DataFrame, window: TimeWindow) -> DataFrame:
     """The control members who were targeted at or after being held out, by that campaign or by others."""
-    pair = ["consumer_id", "campaign_name"]
-    events = filter_not_null(filter_time_window(events, window), *pair)
-    contacts = events.where(has_code(TARGETED)).select(*pair, "event_ts")
-    held_out = events.where(has_code(CG)).groupBy(*pair).agg(F.min("event_ts").alias("held_out_ts"))
-
-    own = (
-        salted_join(contacts, held_out, pair)
-        .where(F.col("event_ts") >= F.col("held_out_ts"))
-        .groupBy(*pair)
-        .agg(F.count_distinct("event_ts").alias("own_contacts"))
-    )
-    timeline = held_out.withColumn("event_ts", F.col("held_out_ts")).unionByName(
-        contacts.distinct().drop("campaign_name"), allowMissingColumns=True
+    key = ["consumer_id"]
+    events = placed_events(filter_time_window(events, window), TARGETED, CG)
+    # One row per distinct contact, and one without a contact time for the first holding out.
+    steps = events.groupBy(*key, "campaign_name", time_of(TARGETED).alias("contact_ts")).agg(
+        F.min("event_ts").alias("event_ts")
     )
-    is_contact = F.col("held_out_ts").isNull()
-    from_then_on = {"contacts": Running(F.sum, F.when(is_contact, 1), backward=True)}
-    counted = with_running(timeline, ["consumer_id"], ["event_ts"], hour_slices("event_ts"), from_then_on, ~is_contact)
-    return (
-        counted.where(F.col("contacts") > 0)
-        .join(own, pair, "left")
-        .fillna(0, ["own_contacts"])
-        .withColumn("other_contacts", F.col("contacts") - F.col("own_contacts"))
-        .select("campaign_name", "consumer_id", "held_out_ts", "own_contacts", "other_contacts")
+    is_contact = F.col("contact_ts").isNotNull()
+    from_then_on = Running(F.sum, is_contact.cast("int"), backward=True)
+    counters = {"contacts": from_then_on, "own_contacts": from_then_on._replace(within=("campaign_name",))}
+    held_out = with_running(steps, key, ["event_ts"], time_slices(events, key, "event_ts"), counters, keep=~is_contact)
+    return held_out.where(F.col("contacts") > 0).select(
+        "campaign_name",
+        "consumer_id",
+        F.col("event_ts").alias("held_out_ts"),
+        "own_contacts",
+        (F.col("contacts") - F.col("own_contacts")).alias("other_contacts"),
     )

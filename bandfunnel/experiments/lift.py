@@ -85,8 +85,9 @@ def best_band_per_campaign(
         F.greatest(*[F.when(value >= bound, bound) for bound in bounds]).alias("bound_below"),
         F.least(*[F.when(value <= bound, bound) for bound in bounds]).alias("bound_above"),
     )
+    members = participation(events).join(bracketed, "consumer_id")
     in_bands = (
-        sum_by_key(participation(events).join(bracketed, "consumer_id"), ["campaign_name", "bound_below", "bound_above"])
+        sum_by_key(members, ["campaign_name", "bound_below", "bound_above"])
         .select("*", as_rows({"band_min": low, "band_max": high} for low, high in combinations(bounds, 2)))
         .where((F.col("band_min") <= F.col("bound_below")) & (F.col("bound_above") <= F.col("band_max")))
     )

@@ -59,7 +59,8 @@ FROM matched GROUP BY campaign_name
 
 BEST_BAND_PER_CAMPAIGN = f"""
 WITH bands AS (
-    SELECT low::DOUBLE AS band_min, unnest(range(low + 10, 101, 10))::DOUBLE AS band_max FROM range(0, 100, 10) AS r(low)
+    SELECT low::DOUBLE AS band_min, unnest(range(low + 10, 101, 10))::DOUBLE AS band_max
+    FROM range(0, 100, 10) AS r(low)
 ),
 sizes AS (
     SELECT campaign_name, band_min, band_max, {GROUP_COUNTS}
@@ -68,5 +69,6 @@ sizes AS (
 )
 SELECT *, (converted * cg - targeted * cg_converted) / cg AS extra_conversions
 FROM sizes WHERE targeted >= 10 AND cg >= 10
-QUALIFY row_number() OVER (PARTITION BY campaign_name ORDER BY extra_conversions DESC, band_max - band_min, band_min) = 1
+WINDOW best_first AS (PARTITION BY campaign_name ORDER BY extra_conversions DESC, band_max - band_min, band_min)
+QUALIFY row_number() OVER best_first = 1
 """

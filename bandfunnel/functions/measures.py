@@ -60,6 +60,11 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def stage_totals(count: str) -> list[Column]:
+    """One counter per stage, from rows that hold a code and a count."""
+    return [total(F.when(has_code(code), F.col(count))).alias(stage) for stage, code in STAGES.items()]
+
+
 def snap_to_zero(value: Column, tolerance: float = 1e-12) -> Column:
     """0 for a difference that is only rounding noise, otherwise the value."""
     return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)

@@ -10,6 +10,10 @@ from bandfunnel.functions.columns import ColumnOrName, as_column
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 _CSV_LINE = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
+# A line in which no value holds a comma or a quote. Nearly all are such, and plain splitting is faster.
+_SIMPLE_FIELD = r'(?:"[^",]*+"|[^",]*+)'
+_SIMPLE_LINE = rf"^{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
+
 
 def strip_quotes(line: ColumnOrName) -> Column:
     """The text without any of its double quotes."""
@@ -41,14 +45,14 @@ def field_at(fields: ColumnOrName, position: int) -> Column:
 
 
 def split_quoted_fields(line: ColumnOrName) -> Column:
-    """The fields of a line under CSV quoting, still in their quotes.
+    """The fields of a line under CSV quoting; :func:`unquote` gives the value of each.
 
     The result is null if a quoted field is unclosed or has text after its closing quote. Spark's CSV
     reader repairs such lines without notice, which would let cut-off values through.
     """
     line = as_column(line)
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(line.rlike(_CSV_LINE), fields)
+    return F.when(line.rlike(_SIMPLE_LINE), split_fields(strip_quotes(line))).when(line.rlike(_CSV_LINE), fields)
 
 
 def unquote(field: Column) -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from bandfunnel.domain import TimeWindow
 from bandfunnel.functions.columns import ColumnOrName, as_column
 
+MICROSECOND = timedelta(microseconds=1)
+
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -67,6 +69,6 @@ def epoch_millis(moment: ColumnOrName, zone: str = "UTC") -> Column:
     A time that occurs twice takes the earlier instant. A time that the clocks skip takes the offset in
     force before the change.
     """
-    if zone != "UTC":
-        moment = F.convert_timezone(F.lit(zone), F.lit("UTC"), moment)
-    return F.unix_millis(F.timestamp_micros(steps_since_epoch(moment, timedelta(microseconds=1))))
+    # Unlike convert_timezone, to_utc_timestamp looks the zone up once instead of for every row.
+    as_if_utc = F.timestamp_micros(steps_since_epoch(moment, MICROSECOND))
+    return F.unix_millis(as_if_utc if zone == "UTC" else F.to_utc_timestamp(as_if_utc, zone))

@@ -1,25 +1,29 @@
 """The funnel by slab, by definition, and for an audience that changes."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import BY_DAY, BY_TIME, CONVERTED, TARGETED, UNIQUE, Band, TimeWindow
-from bandfunnel.functions.bands import in_band
+from bandfunnel.domain import BY_DAY, BY_TIME, CONVERTED, TARGETED, UNIQUE, Band, Funnel, TimeWindow
 from bandfunnel.functions.measures import has_code, is_stage
-from bandfunnel.functions.times import in_window
-from bandfunnel.operators.consumers import band_states
-from bandfunnel.operators.filters import filter_day_window, filter_time_window
-from bandfunnel.operators.funnel import audience_funnel, participation, pivot_event_counts, sum_by_key
+from bandfunnel.functions.times import clock_literal
+from bandfunnel.operators.consumers import band_states, count_listings
+from bandfunnel.operators.filters import filter_time_window
+from bandfunnel.operators.funnel import (
+    audience_funnel,
+    funnels_side_by_side,
+    participation,
+    pivot_event_counts,
+    sum_by_key,
+)
 from bandfunnel.operators.running import as_of_join, first_per_group
 from bandfunnel.operators.segments import slab_members
+from bandfunnel.operators.skew import time_slices
 
 
 def funnel_by_slab(events: DataFrame, consumers: DataFrame, slabs: DataFrame, window: TimeWindow) -> DataFrame:
     """Each campaign's funnel within each slab of the slab table, from one pass over the events."""
-    members = slab_members(consumers, slabs)
-    return audience_funnel(filter_time_window(events, window), members, audience_by=["segment_id"])
+    listings = count_listings(slab_members(consumers, slabs), "segment_id")
+    return audience_funnel(filter_time_window(events, window), listings)
 
 
 def top_campaigns_per_slab(
@@ -41,7 +45,8 @@ def top_campaigns_per_slab(
         .where(F.col("targeted") >= min_targeted)
         .withColumn("conversion_rate", F.col("converted") / F.col("targeted"))
     )
-    best = first_per_group(rates, ["segment_id"], [F.desc("conversion_rate"), F.desc("targeted"), "campaign_name"], places)
+    preference = [F.desc("conversion_rate"), F.desc("targeted"), "campaign_name"]
+    best = first_per_group(rates, ["segment_id"], preference, places)
     return best.select("segment_id", "place", "campaign_name", "targeted", "converted", "conversion_rate")
 
 
@@ -52,33 +57,23 @@ def funnel_variants_compared(
 
     ``by_time`` and ``by_day`` use ``band``; ``by_consumer``, which counts distinct consumers, ``unique_band``.
     """
-    activity = (
-        filter_day_window(events, window)
-        .where(is_stage())
-        .groupBy("consumer_id", "campaign_name", "event_type_id")
-        .agg(F.count("*").alias("on_days"), F.count_if(in_window("event_ts", window)).alias("in_window"))
-    )
     variants = {
-        "by_time": (F.col("in_window"), in_band(BY_TIME.kpi, band)),
-        "by_day": (F.col("on_days"), in_band(BY_DAY.kpi, band)),
-        "by_consumer": (F.least("in_window", F.lit(1)), in_band(UNIQUE.kpi, unique_band)),
+        "by_time": Funnel(BY_TIME, band, window),
+        "by_day": Funnel(BY_DAY, band, window),
+        "by_consumer": Funnel(UNIQUE, unique_band, window),
     }
-    listings = consumers.groupBy("consumer_id").agg(
-        *[F.count_if(is_listed).alias(f"{name}_listings") for name, (_, is_listed) in variants.items()]
-    )
-    return (
-        activity.join(listings, "consumer_id")
-        .groupBy("campaign_name", "event_type_id")
-        .agg(*[F.sum(counted * F.col(f"{name}_listings")).alias(name) for name, (counted, _) in variants.items()])
-        .where(F.greatest(*variants) > 0)
-    )
+    return funnels_side_by_side(events.where(is_stage()), consumers, variants).where(F.greatest(*variants) > 0)
 
 
 def funnel_as_of_kpi(
     events: DataFrame, consumers: DataFrame, updates: DataFrame, band: Band, window: TimeWindow
 ) -> DataFrame:
     """Each campaign's funnel over the events whose consumer was in the band at the time of the event."""
-    moments = pivot_event_counts(filter_time_window(events, window), ["consumer_id", "campaign_name", "event_ts"])
-    effective = filter_time_window(updates, TimeWindow(datetime.min, window.end), "effective_ts")
-    matched = as_of_join(moments, band_states(consumers, effective, band), ["consumer_id"], "event_ts", "effective_ts")
+    key = ["consumer_id"]
+    events = filter_time_window(events, window)
+    updates = updates.where(F.col("effective_ts") <= clock_literal(window.end))
+    slices = time_slices(events.select(key).unionByName(updates.select(key)), key, "event_ts")
+
+    moments = pivot_event_counts(events, [*key, "campaign_name", "event_ts"])
+    matched = as_of_join(moments, band_states(consumers, updates, band), key, "event_ts", "effective_ts", slices)
     return sum_by_key(matched.where("is_inside"), ["campaign_name"])

@@ -1,36 +1,32 @@
 """Reports that depend on the order of a consumer's events. Events without a campaign or a time are ignored."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import CG, CG_CONVERTED, CONVERSION_HORIZON, CONVERTED, TARGETED
+from bandfunnel.domain import CONVERSION_HORIZON, CONVERTED, TARGETED
 from bandfunnel.functions.columns import as_rows
-from bandfunnel.functions.measures import group_name, time_of
-from bandfunnel.functions.times import follows_within, steps_between
+from bandfunnel.functions.measures import time_of, total
+from bandfunnel.functions.times import MICROSECOND, clock_literal, steps_between
 from bandfunnel.operators.filters import filter_not_null, placed_events
-from bandfunnel.operators.funnel import first_conversions
-from bandfunnel.operators.running import as_of_join, exact_median, first_per_group
+from bandfunnel.operators.funnel import group_entries
+from bandfunnel.operators.running import exact_median, first_per_group
+from bandfunnel.sources.scratch import checkpointed
 
 _MICROS_PER_SECOND = 1_000_000
-_MICROS_PER_MINUTE = 60 * _MICROS_PER_SECOND
 
 
 def ordered_funnel(events: DataFrame, horizon: timedelta = CONVERSION_HORIZON) -> DataFrame:
     """Per campaign and group: who entered, who then converted within the horizon, and their median delay."""
     group = ["campaign_name", "group_name"]
-    member = ["consumer_id", *group]
-    events = events.withColumn("group_name", group_name())
-    entries = placed_events(events, TARGETED, CG).groupBy(*member).agg(F.min("event_ts").alias("entered_ts"))
-    conversions = placed_events(events, CONVERTED, CG_CONVERTED).select(*member, F.col("event_ts").alias("converted_ts"))
-
-    converters = filter_not_null(first_conversions(entries, conversions, member, horizon), "converted_ts")
-    delays = converters.withColumn("delay", steps_between("entered_ts", "converted_ts", timedelta(microseconds=1)))
-    medians = exact_median(delays, group, "delay", slices=F.floor(F.col("delay") / _MICROS_PER_MINUTE))
+    delay = steps_between("entered_ts", "converted_ts", MICROSECOND).alias("delay")
+    delays = checkpointed(group_entries(events, horizon).groupBy(*group, delay).agg(F.count("*").alias("copies")))
+    minutes = F.floor(F.col("delay") / (60 * _MICROS_PER_SECOND))
+    medians = exact_median(filter_not_null(delays, "delay"), group, "delay", slices=minutes)
     return (
-        entries.groupBy(*group)
-        .agg(F.count("entered_ts").alias("entered"))
+        delays.groupBy(*group)
+        .agg(F.sum("copies").alias("entered"))
         .join(medians, group, "left")
         .select(
             *group,
@@ -41,27 +37,31 @@ def ordered_funnel(events: DataFrame, horizon: timedelta = CONVERSION_HORIZON) -
     )
 
 
-def last_touch_attribution(events: DataFrame, horizon: timedelta = CONVERSION_HORIZON) -> DataFrame:
-    """Credit each conversion to the campaign that last targeted the consumer within the horizon, if any did.
+def conversion_curve(events: DataFrame, observed_until: datetime, days: int = 14) -> DataFrame:
+    """Per campaign and group, the share of members who have converted by the end of each day since entering.
 
-    Among campaigns that did so at the same moment the conversion's own wins, and otherwise the first by name.
+    It is the Kaplan-Meier estimate: a member is ``at_risk`` on a day if they have not converted before it
+    and all of that day lies before ``observed_until``. So a running campaign is not marked down for members
+    who have had no time to convert. Days on which nobody is at risk have no row.
     """
-    columns = ["consumer_id", "campaign_name", "event_ts"]
-    conversions = placed_events(events, CONVERTED).select(*columns).distinct()
-    touches = placed_events(events, TARGETED).select(*columns).distinct().withColumnRenamed("event_ts", "touch_ts")
-    first_by_name = touches.groupBy("consumer_id", "touch_ts").agg(F.min("campaign_name").alias("first_campaign"))
-    own_touches = touches.withColumn("own_campaign", F.col("campaign_name"))
-
-    in_time = follows_within("event_ts", "touch_ts", horizon)
-    return (
-        as_of_join(conversions, first_by_name, ["consumer_id"], "event_ts", "touch_ts")
-        .join(own_touches, ["consumer_id", "campaign_name", "touch_ts"], "left")
-        .select(
-            *columns,
-            F.when(in_time, F.coalesce("own_campaign", "first_campaign")).alias("touch_campaign"),
-            F.when(in_time, F.col("touch_ts")).alias("touch_ts"),
-        )
+    group, day = ["campaign_name", "group_name"], timedelta(days=1)
+    conversion_day = steps_between("entered_ts", "converted_ts", day) + 1
+    last_day = F.least(conversion_day, steps_between("entered_ts", clock_literal(observed_until), day), F.lit(days))
+    exits = (
+        group_entries(events, days * day)
+        .groupBy(*group, last_day.cast("int").alias("last_day"))
+        .agg(F.count("*").alias("members"), F.count_if(conversion_day == last_day).alias("converters"))
+    )
+    converted = F.when(F.col("day_no") == F.col("last_day"), F.col("converters"))
+    by_day = (
+        exits.where(F.col("last_day") >= 1)
+        .withColumn("day_no", F.explode(F.sequence(F.lit(1), "last_day")))
+        .groupBy(*group, "day_no")
+        .agg(F.sum("members").alias("at_risk"), total(converted).alias("converted"))
     )
+    remaining = 1 - F.col("converted") / F.col("at_risk")
+    log_remaining = F.sum(F.ln(remaining)).over(Window.partitionBy(*group).orderBy("day_no"))
+    return by_day.withColumn("converted_share", F.when(remaining == 0, 1.0).otherwise(1 - F.exp(log_remaining)))
 
 
 def contact_frequency_response(events: DataFrame, max_contacts: int = 10) -> DataFrame:

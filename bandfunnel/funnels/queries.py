@@ -1,9 +1,12 @@
 """The standard funnel reports, over a folder of tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bandfunnel.domain import STANDARD_BAND, STANDARD_WINDOW, WIDE_BAND
-from bandfunnel.funnels import breakdowns, journeys, trends
+from bandfunnel.funnels import attribution, breakdowns, journeys, trends
 from bandfunnel.sources.tables import Tables
 
 
@@ -55,7 +58,24 @@ def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversion with the campaign that last contacted the consumer."""
-    return journeys.last_touch_attribution(Tables(spark, data_dir).events)
+    return attribution.last_touch_attribution(Tables(spark, data_dir).events)
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's credit when a conversion is shared among all contacts of the 14 days before it."""
+    return attribution.multi_touch_attribution(Tables(spark, data_dir).events)
+
+
+def conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each group's conversions build up over 14 days, as far as the latest load shows."""
+    events = Tables(spark, data_dir).events
+    (latest_load,) = events.agg(F.max("received_ts")).first()
+    return journeys.conversion_curve(events, observed_until=latest_load or datetime.min)
+
+
+def converter_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's first-time converters convert again in the weeks after."""
+    return trends.converter_cohorts(Tables(spark, data_dir).events)
 
 
 def contact_frequency_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,11 @@ def entries_with_conversion(entry_code: int, conversion_code: int, hours: int =
     )"""
 
 
+_GROUP_ENTRIES = f"""(
+SELECT *, 'targeted' AS group_name FROM {entries_with_conversion(5, 15)}
+UNION ALL SELECT *, 'cg' FROM {entries_with_conversion(30, 32)}
+)"""
+
 FUNNEL_BY_SLAB = f"""
 SELECT segment_id, campaign_name, {counters()}
 FROM campaign_events JOIN {SLAB_MEMBERS} USING (consumer_id) WHERE {IN_WINDOW} GROUP BY ALL
@@ -39,11 +44,9 @@ WITH rates AS (
     FROM {memberships(IN_WINDOW)} JOIN (SELECT DISTINCT segment_id, consumer_id FROM {SLAB_MEMBERS}) USING (consumer_id)
     WHERE has_5 GROUP BY segment_id, campaign_name HAVING targeted >= 20
 )
-SELECT segment_id,
-       (row_number() OVER (PARTITION BY segment_id ORDER BY conversion_rate DESC, targeted DESC, campaign_name))::INTEGER
-           AS place,
-       campaign_name, targeted, converted, conversion_rate
-FROM rates QUALIFY place <= 3
+SELECT segment_id, (row_number() OVER best_first)::INTEGER AS place, campaign_name, targeted, converted, conversion_rate
+FROM rates WINDOW best_first AS (PARTITION BY segment_id ORDER BY conversion_rate DESC, targeted DESC, campaign_name)
+QUALIFY place <= 3
 """
 
 FUNNEL_VARIANTS_COMPARED = f"""
@@ -102,11 +105,7 @@ FROM (SELECT *, event_day + unnest(range(14))::INTEGER AS last_day FROM {_DATED}
 ORDERED_FUNNEL = f"""
 SELECT campaign_name, group_name, count(*) AS entered, count(converted_ts) AS converted,
        median((epoch_us(converted_ts) - epoch_us(entered_ts)) / 1e6) AS median_delay_seconds
-FROM (
-    SELECT *, 'targeted' AS group_name FROM {entries_with_conversion(5, 15)}
-    UNION ALL SELECT *, 'cg' FROM {entries_with_conversion(30, 32)}
-)
-GROUP BY ALL
+FROM {_GROUP_ENTRIES} GROUP BY ALL
 """
 
 LAST_TOUCH_ATTRIBUTION = f"""
@@ -134,3 +133,43 @@ SELECT n::INTEGER AS contact_no, count(level) AS reached, count(converted_ts) FI
        converted / nullif(reached, 0) AS conversion_rate
 FROM range(1, 11) AS numbers(n) LEFT JOIN pairs ON level >= n GROUP BY n
 """
+
+MULTI_TOUCH_ATTRIBUTION = f"""
+WITH shares AS (
+    SELECT t.*, 1 / count(*) OVER (PARTITION BY c.consumer_id, c.campaign_name, c.event_ts) AS share
+    FROM {distinct_moments(15)} AS c JOIN {distinct_moments(5)} AS t
+      ON t.consumer_id = c.consumer_id AND t.event_ts BETWEEN c.event_ts - INTERVAL 336 HOURS AND c.event_ts
+),
+credits AS (SELECT consumer_id, campaign_name, event_ts, sum(share) AS credit FROM shares GROUP BY ALL)
+SELECT campaign_name, count(*) AS contacts, count(credit) AS assisting_contacts,
+       coalesce(sum(credit), 0) AS credited_conversions
+FROM {distinct_moments(5)} LEFT JOIN credits USING (consumer_id, campaign_name, event_ts) GROUP BY ALL
+"""
+
+CONVERSION_CURVE = f"""
+WITH member_days AS (
+    SELECT *, entered_ts + to_days(day_no) AS day_end
+    FROM (SELECT *, unnest(range(1, 15))::INTEGER AS day_no FROM {_GROUP_ENTRIES})
+),
+days AS (
+    SELECT campaign_name, group_name, day_no, count(*) AS at_risk, count(*) FILTER (converted_ts < day_end) AS converted
+    FROM member_days
+    WHERE day_end <= (SELECT max(received_ts) FROM campaign_events)
+      AND (converted_ts IS NULL OR converted_ts >= day_end - INTERVAL 1 DAY)
+    GROUP BY ALL
+)
+SELECT *, 1 - product(1 - converted / at_risk) OVER so_far AS converted_share
+FROM days WINDOW so_far AS (PARTITION BY campaign_name, group_name ORDER BY day_no)
+"""
+
+CONVERTER_COHORTS = f"""
+WITH conversions AS (
+    SELECT consumer_id, date_trunc('week', event_day)::DATE AS week_start FROM {_DATED} WHERE event_type_id = 15
+),
+members AS (SELECT consumer_id, min(week_start) AS cohort_week FROM conversions GROUP BY ALL),
+cohorts AS (SELECT cohort_week, count(*) AS size FROM members GROUP BY ALL)
+SELECT cohort_week, ((week_start - cohort_week) // 7)::INTEGER AS weeks_later,
+       count(DISTINCT consumer_id) AS converters, converters / size AS cohort_share
+FROM conversions JOIN members USING (consumer_id) JOIN cohorts USING (cohort_week)
+GROUP BY cohort_week, weeks_later, size
+"""

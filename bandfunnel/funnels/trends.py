@@ -1,14 +1,16 @@
-"""Funnels over time. Every window here runs over one row per calendar day, never over events."""
+"""Funnels over time. Every window here runs over one row per calendar day or week, never over events."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import STAGES
+from bandfunnel.domain import CONVERTED, STAGES
 from bandfunnel.functions.measures import has_code, is_stage
 from bandfunnel.functions.times import event_day, week_start
 from bandfunnel.operators.filters import filter_not_null
 from bandfunnel.operators.funnel import pivot_event_counts, sum_by_key
 
+_WORD_BITS = 64
+
 
 def _dated_stage_events(events: DataFrame) -> DataFrame:
     return filter_not_null(events, "event_ts").where(is_stage()).withColumn("event_day", event_day("event_ts"))
@@ -61,23 +63,53 @@ def weekly_unique_totals(events: DataFrame) -> DataFrame:
     )
 
 
+def converter_cohorts(events: DataFrame) -> DataFrame:
+    """Group consumers by the week of their first conversion, and count those who convert in each later week.
+
+    ``weeks_later`` 0 is the whole cohort. A week in which none of a cohort converts has no row.
+    """
+    weeks = (
+        filter_not_null(events, "event_ts")
+        .where(has_code(CONVERTED))
+        .select("consumer_id", week_start("event_ts").alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("consumer_id")))
+    )
+    return (
+        weeks.groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+        .agg(F.count("*").alias("converters"))
+        .withColumn("cohort_share", F.col("converters") / F.max("converters").over(Window.partitionBy("cohort_week")))
+    )
+
+
 def rolling_unique_funnel(events: DataFrame, days: int = 14) -> DataFrame:
     """Each campaign's exact funnel of distinct consumers in the ``days`` days up to each ``last_day``.
 
-    A day on which a consumer was seen counts them until it leaves the window or they are seen again. These
-    spans do not overlap, so they can be added up per campaign before they are spread over their days.
+    An event counts its consumer in the windows that end on its day and on the following ones. These windows
+    are bits in a word for each block of 64 days, so one aggregation merges all events of a consumer, and
+    equal words are counted before they are spread over their days.
     """
-    keys = ["consumer_id", "campaign_name", "event_type_id"]
-    next_day = F.lead("event_day").over(Window.partitionBy(*keys).orderBy("event_day"))
-    spans = (
+    first, block_start = F.unix_date("event_day"), F.col("block_start")
+    last = first + (days - 1)
+    blocks = F.sequence(first - F.pmod(first, _WORD_BITS), last, F.lit(_WORD_BITS))
+    covered = (
         _dated_stage_events(events)
-        .select(*keys, "event_day")
-        .distinct()
-        .withColumn("span_days", F.least(F.date_diff(next_day, "event_day"), F.lit(days)))
+        .withColumn("block_start", F.explode(blocks))
+        .groupBy("consumer_id", "campaign_name", "event_type_id", "block_start")
+        .agg(F.bit_or(_bit_range(first - block_start, last - block_start)).alias("windows"))
     )
-    covered = (
-        pivot_event_counts(spans, ["campaign_name", "event_day", "span_days"])
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.col("span_days") - 1)))
-        .withColumn("last_day", F.date_add("event_day", "days_later"))
+    by_day = (
+        pivot_event_counts(covered, ["campaign_name", "block_start", "windows"])
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.bit_get("windows", "bit") == 1)
+        .withColumn("last_day", F.date_from_unix_date(block_start + F.col("bit")))
     )
-    return sum_by_key(covered, ["campaign_name", "last_day"])
+    return sum_by_key(by_day, ["campaign_name", "last_day"])
+
+
+def _bit_range(lowest: Column, highest: Column) -> Column:
+    """A word with the bits from ``lowest`` to ``highest`` set, as far as it has them."""
+    ones = F.lit(-1).cast("bigint")
+    from_lowest = F.call_function("shiftleft", ones, F.greatest(lowest, F.lit(0)))
+    to_highest = F.call_function("shiftrightunsigned", ones, F.greatest(_WORD_BITS - 1 - highest, F.lit(0)))
+    return from_lowest.bitwiseAND(to_highest)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandfunnel.functions.times import event_day
+from bandfunnel.functions.times import event_day, week_start
 from bandfunnel.operators.filters import filter_not_null
 from bandfunnel.operators.funnel import FUNNEL_SCHEMA, add_up_stages, audience_funnel
-from bandfunnel.sources.stored import DailyTable, Load
-from bandfunnel.sources.views import persisted
+from bandfunnel.sources.scratch import persisted
+from bandfunnel.sources.stored import DatedTable, Load
 
 _EVENT_COLUMNS = ("consumer_id", "campaign_name", "event_ts", "event_type_id")
 _EVENT_STORE_SCHEMA = (
@@ -20,7 +20,7 @@ class EventStore:
     """Every event once, with its first arrival and the number of times that it was delivered."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = DailyTable(spark, path, _EVENT_STORE_SCHEMA)
+        self.table = DatedTable(spark, path, _EVENT_STORE_SCHEMA, "event_day")
 
     def merge(self, load: Load, events: DataFrame) -> None:
         """Merge a load of deliveries into the days on which its events happened."""
@@ -44,17 +44,21 @@ class EventStore:
 
 
 class DailyFunnelStore:
-    """Each campaign's funnel by day, for an audience."""
+    """Each campaign's funnel by day, for an audience. The counts are few, so they are stored by week."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = DailyTable(spark, path, f"event_day date, {FUNNEL_SCHEMA}")
+        self.table = DatedTable(spark, path, f"event_day date, {FUNNEL_SCHEMA}, week_start date", "week_start")
 
-    def merge(self, load: Load, events: DataFrame, audience: DataFrame) -> None:
-        """Add a load's counts to the stored ones; earlier loads are not read again."""
+    def merge(self, load: Load, events: DataFrame, listings: DataFrame) -> None:
+        """Add a load's counts to the stored ones; earlier loads are not read again.
+
+        Args:
+            listings: The audience, from :func:`~bandfunnel.operators.consumers.band_listings`.
+        """
         dated = filter_not_null(events, "event_ts").withColumn("event_day", event_day("event_ts"))
-        with persisted(audience_funnel(dated, audience, by=["event_day", "campaign_name"])) as counts:
-            self.table.merge(load, counts, add_up_stages)
+        with persisted(audience_funnel(dated, listings, by=["event_day", "campaign_name"])) as counts:
+            self.table.merge(load, counts.withColumn("week_start", week_start("event_day")), add_up_stages)
 
     def read(self) -> DataFrame:
-        """The stored counts. Filter on ``event_day`` to read a range of days alone."""
-        return self.table.read()
+        """The stored counts."""
+        return self.table.read().drop("week_start")

@@ -6,8 +6,8 @@ from bandfunnel.domain import STANDARD_BAND
 from bandfunnel.incremental.consumers import ConsumerStore
 from bandfunnel.incremental.events import DailyFunnelStore, EventStore
 from bandfunnel.incremental.loads import cut_into_loads
-from bandfunnel.operators.consumers import audience_rows
-from bandfunnel.sources.scratch import scratch_path
+from bandfunnel.operators.consumers import band_listings
+from bandfunnel.sources.scratch import persisted, scratch_path
 from bandfunnel.sources.tables import Tables
 
 
@@ -24,10 +24,10 @@ def upsert_consumer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_funnel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard audience's daily funnel after all loads, with late events counted on their own days."""
     tables = Tables(spark, data_dir)
-    audience = audience_rows(tables.consumers, STANDARD_BAND)
     store = DailyFunnelStore(spark, scratch_path(spark, "daily-funnel"))
-    for load, events in cut_into_loads(tables.events, "received_ts"):
-        store.merge(load, events, audience)
+    with persisted(band_listings(tables.consumers, STANDARD_BAND)) as listings:
+        for load, events in cut_into_loads(tables.events, "received_ts"):
+            store.merge(load, events, listings)
     return store.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from bandfunnel.domain import KPI_NAMES, Band
-from bandfunnel.functions.bands import band_place, in_band
+from bandfunnel.functions.bands import band_place
 from bandfunnel.functions.measures import kpi_stats
 from bandfunnel.sources.tables import constant_table
 
@@ -15,6 +15,7 @@ _TRIMMED_SCHEMA = (
     "kpi_name string, rounds int, removed_count bigint, "
     "kpi_count bigint, kpi_sum double, kpi_min double, kpi_max double, kpi_avg double, kpi_stddev double"
 )
+_NO_VALUES = Row(kpi_count=0, kpi_sum=0.0, kpi_min=None, kpi_max=None, kpi_avg=None, kpi_stddev=None)
 
 
 def kpi_band_crosstab(consumers: DataFrame, band: Band, kpis: Sequence[str] = ("kpi1", "kpi2")) -> DataFrame:
@@ -35,13 +36,11 @@ def trimmed_kpi_band(
     removed how many values. A cut is one scan of the KPIs that still change, and returns only their
     statistics.
     """
-    bands = dict.fromkeys(kpis, Band(-float_info.max, float_info.max))
-    original = _stats_within(consumers, bands)
+    original = _stats_within(consumers, dict.fromkeys(kpis, Band(-float_info.max, float_info.max)))
     remaining, cuts = dict(original), dict.fromkeys(kpis, 0)
 
     for _ in range(max_cuts):
-        bands = {kpi: _core(remaining[kpi], deviations) for kpi in bands}
-        bands = {kpi: band for kpi, band in bands.items() if band is not None}
+        bands = {kpi: core for kpi in kpis if (core := _core(remaining[kpi], deviations))}
         if not bands:
             break
         remaining |= _stats_within(consumers, bands)
@@ -52,8 +51,13 @@ def trimmed_kpi_band(
 
 
 def _stats_within(consumers: DataFrame, bands: Mapping[str, Band]) -> dict[str, Row]:
-    kept = consumers.select(*[F.when(in_band(kpi, band), F.col(kpi)).alias(kpi) for kpi, band in bands.items()])
-    return kept.agg(*[F.struct(*kpi_stats(kpi)).alias(kpi) for kpi in bands]).first().asDict()
+    # With the bounds in arrays, every cut runs the same generated code instead of compiling its own.
+    low = F.get(F.lit([band.low for band in bands.values()]), "position")
+    high = F.get(F.lit([band.high for band in bands.values()]), "position")
+    values = consumers.select(F.posexplode(F.array(*bands)).alias("position", "value"))
+    kept = values.where(F.col("value").between(low, high))
+    stats = dict(kept.groupBy("position").agg(F.struct(*kpi_stats("value"))).collect())
+    return {kpi: stats.get(position, _NO_VALUES) for position, kpi in enumerate(bands)}
 
 
 def _core(stats: Row, deviations: float) -> Band | None:

@@ -41,7 +41,8 @@ def kpi_histogram(consumers: DataFrame, kpis: Sequence[str], width: float = 10.0
     Slab -1 holds the negative values, and slab ``slabs`` those beyond the last full slab.
     """
     bounded = F.least(F.greatest("kpi_value", F.lit(-width)), F.lit(width * (slabs + 0.5)))
-    counts = finite_kpi_values(consumers, kpis).groupBy("kpi_name", slab_number(bounded, width).alias("slab_no")).count()
+    slab_no = slab_number(bounded, width).alias("slab_no")
+    counts = finite_kpi_values(consumers, kpis).groupBy("kpi_name", slab_no).count()
     every_slab = constant_table(
         consumers.sparkSession, product(kpis, range(-1, slabs + 1)), "kpi_name string, slab_no int"
     )
@@ -57,7 +58,8 @@ def kpi_histogram(consumers: DataFrame, kpis: Sequence[str], width: float = 10.0
 def kpi_decile_slabs(consumers: DataFrame, kpis: Sequence[str] = KPI_NAMES) -> DataFrame:
     """Cut each KPI into ten slabs of nearly equal size by exact rank; equal values share a slab."""
     counts = finite_kpi_values(consumers, kpis).groupBy("kpi_name", "kpi_value").agg(F.count("*").alias("copies"))
-    ranked = with_ranks(range_sliced(counts, ["kpi_name", "kpi_value"]), ["kpi_name"], ["kpi_value"], "slice_no", "copies")
+    sliced = range_sliced(counts, ["kpi_name", "kpi_value"])
+    ranked = with_ranks(sliced, ["kpi_name"], ["kpi_value"], "slice_no", "copies")
     decile = F.expr("10 * weight_before div group_weight + 1").cast("int")
     return (
         ranked.groupBy("kpi_name", decile.alias("decile"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bandfunnel.domain import STANDARD_BAND
-from bandfunnel.kpis import bands, distribution
+from bandfunnel.kpis import bands, distribution, drift
 from bandfunnel.sources.tables import Tables
 
 
@@ -40,3 +40,9 @@ def kpi_band_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 def trimmed_kpi_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """An outlier-free band for each KPI, from repeated cuts at three standard deviations."""
     return bands.trimmed_kpi_band(Tables(spark, data_dir).consumers)
+
+
+def kpi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each KPI's distribution has moved since the snapshot, to tell when bands need choosing anew."""
+    tables = Tables(spark, data_dir)
+    return drift.kpi_drift(tables.consumers, tables.updates)

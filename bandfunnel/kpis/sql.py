@@ -1,7 +1,7 @@
 """What the queries of this package return, stated in DuckDB SQL."""
 
 from bandfunnel.functions.sql import KPI_COLUMNS, WIDE_FIELDS, finite, number, place, stats, summary
-from bandfunnel.operators.sql import FINITE_KPI_VALUES
+from bandfunnel.operators.sql import FINITE_KPI_VALUES, WINNING_UPDATES
 
 KPI_PROFILE = f"""
 WITH fields AS (
@@ -51,3 +51,21 @@ SELECT {place("kpi1")} AS kpi1_place, {place("kpi2")} AS kpi2_place,
        count(*) AS row_count, count(DISTINCT consumer_id) AS consumer_count
 FROM consumers GROUP BY ALL
 """
+
+KPI_DRIFT = f"""
+WITH snapshot AS (SELECT consumer_id, kpi_name, max(kpi_value) AS kpi_value FROM {FINITE_KPI_VALUES} GROUP BY ALL),
+sides AS (
+    SELECT kpi_name, kpi_value, 0 AS side FROM snapshot
+    UNION ALL SELECT kpi_name, kpi_value, 1 FROM snapshot ANTI JOIN kpi_updates USING (consumer_id)
+    UNION ALL SELECT kpi_name, kpi_value, 1 FROM {WINNING_UPDATES} UNPIVOT (kpi_value FOR kpi_name IN ({KPI_COLUMNS}))
+    WHERE NOT is_closed AND isfinite(kpi_value)
+),
+shares AS (
+    SELECT *, sum(1 - side) OVER up_to / nullif(sum(1 - side) OVER whole, 0) AS share_before,
+           sum(side) OVER up_to / nullif(sum(side) OVER whole, 0) AS share_after
+    FROM sides WINDOW whole AS (PARTITION BY kpi_name), up_to AS (PARTITION BY kpi_name ORDER BY kpi_value)
+)
+SELECT kpi_name, count(*) FILTER (side = 0) AS count_before, count(*) FILTER (side = 1) AS count_after,
+       max(abs(share_before - share_after)) AS ks_distance
+FROM shares GROUP BY ALL
+"""

@@ -34,9 +34,9 @@ def consumer_kpi_clusters(consumers: DataFrame, segments: int = 5, tolerance: fl
 
 
 def _sample(points: DataFrame, seed: int) -> np.ndarray:
-    one_in = points.count() // _SEEDING_POINTS + 1
-    drawn = points.where(F.pmod(F.xxhash64(F.lit(seed), "consumer_id"), F.lit(one_in)) == 0)
-    return np.array(sorted(drawn.select(*KPI_NAMES).collect()))
+    """A fixed number of points to try the starts on, the same however the points are partitioned."""
+    shuffled = points.orderBy(F.xxhash64(F.lit(seed), "consumer_id"))
+    return np.array(shuffled.limit(_SEEDING_POINTS).select(*KPI_NAMES).collect())
 
 
 def _best_start(sample: np.ndarray, segments: int, rng: np.random.Generator) -> np.ndarray:
@@ -56,7 +56,8 @@ def _best_start(sample: np.ndarray, segments: int, rng: np.random.Generator) ->
                 centres[label] = sample[labels == label].mean(axis=0)
         return centres
 
-    return min((run() for _ in range(_SEEDING_STARTS)), key=lambda centres: squared_distances(centres).min(axis=1).sum())
+    runs = [run() for _ in range(_SEEDING_STARTS)]
+    return min(runs, key=lambda centres: squared_distances(centres).min(axis=1).sum())
 
 
 def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -92,7 +93,7 @@ def _refine(points: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndar
 
         previous, centres = centres, centres.copy()
         if empty := set(range(len(centres))) - {row.segment_id for row in found}:
-            gap, *farthest = _assigned(points, centres).select("gap", *KPI_NAMES).orderBy(F.desc("gap"), *KPI_NAMES).first()
+            gap, *farthest = _assigned(points, centres).agg(F.max(F.struct("gap", *KPI_NAMES))).first()[0]
             if gap == 0:
                 return centres
             previous, centres[min(empty)] = None, farthest

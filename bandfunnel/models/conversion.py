@@ -58,7 +58,7 @@ def campaign_cases(events: DataFrame, consumers: DataFrame, horizon: timedelta)
         *pair, group_name().alias("group_name"), F.col("event_ts").alias("converted_ts")
     )
     return (
-        entries.join(first_conversions(entries, conversions, member, horizon).drop("entered_ts"), member, "left")
+        first_conversions(entries, conversions, member, horizon)
         .select(*member, "entered_ts", F.col("converted_ts").isNotNull().cast("int").alias("converted"))
         .join(complete_profiles(consumers), "consumer_id")
     )

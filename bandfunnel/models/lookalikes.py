@@ -21,9 +21,11 @@ def lookalike_audience(events: DataFrame, consumers: DataFrame, window: TimeWind
     conversions = F.count_if(has_code(CONVERTED) & in_window("event_ts", window))
     participants = events.where(is_stage()).groupBy("consumer_id").agg(conversions.alias("conversions"))
 
-    points = profiles.join(participants, "consumer_id", "left").select(
-        F.col("consumer_id").alias("id"), point.alias("point"), "conversions"
+    is_converter, is_candidate = F.col("conversions") > 0, F.col("conversions").isNull()
+    points = checkpointed(
+        profiles.join(participants, "consumer_id", "left")
+        .where(is_converter | is_candidate)
+        .select(F.col("consumer_id").alias("id"), point.alias("point"), "conversions")
     )
-    converters = checkpointed(points.where(F.col("conversions") > 0).drop("conversions"))
-    candidates = points.where(F.col("conversions").isNull()).drop("conversions")
+    converters, candidates = (points.where(role).drop("conversions") for role in (is_converter, is_candidate))
     return nearest_neighbours(converters, candidates, count).toDF("consumer_id", "place", "lookalike_id", "distance")

@@ -17,6 +17,7 @@ from bandfunnel.models import kdtree
 from bandfunnel.models.kdtree import KdTree, nearest
 from bandfunnel.operators.running import first_per_group
 from bandfunnel.sources.scratch import checkpointed
+from bandfunnel.sources.tables import constant_table
 
 # The code that runs in tasks travels with them, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(kdtree)
@@ -40,7 +41,10 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int, ce
     """
     # Of the candidates at one point, only the first few by id can be anyone's neighbours.
     candidates = checkpointed(first_per_group(candidates, ["point"], ["id"], count).drop("place"))
-    tree = _cut_into_cells(candidates, count, cell_size)
+    candidate_count = candidates.count()
+    if candidate_count == 0:
+        return constant_table(queries.sparkSession, [], "id string, place int, neighbour_id string, distance double")
+    tree = _cut_into_cells(candidates, count, max(cell_size, candidate_count // _MAX_CELLS))
 
     @F.arrow_udf("bigint")
     def home_cell(points: pa.Array) -> pa.Array:
@@ -57,18 +61,18 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int, ce
     if len(tree.axis) > 1:
         found = checkpointed(found)
         radius = F.coalesce(F.get("distances", count - 1), F.lit(np.inf))
-        away = found.select("id", "point", F.explode(other_cells("point", radius)).alias("cell"), radius.alias("radius"))
+        away = found.withColumn("radius", radius).withColumn("cell", F.explode(other_cells("point", "radius")))
         found = found.unionByName(_search(away, candidates, count, cell_size))
 
     pairs = found.select("id", F.inline(F.arrays_zip("neighbour_ids", "distances")).alias("neighbour_id", "distance"))
-    return first_per_group(pairs, ["id"], ["distance", "neighbour_id"], count).select("id", "place", "neighbour_id", "distance")
+    ranked = first_per_group(pairs, ["id"], ["distance", "neighbour_id"], count)
+    return ranked.select("id", "place", "neighbour_id", "distance")
 
 
-def _cut_into_cells(candidates: DataFrame, count: int, cell_size: int) -> KdTree:
-    rows_per_cell = max(cell_size, candidates.count() // _MAX_CELLS)
+def _cut_into_cells(candidates: DataFrame, count: int, rows_per_cell: int) -> KdTree:
+    """The borders of the cells, from a sample. They spread the work and have no bearing on the result."""
     sample_per_cell = max(min(_SAMPLE_PER_CELL, rows_per_cell), 2 * count)
-    one_in = max(rows_per_cell // sample_per_cell, 1)
-    sample = candidates.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).select("point").toArrow()
+    sample = candidates.select("point").sample(min(1.0, sample_per_cell / rows_per_cell), seed=0).toArrow()
     return KdTree(_matrix(sample["point"].combine_chunks()), count, sample_per_cell)
 
 
@@ -88,9 +92,12 @@ def _search(probes: DataFrame, candidates: DataFrame, count: int, probes_per_sea
         return pa.table([probing["id"], points, ids, _lists(rows, distances, len(probing))], names=list(columns))
 
     columns = {"id": "string", "point": "array<double>", "neighbour_ids": "array<string>", "distances": "array<double>"}
+    # One row per cell, so _MAX_CELLS bounds this broadcast.
     shards = F.broadcast(probes.groupBy("cell").agg(F.ceil(F.count("*") / probes_per_search).alias("shards")))
     point = F.col("point").cast(columns["point"])
-    spread = probes.join(shards, "cell").select("cell", F.pmod(F.xxhash64("id"), "shards").alias("shard"), "id", point, "radius")
+    spread = probes.join(shards, "cell").select(
+        "cell", F.pmod(F.xxhash64("id"), "shards").alias("shard"), "id", point, "radius"
+    )
     copied = candidates.join(shards, "cell").select(
         "cell", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "id", point
     )

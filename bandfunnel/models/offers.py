@@ -17,8 +17,8 @@ from bandfunnel.models.features import KpiScale
 from bandfunnel.models.linear import fit_log_odds, probability
 from bandfunnel.operators.consumers import largest_kpis
 from bandfunnel.operators.filters import filter_not_null
-from bandfunnel.operators.joins import salted_join
 from bandfunnel.operators.running import Running, first_per_group, range_sliced, with_running
+from bandfunnel.operators.skew import salted_join
 from bandfunnel.sources.scratch import checkpointed
 
 # The borders of the propensity tiers in log-odds: about 5%, 12%, 27% and 50%.
@@ -57,7 +57,7 @@ def next_campaign_offers(events: DataFrame, consumers: DataFrame, count: int = 3
     rated = checkpointed(profiles.select("consumer_id", log_odds.alias("log_odds")).withColumn("tier", tier))
     cases = checkpointed(cases.join(rated, "consumer_id"))
 
-    appeal = range_sliced(_campaign_appeal(cases).withColumn("demerit", -F.col("appeal")), ["tier", "demerit", "campaign_name"])
+    appeal = checkpointed(_ranked_within_tiers(_campaign_appeal(cases)))
     explained = salted_join(cases, appeal, ["campaign_name", "tier"])
     records = _residuals(explained, ["consumer_id"], F.col("log_odds") + F.col("appeal"))
     inclined = rated.join(records, "consumer_id", "left").select(
@@ -104,13 +104,20 @@ def _campaign_appeal(cases: DataFrame) -> DataFrame:
     )
 
 
-def _shortlists(consumers: DataFrame, history: DataFrame, appeal: DataFrame, count: int) -> DataFrame:
+def _ranked_within_tiers(appeal: DataFrame) -> DataFrame:
+    """Add ``rank``, from 1 for each tier's most appealing campaign."""
+    order = ["demerit", "campaign_name"]
+    sliced = range_sliced(appeal.withColumn("demerit", -F.col("appeal")), ["tier", *order])
+    ranked = with_running(sliced, ["tier"], order, "slice_no", {"rank": Running(F.sum, F.lit(1))})
+    return ranked.drop("demerit", "slice_no")
+
+
+def _shortlists(consumers: DataFrame, history: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     """Pair each consumer with as many of their tier's best campaigns as they have had, plus ``count``.
 
     That is sure to include their best new ones, and it grows with the history instead of with consumers
     times campaigns.
     """
-    ranking = with_running(appeal, ["tier"], ["demerit", "campaign_name"], "slice_no", {"rank": Running(F.sum, F.lit(1))})
     ranks_needed = F.coalesce("count", F.lit(0)) + count
     wanted = consumers.join(history.groupBy("consumer_id").count(), "consumer_id", "left").select(
         *consumers.columns, F.explode(F.sequence(F.lit(1), ranks_needed)).alias("rank")

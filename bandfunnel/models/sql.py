@@ -9,7 +9,9 @@ WITH logs AS (
     SELECT consumer_id, kpi_name, sign(max(kpi_value)) * ln(1 + abs(max(kpi_value))) AS x
     FROM {FINITE_KPI_VALUES} GROUP BY consumer_id, kpi_name QUALIFY count(*) OVER (PARTITION BY consumer_id) = 6
 ),
-scales AS (SELECT kpi_name, avg(x) AS mean, stddev_pop(x) AS deviation, min(x) = max(x) AS is_constant FROM logs GROUP BY ALL)
+scales AS (
+    SELECT kpi_name, avg(x) AS mean, stddev_pop(x) AS deviation, min(x) = max(x) AS is_constant FROM logs GROUP BY ALL
+)
 SELECT consumer_id, list(CASE WHEN is_constant THEN 0 ELSE (x - mean) / deviation END ORDER BY kpi_name) AS point
 FROM logs JOIN scales USING (kpi_name) GROUP BY ALL
 )"""

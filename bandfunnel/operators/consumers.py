@@ -26,6 +26,11 @@ def count_listings(audience: DataFrame, *by: str) -> DataFrame:
     return audience.groupBy("consumer_id", *by).agg(F.count("*").alias("listings"))
 
 
+def band_listings(consumers: DataFrame, band: Band, kpi: str = "kpi1") -> DataFrame:
+    """:func:`count_listings` of the rows in a band."""
+    return count_listings(filter_kpi_band(consumers, band, kpi))
+
+
 def largest_kpis(consumers: DataFrame, kpis: Sequence[str] = KPI_NAMES) -> DataFrame:
     """Each consumer once, with the largest finite value of each KPI, or null where they have none."""
     return consumers.groupBy("consumer_id").agg(*[F.max(finite(kpi)).alias(kpi) for kpi in kpis])
@@ -54,5 +59,5 @@ def band_states(consumers: DataFrame, updates: DataFrame, band: Band) -> DataFra
     changes = updates.groupBy("consumer_id", "effective_ts").agg(
         F.max_by(update_is_inside(band), "update_id").alias("is_inside")
     )
-    members = audience_members(consumers, band)
-    return changes.unionByName(members.select("consumer_id", outset().alias("effective_ts"), F.lit(True).alias("is_inside")))
+    members = audience_members(consumers, band).select("consumer_id")
+    return changes.unionByName(members.withColumns({"effective_ts": outset(), "is_inside": F.lit(True)}))

@@ -2,16 +2,19 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import CG, CG_CONVERTED, CONVERTED, STAGES, TARGETED, Band, FunnelKind, TimeWindow
-from bandfunnel.functions.measures import has_code, is_stage, stage_counts
-from bandfunnel.functions.times import follows_within
-from bandfunnel.operators.consumers import audience_rows, count_listings
-from bandfunnel.operators.filters import filter_not_null, filter_time_window
-from bandfunnel.operators.joins import salted_join
+from bandfunnel.domain import CG, CG_CONVERTED, CONVERTED, STAGES, TARGETED, Funnel
+from bandfunnel.functions.bands import in_band
+from bandfunnel.functions.measures import group_name, has_code, is_stage, stage_counts
+from bandfunnel.functions.times import follows_within, in_window
+from bandfunnel.operators.consumers import band_listings
+from bandfunnel.operators.filters import filter_not_null, filter_time_window, placed_events
+from bandfunnel.operators.skew import salt_hot_keys, salted_join
 
 STAGE_COLUMNS = ", ".join(f"{stage} bigint" for stage in STAGES)
 FUNNEL_SCHEMA = f"campaign_name string, {STAGE_COLUMNS}"
@@ -47,20 +50,13 @@ def join_audience(events: DataFrame, audience: DataFrame) -> DataFrame:
     return salted_join(events, audience, ["consumer_id"])
 
 
-def paired_counts(unique: Column | bool = False) -> list[Column]:
-    """Aggregates that turn consumers' stage counts and ``listings`` into counts of event-listing pairs."""
-    return [
-        F.sum(F.when(F.lit(unique), F.least(stage, F.lit(1))).otherwise(F.col(stage)) * F.col("listings")).alias(stage)
-        for stage in STAGES
-    ]
+def _pair_count(events: str, listings: str, unique: bool) -> Column:
+    """The aggregate that turns each consumer's numbers of events and of audience rows into their pairs."""
+    return F.sum((F.least(events, F.lit(1)) if unique else F.col(events)) * F.col(listings))
 
 
 def audience_funnel(
-    events: DataFrame,
-    audience: DataFrame,
-    by: Sequence[str] = ("campaign_name",),
-    audience_by: Sequence[str] = (),
-    unique: bool = False,
+    events: DataFrame, listings: DataFrame, by: Sequence[str] = ("campaign_name",), unique: bool = False
 ) -> DataFrame:
     """Count by stage the pairs of an event and an audience row of the same consumer.
 
@@ -68,24 +64,48 @@ def audience_funnel(
     so a house account reaches the join as one row per campaign, however many events it has.
 
     Args:
+        listings: The audience, from :func:`count_listings`. Any further columns of it break the report down.
         by: The columns of ``events`` to report by.
-        audience_by: The columns of ``audience`` to report by.
         unique: Count a consumer's events once per stage and group. Repeated audience rows still multiply.
     """
     return (
-        count_listings(audience, *audience_by)
-        .join(pivot_event_counts(events, ["consumer_id", *by]), "consumer_id")
-        .groupBy(*audience_by, *by)
-        .agg(*paired_counts(unique))
+        listings.join(pivot_event_counts(events, ["consumer_id", *by]), "consumer_id")
+        .groupBy(*[name for name in listings.columns if name not in ("consumer_id", "listings")], *by)
+        .agg(*[_pair_count(stage, "listings", unique).alias(stage) for stage in STAGES])
     )
 
 
-def campaign_funnel(
-    events: DataFrame, consumers: DataFrame, kind: FunnelKind, band: Band, window: TimeWindow
-) -> DataFrame:
-    """Each campaign's funnel for the consumers in a band and the events in a window."""
-    in_window = filter_time_window(events, kind.effective_window(window))
-    return audience_funnel(in_window, audience_rows(consumers, band, kind.kpi), unique=kind.unique)
+def campaign_funnel(events: DataFrame, consumers: DataFrame, funnel: Funnel) -> DataFrame:
+    """Each campaign's four stage counts for the funnel's audience and window."""
+    listings = band_listings(consumers, funnel.band, funnel.kind.kpi)
+    return audience_funnel(filter_time_window(events, funnel.exact_window), listings, unique=funnel.kind.unique)
+
+
+def funnels_side_by_side(events: DataFrame, consumers: DataFrame, funnels: Mapping[str, Funnel]) -> DataFrame:
+    """Several funnels from one pass over each table: a row per campaign and code, and a column per funnel.
+
+    Each distinct window and audience is one more counter on the rows that are joined, so a further funnel
+    widens the rows but adds none.
+    """
+    windows = {funnel.exact_window: f"events_{name}" for name, funnel in funnels.items()}
+    audiences = {(funnel.kind.kpi, funnel.band): f"listings_{name}" for name, funnel in funnels.items()}
+
+    def count_by(rows: DataFrame, keys: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+        wanted = rows.where(reduce(or_, conditions.values()))
+        return wanted.groupBy(*keys).agg(*[F.count_if(holds).alias(name) for name, holds in conditions.items()])
+
+    def pairs(funnel: Funnel) -> Column:
+        return _pair_count(windows[funnel.exact_window], audiences[funnel.kind.kpi, funnel.band], funnel.kind.unique)
+
+    by = ["campaign_name", "event_type_id"]
+    in_windows = {name: in_window("event_ts", window) for window, name in windows.items()}
+    in_audiences = {name: in_band(kpi, band) for (kpi, band), name in audiences.items()}
+    return (
+        count_by(events, ["consumer_id", *by], in_windows)
+        .join(count_by(consumers, ["consumer_id"], in_audiences), "consumer_id")
+        .groupBy(*by)
+        .agg(*[pairs(funnel).alias(name) for name, funnel in funnels.items()])
+    )
 
 
 def campaign_audiences(events: DataFrame) -> DataFrame:
@@ -116,15 +136,26 @@ def participation(events: DataFrame) -> DataFrame:
 
 
 def first_conversions(entries: DataFrame, conversions: DataFrame, keys: Sequence[str], horizon: timedelta) -> DataFrame:
-    """Match each entry with the earliest conversion that follows it within the horizon.
+    """Give each entry ``converted_ts``: the earliest conversion that follows it within the horizon, or null.
 
     Args:
         entries: One row per key, with ``entered_ts``.
         conversions: Any number of rows per key, with ``converted_ts``.
-
-    Returns:
-        The keys, ``entered_ts`` and ``converted_ts`` of each entry that has a conversion at any time.
-        ``converted_ts`` is null if none of them follows within the horizon.
     """
     in_time = F.when(follows_within("converted_ts", "entered_ts", horizon), F.col("converted_ts"))
-    return salted_join(conversions, entries, keys).groupBy(*keys, "entered_ts").agg(F.min(in_time).alias("converted_ts"))
+    conversions, salted_entries, salted_keys = salt_hot_keys(conversions, entries, keys)
+    paired = salted_entries.join(conversions, salted_keys, "left")
+    return paired.groupBy(*entries.columns).agg(F.min(in_time).alias("converted_ts"))
+
+
+def group_entries(events: DataFrame, horizon: timedelta) -> DataFrame:
+    """One row per named campaign, ``group_name`` and member, with ``entered_ts`` and ``converted_ts``.
+
+    A member enters with their earliest targeting or holding out, and converts with the group's earliest
+    conversion within the horizon after that.
+    """
+    member = ["consumer_id", "campaign_name", "group_name"]
+    events = events.withColumn("group_name", group_name())
+    entries = placed_events(events, TARGETED, CG).groupBy(*member).agg(F.min("event_ts").alias("entered_ts"))
+    conversions = placed_events(events, CONVERTED, CG_CONVERTED).withColumnRenamed("event_ts", "converted_ts")
+    return first_conversions(entries, conversions.select(*member, "converted_ts"), member, horizon)

@@ -1,12 +1,11 @@
-"""Running aggregates, ranks and as-of joins over groups that may be too large for one task.
+"""Running aggregates, ranks, as-of joins and sliding sums over groups that may be too large for one task.
 
 A window partitioned by consumer or campaign sends a house account or a national campaign to one task.
-Here each group is cut into ordered slices. The slices are aggregated, a window over those few rows finds
+Here such a group is cut into ordered slices. The slices are aggregated, a window over those few rows finds
 what precedes each slice, and that carry opens the slice's own window. The result is exact.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -14,27 +13,30 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bandfunnel.functions.columns import ColumnOrName, as_column
-from bandfunnel.functions.times import steps_since_epoch
+from bandfunnel.functions.columns import ColumnOrName, as_column, as_rows
+from bandfunnel.functions.times import MICROSECOND
 from bandfunnel.sources.scratch import checkpointed
 
 
 class Running(NamedTuple):
-    """``F.sum``, ``F.min`` or ``F.max`` of a value, up to a row or, if ``backward``, from that row on."""
+    """An aggregate of the rows up to a row, that row and those tied with it included.
+
+    Attributes:
+        aggregate: ``F.sum``, ``F.min`` or ``F.max``.
+        value: What is aggregated. Nulls are skipped.
+        backward: Aggregate from the row to the end instead.
+        within: Further columns that the aggregated rows must share with the row.
+    """
 
     aggregate: Callable[[str], Column]
     value: ColumnOrName
     backward: bool = False
+    within: tuple[str, ...] = ()
 
     def window(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
         """The window that runs in this direction, with nulls at its start."""
         direction = F.desc_nulls_first if self.backward else F.asc_nulls_first
-        return Window.partitionBy(*partition).orderBy(*map(direction, order))
-
-
-def hour_slices(moment: ColumnOrName) -> Column:
-    """Slice numbers for rows that are ordered by a time."""
-    return steps_since_epoch(moment, timedelta(hours=1))
+        return Window.partitionBy(*partition, *self.within).orderBy(*map(direction, order))
 
 
 def range_sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -49,38 +51,49 @@ def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slices: ColumnOrName,
+    slices: ColumnOrName | None,
     columns: Mapping[str, Running],
     keep: Column | bool = True,
 ) -> DataFrame:
-    """Add running aggregates within each group of ``keys``. They include the row and all rows tied with it.
+    """Add running aggregates within each group of ``keys``, with one shuffle of the rows.
 
     Args:
         order: The columns that order a group. None of them may be null.
-        slices: A slice number that never falls along that order.
+        slices: A slice number that never falls along that order. It may be null throughout a group that
+            one task can take, and ``None`` if all groups are such.
         columns: The aggregates, by the name of the column that each adds.
         keep: The rows to return. The others only feed the aggregates.
     """
-    inputs = {name: as_column(running.value) for name, running in columns.items()}
-    sliced = rows.withColumns({"_slice": as_column(slices), "_keep": F.lit(keep), **inputs})
-
-    within_slice, from_other_slices = {}, {}
-    for name, running in columns.items():
-        aggregate = running.aggregate(name)
-        within_slice[name] = aggregate.over(running.window([*keys, "_slice"], order))
-        preceding_slices = running.window(keys, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
-        from_other_slices[name] = aggregate.over(preceding_slices)
-
-    carries = (
-        sliced.groupBy(*keys, "_slice")
+    rows = rows.withColumns({"_keep": F.lit(keep), **{name: as_column(run.value) for name, run in columns.items()}})
+    partition = list(keys)
+    if slices is not None:
+        partition.append("_slice")
+        rows = sliced = rows.withColumn("_slice", as_column(slices))
+        for within in sorted({run.within for run in columns.values()}):
+            alike = {name: run for name, run in columns.items() if run.within == within}
+            # A carry has nulls in the order columns, which puts it first in its slice in either direction.
+            rows = rows.unionByName(_carries(sliced, keys, within, alike), allowMissingColumns=True)
+
+    running = {name: run.aggregate(name).over(run.window(partition, order)) for name, run in columns.items()}
+    return rows.repartition(*partition).withColumns(running).where("_keep").drop("_slice", "_keep")
+
+
+def _carries(
+    sliced: DataFrame, keys: Sequence[str], within: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """For each slice that has rows to keep, the aggregates of all the slices that precede it."""
+    preceding = {
+        name: run.aggregate(name).over(run.window(keys, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1))
+        for name, run in columns.items()
+    }
+    return (
+        sliced.where(F.col("_slice").isNotNull())
+        .groupBy(*keys, *within, "_slice")
         .agg(F.bool_or("_keep").alias("_keep"), *[run.aggregate(name).alias(name) for name, run in columns.items()])
-        .withColumns(from_other_slices)
+        .withColumns(preceding)
         .where(F.col("_keep") & reduce(or_, [F.col(name).isNotNull() for name in columns]))
         .drop("_keep")
     )
-    # A carry has nulls in the order columns, which puts it first in its slice in either direction.
-    opened = sliced.unionByName(carries, allowMissingColumns=True)
-    return opened.withColumns(within_slice).where("_keep").drop("_slice", "_keep")
 
 
 def with_ranks(
@@ -97,29 +110,50 @@ def with_ranks(
     return ranked.withColumns({"weight_before": before, "group_weight": before + F.col("_from")}).drop(*sums)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, slices: Column) -> DataFrame:
-    """Per group, ``value_count`` and the ``median`` of a non-null value; for an even count, the middle two's mean."""
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+def exact_median(counts: DataFrame, keys: Sequence[str], value: str, slices: Column) -> DataFrame:
+    """Per group, ``value_count`` and the ``median``; for an even count, that is the mean of the middle two.
+
+    Args:
+        counts: One row per group and non-null value, with the number of its ``copies``.
+    """
     before, size = F.col("weight_before"), F.col("group_weight")
     reaches_middle = (2 * before <= size) & (2 * (before + F.col("copies")) >= size)
     middle = with_ranks(counts, keys, [value], slices, "copies").where(reaches_middle)
     return middle.groupBy(*keys).agg(F.max(size).alias("value_count"), F.avg(value).alias("median"))
 
 
-def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str) -> DataFrame:
+def as_of_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, slices: Column | None
+) -> DataFrame:
     """Give each left row the columns of the latest right row of its key at or before its time, or nulls.
 
-    Neither time may be null, and ``right`` must have one row per key and time.
+    Neither time may be null, and ``right`` must have one row per key and time. ``slices`` is as for
+    :func:`with_running`, in terms of the keys and ``left_time``.
     """
     payload = F.struct(right_time, *[name for name in right.columns if name not in (*keys, right_time)])
     timeline = left.withColumn("_is_left", F.lit(True)).unionByName(
         right.select(*keys, F.col(right_time).alias(left_time), payload.alias("_match")), allowMissingColumns=True
     )
     latest = {"_match": Running(F.max, "_match")}
-    matched = with_running(timeline, keys, [left_time], hour_slices(left_time), latest, keep=F.col("_is_left"))
+    matched = with_running(timeline, keys, [left_time], slices, latest, keep=F.col("_is_left"))
     return matched.select(*left.columns, "_match.*")
 
 
+def with_span_totals(
+    points: DataFrame, spans: DataFrame, keys: Sequence[str], moment: str, weight: str, slices: Column | None
+) -> DataFrame:
+    """Give each point the total ``weight`` of its key's spans that hold its time, without pairing the two.
+
+    A span runs from ``from_ts`` to ``to_ts``, both included. Its weight enters a running sum at the one and
+    leaves it after the other. ``slices`` is as for :func:`with_running`, in terms of the keys and ``moment``.
+    """
+    enters = {moment: F.col("from_ts"), weight: F.col(weight)}
+    leaves = {moment: F.col("to_ts") + MICROSECOND, weight: -F.col(weight)}
+    timeline = points.unionByName(spans.select(*keys, as_rows([enters, leaves])), allowMissingColumns=True)
+    totals = with_running(timeline, keys, [moment], slices, {weight: Running(F.sum, weight)}, F.col(weight).isNull())
+    return totals.withColumn(weight, F.coalesce(weight, F.lit(0)))
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 

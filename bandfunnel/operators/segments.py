@@ -9,8 +9,8 @@ from bandfunnel.domain import KPI_NAMES, Band
 from bandfunnel.functions.bands import finite, is_finite, segment_flag, slab_label
 from bandfunnel.functions.measures import kpi_stats, kpi_summary
 from bandfunnel.operators.filters import filter_kpi_band
-from bandfunnel.operators.joins import broadcast_if_small
 from bandfunnel.operators.reshape import kpi_values
+from bandfunnel.operators.skew import broadcast_if_small
 
 SLAB_SUMMARY_SCHEMA = (
     "segment_id int, slab string, kpi_count bigint, kpi_sum double, kpi_min double, kpi_max double, kpi_avg double"
@@ -62,10 +62,10 @@ def slab_members(consumers: DataFrame, slabs: DataFrame, kpis: Sequence[str] = K
 
     Slabs may overlap. One that names an unknown KPI, is reversed or has a NaN bound holds nothing.
     """
-    usable = broadcast_if_small(slabs).where(~F.isnan("band_min") & ~F.isnan("band_max"))
+    usable = slabs.where(F.col("kpi_name").isin(*kpis) & ~F.isnan("band_min") & ~F.isnan("band_max"))
     return (
         kpi_values(consumers, kpis, keep=["consumer_id"])
-        .join(usable, "kpi_name")
+        .join(broadcast_if_small(usable), "kpi_name")
         .where(F.col("kpi_value").between(F.col("band_min"), F.col("band_max")))
         .select("segment_id", "consumer_id", "kpi_value")
     )

@@ -85,7 +85,9 @@ ORDER_BY_SEGMENT = f"{SEGMENT_CONSUMERS} ORDER BY segment_id, consumer_id, kpi1
 
 GLOBAL_STATS = f"SELECT {stats('kpi1')} FROM consumers WHERE isfinite(kpi1)"
 
-GROUPED_STATS = f"SELECT segment_id, slab, {summary('kpi1')} FROM ({SEGMENT_CONSUMERS}) WHERE isfinite(kpi1) GROUP BY ALL"
+GROUPED_STATS = f"""
+SELECT segment_id, slab, {summary("kpi1")} FROM ({SEGMENT_CONSUMERS}) WHERE isfinite(kpi1) GROUP BY ALL
+"""
 
 SEGMENT_COMPARISON = f"""
 SELECT segment_id, slab, count(*) AS row_count, {summary(finite("kpi1"))}

@@ -28,7 +28,8 @@ def sort_out_lines(spark: SparkSession, line_tables: Mapping[str, DataFrame], ou
         for name, lines in line_tables.items()
     ]
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    reduce(DataFrame.unionByName, checked).withColumn("verdict", verdict).write.parquet(output_path, partitionBy="verdict")
+    judged = reduce(DataFrame.unionByName, checked).withColumn("verdict", verdict)
+    judged.write.parquet(output_path, partitionBy="verdict")
 
 
 def _lines_with_verdict(spark: SparkSession, path: str, verdict: str) -> DataFrame:

@@ -6,8 +6,8 @@ Each job refuses an output folder that exists, and fails on a malformed line unl
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import BY_DAY, BY_TIME, STAGES, Band, TimeWindow
-from bandfunnel.operators.consumers import audience_rows
+from bandfunnel.domain import BY_DAY, BY_TIME, STAGES, Band, Funnel, TimeWindow
+from bandfunnel.operators.consumers import band_listings
 from bandfunnel.operators.filters import filter_text_window
 from bandfunnel.operators.funnel import audience_funnel, campaign_funnel
 from bandfunnel.operators.segments import band_stats, slab_summary
@@ -64,7 +64,7 @@ def write_funnel_by_time(
     code_text = F.col("event_type_id")
     code = F.when(code_text.isin([str(code) for code in STAGES.values()]), code_text.try_cast("int"))
     in_window = filter_text_window(events, window).withColumn("event_type_id", code)
-    write_report(audience_funnel(in_window, audience_rows(consumers, band, BY_TIME.kpi)), output_path)
+    write_report(audience_funnel(in_window, band_listings(consumers, band, BY_TIME.kpi)), output_path)
 
 
 def write_funnel_by_day(
@@ -80,4 +80,4 @@ def write_funnel_by_day(
     Location(spark, output_path).require_absent()
     consumers = parse_lines(scan_text(spark, kpi_path), KPI_EXPORT, on_error=on_error)
     events = parse_lines(scan_text(spark, event_path), EVENT_EXPORT, on_error=on_error)
-    write_report(campaign_funnel(events, consumers, BY_DAY, band, window), output_path)
+    write_report(campaign_funnel(events, consumers, Funnel(BY_DAY, band, window)), output_path)

@@ -5,22 +5,16 @@ The output folder gets ``rejected/``, which lists the requests that cannot be ru
 complete, so running the batch again keeps what is there and makes the rest.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping
 from itertools import batched
-from operator import or_
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import FUNNEL_KINDS, Band, FunnelKind, TimeWindow
-from bandfunnel.functions.bands import in_band
-from bandfunnel.functions.columns import as_rows
-from bandfunnel.functions.times import in_window
-from bandfunnel.operators.consumers import count_listings
-from bandfunnel.operators.funnel import FUNNEL_SCHEMA, paired_counts, pivot_event_counts
+from bandfunnel.domain import FUNNEL_KINDS, Band, Funnel, TimeWindow
+from bandfunnel.functions.measures import stage_totals
+from bandfunnel.operators.funnel import FUNNEL_SCHEMA, funnels_side_by_side
 from bandfunnel.sources.files import Location
 from bandfunnel.sources.sinks import read_report, report_writer, write_report
 from bandfunnel.sources.tables import constant_table
@@ -28,18 +22,9 @@ from bandfunnel.sources.tables import constant_table
 _PARAMETERS = ("funnel_kind", "band_min", "band_max", "start_ts", "end_ts")
 
 
-class Request(NamedTuple):
-    """One funnel report to make."""
-
-    request_id: int
-    kind: FunnelKind
-    band: Band
-    window: TimeWindow
-
-
-def _as_request(row: Row) -> Request:
-    band, window = Band(row.band_min, row.band_max), TimeWindow(row.start_ts, row.end_ts)
-    return Request(row.request_id, FUNNEL_KINDS[row.funnel_kind], band, window)
+def _requested_funnel(request: Row) -> Funnel:
+    band, window = Band(request.band_min, request.band_max), TimeWindow(request.start_ts, request.end_ts)
+    return Funnel(FUNNEL_KINDS[request.funnel_kind], band, window)
 
 
 def _rejection_reason() -> Column:
@@ -47,33 +32,15 @@ def _rejection_reason() -> Column:
     return F.coalesce(*missing, F.when(~F.col("funnel_kind").isin(*FUNNEL_KINDS), "unknown_funnel_kind"))
 
 
-def request_funnels(events: DataFrame, consumers: DataFrame, requests: Sequence[Request]) -> DataFrame:
-    """The funnels of several requests, by ``request_id`` and campaign, from one pass over each table.
-
-    Requests with the same window share that window's per-consumer counts.
-    """
-    window_numbers: dict[TimeWindow, int] = {}
-    audiences = []
-    for request in requests:
-        window = request.kind.effective_window(request.window)
-        audiences.append(
-            {
-                "request_id": F.lit(request.request_id).cast("bigint"),
-                "window_no": window_numbers.setdefault(window, len(window_numbers)),
-                "is_unique": request.kind.unique,
-                "applies": False if window.is_empty else in_band(request.kind.kpi, request.band),
-            }
-        )
-    windows = [{"window_no": no, "applies": in_window("event_ts", window)} for window, no in window_numbers.items()]
-
-    wanted = events.where(reduce(or_, [window["applies"] for window in windows]))
-    by_window = wanted.select("*", as_rows(windows)).where("applies")
-    by_request = consumers.select("consumer_id", as_rows(audiences)).where("applies")
+def request_funnels(events: DataFrame, consumers: DataFrame, requests: Mapping[int, Funnel]) -> DataFrame:
+    """The funnels of several requests, by ``request_id`` and campaign, from one pass over each table."""
+    funnels = {str(request_id): funnel for request_id, funnel in requests.items()}
     return (
-        pivot_event_counts(by_window, ["consumer_id", "window_no", "campaign_name"])
-        .join(count_listings(by_request, "window_no", "request_id", "is_unique"), ["consumer_id", "window_no"])
-        .groupBy("request_id", "campaign_name")
-        .agg(*paired_counts(unique=F.col("is_unique")))
+        funnels_side_by_side(events, consumers, funnels)
+        .unpivot(["campaign_name", "event_type_id"], list(funnels), "request_id", "pairs")
+        .where(F.col("pairs") > 0)
+        .groupBy(F.col("request_id").cast("bigint").alias("request_id"), "campaign_name")
+        .agg(*stage_totals("pairs"))
     )
 
 
@@ -89,14 +56,15 @@ def run_requests(
     checked = requests.withColumn("reason", _rejection_reason())
     _list_rejected(checked.where(F.col("reason").isNotNull()).select("request_id", "reason"), output)
 
-    accepted = map(_as_request, checked.where(F.col("reason").isNull()).toLocalIterator())
-    pending = (request for request in accepted if not _report_file(output, request).exists())
+    accepted = checked.where(F.col("reason").isNull()).toLocalIterator()
+    pending = (request for request in accepted if not _report_file(output, request.request_id).exists())
     for group in batched(pending, requests_per_pass):
+        funnels = {request.request_id: _requested_funnel(request) for request in group}
         drafts = _draft_folder(output)
-        funnels = request_funnels(events, consumers, group).repartition("request_id")
-        report_writer(funnels).partitionBy("request_id").save(drafts.path)
-        for request in group:
-            _publish(drafts / f"request_id={request.request_id}", _report_file(output, request))
+        reports = request_funnels(events, consumers, funnels).repartition("request_id")
+        report_writer(reports).partitionBy("request_id").save(drafts.path)
+        for request_id in funnels:
+            _publish(drafts / f"request_id={request_id}", _report_file(output, request_id))
 
 
 def read_request_reports(spark: SparkSession, output_path: str) -> DataFrame:
@@ -116,8 +84,8 @@ def _list_rejected(rejected: DataFrame, output: Location) -> None:
     _publish(drafts, output / f"rejected/{uuid4().hex}.csv")
 
 
-def _report_file(output: Location, request: Request) -> Location:
-    return output / f"reports/request_id={request.request_id}/report.csv"
+def _report_file(output: Location, request_id: int) -> Location:
+    return output / f"reports/request_id={request_id}/report.csv"
 
 
 def _draft_folder(output: Location) -> Location:
@@ -136,4 +104,6 @@ def _publish(drafts: Location, target: Location) -> None:
 
 
 def _read_published(folder: Location, schema: str) -> DataFrame:
-    return read_report(folder.spark, folder.path, schema) if folder.exists() else constant_table(folder.spark, [], schema)
+    if not folder.exists():
+        return constant_table(folder.spark, [], schema)
+    return read_report(folder.spark, folder.path, schema)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bandfunnel.domain import UNIQUE, Band, TimeWindow
 from bandfunnel.functions.times import epoch_millis
-from bandfunnel.operators.consumers import audience_rows
+from bandfunnel.operators.consumers import band_listings
 from bandfunnel.operators.filters import filter_epoch_window
 from bandfunnel.operators.funnel import audience_funnel
 from bandfunnel.operators.segments import slab_summary
@@ -118,5 +118,5 @@ def write_staged_reports(
     write_report(slab_summary(consumers, slab_band), f"{output_path}/{SLAB_SUMMARY}")
 
     in_window = filter_epoch_window(events, window, zone=zone)
-    funnel = audience_funnel(in_window, audience_rows(consumers, band, UNIQUE.kpi), unique=True)
+    funnel = audience_funnel(in_window, band_listings(consumers, band, UNIQUE.kpi), unique=True)
     write_report(funnel, f"{output_path}/{UNIQUE_FUNNEL}")

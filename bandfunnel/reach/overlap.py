@@ -67,7 +67,7 @@ def _shared_counts(members: DataFrame, block_size: int) -> DataFrame:
         .groupBy("consumer_id", "blocks", F.pmod(F.hash("campaign_name"), "blocks").alias("block"))
         .agg(F.sort_array(F.collect_list("campaign_name")).alias("names"))
     )
-    diagonal = blocks.where(F.size("names") > 1).select(F.col("names").alias("names_a"), F.col("names").alias("names_b"))
+    diagonal = blocks.where(F.size("names") > 1).select("names", "names").toDF("names_a", "names_b")
     crossed = (
         blocks.where(F.col("blocks") > 1)
         .select("consumer_id", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "names")

@@ -45,4 +45,4 @@ def approx_campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The house and test accounts that hold a thousandth of the events or more."""
-    return sketches.heavy_consumers(Tables(spark, data_dir).events)
+    return sketches.approx_heavy_consumers(Tables(spark, data_dir).events)

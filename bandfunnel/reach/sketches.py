@@ -1,17 +1,17 @@
 """Estimates of reach from sketches: summaries of bounded size that tasks build and Spark merges.
 
-Ids enter a sketch as hashes, because the sketch library ignores empty text and the empty id is a real one.
+Distinct ids are counted by their hashes, because those sketches ignore empty text and the empty id is a real one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import STAGES, TARGETED, Band, TimeWindow
-from bandfunnel.functions.measures import has_code, is_stage, total
+from bandfunnel.domain import TARGETED, Band, TimeWindow
+from bandfunnel.functions.measures import has_code, is_stage, stage_totals
 from bandfunnel.functions.times import event_day
 from bandfunnel.operators.consumers import audience_members
 from bandfunnel.operators.filters import filter_not_null, filter_time_window
-from bandfunnel.operators.joins import broadcast_if_small, salted_join
+from bandfunnel.operators.skew import broadcast_if_small, salted_join
 from bandfunnel.sources.files import Location
 
 # Sketches have 2^14 slots, which gives a standard error of about 0.8%.
@@ -36,7 +36,7 @@ def approx_unique_funnel(events: DataFrame, consumers: DataFrame, band: Band, wi
         .groupBy("campaign_name", "event_type_id")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(is_stage(), _id_hash()), SKETCH_BITS)).alias("consumers"))
         .groupBy("campaign_name")
-        .agg(*[total(F.when(has_code(code), F.col("consumers"))).alias(stage) for stage, code in STAGES.items()])
+        .agg(*stage_totals("consumers"))
     )
 
 
@@ -99,20 +99,15 @@ def approx_campaign_overlap(events: DataFrame, campaigns: int = 30) -> DataFrame
     )
 
 
-def heavy_consumers(events: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The consumers who have at least one in ``one_in`` of all events, with exact counts.
+def approx_heavy_consumers(events: DataFrame, one_in: int = 1000) -> DataFrame:
+    """The consumers who have at least one in ``one_in`` of all events, from one pass that shuffles no event.
 
-    A frequent-items sketch names at most twice ``one_in`` candidates and misses no heavy consumer. Only
-    they are then counted, so the other ids are never shuffled.
+    A frequent-items sketch never counts too low, so no such consumer is missed. At this size it counts
+    too high by less than a third of the threshold.
     """
-    total_events = events.count()
-    candidates = events.freqItems(["consumer_id"], 0.5 / one_in).select(
-        F.explode("consumer_id_freqItems").alias("consumer_id")
-    )
+    frequent = F.call_function("approx_top_k", F.col("consumer_id"), F.lit(2 * one_in), F.lit(12 * one_in))
     return (
-        events.join(F.broadcast(candidates), "consumer_id", "left_semi")
-        .groupBy("consumer_id")
-        .agg(F.count("*").alias("event_count"))
-        .where(F.col("event_count") * one_in >= total_events)
-        .withColumn("total_events", F.lit(total_events).cast("bigint"))
+        events.agg(frequent.alias("frequent"), F.count("*").alias("total_events"))
+        .select(F.inline("frequent").alias("consumer_id", "event_count"), "total_events")
+        .where(F.col("event_count") * one_in >= F.col("total_events"))
     )

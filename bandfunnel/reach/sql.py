@@ -33,8 +33,3 @@ chained AS (
 )
 SELECT campaign_a AS campaign_name, min(campaign_b) AS group_name, count(*) AS group_size FROM chained GROUP BY ALL
 """
-
-APPROX_HEAVY_CONSUMERS = """
-SELECT consumer_id, count(*) AS event_count, (sum(count(*)) OVER ())::BIGINT AS total_events
-FROM campaign_events GROUP BY consumer_id QUALIFY 1000 * event_count >= total_events
-"""

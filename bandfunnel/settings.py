@@ -1,5 +1,7 @@
 """Session settings that tune how work is spread over a cluster. None of them changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -19,5 +21,18 @@ class Setting(NamedTuple):
 # A key with about this many rows is hot, and its rows are spread over many tasks.
 HOT_KEY_ROWS = Setting("spark.bandfunnel.hotKeyRows", 50_000)
 
-# A table is broadcast only if it was measured to take no more memory than this.
-MAX_BROADCAST_BYTES = Setting("spark.bandfunnel.maxBroadcastBytes", 64 * 2**20)
+# A table of short rows is broadcast only if it was counted to have no more rows than this.
+MAX_BROADCAST_ROWS = Setting("spark.bandfunnel.maxBroadcastRows", 500_000)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a ``with`` block, give these values to the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

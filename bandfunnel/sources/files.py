@@ -20,6 +20,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path with its file system, the same however the path was spelled."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._hadoop_path)

@@ -1,6 +1,8 @@
-"""Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Working storage: the shared folder that the cluster names in ``spark.checkpoint.dir``, and the executors' cache."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,3 +30,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, computed once and saved to shared storage, where they outlive any executor."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the actions inside a ``with`` block. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -56,7 +56,12 @@ def write_report(report: DataFrame, path: str) -> None:
 
 
 def write_report_parts(report: DataFrame, path: str, max_files: int | None = None) -> None:
-    """Write a report of any size as a folder of text files, one per partition and at most ``max_files``."""
+    """Write a report of any size as a folder of text files, one per partition and at most ``max_files``.
+
+    If so few tasks would leave cores idle, the rows are computed by all cores and then shuffled.
+    """
+    if max_files is not None and 0 < max_files < report.sparkSession.sparkContext.defaultParallelism:
+        report = report.repartition(max_files)
     report_writer(limit_partitions(report, max_files)).save(path)
 
 
@@ -75,5 +80,5 @@ def write_stats_lines(stats: DataFrame, path: str) -> None:
 def read_stats_lines(spark: SparkSession, path: str) -> DataFrame:
     """The row of statistics that :func:`write_stats_lines` wrote."""
     lines = F.split("value", "\n")
-    values = [field_at(lines, index).try_cast(kind).alias(name) for index, (name, kind) in enumerate(_STATS_LINES.items())]
+    values = [field_at(lines, no).try_cast(kind).alias(name) for no, (name, kind) in enumerate(_STATS_LINES.items())]
     return spark.read.text(path, wholetext=True).select(*values)

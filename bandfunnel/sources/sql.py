@@ -51,7 +51,8 @@ WHERE kpi1 IS NOT NULL AND kpi2 IS NOT NULL AND kpi4 IS NOT NULL
 SELECT_POSITIONS = f"""
 SELECT {number("f[4]")} AS field_3, {number("f[10]")} AS field_9, {number("f[13]")} AS field_12
 FROM (SELECT string_split(rtrim(array_to_string({WIDE_FIELDS}, ','), ','), ',') AS f FROM wide_kpi_lines)
-WHERE (f[4] IS NULL) = (field_3 IS NULL) AND (f[10] IS NULL) = (field_9 IS NULL) AND (f[13] IS NULL) = (field_12 IS NULL)
+WHERE (f[4] IS NULL) = (field_3 IS NULL) AND (f[10] IS NULL) = (field_9 IS NULL)
+  AND (f[13] IS NULL) = (field_12 IS NULL)
 """
 
 APPLY_SCHEMA = f"SELECT consumer_id, campaign_name, event_ts::DATE AS event_day, event_type_id FROM {PLAIN_EVENTS}"

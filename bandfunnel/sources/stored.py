@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from bandfunnel.sources.files import Location
 from bandfunnel.sources.tables import constant_table
 
+Combine = Callable[[DataFrame], DataFrame]
+
 # What Spark calls the partition folder of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -44,17 +46,29 @@ class _Version:
         return load.source in self.last_loads and self.last_loads[load.source] >= load.number
 
 
-class _VersionedFolder:
+class _VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
-        self.path = path
         self.schema = T.StructType.fromDDL(schema)
+        self._data = Location(spark, f"{path}/data")
         self._versions = Location(spark, f"{path}/versions")
 
     def has(self, load: Load) -> bool:
         """Whether the load is already part of the table."""
         return self._current().has(load)
 
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._rows(self._current())
+
+    def current_paths(self) -> list[str]:
+        """The folders that hold the current rows. Other data serves only readers of earlier versions."""
+        version = self._current()
+        return self._paths([*version.folders, *version.change_folders])
+
+    def _rows(self, version: _Version) -> DataFrame:
+        return self._scan(version.folders)
+
     def _current(self) -> _Version:
         name = self._versions.last_name("*.json")
         return _Version(**json.loads((self._versions / name).read_text())) if name else _Version()
@@ -64,12 +78,12 @@ class _VersionedFolder:
         version = replace(previous, number=previous.number + 1, last_loads=last_loads, **contents)
         (self._versions / f"{version.number:010d}.json").publish_text(json.dumps(asdict(version)))
 
-    def _data_path(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self._data.path}/{folder}" for folder in folders]
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"write_id={uuid4().hex}"
-        rows.write.parquet(self._data_path(folder), partitionBy=list(partition_by))
+        rows.write.parquet(f"{self._data.path}/{folder}", partitionBy=list(partition_by))
         return folder
 
     def _scan(self, folders: Sequence[str], *extra: T.StructField) -> DataFrame:
@@ -77,39 +91,35 @@ class _VersionedFolder:
         if not folders:
             return constant_table(self.spark, [], schema)
         reader = self.spark.read.schema(T.StructType([*schema, T.StructField("write_id", T.StringType())]))
-        return reader.option("basePath", self._data_path("")).parquet(*map(self._data_path, folders)).select(schema.names)
+        return reader.option("basePath", self._data.path).parquet(*self._paths(folders)).select(schema.names)
 
 
-class StoredTable(_VersionedFolder):
+class StoredTable(_VersionedTable):
     """An unpartitioned table: a log that loads are appended to, or small totals that they are merged into."""
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._scan(self._current().folders)
-
     def append(self, load: Load, rows: DataFrame) -> None:
         """Add the rows, unless the table has the load already."""
         version = self._current()
         if not version.has(load):
             self._publish(version, load, folders=[*version.folders, self._write(rows.to(self.schema))])
 
-    def merge(self, load: Load, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, load: Load, rows: DataFrame, combine: Combine) -> None:
         """Replace the table by ``combine`` of its rows and the new ones, unless it has the load already."""
         version = self._current()
         if not version.has(load):
-            merged = combine(self._scan(version.folders).unionByName(rows))
+            merged = combine(self._rows(version).unionByName(rows))
             self._publish(version, load, folders=[self._write(merged.to(self.schema))])
 
 
-class DailyTable(_VersionedFolder):
-    """A table partitioned by its column ``event_day``, so that a load or a reader pays only for its own days."""
+class DatedTable(_VersionedTable):
+    """A table partitioned by a date column, so that a load or a filtered read pays only for its own dates."""
 
-    def read(self) -> DataFrame:
-        """The current rows. A filter on ``event_day`` skips the files of all other days."""
-        return self._scan(self._current().folders)
+    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str) -> None:
+        super().__init__(spark, path, schema)
+        self.date_column = date_column
 
-    def merge(self, load: Load, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the days that occur in ``rows`` by ``combine`` of their stored and new rows.
+    def merge(self, load: Load, rows: DataFrame, combine: Combine) -> None:
+        """Replace the dates that occur in ``rows`` by ``combine`` of their stored and new rows.
 
         Nothing happens if the table has the load already. ``rows`` is evaluated twice, so persist it if
         it is costly.
@@ -117,23 +127,21 @@ class DailyTable(_VersionedFolder):
         version = self._current()
         if version.has(load):
             return
-        folder_by_day = {basename(folder): folder for folder in version.folders}
-        touched = self._day_folder_names(rows) & folder_by_day.keys() if folder_by_day else set()
-        merged = combine(self._scan([folder_by_day[day] for day in touched]).unionByName(rows))
+        folders = {basename(folder): folder for folder in version.folders}
+        touched = self._partition_names(rows) & folders.keys() if folders else set()
+        merged = combine(self._scan([folders[name] for name in sorted(touched)]).unionByName(rows))
 
-        # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        written = self._write(merged.to(self.schema).hint("rebalance", "event_day"), "event_day")
-        for day in Location(self.spark, self._data_path(written)).names("event_day=*"):
-            folder_by_day[day] = f"{written}/{day}"
-        self._publish(version, load, folders=list(folder_by_day.values()))
+        # Rebalancing gives a small date one file and spreads a large one over many tasks.
+        written = self._write(merged.to(self.schema).hint("rebalance", self.date_column), self.date_column)
+        folders |= {name: f"{written}/{name}" for name in (self._data / written).names(f"{self.date_column}=*")}
+        self._publish(version, load, folders=list(folders.values()))
 
-    @staticmethod
-    def _day_folder_names(rows: DataFrame) -> set[str]:
-        days = rows.select("event_day").distinct().select(F.col("event_day").cast("string")).collect()
-        return {f"event_day={day or _NULL_PARTITION}" for (day,) in days}
+    def _partition_names(self, rows: DataFrame) -> set[str]:
+        dates = rows.select(self.date_column).distinct().select(F.col(self.date_column).cast("string"))
+        return {f"{self.date_column}={date or _NULL_PARTITION}" for (date,) in dates.collect()}
 
 
-class KeyedTable(_VersionedFolder):
+class KeyedTable(_VersionedTable):
     """A table in which loads add, replace and remove rows by key.
 
     A load writes only its own changes, and reading lays them over the older rows. Every ``compact_after``
@@ -155,10 +163,6 @@ class KeyedTable(_VersionedFolder):
         if version.number == 0:
             self._publish(version, None, folders=[self._write(rows.to(self.schema))])
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._rows(self._current())
-
     def apply(self, load: Load, changes: DataFrame) -> None:
         """Apply at most one change per key, unless the table has the load already.
 
@@ -187,5 +191,6 @@ class KeyedTable(_VersionedFolder):
         changes = self._scan(version.change_folders, *self._CHANGE_FIELDS)
         values = [name for name in (*self.schema.names, "is_removed") if name not in self.keys]
         newest = changes.groupBy(*self.keys).agg(*[F.max_by(name, "version").alias(name) for name in values])
+        # Both sides are plain scans, so adaptive execution can split a key that the starting rows repeat often.
         unchanged = older.join(changes, self.keys, "left_anti")
         return unchanged.unionByName(newest.where(~F.col("is_removed")).drop("is_removed")).select(self.schema.names)

@@ -47,13 +47,3 @@ def cached_table(table: DataFrame, name: str) -> Iterator[DataFrame]:
         yield cached
     finally:
         release_table(table.sparkSession, name)
-
-
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the actions inside a ``with`` block. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

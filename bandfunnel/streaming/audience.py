@@ -10,7 +10,7 @@ from bandfunnel.domain import Band
 from bandfunnel.operators.consumers import audience_members, update_is_inside, winning_updates
 from bandfunnel.sources.stored import KeyedTable, Load
 from bandfunnel.streaming.feeds import KPI_UPDATES
-from bandfunnel.streaming.job import StreamJob, commit_state
+from bandfunnel.streaming.job import StreamJob
 
 
 class LiveAudience(StreamJob):
@@ -20,6 +20,7 @@ class LiveAudience(StreamJob):
     """
 
     feed = KPI_UPDATES
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, consumers: DataFrame, band: Band) -> None:
         super().__init__(spark, folder)
@@ -40,7 +41,4 @@ class LiveAudience(StreamJob):
         return winning_updates(stream, ["is_closed", "kpi1"])
 
     def merge(self, load: Load, batch: DataFrame) -> None:
-        if self.members.has(load):
-            commit_state(batch)
-        else:
-            self.members.apply(load, batch.withColumn("is_removed", ~update_is_inside(self.band)))
+        self.members.apply(load, batch.withColumn("is_removed", ~update_is_inside(self.band)))

@@ -1,65 +1,72 @@
 """Funnels that stay current while events stream in."""
 
-from contextlib import nullcontext
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from bandfunnel.domain import Band, FunnelKind, TimeWindow
-from bandfunnel.functions.times import event_day, hour_start
-from bandfunnel.operators.consumers import audience_rows
+from bandfunnel.domain import Funnel
+from bandfunnel.functions.times import hour_start, week_start
+from bandfunnel.operators.consumers import band_listings
 from bandfunnel.operators.filters import filter_time_window
 from bandfunnel.operators.funnel import FUNNEL_SCHEMA, add_up_stages, audience_funnel, pivot_event_counts
-from bandfunnel.sources.stored import DailyTable, Load, StoredTable
-from bandfunnel.sources.views import persisted
-from bandfunnel.streaming.job import StreamJob, computed_once, first_arrivals
+from bandfunnel.sources.scratch import persisted
+from bandfunnel.sources.stored import DatedTable, Load, StoredTable
+from bandfunnel.streaming.job import StreamJob, first_arrivals
 
 
 class RunningFunnel(StreamJob):
-    """Publishes each campaign's funnel totals after every batch, for a fixed set of consumers.
+    """Publishes each campaign's funnel totals after every batch.
 
+    The audience is chosen and stored when the job first starts, so it stays the same across restarts.
     A funnel of distinct consumers keeps, as state, each consumer, campaign and code seen within the window.
     A funnel of events needs no state but its totals.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, consumers: DataFrame, kind: FunnelKind, band: Band, window: TimeWindow
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, consumers: DataFrame, funnel: Funnel) -> None:
         super().__init__(spark, folder)
-        self.audience = audience_rows(consumers, band, kind.kpi)
-        self.window = kind.effective_window(window)
-        self.unique = kind.unique
+        self.consumers = consumers
+        self.funnel = funnel
+        self.is_stateful = funnel.kind.unique
+        self.audience = StoredTable(spark, f"{folder}/audience", "consumer_id string, listings bigint")
         self.totals = StoredTable(spark, f"{folder}/totals", FUNNEL_SCHEMA)
 
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        self.audience.append(Load("start"), band_listings(self.consumers, self.funnel.band, self.funnel.kind.kpi))
+        return super().start(stream, **trigger)
+
     def read(self) -> DataFrame:
         return self.totals.read()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         columns = ["consumer_id", "campaign_name", "event_type_id"]
-        in_window = filter_time_window(stream, self.window)
-        return first_arrivals(in_window, columns) if self.unique else in_window.select(*columns)
+        in_window = filter_time_window(stream, self.funnel.exact_window)
+        return first_arrivals(in_window, columns) if self.funnel.kind.unique else in_window.select(*columns)
 
     def merge(self, load: Load, batch: DataFrame) -> None:
-        with computed_once(batch) if self.unique else nullcontext():
-            self.totals.merge(load, audience_funnel(batch, self.audience), add_up_stages)
+        self.totals.merge(load, audience_funnel(batch, self.audience.read()), add_up_stages)
 
 
 class HourlyFunnel(StreamJob):
     """Counts each campaign's events by the hour in which they happened.
 
     Events without a time, or received more than ``lateness`` after it, are set aside. Each row is judged by
-    its own two times, so unlike with a watermark the result does not depend on the batches.
+    its own two times, so unlike with a watermark the result does not depend on the batches. A batch rewrites
+    the counts of only the weeks that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = timedelta(days=2)) -> None:
         super().__init__(spark, folder)
         self.lateness = lateness
-        self.counts = DailyTable(spark, f"{folder}/counts", f"hour_start timestamp_ntz, {FUNNEL_SCHEMA}, event_day date")
+        self.counts = DatedTable(
+            spark, f"{folder}/counts", f"hour_start timestamp_ntz, {FUNNEL_SCHEMA}, week_start date", "week_start"
+        )
         self.set_aside = StoredTable(spark, f"{folder}/set_aside", self.feed.schema)
 
     def read(self) -> DataFrame:
-        return self.counts.read().drop("event_day")
+        return self.counts.read().drop("week_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_timely = F.col("event_ts") >= F.col("received_ts") - F.lit(self.lateness)
@@ -67,8 +74,6 @@ class HourlyFunnel(StreamJob):
 
     def merge(self, load: Load, batch: DataFrame) -> None:
         self.set_aside.append(load, batch.where(~F.col("is_timely")))
-        timely = batch.where("is_timely").withColumns(
-            {"hour_start": hour_start("event_ts"), "event_day": event_day("event_ts")}
-        )
-        with persisted(pivot_event_counts(timely, ["event_day", "hour_start", "campaign_name"])) as counts:
-            self.counts.merge(load, counts, add_up_stages)
+        timely = batch.where("is_timely").withColumn("hour_start", hour_start("event_ts"))
+        with persisted(pivot_event_counts(timely, ["hour_start", "campaign_name"])) as counts:
+            self.counts.merge(load, counts.withColumn("week_start", week_start("hour_start")), add_up_stages)

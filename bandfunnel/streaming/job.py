@@ -1,18 +1,27 @@
 """What the streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bandfunnel.settings import default_settings
+from bandfunnel.sources.scratch import persisted
 from bandfunnel.sources.stored import Load
-from bandfunnel.sources.views import persisted
 from bandfunnel.streaming.feeds import EVENTS, Feed
 
+# State grows with the number of consumers, so it is kept off the JVM heap unless the session says otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables together in one folder.
@@ -22,9 +31,14 @@ class StreamJob(ABC):
     job on the same folder resumes it with nothing lost or counted twice.
 
     The jobs use no watermark, which would drop events that they are meant to count.
+
+    Attributes:
+        feed: The kind of input that the job takes.
+        is_stateful: Whether Spark keeps state for :meth:`transform`.
     """
 
     feed: ClassVar[Feed] = EVENTS
+    is_stateful = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -40,9 +54,10 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, batch_id: self.merge(Load("stream", batch_id), batch))
+            .foreachBatch(self._take_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with default_settings(stream.sparkSession, _STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -56,26 +71,24 @@ class StreamJob(ABC):
     def merge(self, load: Load, batch: DataFrame) -> None:
         """Bring the tables up to date with one batch of :meth:`transform`'s output."""
 
-
-def commit_state(batch: DataFrame) -> None:
-    """Read a stateful batch in full, since Spark commits a batch's state only as its rows are read."""
-    batch.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[None]:
-    """Commit a stateful batch's state and keep its rows, for a ``with`` block that may read them twice or never."""
-    with persisted(batch):
-        commit_state(batch)
-        yield
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        load = Load("stream", batch_id)
+        if not self.is_stateful:
+            self.merge(load, batch)
+            return
+        # Spark 4.1 fails to cache a sorted batch under the stream's own column names.
+        with persisted(batch.toDF(*[f"_{name}" for name in batch.columns])) as rows:
+            # A batch's state is committed only as its rows are read, and a merge that is repeated reads none.
+            rows.write.format("noop").mode("append").save()
+            self.merge(load, rows.toDF(*batch.columns))
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct value of ``columns``, once, in the batch in which it first arrives.
 
     ``dropDuplicates`` would shuffle every copy of a hot value to one task, whereas an aggregate combines
-    copies before the shuffle. ``current_timestamp`` is constant within a micro-batch, so a value is new
-    exactly when it has met only one such time.
+    copies before the shuffle. ``current_timestamp`` is constant within a micro-batch, also when that is
+    run again, so a value is new exactly when it has met only one such time.
     """
     sightings = stream.select(*columns, F.current_timestamp().alias("batch_ts")).groupBy(*columns)
     return sightings.agg((F.min("batch_ts") == F.max("batch_ts")).alias("is_new")).where("is_new").drop("is_new")

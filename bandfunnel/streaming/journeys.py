@@ -11,46 +11,52 @@ from bandfunnel.functions.times import outset, steps_between
 from bandfunnel.operators.filters import filter_not_null, placed_events
 from bandfunnel.operators.funnel import first_conversions
 from bandfunnel.sources.stored import KeyedTable, Load, StoredTable
-from bandfunnel.streaming.job import StreamJob, computed_once, first_arrivals
+from bandfunnel.streaming.job import StreamJob, first_arrivals
 
 _PAIR = ["consumer_id", "campaign_name"]
-_MATCH_SCHEMA = "consumer_id string, campaign_name string, targeted_ts timestamp_ntz, converted_ts timestamp_ntz"
+_PAIR_SCHEMA = "consumer_id string, campaign_name string"
 
 
 class ConversionMatcher(StreamJob):
     """Matches each consumer's first targeting by a campaign with the first conversion that follows it in time.
 
-    A targeting that arrives late can move a match or withdraw it, so every conversion time stays on record.
-    They are rows of a table, not a list in one key's state, which a house account would outgrow. A batch
-    matches anew only the consumers and campaigns that it mentions.
+    The state of a consumer and campaign is their first targeting so far and whether they have converted.
+    A targeting that arrives late can move a match or withdraw it, so every conversion stays on record too,
+    as a row of a table: a list in one key's state would not hold those of a house account. A batch matches
+    anew only the converters that it mentions.
     """
 
+    is_stateful = True
+
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = CONVERSION_HORIZON) -> None:
         super().__init__(spark, folder)
         self.horizon = horizon
-        self.history = StoredTable(spark, f"{folder}/history", _MATCH_SCHEMA)
-        self.matches = KeyedTable(spark, f"{folder}/matches", _MATCH_SCHEMA, _PAIR)
+        self.conversions = StoredTable(spark, f"{folder}/conversions", f"{_PAIR_SCHEMA}, converted_ts timestamp_ntz")
+        self.matches = KeyedTable(
+            spark, f"{folder}/matches", f"{_PAIR_SCHEMA}, targeted_ts timestamp_ntz, converted_ts timestamp_ntz", _PAIR
+        )
 
     def read(self) -> DataFrame:
         return self.matches.read()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        events = placed_events(stream, TARGETED, CONVERTED)
-        return events.select(*_PAIR, time_of(TARGETED).alias("targeted_ts"), time_of(CONVERTED).alias("converted_ts"))
+        # Every event updates its pair's row, which has no converted_ts. A conversion also gets a row of its own.
+        rows = F.array_distinct(F.array(F.lit(None), time_of(CONVERTED)))
+        return (
+            placed_events(stream, TARGETED, CONVERTED)
+            .withColumn("converted_ts", F.explode(rows))
+            .groupBy(*_PAIR, "converted_ts")
+            .agg(F.min(time_of(TARGETED)).alias("entered_ts"), F.bool_or(has_code(CONVERTED)).alias("has_converted"))
+            .where("has_converted")
+            .drop("has_converted")
+        )
 
     def merge(self, load: Load, batch: DataFrame) -> None:
-        self.history.append(load, batch.groupBy(*_PAIR, "converted_ts").agg(F.min("targeted_ts").alias("targeted_ts")))
-
-        history = self.history.read()
-        entries = (
-            filter_not_null(history, "targeted_ts")
-            .join(batch.select(*_PAIR).distinct(), _PAIR, "left_semi")
-            .groupBy(*_PAIR)
-            .agg(F.min("targeted_ts").alias("entered_ts"))
-        )
-        conversions = filter_not_null(history, "converted_ts").drop("targeted_ts")
-        matches = first_conversions(entries, conversions, _PAIR, self.horizon).withColumnRenamed("entered_ts", "targeted_ts")
-        self.matches.apply(load, matches.withColumn("is_removed", F.col("converted_ts").isNull()))
+        self.conversions.append(load, filter_not_null(batch, "converted_ts"))
+        entries = filter_not_null(batch, "entered_ts").select(*_PAIR, "entered_ts")
+        matches = first_conversions(entries, self.conversions.read(), _PAIR, self.horizon)
+        changes = {"targeted_ts": F.col("entered_ts"), "is_removed": F.col("converted_ts").isNull()}
+        self.matches.apply(load, matches.withColumns(changes))
 
 
 class ContactBursts(StreamJob):
@@ -61,6 +67,8 @@ class ContactBursts(StreamJob):
     consumer has, however many contacts they get.
     """
 
+    is_stateful = True
+
     def __init__(
         self, spark: SparkSession, folder: str, gap: timedelta = timedelta(hours=1), min_contacts: int = 3
     ) -> None:
@@ -84,12 +92,14 @@ class ContactBursts(StreamJob):
         # Contacts within one stretch of the gap's length are sure to be in the same run.
         stretch = steps_between(outset(), "event_ts", self.gap)
         new = batch.groupBy("consumer_id", stretch.alias("stretch")).agg(
-            F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), F.count("*").alias("contact_count")
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+            F.count("*").alias("contact_count"),
+            F.lit(True).alias("is_new"),
         )
         stored = self.runs.read().join(batch.select("consumer_id").distinct(), "consumer_id", "left_semi")
-        pieces = stored.withColumn("is_new", F.lit(False)).unionByName(new.drop("stretch").withColumn("is_new", F.lit(True)))
-        with computed_once(batch):
-            self.runs.apply(load, self._changes(pieces))
+        pieces = stored.withColumn("is_new", F.lit(False)).unionByName(new.drop("stretch"))
+        self.runs.apply(load, self._changes(pieces))
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """Join the pieces into runs. A changed run takes the key of its first piece and removes its other ones."""

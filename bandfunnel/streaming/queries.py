@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandfunnel.domain import BY_TIME, STANDARD_BAND, STANDARD_WINDOW, UNIQUE, WIDE_BAND
+from bandfunnel.domain import BY_TIME, STANDARD_BAND, STANDARD_WINDOW, UNIQUE, WIDE_BAND, Funnel
 from bandfunnel.sources.scratch import scratch_path
 from bandfunnel.sources.tables import Tables
 from bandfunnel.streaming.audience import LiveAudience
@@ -19,14 +19,14 @@ def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's event counts in the window, for the band of the second KPI."""
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "running-funnel")
-    return replay(RunningFunnel(spark, folder, tables.consumers, BY_TIME, STANDARD_BAND, STANDARD_WINDOW), tables)
+    tables, funnel = Tables(spark, data_dir), Funnel(BY_TIME, STANDARD_BAND, STANDARD_WINDOW)
+    return replay(RunningFunnel(spark, scratch_path(spark, "running-funnel"), tables.consumers, funnel), tables)
 
 
 def stream_unique_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's funnel of distinct consumers, unmoved by reminders and redelivered events."""
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "unique-funnel")
-    return replay(RunningFunnel(spark, folder, tables.consumers, UNIQUE, WIDE_BAND, STANDARD_WINDOW), tables)
+    tables, funnel = Tables(spark, data_dir), Funnel(UNIQUE, WIDE_BAND, STANDARD_WINDOW)
+    return replay(RunningFunnel(spark, scratch_path(spark, "unique-funnel"), tables.consumers, funnel), tables)
 
 
 def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

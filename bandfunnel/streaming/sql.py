@@ -37,8 +37,8 @@ WITH contacts AS (
     WHERE event_type_id = 5 AND event_ts IS NOT NULL
 ),
 marked AS (
-    SELECT *, event_ts > lag(event_ts) OVER (PARTITION BY consumer_id ORDER BY event_ts) + INTERVAL 60 MINUTES AS is_apart
-    FROM contacts
+    SELECT *, event_ts > lag(event_ts) OVER in_order + INTERVAL 60 MINUTES AS is_apart
+    FROM contacts WINDOW in_order AS (PARTITION BY consumer_id ORDER BY event_ts)
 ),
 numbered AS (
     SELECT *, count(*) FILTER (is_apart) OVER (PARTITION BY consumer_id ORDER BY event_ts) AS burst_no FROM marked

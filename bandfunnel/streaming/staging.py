@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from bandfunnel.plans.staging import staged_event_rows
 from bandfunnel.sources.exports import EVENT_EXPORT, inspect_lines
+from bandfunnel.sources.scratch import persisted
 from bandfunnel.sources.stored import Load, StoredTable
-from bandfunnel.sources.views import persisted
 from bandfunnel.streaming.feeds import EVENT_LINES
 from bandfunnel.streaming.job import StreamJob
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from bandfunnel.sources.tables import Tables
 from tests import odd_tables
 
 
@@ -50,3 +51,15 @@ def odd_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Tables without rows."""
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def odd(spark, odd_dir) -> Tables:
+    """The odd tables as DataFrames."""
+    return Tables(spark, odd_dir)
+
+
+@pytest.fixture(params=["odd_dir", "sample_dir"])
+def data_dir(request) -> str:
+    """The odd tables, and then the generated ones."""
+    return request.getfixturevalue(request.param)

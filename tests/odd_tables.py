@@ -16,7 +16,10 @@ TICK = timedelta(microseconds=1)
 
 ODD_IDS = ["", " ", "c1", "C1", " C1", "C1 ", "a,b", 'q"q', '""', "back\\slash", "two\nlines", "#x", "null", "\\N"]
 CAMPAIGNS = [None, "", "A", "a", "A ", "x,y", 'say "hi"', "end\\", "é", "é", "～", "\U0001f381", "n" * 5000]
-ODD_KPIS = [None, nan, inf, -inf, 0.0, -0.0, -3.5, 2.0, 9.999999, 10.0, 20.0, 30.0, 50.0, 50.000001, 52.0, 100.0, 200.0, 1e9]
+ODD_KPIS = [
+    *(None, nan, inf, -inf, 0.0, -0.0, -3.5),
+    *(2.0, 9.999999, 10.0, 20.0, 30.0, 50.0, 50.000001, 52.0, 100.0, 200.0, 1e9),
+]
 ODD_TIMES = [
     None,
     START,
@@ -120,7 +123,8 @@ class _Draw(random.Random):
         return [self.choice(CAMPAIGNS[1:]), moment, code]
 
     def lines(self, make_fields, count, remark=""):
-        texts = ["", "", ",", ",,,", '"', '""', "id,kpi1,kpi2,code", "c1,1,2,3,,,,,,,,,", 'c1,10,20,"' + '""x' * 4000 + '"']
+        texts = ["", "", ",", ",,,", '"', '""', "id,kpi1,kpi2,code", "c1,1,2,3,,,,,,,,,"]
+        texts.append('c1,10,20,"' + '""x' * 4000 + '"')
         while len(texts) < count:
             fields = [self.consumer().replace("\n", ""), *make_fields()]
             if self.random() < 0.5:
@@ -128,4 +132,4 @@ class _Draw(random.Random):
             text = ",".join(fields) + self.sometimes([",extra", ',"open', ",", remark, remark], "")
             cut = self.randrange(len(text) + 1)
             texts.append(self.sometimes([text[:cut], f'{text[:cut]}"{text[cut:]}', self.choice(texts)], text, 0.15))
-        return [(number, "blank.csv" if number == 0 else f"{number % 3}.csv", text) for number, text in enumerate(texts)]
+        return [(no, "blank.csv" if no == 0 else f"{no % 3}.csv", text) for no, text in enumerate(texts)]

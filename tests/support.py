@@ -2,15 +2,18 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from bandfunnel.settings import HOT_KEY_ROWS, MAX_BROADCAST_BYTES
+from bandfunnel.settings import HOT_KEY_ROWS, MAX_BROADCAST_ROWS
+from bandfunnel.sources.files import Location
 from bandfunnel.sources.tables import SCHEMAS
 
 # Settings under which small tables take the paths meant for large ones.
-AS_IF_LARGE = {HOT_KEY_ROWS.name: "12", MAX_BROADCAST_BYTES.name: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {HOT_KEY_ROWS.name: "12", MAX_BROADCAST_ROWS.name: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _DUCKDB_TYPES = {
     "VARCHAR": "string",
@@ -86,3 +89,33 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
+
+
+class Stop(Exception):
+    """Stands in for a lost application."""
+
+
+def stop_before_publishing(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make stored tables fail after writing a load's rows and before publishing them."""
+
+    def publish_text(location: Location, text: str) -> None:
+        raise Stop(location.path)
+
+    monkeypatch.setattr(Location, "publish_text", publish_text)
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    """Write a text file and return its path."""
+    path.write_text("".join(f"{line}\n" for line in lines))
+    return str(path)
+
+
+def data_files(folder: Path) -> list[Path]:
+    """The files of an output folder, without markers and checksums."""
+    return sorted(path for path in folder.iterdir() if not path.name.startswith(("_", ".")))
+
+
+def report_lines(folder: Path) -> list[str]:
+    """The lines of a report, which must be a single file."""
+    (file,) = data_files(folder)
+    return file.read_text().splitlines()

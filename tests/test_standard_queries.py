@@ -10,7 +10,7 @@ from tests.support import AS_IF_LARGE, assert_matches_sql, session_with
 QUERIES = {name: query for name, query in standard_queries().items() if defining_sql(query)}
 
 # The packages whose plans change when keys are hot or tables too large to broadcast.
-SIZE_AWARE = ("operators", "funnels", "experiments", "audiences", "reach", "incremental", "streaming")
+SIZE_AWARE = ("operators", "audits", "funnels", "experiments", "audiences", "reach", "incremental", "streaming")
 
 # The fixture that gives the folder of tables, and the session's settings.
 CASES = {
