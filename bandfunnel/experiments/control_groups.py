@@ -14,9 +14,7 @@ from bandfunnel.operators.filters import filter_time_window, placed_events
 from bandfunnel.operators.funnel import participation
 from bandfunnel.operators.running import Running, with_ranks, with_running
 from bandfunnel.operators.skew import time_slices
-
-# The leading bits of a random draw cut each slab into 16,384 slices of equal expected size.
-_DRAW_SLICE_BITS = 14
+from bandfunnel.settings import SHUFFLE_PARTITIONS
 
 
 def assign_control_group(
@@ -32,7 +30,8 @@ def assign_control_group(
         slab_number("kpi1", slab_width).alias("slab_no"),
         F.xxhash64(F.lit(seed), "consumer_id").alias("draw"),
     )
-    slices = F.shiftright("draw", 64 - _DRAW_SLICE_BITS)
+    # The draw's leading bits cut each slab into slices of equal expected size, a few per shuffle partition.
+    slices = F.shiftright("draw", 63 - SHUFFLE_PARTITIONS.of(consumers.sparkSession).bit_length())
     ranked = with_ranks(members, ["slab_no"], ["draw", "consumer_id"], slices, weight=F.lit(1))
     is_held_out = (F.col("weight_before") + 1) * one_in <= F.col("group_weight")
     return ranked.select("consumer_id", "slab_no", F.when(is_held_out, CG).otherwise(TARGETED).alias("event_type_id"))

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandfunnel.domain import CG, CG_CONVERTED, CONVERTED, TARGETED
@@ -68,23 +68,27 @@ def conversion_propensity(events: DataFrame, consumers: DataFrame, periods: Peri
     """Score each later targeting with its probability of converting, learned from earlier ones by their KPIs."""
     cases = checkpointed(campaign_cases(events.where(has_code(TARGETED, CONVERTED)), consumers, periods.horizon))
     earlier = periods.earlier(cases)
-    score = probability(fit_log_odds(earlier, KpiScale.fit(earlier).features(), "converted"))
+    features = KpiScale.fit(earlier).features()
+    score = probability(fit_log_odds(earlier, features, "converted").term(features))
     return periods.later(cases).select("consumer_id", "campaign_name", "converted", score.alias("score"))
 
 
 def conversion_uplift(events: DataFrame, consumers: DataFrame, periods: Periods) -> DataFrame:
     """Score each later campaign member with how much targeting raises their probability of converting.
 
-    One model is learned from earlier targeted groups and one from earlier control groups; the uplift is
-    the difference between the two probabilities.
+    One model is learned from the earlier members of both groups, with an effect of targeting that varies
+    with each KPI. The small control groups then need only show how they differ from the targeted ones.
     """
     cases = checkpointed(campaign_cases(events, consumers, periods.horizon))
     earlier = periods.earlier(cases)
-    features = KpiScale.fit(earlier).features()
-    if_targeted, if_held_out = (
-        probability(fit_log_odds(earlier.where(F.col("group_name") == group), features, "converted"))
-        for group in ("targeted", "cg")
-    )
+    scale = KpiScale.fit(earlier)
+    baseline, moderators = scale.features(), [F.lit(1.0), *scale.scaled().values()]
+
+    def features(is_targeted: Column) -> list[Column]:
+        return [*baseline, *[is_targeted.cast("double") * moderator for moderator in moderators]]
+
+    model = fit_log_odds(earlier, features(F.col("group_name") == "targeted"), "converted")
+    if_targeted, if_held_out = (probability(model.term(features(F.lit(choice)))) for choice in (True, False))
     return periods.later(cases).select(
         "consumer_id", "campaign_name", "group_name", "converted", (if_targeted - if_held_out).alias("uplift")
     )

@@ -25,6 +25,6 @@ def fill_missing_kpi(consumers: DataFrame, kpi: str = "kpi1") -> DataFrame:
     else:
         others = [name for name in KPI_NAMES if name != kpi]
         features = KpiScale.fit(known, others).features() + [F.col(name).isNull().cast("double") for name in others]
-        unbounded = signed_exp(fit_least_squares(known, features, signed_log(kpi)))
+        unbounded = signed_exp(fit_least_squares(known, features, signed_log(kpi)).term(features))
         estimate = F.least(F.greatest(unbounded, F.lit(lowest)), F.lit(highest))
     return profiles.select("consumer_id", kpi, estimate.alias(f"{kpi}_estimate"))

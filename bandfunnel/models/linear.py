@@ -1,11 +1,13 @@
-"""Linear models, fitted by MLlib and returned as column expressions that score rows without leaving SQL."""
+"""Linear models, fitted by MLlib and applied as column expressions that score rows without leaving SQL."""
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +16,29 @@ _PRIOR_ROWS = 5.0
 _MAX_LOG_ODDS = 30.0
 
 
-def fit_log_odds(rows: DataFrame, features: Sequence[Column], label: str) -> Column:
+class LinearModel(NamedTuple):
+    """An intercept and one weight per feature."""
+
+    intercept: float
+    weights: Sequence[float]
+
+    def term(self, features: Sequence[Column]) -> Column:
+        """The model's value for features that are listed as they were for fitting."""
+        products = [weight * feature for weight, feature in zip(self.weights, features, strict=True)]
+        return sum(products, F.lit(self.intercept))
+
+
+def fit_log_odds(rows: DataFrame, features: Sequence[Column], label: str) -> LinearModel:
     """The log-odds that a 0/1 label is 1, by logistic regression. With one class or none, a smoothed constant."""
     count, positives = rows.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     if positives in (0, count):
-        return F.lit(math.log((positives + 1) / (count - positives + 1)))
-    learner = LogisticRegression(regParam=_PRIOR_ROWS / count, tol=1e-5)
-    return _linear_term(learner.fit(_training_rows(rows, features, F.col(label))), features)
+        return LinearModel(math.log((positives + 1) / (count - positives + 1)), [0.0] * len(features))
+    return _fit(LogisticRegression(regParam=_PRIOR_ROWS / count, tol=1e-5), rows, features, F.col(label))
 
 
-def fit_least_squares(rows: DataFrame, features: Sequence[Column], target: Column) -> Column:
+def fit_least_squares(rows: DataFrame, features: Sequence[Column], target: Column) -> LinearModel:
     """The target's estimate by linear regression, solved from one pass over at least one row."""
-    learner = LinearRegression(regParam=1e-6, solver="normal")
-    return _linear_term(learner.fit(_training_rows(rows, features, target)), features)
+    return _fit(LinearRegression(regParam=1e-6, solver="normal"), rows, features, target)
 
 
 def probability(log_odds: Column) -> Column:
@@ -34,10 +46,7 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))))
 
 
-def _training_rows(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
-    return rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
-
-
-def _linear_term(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
-    weights = model.coefficients.toArray().tolist()
-    return sum((weight * feature for weight, feature in zip(weights, features, strict=True)), F.lit(model.intercept))
+def _fit(learner: Estimator, rows: DataFrame, features: Sequence[Column], label: Column) -> LinearModel:
+    training = rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    model = learner.fit(training)
+    return LinearModel(model.intercept, model.coefficients.toArray().tolist())

@@ -52,7 +52,8 @@ def next_campaign_offers(events: DataFrame, consumers: DataFrame, count: int = 3
     profiles = checkpointed(largest_kpis(consumers))
     cases = history.where("was_targeted")
 
-    log_odds = fit_log_odds(cases.join(profiles, "consumer_id"), KpiScale.fit(profiles).features(), "converted")
+    features = KpiScale.fit(profiles).features()
+    log_odds = fit_log_odds(cases.join(profiles, "consumer_id"), features, "converted").term(features)
     tier = sum((F.col("log_odds") >= border).cast("int") for border in _TIER_BORDERS)
     rated = checkpointed(profiles.select("consumer_id", log_odds.alias("log_odds")).withColumn("tier", tier))
     cases = checkpointed(cases.join(rated, "consumer_id"))

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandfunnel.functions.times import steps_since_epoch
-from bandfunnel.settings import HOT_KEY_ROWS, MAX_BROADCAST_ROWS
+from bandfunnel.settings import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, SHUFFLE_PARTITIONS
 
 # Only the heaviest keys are listed; any other holds under a thousandth of the table.
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_OF_HOT_KEY = 50
+
+# Salts land in partitions at random, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 4
 _TIME_SLICE = timedelta(minutes=5)
 
 
@@ -73,7 +76,7 @@ def salt_hot_keys(skewed: DataFrame, other: DataFrame, keys: Sequence[str]) -> t
     if is_hot is None:
         return skewed, other, list(keys)
 
-    salts = int(skewed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(skewed.sparkSession)
     # The partition id parts exact copies, and unlike a random number it is the same when a task is retried.
     salt = F.pmod(F.hash(F.spark_partition_id(), *skewed.columns), F.lit(salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

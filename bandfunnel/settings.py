@@ -18,6 +18,9 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.name, str(self.default)))
 
 
+# Spark's own setting, which also decides into how many parts a hot key is cut.
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
 # A key with about this many rows is hot, and its rows are spread over many tasks.
 HOT_KEY_ROWS = Setting("spark.bandfunnel.hotKeyRows", 50_000)
 

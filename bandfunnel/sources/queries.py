@@ -41,7 +41,8 @@ FROM (
 GROUP BY per_consumer.campaigns
 """
 
-# Events are counted before the join, so that a house account does not overload one task of it.
+# Events are counted before the join, so that a house account does not overload one task of it. An IN subquery
+# would not do, because Catalyst moves it beneath the counting.
 _EVENT_CODE_CENSUS = """
 WITH counted AS (
     SELECT consumer_id, campaign_name, event_type_id, count(*) AS events
@@ -54,7 +55,7 @@ SELECT event_type_id,
        count(DISTINCT consumer_id) AS consumer_count,
        count(DISTINCT campaign_name) AS campaign_count
 FROM counted
-WHERE consumer_id IN (SELECT DISTINCT consumer_id FROM consumers WHERE kpi1 BETWEEN :band_min AND :band_max)
+JOIN (SELECT DISTINCT consumer_id FROM consumers WHERE kpi1 BETWEEN :band_min AND :band_max) USING (consumer_id)
 GROUP BY event_type_id
 """
 
