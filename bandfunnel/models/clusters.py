@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandfunnel.domain import KPI_NAMES
-from bandfunnel.models.features import KpiScale, complete_profiles
-from bandfunnel.sources.scratch import checkpointed
+from bandfunnel.models.features import complete_profiles, scale_kpis
 
 _SEEDING_POINTS = 2000
 _SEEDING_STARTS = 10
@@ -24,8 +23,7 @@ def consumer_kpi_clusters(consumers: DataFrame, segments: int = 5, tolerance: fl
     Refining stops once at most the share ``tolerance`` of consumers lies nearer to another segment's mean
     than to their own, and no segment is empty that could be filled.
     """
-    profiles = checkpointed(complete_profiles(consumers))
-    points = profiles.withColumns(KpiScale.fit(profiles).scaled())
+    points = scale_kpis(complete_profiles(consumers))
     sample = _sample(points, seed)
     if not len(sample):
         return points.select("consumer_id", F.lit(0).alias("segment_id"))

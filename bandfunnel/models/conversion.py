@@ -6,13 +6,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import CG, CG_CONVERTED, CONVERTED, TARGETED
-from bandfunnel.functions.measures import group_name, has_code, time_of
+from bandfunnel.domain import CONVERTED, KPI_NAMES, TARGETED
+from bandfunnel.functions.measures import has_code
 from bandfunnel.functions.times import clock_literal
-from bandfunnel.models.features import KpiScale, complete_profiles
+from bandfunnel.models.features import complete_profiles, kpi_features, scale_kpis
 from bandfunnel.models.linear import fit_log_odds, probability
-from bandfunnel.operators.filters import placed_events
-from bandfunnel.operators.funnel import first_conversions
+from bandfunnel.operators.funnel import group_entries
+from bandfunnel.operators.running import first_per_group
 from bandfunnel.sources.scratch import checkpointed
 
 
@@ -39,37 +39,16 @@ class Periods:
 
 
 def campaign_cases(events: DataFrame, consumers: DataFrame, horizon: timedelta) -> DataFrame:
-    """One row per campaign and member with all KPIs: their group, ``entered_ts``, whether they ``converted``, and KPIs.
-
-    A consumer who was both targeted and held out counts as targeted.
-    """
-    pair = ["consumer_id", "campaign_name"]
-    member = [*pair, "group_name"]
-    targeted_ts, held_out_ts = F.min(time_of(TARGETED)), F.min(time_of(CG))
-    entries = (
-        placed_events(events, TARGETED, CG)
-        .groupBy(*pair)
-        .agg(
-            F.when(targeted_ts.isNotNull(), "targeted").otherwise("cg").alias("group_name"),
-            F.coalesce(targeted_ts, held_out_ts).alias("entered_ts"),
-        )
-    )
-    conversions = placed_events(events, CONVERTED, CG_CONVERTED).select(
-        *pair, group_name().alias("group_name"), F.col("event_ts").alias("converted_ts")
-    )
-    return (
-        first_conversions(entries, conversions, member, horizon)
-        .select(*member, "entered_ts", F.col("converted_ts").isNotNull().cast("int").alias("converted"))
-        .join(complete_profiles(consumers), "consumer_id")
-    )
+    """One row per campaign, group and member with all KPIs: ``entered_ts``, ``converted`` and the scaled KPIs."""
+    entries = group_entries(events, horizon).withColumn("converted", F.col("converted_ts").isNotNull().cast("int"))
+    return entries.drop("converted_ts").join(scale_kpis(complete_profiles(consumers)), "consumer_id")
 
 
 def conversion_propensity(events: DataFrame, consumers: DataFrame, periods: Periods) -> DataFrame:
     """Score each later targeting with its probability of converting, learned from earlier ones by their KPIs."""
     cases = checkpointed(campaign_cases(events.where(has_code(TARGETED, CONVERTED)), consumers, periods.horizon))
-    earlier = periods.earlier(cases)
-    features = KpiScale.fit(earlier).features()
-    score = probability(fit_log_odds(earlier, features, "converted").term(features))
+    features = kpi_features()
+    score = probability(fit_log_odds(periods.earlier(cases), features, "converted").term(features))
     return periods.later(cases).select("consumer_id", "campaign_name", "converted", score.alias("score"))
 
 
@@ -78,16 +57,17 @@ def conversion_uplift(events: DataFrame, consumers: DataFrame, periods: Periods)
 
     One model is learned from the earlier members of both groups, with an effect of targeting that varies
     with each KPI. The small control groups then need only show how they differ from the targeted ones.
+    A consumer who was both targeted and held out counts as targeted.
     """
-    cases = checkpointed(campaign_cases(events, consumers, periods.horizon))
-    earlier = periods.earlier(cases)
-    scale = KpiScale.fit(earlier)
-    baseline, moderators = scale.features(), [F.lit(1.0), *scale.scaled().values()]
+    members = campaign_cases(events, consumers, periods.horizon)
+    targeted_first = F.col("group_name") != "targeted"
+    cases = checkpointed(first_per_group(members, ["consumer_id", "campaign_name"], [targeted_first], 1))
+    baseline, moderators = kpi_features(), [F.lit(1.0), *map(F.col, KPI_NAMES)]
 
     def features(is_targeted: Column) -> list[Column]:
         return [*baseline, *[is_targeted.cast("double") * moderator for moderator in moderators]]
 
-    model = fit_log_odds(earlier, features(F.col("group_name") == "targeted"), "converted")
+    model = fit_log_odds(periods.earlier(cases), features(F.col("group_name") == "targeted"), "converted")
     if_targeted, if_held_out = (probability(model.term(features(F.lit(choice)))) for choice in (True, False))
     return periods.later(cases).select(
         "consumer_id", "campaign_name", "group_name", "converted", (if_targeted - if_held_out).alias("uplift")

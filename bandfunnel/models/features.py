@@ -1,9 +1,6 @@
 """KPIs as model inputs."""
 
-from __future__ import annotations
-
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +10,7 @@ from bandfunnel.functions.columns import ColumnOrName
 from bandfunnel.functions.measures import population_stddev
 from bandfunnel.operators.consumers import largest_kpis
 from bandfunnel.operators.filters import filter_not_null
+from bandfunnel.sources.scratch import checkpointed
 
 
 def signed_log(value: ColumnOrName) -> Column:
@@ -30,26 +28,21 @@ def complete_profiles(consumers: DataFrame) -> DataFrame:
     return filter_not_null(largest_kpis(consumers), *KPI_NAMES)
 
 
-@dataclass(frozen=True)
-class KpiScale:
-    """The mean and population deviation of each KPI's signed logarithm."""
-
-    moments: Mapping[str, tuple[float | None, float | None]]
+def scale_kpis(profiles: DataFrame, kpis: Sequence[str] = KPI_NAMES) -> DataFrame:
+    """Replace each KPI by its signed logarithm, on a scale with mean 0 and population deviation 1.
 
-    @classmethod
-    def fit(cls, rows: DataFrame, kpis: Sequence[str] = KPI_NAMES) -> KpiScale:
-        """Measure the KPIs in one pass."""
-        logs = rows.select(*[signed_log(kpi).alias(kpi) for kpi in kpis])
-        measured = logs.agg(*[F.struct(F.avg(kpi), population_stddev(kpi)).alias(kpi) for kpi in kpis]).first()
-        return cls({kpi: tuple(measured[kpi]) for kpi in kpis})
-
-    def scaled(self) -> dict[str, Column]:
-        """Each KPI on a scale with mean 0 and deviation 1. A constant KPI and a missing value become 0."""
-        return {
-            kpi: F.coalesce((signed_log(kpi) - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
-            for kpi, (mean, deviation) in self.moments.items()
+    A constant KPI and a missing value become 0. The rows are checkpointed, as every model reads them repeatedly.
+    """
+    logs = checkpointed(profiles.withColumns({kpi: signed_log(kpi) for kpi in kpis}))
+    moments = logs.agg(*[F.struct(F.avg(kpi), population_stddev(kpi)) for kpi in kpis]).first()
+    return logs.withColumns(
+        {
+            kpi: F.coalesce((F.col(kpi) - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
+            for kpi, (mean, deviation) in zip(kpis, moments, strict=True)
         }
+    )
+
 
-    def features(self) -> list[Column]:
-        """Inputs for a linear model that let each KPI have one slope below its mean and another above."""
-        return [feature for value in self.scaled().values() for feature in (value, F.abs(value))]
+def kpi_features(kpis: Sequence[str] = KPI_NAMES) -> list[Column]:
+    """Inputs for a linear model that let each scaled KPI have one slope below its mean and another above."""
+    return [feature for kpi in kpis for feature in (F.col(kpi), F.abs(kpi))]

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandfunnel.domain import KPI_NAMES
-from bandfunnel.models.features import KpiScale, signed_exp, signed_log
+from bandfunnel.models.features import kpi_features, scale_kpis, signed_exp, signed_log
 from bandfunnel.models.linear import fit_least_squares
 from bandfunnel.operators.consumers import largest_kpis
 from bandfunnel.operators.filters import filter_not_null
-from bandfunnel.sources.scratch import checkpointed
 
 
 def fill_missing_kpi(consumers: DataFrame, kpi: str = "kpi1") -> DataFrame:
@@ -17,14 +16,15 @@ def fill_missing_kpi(consumers: DataFrame, kpi: str = "kpi1") -> DataFrame:
     The regression runs on signed logarithms, so that outliers do not steer it, and it learns what a missing
     input says. Estimates stay within the range that was observed, and are null if nobody has the KPI.
     """
-    profiles = checkpointed(largest_kpis(consumers))
+    others = [name for name in KPI_NAMES if name != kpi]
+    lacks = {f"lacks_{name}": F.col(name).isNull().cast("double") for name in others}
+    profiles = scale_kpis(largest_kpis(consumers).withColumns(lacks), others)
     known = filter_not_null(profiles, kpi)
     lowest, highest = known.agg(F.min(kpi), F.max(kpi)).first()
     if lowest == highest:
         estimate = F.lit(lowest).cast("double")
     else:
-        others = [name for name in KPI_NAMES if name != kpi]
-        features = KpiScale.fit(known, others).features() + [F.col(name).isNull().cast("double") for name in others]
+        features = [*kpi_features(others), *map(F.col, lacks)]
         unbounded = signed_exp(fit_least_squares(known, features, signed_log(kpi)).term(features))
         estimate = F.least(F.greatest(unbounded, F.lit(lowest)), F.lit(highest))
     return profiles.select("consumer_id", kpi, estimate.alias(f"{kpi}_estimate"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import CONVERTED, TimeWindow
+from bandfunnel.domain import CONVERTED, KPI_NAMES, TimeWindow
 from bandfunnel.functions.measures import has_code, is_stage
 from bandfunnel.functions.times import in_window
-from bandfunnel.models.features import KpiScale, complete_profiles
+from bandfunnel.models.features import complete_profiles, scale_kpis
 from bandfunnel.models.neighbours import nearest_neighbours
 from bandfunnel.sources.scratch import checkpointed
 
@@ -16,8 +16,7 @@ def lookalike_audience(events: DataFrame, consumers: DataFrame, window: TimeWind
 
     Nearness is the exact Euclidean distance in the scaled KPIs, among the consumers who have all of them.
     """
-    profiles = checkpointed(complete_profiles(consumers))
-    point = F.array(*KpiScale.fit(profiles).scaled().values())
+    profiles = scale_kpis(complete_profiles(consumers))
     conversions = F.count_if(has_code(CONVERTED) & in_window("event_ts", window))
     participants = events.where(is_stage()).groupBy("consumer_id").agg(conversions.alias("conversions"))
 
@@ -25,7 +24,7 @@ def lookalike_audience(events: DataFrame, consumers: DataFrame, window: TimeWind
     points = checkpointed(
         profiles.join(participants, "consumer_id", "left")
         .where(is_converter | is_candidate)
-        .select(F.col("consumer_id").alias("id"), point.alias("point"), "conversions")
+        .select(F.col("consumer_id").alias("id"), F.array(*KPI_NAMES).alias("point"), "conversions")
     )
     converters, candidates = (points.where(role).drop("conversions") for role in (is_converter, is_candidate))
     return nearest_neighbours(converters, candidates, count).toDF("consumer_id", "place", "lookalike_id", "distance")

@@ -1,9 +1,12 @@
 """Recommending to each consumer the campaigns that they have not had and are most likely to convert on.
 
-The log-odds of a conversion are the sum of four parts, each learned from what the earlier ones leave
-unexplained in past targeting: the consumer's KPIs, the campaign, the campaign's pull on consumers of that
-tier of propensity, and the consumer's own record. The last three are shrunk towards zero, so a few lucky
-conversions do not make a campaign the favourite.
+A consumer's *cell* says which of their KPIs are above average. The log-odds of a conversion are the sum of
+four parts, each learned from what the earlier ones leave unexplained in past targeting: the consumer's
+KPIs, the campaign, the campaign's pull on the consumer's cell, and the consumer's own record. The last three
+are shrunk towards zero, so a few lucky conversions do not make a campaign the favourite.
+
+All consumers of a cell rank the campaigns alike. So the work grows with the history, and never with
+consumers times campaigns.
 """
 
 from collections.abc import Sequence
@@ -11,26 +14,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import CONVERTED, TARGETED
+from bandfunnel.domain import CONVERTED, KPI_NAMES, TARGETED
 from bandfunnel.functions.measures import has_code
-from bandfunnel.models.features import KpiScale
+from bandfunnel.models.features import kpi_features, scale_kpis
 from bandfunnel.models.linear import fit_log_odds, probability
 from bandfunnel.operators.consumers import largest_kpis
 from bandfunnel.operators.filters import filter_not_null
+from bandfunnel.operators.funnel import sum_by_key
 from bandfunnel.operators.running import Running, first_per_group, range_sliced, with_running
 from bandfunnel.operators.skew import salted_join
 from bandfunnel.sources.scratch import checkpointed
 
-# The borders of the propensity tiers in log-odds: about 5%, 12%, 27% and 50%.
-_TIER_BORDERS = (-3.0, -2.0, -1.0, 0.0)
+_CELLS = 2 ** len(KPI_NAMES)
 
 # The standard deviation, in log-odds, that each effect is expected to have before any response is seen.
 _CAMPAIGN_SPREAD = 0.4
-_TIER_SPREAD = 0.2
+_CELL_SPREAD = 0.3
 _CONSUMER_SPREAD = 0.4
 
-# The top of each tier's ranking, which nearly every consumer needs, is broadcast.
-_BROADCAST_RANKS = 1000
+# The top of each cell's ranking serves nearly every consumer. It is broadcast, and fits the bits of one word.
+_BROADCAST_RANKS = 64
 
 _PAIR = ["consumer_id", "campaign_name"]
 
@@ -41,45 +44,40 @@ def next_campaign_offers(events: DataFrame, consumers: DataFrame, count: int = 3
     Returns:
         ``consumer_id``, ``place`` from 1, ``campaign_name`` and ``score``, the probability of converting.
     """
-    history = checkpointed(
-        filter_not_null(events, "campaign_name")
-        .groupBy(*_PAIR)
-        .agg(
-            F.bool_or(has_code(TARGETED)).alias("was_targeted"),
-            F.bool_or(has_code(CONVERTED)).cast("int").alias("converted"),
-        )
-    )
-    profiles = checkpointed(largest_kpis(consumers))
-    cases = history.where("was_targeted")
-
-    features = KpiScale.fit(profiles).features()
-    log_odds = fit_log_odds(cases.join(profiles, "consumer_id"), features, "converted").term(features)
-    tier = sum((F.col("log_odds") >= border).cast("int") for border in _TIER_BORDERS)
-    rated = checkpointed(profiles.select("consumer_id", log_odds.alias("log_odds")).withColumn("tier", tier))
-    cases = checkpointed(cases.join(rated, "consumer_id"))
-
-    appeal = checkpointed(_ranked_within_tiers(_campaign_appeal(cases)))
-    explained = salted_join(cases, appeal, ["campaign_name", "tier"])
-    records = _residuals(explained, ["consumer_id"], F.col("log_odds") + F.col("appeal"))
-    inclined = rated.join(records, "consumer_id", "left").select(
-        "consumer_id", "tier", (F.col("log_odds") + _effect(F.col("surplus"), _CONSUMER_SPREAD)).alias("log_odds")
-    )
-
-    unseen = _shortlists(inclined, history, appeal, count).join(history, _PAIR, "left_anti")
-    score = probability(F.col("log_odds") + F.col("appeal"))
-    return first_per_group(unseen, ["consumer_id"], ["rank"], count).select(
-        "consumer_id", "place", "campaign_name", score.alias("score")
+    profiles = scale_kpis(largest_kpis(consumers))
+    history = checkpointed(_responses(events).join(profiles, "consumer_id"))
+
+    features = kpi_features()
+    rating = {
+        "log_odds": fit_log_odds(history.where("was_targeted"), features, "converted").term(features),
+        "cell": sum((F.col(kpi) > 0).cast("int") * 2**bit for bit, kpi in enumerate(KPI_NAMES)),
+    }
+    profiles, history = (rows.withColumns(rating).drop(*KPI_NAMES) for rows in (profiles, history))
+
+    ranking = checkpointed(_ranked_within_cells(_campaign_appeal(history.where("was_targeted"))))
+    records = _consumer_records(salted_join(history, ranking, ["campaign_name", "cell"]))
+    profiles = checkpointed(profiles.join(records, "consumer_id", "left").fillna(0))
+
+    score = probability(F.col("log_odds") + F.col("appeal") + F.col("inclination"))
+    offers = _best_new_campaigns(profiles, history, ranking, count)
+    return offers.select("consumer_id", "place", "campaign_name", score.alias("score"))
+
+
+def _responses(events: DataFrame) -> DataFrame:
+    """One row per consumer and named campaign of which they have any event."""
+    by_pair = filter_not_null(events, "campaign_name").groupBy(*_PAIR)
+    return by_pair.agg(
+        F.bool_or(has_code(TARGETED)).alias("was_targeted"),
+        F.bool_or(has_code(CONVERTED)).cast("int").alias("converted"),
     )
 
 
-def _residuals(cases: DataFrame, keys: Sequence[str], log_odds: Column) -> DataFrame:
-    """Per key, the conversions beyond those that the log-odds predict, and the variance of that number."""
+def _residuals(history: DataFrame, keys: Sequence[str], log_odds: Column, *more: Column) -> DataFrame:
+    """Per key, the conversions of the targeted beyond those that the log-odds predict, and their variance."""
     expected = F.col("expected")
-    return (
-        cases.withColumn("expected", probability(log_odds))
-        .groupBy(*keys)
-        .agg(F.sum(F.col("converted") - expected).alias("surplus"), F.sum(expected * (1 - expected)).alias("variance"))
-    )
+    surplus, variance = F.sum(F.col("converted") - expected), F.sum(expected * (1 - expected))
+    predicted = history.withColumn("expected", F.when(F.col("was_targeted"), probability(log_odds)))
+    return predicted.groupBy(*keys).agg(surplus.alias("surplus"), variance.alias("variance"), *more)
 
 
 def _effect(surplus: Column, spread: float) -> Column:
@@ -88,41 +86,56 @@ def _effect(surplus: Column, spread: float) -> Column:
 
 
 def _campaign_appeal(cases: DataFrame) -> DataFrame:
-    """What each campaign that has targeted anyone adds to the log-odds in each tier."""
-    by_tier = _residuals(cases, ["campaign_name", "tier"], F.col("log_odds"))
-    overall = (
-        by_tier.groupBy("campaign_name")
-        .agg(F.sum("surplus").alias("surplus"), F.sum("variance").alias("variance"))
-        .select(
-            "campaign_name",
-            _effect(F.col("surplus"), _CAMPAIGN_SPREAD).alias("overall"),
-            F.explode(F.sequence(F.lit(0), F.lit(len(_TIER_BORDERS)))).alias("tier"),
-        )
+    """What each campaign that has targeted anyone adds to the log-odds in each cell."""
+    by_cell = _residuals(cases, ["campaign_name", "cell"], F.col("log_odds"))
+    overall = sum_by_key(by_cell, ["campaign_name"], ["surplus", "variance"]).select(
+        "campaign_name",
+        _effect(F.col("surplus"), _CAMPAIGN_SPREAD).alias("overall"),
+        F.explode(F.sequence(F.lit(0), F.lit(_CELLS - 1))).alias("cell"),
     )
-    in_tier = _effect(F.col("surplus") - F.col("overall") * F.col("variance"), _TIER_SPREAD)
-    return overall.join(by_tier, ["campaign_name", "tier"], "left").select(
-        "campaign_name", "tier", (F.col("overall") + in_tier).alias("appeal")
+    in_cell = _effect(F.col("surplus") - F.col("overall") * F.col("variance"), _CELL_SPREAD)
+    return overall.join(by_cell, ["campaign_name", "cell"], "left").select(
+        "campaign_name", "cell", (F.col("overall") + in_cell).alias("appeal")
     )
 
 
-def _ranked_within_tiers(appeal: DataFrame) -> DataFrame:
-    """Add ``rank``, from 1 for each tier's most appealing campaign."""
+def _ranked_within_cells(appeal: DataFrame) -> DataFrame:
+    """Add ``rank``, from 1 for each cell's most appealing campaign."""
     order = ["demerit", "campaign_name"]
-    sliced = range_sliced(appeal.withColumn("demerit", -F.col("appeal")), ["tier", *order])
-    ranked = with_running(sliced, ["tier"], order, "slice_no", {"rank": Running(F.sum, F.lit(1))})
+    sliced = range_sliced(appeal.withColumn("demerit", -F.col("appeal")), ["cell", *order])
+    ranked = with_running(sliced, ["cell"], order, "slice_no", {"rank": Running(F.sum, F.lit(1))})
     return ranked.drop("demerit", "slice_no")
 
 
-def _shortlists(consumers: DataFrame, history: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
-    """Pair each consumer with as many of their tier's best campaigns as they have had, plus ``count``.
+def _consumer_records(history: DataFrame) -> DataFrame:
+    """Each consumer's own ``inclination``, how many campaigns they ``had``, and which of the top ranks as bits."""
+    rank_bit = F.when(F.col("rank") <= _BROADCAST_RANKS, F.expr("shiftleft(1L, rank - 1)"))
+    had = [F.count("*").alias("had"), F.bit_or(rank_bit).alias("had_ranks")]
+    records = _residuals(history, ["consumer_id"], F.col("log_odds") + F.col("appeal"), *had)
+    return records.withColumn("inclination", _effect(F.col("surplus"), _CONSUMER_SPREAD)).drop("surplus", "variance")
+
 
-    That is sure to include their best new ones, and it grows with the history instead of with consumers
-    times campaigns.
+def _best_new_campaigns(profiles: DataFrame, history: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
+    """Each consumer's first ``count`` campaigns, in their cell's ranking, that are not in their history.
+
+    These lie within the first ``had + count`` ranks. For the few consumers who have had most of the top
+    ranks, all of those are listed and checked against the history.
     """
-    ranks_needed = F.coalesce("count", F.lit(0)) + count
-    wanted = consumers.join(history.groupBy("consumer_id").count(), "consumer_id", "left").select(
-        *consumers.columns, F.explode(F.sequence(F.lit(1), ranks_needed)).alias("rank")
+    last_rank = F.col("had") + count
+    top_ranks = F.sequence(F.lit(1), F.least(last_rank, F.lit(_BROADCAST_RANKS)))
+    profiles = profiles.withColumn("new_ranks", F.filter(top_ranks, lambda rank: F.bit_get("had_ranks", rank - 1) == 0))
+    top_suffices = F.size("new_ranks") >= count
+
+    from_top = (
+        profiles.where(top_suffices)
+        .select("*", F.posexplode(F.slice("new_ranks", 1, count)).alias("place", "rank"))
+        .withColumn("place", F.col("place") + 1)
+        .join(F.broadcast(ranking.where(F.col("rank") <= _BROADCAST_RANKS)), ["cell", "rank"])
+    )
+    from_all = (
+        profiles.where(~top_suffices)
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), last_rank)))
+        .join(ranking, ["cell", "rank"])
+        .join(history, _PAIR, "left_anti")
     )
-    is_top = F.col("rank") <= _BROADCAST_RANKS
-    top = wanted.where(is_top).join(F.broadcast(ranking.where(is_top)), ["tier", "rank"])
-    return top.unionByName(wanted.where(~is_top).join(ranking, ["tier", "rank"]))
+    return from_top.unionByName(first_per_group(from_all, ["consumer_id"], ["rank"], count))

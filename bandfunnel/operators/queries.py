@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from bandfunnel.domain import STANDARD_BAND, STANDARD_WINDOW, WIDE_BAND
 from bandfunnel.functions.bands import in_band, is_finite
-from bandfunnel.functions.times import epoch_millis
 from bandfunnel.operators import filters, funnel, reshape, segments
 from bandfunnel.operators.consumers import audience_rows
 from bandfunnel.sources.tables import Tables
@@ -53,12 +52,6 @@ def filter_day_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_day_window(_events(spark, data_dir), STANDARD_WINDOW)
 
 
-def filter_epoch_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events in the window, chosen by their epoch milliseconds."""
-    events = _events(spark, data_dir).withColumn("event_date", epoch_millis("event_ts"))
-    return filters.filter_epoch_window(events, STANDARD_WINDOW)
-
-
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled consumer rows that have a slab."""
     return filters.filter_not_null(_labelled_consumers(spark, data_dir), "slab")

@@ -72,11 +72,6 @@ FILTER_TIME_WINDOW = f"SELECT {EVENT_COLUMNS} FROM campaign_events WHERE {IN_WIN
 
 FILTER_DAY_WINDOW = f"SELECT {EVENT_COLUMNS} FROM campaign_events WHERE {ON_WINDOW_DAYS}"
 
-FILTER_EPOCH_WINDOW = f"""
-SELECT {EVENT_COLUMNS}, floor(epoch_us(event_ts) / 1000)::BIGINT AS event_date
-FROM campaign_events WHERE event_date BETWEEN 1417412215000 AND 1418621815000
-"""
-
 SEGMENT_CONSUMERS = f"SELECT consumer_id, kpi1, {SEGMENT_ID}, {SLAB} FROM consumers"
 
 FILTER_NOT_NULL = f"{SEGMENT_CONSUMERS} WHERE slab IS NOT NULL"

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandfunnel.domain import STANDARD_BAND, STANDARD_WINDOW, WIDE_BAND
+from bandfunnel.operators import filters
 from bandfunnel.operators.funnel import FUNNEL_SCHEMA
 from bandfunnel.operators.segments import SLAB_SUMMARY_SCHEMA
 from bandfunnel.plans import quarantine, reports, requests, staging
-from bandfunnel.sources.archive import line_tables, restored_export
+from bandfunnel.sources.archive import line_tables, temporary_exports
 from bandfunnel.sources.exports import OnError
 from bandfunnel.sources.scratch import scratch_path
 from bandfunnel.sources.sinks import read_report, read_stats_lines
@@ -21,59 +22,66 @@ from bandfunnel.sources.tables import Tables
 def kpi_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six statistics of the first KPI within the band, from the KPI export."""
     output = scratch_path(spark, "band-stats")
-    reports.write_band_stats(spark, STANDARD_BAND, restored_export(spark, data_dir, "kpi_lines"), output, OnError.DROP)
+    with temporary_exports(spark, data_dir, "kpi_lines") as (kpis,):
+        reports.write_band_stats(spark, STANDARD_BAND, kpis, output, OnError.DROP)
     return read_stats_lines(spark, output)
 
 
 def kpi_slab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band as a labelled slab with its summary, from the KPI export."""
-    kpis, output = restored_export(spark, data_dir, "kpi_lines"), scratch_path(spark, "slab-summary")
-    reports.write_slab_summary(spark, STANDARD_BAND, kpis, output, OnError.DROP)
+    output = scratch_path(spark, "slab-summary")
+    with temporary_exports(spark, data_dir, "kpi_lines") as (kpis,):
+        reports.write_slab_summary(spark, STANDARD_BAND, kpis, output, OnError.DROP)
     return read_report(spark, output, SLAB_SUMMARY_SCHEMA)
 
 
 def campaign_funnel_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's event counts for the band of the second KPI, in a window exact to the second."""
-    kpis, events = (restored_export(spark, data_dir, table) for table in ("kpi_lines", "event_lines"))
     output = scratch_path(spark, "funnel-by-time")
-    reports.write_funnel_by_time(spark, STANDARD_BAND, STANDARD_WINDOW, kpis, events, output, OnError.DROP)
+    with temporary_exports(spark, data_dir, "kpi_lines", "event_lines") as (kpis, events):
+        reports.write_funnel_by_time(spark, STANDARD_BAND, STANDARD_WINDOW, kpis, events, output, OnError.DROP)
     return read_report(spark, output, FUNNEL_SCHEMA)
 
 
 def campaign_funnel_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's event counts for the band of the first KPI, over whole days."""
-    kpis, events = (restored_export(spark, data_dir, table) for table in ("kpi_lines", "event_lines"))
     output = scratch_path(spark, "funnel-by-day")
-    reports.write_funnel_by_day(spark, STANDARD_BAND, STANDARD_WINDOW, kpis, events, output, OnError.DROP)
+    with temporary_exports(spark, data_dir, "kpi_lines", "event_lines") as (kpis, events):
+        reports.write_funnel_by_day(spark, STANDARD_BAND, STANDARD_WINDOW, kpis, events, output, OnError.DROP)
     return read_report(spark, output, FUNNEL_SCHEMA)
 
 
 def campaign_funnel_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's funnel of distinct consumers, from both exports staged as Parquet."""
-    kpis, events = (restored_export(spark, data_dir, table) for table in ("wide_kpi_lines", "event_lines"))
     output = scratch_path(spark, "staged-reports")
-    staging.write_staged_reports(
-        spark, STANDARD_BAND, WIDE_BAND, STANDARD_WINDOW, kpis, events, output, on_error=OnError.DROP
-    )
+    with temporary_exports(spark, data_dir, "wide_kpi_lines", "event_lines") as (kpis, events):
+        staging.write_staged_reports(
+            spark, STANDARD_BAND, WIDE_BAND, STANDARD_WINDOW, kpis, events, output, on_error=OnError.DROP
+        )
     return read_report(spark, f"{output}/{staging.UNIQUE_FUNNEL}", FUNNEL_SCHEMA)
 
 
 def stage_kpis_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first two KPIs of the wide export as a staged table."""
-    kpis = restored_export(spark, data_dir, "wide_kpi_lines")
-    return staging.stage_kpis(spark, kpis, scratch_path(spark, "staged-kpis"), on_error=OnError.DROP)
+    with temporary_exports(spark, data_dir, "wide_kpi_lines") as (kpis,):
+        return staging.stage_kpis(spark, kpis, scratch_path(spark, "staged-kpis"), on_error=OnError.DROP)
 
 
 def stage_events_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event export as a staged table, with times in epoch milliseconds."""
-    events = restored_export(spark, data_dir, "event_lines")
-    return staging.stage_events(spark, events, scratch_path(spark, "staged-events"), OnError.DROP)
+    with temporary_exports(spark, data_dir, "event_lines") as (events,):
+        return staging.stage_events(spark, events, scratch_path(spark, "staged-events"), OnError.DROP)
+
+
+def filter_epoch_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged events in the window. The scan skips the others by their epoch milliseconds."""
+    return filters.filter_epoch_window(stage_events_to_parquet(spark, data_dir), STANDARD_WINDOW)
 
 
 def stage_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both exports staged in one run; the result counts the rows and consumers behind each view."""
-    kpis, events = (restored_export(spark, data_dir, table) for table in ("wide_kpi_lines", "event_lines"))
-    staging.stage_exports(spark, kpis, events, scratch_path(spark, "staged"), on_error=OnError.DROP)
+    with temporary_exports(spark, data_dir, "wide_kpi_lines", "event_lines") as (kpis, events):
+        staging.stage_exports(spark, kpis, events, scratch_path(spark, "staged"), on_error=OnError.DROP)
     kpi_counts, event_counts = (
         spark.table(view).select(
             F.lit(view).alias("view_name"),
@@ -87,8 +95,9 @@ def stage_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_slab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slab summary, from the wide KPI export staged as Parquet."""
-    kpis, output = restored_export(spark, data_dir, "wide_kpi_lines"), scratch_path(spark, "staged-summary")
-    staging.write_staged_slab_summary(spark, STANDARD_BAND, kpis, output, on_error=OnError.DROP)
+    output = scratch_path(spark, "staged-summary")
+    with temporary_exports(spark, data_dir, "wide_kpi_lines") as (kpis,):
+        staging.write_staged_slab_summary(spark, STANDARD_BAND, kpis, output, on_error=OnError.DROP)
     return read_report(spark, f"{output}/{staging.SLAB_SUMMARY}", SLAB_SUMMARY_SCHEMA)
 
 

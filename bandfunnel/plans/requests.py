@@ -60,11 +60,11 @@ def run_requests(
     pending = (request for request in accepted if not _report_file(output, request.request_id).exists())
     for group in batched(pending, requests_per_pass):
         funnels = {request.request_id: _requested_funnel(request) for request in group}
-        drafts = _draft_folder(output)
         reports = request_funnels(events, consumers, funnels).repartition("request_id")
-        report_writer(reports).partitionBy("request_id").save(drafts.path)
-        for request_id in funnels:
-            _publish(drafts / f"request_id={request_id}", _report_file(output, request_id))
+        with output.temporary_subfolder("drafts") as drafts:
+            report_writer(reports).partitionBy("request_id").save(f"{drafts.path}/reports")
+            for request_id in funnels:
+                _publish(drafts / f"reports/request_id={request_id}", _report_file(output, request_id))
 
 
 def read_request_reports(spark: SparkSession, output_path: str) -> DataFrame:
@@ -79,19 +79,18 @@ def read_rejected_requests(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _list_rejected(rejected: DataFrame, output: Location) -> None:
-    drafts = _draft_folder(output)
-    write_report(rejected.subtract(read_rejected_requests(output.spark, output.path)), drafts.path)
-    _publish(drafts, output / f"rejected/{uuid4().hex}.csv")
+    """Add the requests that an earlier run has not listed."""
+    if (output / "rejected").exists():
+        rejected = rejected.subtract(read_rejected_requests(output.spark, output.path))
+    with output.temporary_subfolder("drafts") as drafts:
+        write_report(rejected, f"{drafts.path}/rejected")
+        _publish(drafts / "rejected", output / f"rejected/{uuid4().hex}.csv")
 
 
 def _report_file(output: Location, request_id: int) -> Location:
     return output / f"reports/request_id={request_id}/report.csv"
 
 
-def _draft_folder(output: Location) -> Location:
-    return output / f"_drafts/{uuid4().hex}"
-
-
 def _publish(drafts: Location, target: Location) -> None:
     """Move the folder's one text file into place. Spark writes none for a report without rows."""
     match drafts.names("*.csv"):

@@ -54,6 +54,8 @@ STAGE_EVENTS_TO_PARQUET = f"""
 SELECT consumer_id, campaign_name, epoch_ms(event_ts) AS event_date, event_type_id FROM {PLAIN_EVENTS}
 """
 
+FILTER_EPOCH_WINDOW = f"{STAGE_EVENTS_TO_PARQUET} WHERE {IN_WINDOW}"
+
 STAGE_TO_PARQUET = f"""
 SELECT 'staged_kpis' AS view_name, count(*) AS row_count, count(DISTINCT consumer_id) AS consumer_count
 FROM {PLAIN_WIDE_KPIS}

@@ -1,9 +1,12 @@
 """Line tables: raw exports archived as Parquet, one row per line, and the way back to text files."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bandfunnel.sources.exports import LAYOUTS
-from bandfunnel.sources.scratch import scratch_path
+from bandfunnel.sources.scratch import scratch_path, temporary_folder
 from bandfunnel.sources.tables import Tables
 
 
@@ -12,13 +15,19 @@ def line_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: Tables(spark, data_dir).read(name) for name in LAYOUTS}
 
 
-def restore_export(lines: DataFrame, path: str) -> None:
-    """Write the lines of a line table, all of them and unchanged, to a new folder of text files."""
+def restore_export(lines: DataFrame, path: str) -> str:
+    """Write the lines of a line table, all of them and unchanged, to a new folder of text files, and return it."""
     lines.select("line_text").write.text(path)
+    return path
 
 
 def restored_export(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Restore the named line table on shared storage, for a job that takes text files, and return the path."""
-    path = scratch_path(spark, table)
-    restore_export(Tables(spark, data_dir).read(table), path)
-    return path
+    """Restore the named line table on shared storage, for a reader of text files, and return the path."""
+    return restore_export(Tables(spark, data_dir).read(table), scratch_path(spark, table))
+
+
+@contextmanager
+def temporary_exports(spark: SparkSession, data_dir: str, *tables: str) -> Iterator[list[str]]:
+    """Restore the named line tables for the jobs inside a ``with`` block, and give their paths."""
+    with temporary_folder(spark, "exports") as folder:
+        yield [restore_export(Tables(spark, data_dir).read(table), f"{folder.path}/{table}") for table in tables]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -69,5 +70,15 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    @contextmanager
+    def temporary_subfolder(self, purpose: str) -> Iterator[Location]:
+        """Make a new folder with a unique name inside this one, and remove it after the ``with`` block."""
+        folder = self / f"{purpose}-{uuid4().hex}"
+        self._fs.mkdirs(folder._hadoop_path)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._hadoop_path, True)
+
     def _entries(self, pattern: str) -> Sequence:
         return self._fs.globStatus(self._hadoop_path.suffix(f"/{pattern}")) or []

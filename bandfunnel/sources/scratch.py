@@ -2,11 +2,13 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bandfunnel.sources.files import Location
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -22,10 +24,15 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh path on shared storage; nothing exists there yet."""
+    """A fresh path on shared storage, for files that a result goes on reading. Nothing exists there yet."""
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[Location]:
+    """A new folder on shared storage that is removed after the ``with`` block."""
+    return Location(spark, checkpoint_folder(spark)).temporary_subfolder(purpose)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, computed once and saved to shared storage, where they outlive any executor."""
     checkpoint_folder(rows.sparkSession)

@@ -74,7 +74,7 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType | str) -> D
 def write_stats_lines(stats: DataFrame, path: str) -> None:
     """Write one row of KPI statistics as six unlabelled lines: count, sum, minimum, maximum, mean, deviation."""
     lines = [F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in _STATS_LINES]
-    stats.select(F.concat_ws("\n", *lines)).repartition(1).write.text(path)
+    stats.select(F.concat_ws("\n", *lines)).coalesce(1).write.text(path)
 
 
 def read_stats_lines(spark: SparkSession, path: str) -> DataFrame:

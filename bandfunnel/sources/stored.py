@@ -1,9 +1,8 @@
 """Parquet tables that are kept current load by load.
 
-A load writes its rows to a new folder under ``data/`` and then publishes a small file under ``versions/``
-that lists the folders which now make up the table, and the loads which they contain. So a reader always
-sees a complete table, a run that stops midway leaves the last version intact, and a load that is offered
-again is recognised. Nothing is overwritten or deleted. A table takes one writer at a time.
+A load first writes its rows out of sight and then publishes them with one rename. So a reader always sees
+a complete table, a run that stops midway leaves the table as it was, and a load that is offered again is
+recognised. Nothing that was published is overwritten or deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from posixpath import basename
 from typing import NamedTuple
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,29 @@ class Load(NamedTuple):
     number: int = 0
 
 
+class LogTable:
+    """A plain Parquet table, which any tool can read, with one partition folder per load."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.spark = spark
+        self.schema = T.StructType.fromDDL(schema)
+        self._folder = Location(spark, path)
+
+    def append(self, load: Load, rows: DataFrame) -> None:
+        """Add the rows, unless the table has the load already."""
+        target = self._folder / f"load={quote(load.source, safe='')}-{load.number}"
+        if not target.exists():
+            with self._folder.temporary_subfolder("_draft") as draft:
+                rows.to(self.schema).write.parquet(f"{draft.path}/rows")
+                (draft / "rows").move_to(target)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        if not self._folder.exists():
+            return constant_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._folder.path).select(self.schema.names)
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -47,16 +70,14 @@ class _Version:
 
 
 class _VersionedTable:
+    """A table whose rows change. The last file in ``versions/`` lists its folders in ``data/`` and its loads."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.schema = T.StructType.fromDDL(schema)
         self._data = Location(spark, f"{path}/data")
         self._versions = Location(spark, f"{path}/versions")
 
-    def has(self, load: Load) -> bool:
-        """Whether the load is already part of the table."""
-        return self._current().has(load)
-
     def read(self) -> DataFrame:
         """The current rows."""
         return self._rows(self._current())
@@ -94,14 +115,8 @@ class _VersionedTable:
         return reader.option("basePath", self._data.path).parquet(*self._paths(folders)).select(schema.names)
 
 
-class StoredTable(_VersionedTable):
-    """An unpartitioned table: a log that loads are appended to, or small totals that they are merged into."""
-
-    def append(self, load: Load, rows: DataFrame) -> None:
-        """Add the rows, unless the table has the load already."""
-        version = self._current()
-        if not version.has(load):
-            self._publish(version, load, folders=[*version.folders, self._write(rows.to(self.schema))])
+class TotalsTable(_VersionedTable):
+    """A table small enough for every load to rewrite."""
 
     def merge(self, load: Load, rows: DataFrame, combine: Combine) -> None:
         """Replace the table by ``combine`` of its rows and the new ones, unless it has the load already."""

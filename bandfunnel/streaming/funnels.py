@@ -13,7 +13,7 @@ from bandfunnel.operators.consumers import band_listings
 from bandfunnel.operators.filters import filter_time_window
 from bandfunnel.operators.funnel import FUNNEL_SCHEMA, add_up_stages, audience_funnel, pivot_event_counts
 from bandfunnel.sources.scratch import persisted
-from bandfunnel.sources.stored import DatedTable, Load, StoredTable
+from bandfunnel.sources.stored import DatedTable, Load, LogTable, TotalsTable
 from bandfunnel.streaming.job import StreamJob, first_arrivals
 
 
@@ -30,8 +30,8 @@ class RunningFunnel(StreamJob):
         self.consumers = consumers
         self.funnel = funnel
         self.is_stateful = funnel.kind.unique
-        self.audience = StoredTable(spark, f"{folder}/audience", "consumer_id string, listings bigint")
-        self.totals = StoredTable(spark, f"{folder}/totals", FUNNEL_SCHEMA)
+        self.audience = LogTable(spark, f"{folder}/audience", "consumer_id string, listings bigint")
+        self.totals = TotalsTable(spark, f"{folder}/totals", FUNNEL_SCHEMA)
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         self.audience.append(Load("start"), band_listings(self.consumers, self.funnel.band, self.funnel.kind.kpi))
@@ -63,7 +63,7 @@ class HourlyFunnel(StreamJob):
         self.counts = DatedTable(
             spark, f"{folder}/counts", f"hour_start timestamp_ntz, {FUNNEL_SCHEMA}, week_start date", "week_start"
         )
-        self.set_aside = StoredTable(spark, f"{folder}/set_aside", self.feed.schema)
+        self.set_aside = LogTable(spark, f"{folder}/set_aside", self.feed.schema)
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("week_start")

@@ -10,7 +10,7 @@ from bandfunnel.functions.measures import has_code, time_of
 from bandfunnel.functions.times import outset, steps_between
 from bandfunnel.operators.filters import filter_not_null, placed_events
 from bandfunnel.operators.funnel import first_conversions
-from bandfunnel.sources.stored import KeyedTable, Load, StoredTable
+from bandfunnel.sources.stored import KeyedTable, Load, LogTable
 from bandfunnel.streaming.job import StreamJob, first_arrivals
 
 _PAIR = ["consumer_id", "campaign_name"]
@@ -31,7 +31,7 @@ class ConversionMatcher(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = CONVERSION_HORIZON) -> None:
         super().__init__(spark, folder)
         self.horizon = horizon
-        self.conversions = StoredTable(spark, f"{folder}/conversions", f"{_PAIR_SCHEMA}, converted_ts timestamp_ntz")
+        self.conversions = LogTable(spark, f"{folder}/conversions", f"{_PAIR_SCHEMA}, converted_ts timestamp_ntz")
         self.matches = KeyedTable(
             spark, f"{folder}/matches", f"{_PAIR_SCHEMA}, targeted_ts timestamp_ntz, converted_ts timestamp_ntz", _PAIR
         )

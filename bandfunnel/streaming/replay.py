@@ -1,12 +1,14 @@
 """Replaying stored history through a streaming job, to see what the job makes of it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bandfunnel.incremental.loads import BACKFILL_LOADS, load_borders
 from bandfunnel.sources.files import Location
-from bandfunnel.sources.scratch import scratch_path
+from bandfunnel.sources.scratch import temporary_folder
 from bandfunnel.sources.tables import Tables
 from bandfunnel.streaming.job import StreamJob
 
@@ -21,17 +23,19 @@ def replay(job: StreamJob, tables: Tables, batches: int = BACKFILL_LOADS) -> Dat
     passed = [(F.col(arrival) >= border).cast("int") for border in load_borders(history, arrival, batches)]
     deliveries = history.select(*T.StructType.fromDDL(job.feed.schema).names, sum(passed, F.lit(0)).alias("delivery"))
 
-    folder = Location(job.spark, scratch_path(job.spark, "replay"))
-    waiting, inbox = folder / "waiting", folder / "inbox"
-    deliveries.write.format(job.feed.file_format).partitionBy("delivery").save(waiting.path)
+    with temporary_folder(job.spark, "replay") as folder:
+        waiting = folder / "waiting"
+        deliveries.write.format(job.feed.file_format).partitionBy("delivery").save(waiting.path)
+        _deliver(job, [waiting / f"delivery={number}" for number in range(batches)], folder / "inbox")
+    return job.read()
+
 
+def _deliver(job: StreamJob, deliveries: Sequence[Location], inbox: Location) -> None:
     query = job.watch(f"{inbox.path}/*")
     try:
-        for number in range(batches):
-            delivery = waiting / f"delivery={number}"
+        for number, delivery in enumerate(deliveries):
             if delivery.exists():
                 delivery.move_to(inbox / str(number))
                 query.processAllAvailable()
     finally:
         query.stop()
-    return job.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bandfunnel.plans.staging import staged_event_rows
 from bandfunnel.sources.exports import EVENT_EXPORT, inspect_lines
 from bandfunnel.sources.scratch import persisted
-from bandfunnel.sources.stored import Load, StoredTable
+from bandfunnel.sources.stored import Load, LogTable
 from bandfunnel.streaming.feeds import EVENT_LINES
 from bandfunnel.streaming.job import StreamJob
 
@@ -19,10 +19,10 @@ class EventStaging(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, zone: str = "UTC") -> None:
         super().__init__(spark, folder)
         self.zone = zone
-        self.staged = StoredTable(
+        self.staged = LogTable(
             spark, f"{folder}/staged", "consumer_id string, campaign_name string, event_date bigint, event_type_id int"
         )
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", "line_text string, reason string")
+        self.quarantine = LogTable(spark, f"{folder}/quarantine", "line_text string, reason string")
 
     def read(self) -> DataFrame:
         return self.staged.read()

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from bandfunnel.domain import STANDARD_BAND
@@ -11,9 +12,17 @@ from bandfunnel.incremental.consumers import ConsumerStore
 from bandfunnel.incremental.events import DailyFunnelStore, EventStore
 from bandfunnel.incremental.loads import cut_into_loads
 from bandfunnel.operators.consumers import band_listings
-from bandfunnel.sources.stored import KeyedTable, Load
+from bandfunnel.sources.stored import KeyedTable, Load, LogTable
 from bandfunnel.sources.tables import SCHEMAS, constant_table
-from tests.support import Stop, assert_matches_sql, assert_same_rows, physical_plan, rows_of, stop_before_publishing
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    session_with,
+    stop_before_publishing,
+)
 
 
 def _merge_with_mishaps(open_store, rows, column, *extra):
@@ -82,3 +91,27 @@ def test_compaction_keeps_the_content_and_the_record_of_loads(spark, tmp_path):
     apply(0, ("a", 99, False))
     assert len(table.current_paths()) == 1
     assert_same_rows(table.read(), [("a", None), ("b", 1), ("b", 1), ("c", 2)])
+
+
+def test_a_log_shows_nothing_of_a_failed_load_and_takes_a_load_once(spark, tmp_path):
+    log = LogTable(spark, str(tmp_path / "log"), "id bigint")
+    with pytest.raises(SparkRuntimeException):
+        log.append(Load("some/source"), spark.range(8).where(F.assert_true(F.col("id") < 7).isNull()))
+    assert log.read().isEmpty()
+    for _ in range(2):
+        log.append(Load("some/source"), spark.range(3))
+    assert_same_rows(log.read(), [(0,), (1,), (2,)])
+
+
+def test_a_key_that_fills_the_starting_rows_is_split_when_changes_are_laid_over_them(spark, tmp_path):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    session = session_with(spark, settings)
+    table = KeyedTable(session, str(tmp_path), "key string, value bigint", ["key"])
+    table.initialize(session.range(0, 50_000, 1, 8).selectExpr("'house' AS key", "id AS value"))
+    table.apply(Load("feed"), session.range(99).selectExpr("string(id) AS key", "id AS value", "false AS is_removed"))
+    size = table.read().agg(F.count("value"))
+    assert size.collect() == [(50_099,)] and "skew=true" in physical_plan(size)

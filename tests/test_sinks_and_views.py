@@ -12,10 +12,11 @@ from bandfunnel.domain import STANDARD_BAND
 from bandfunnel.operators.consumers import audience_rows
 from bandfunnel.operators.segments import segment_comparison
 from bandfunnel.sources import sinks, views
+from bandfunnel.sources.files import Location
 from bandfunnel.sources.scratch import checkpoint_folder
 from bandfunnel.sources.tables import constant_table
 from tests.odd_tables import CAMPAIGNS, ODD_IDS
-from tests.support import assert_same_rows, data_files, rows_of
+from tests.support import Stop, assert_same_rows, data_files, rows_of
 
 
 def test_a_report_round_trip_is_exact(spark, tmp_path):
@@ -85,3 +86,11 @@ def test_a_cluster_works_in_its_shared_folder_and_never_in_a_local_one():
     assert checkpoint_folder(_cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(_cluster_session({}))
+
+
+def test_a_temporary_folder_is_removed_and_nothing_beside_it(spark, tmp_path):
+    (tmp_path / "kept.txt").touch()
+    with pytest.raises(Stop), Location(spark, str(tmp_path)).temporary_subfolder("work") as folder:
+        (folder / "note.txt").publish_text("half done")
+        raise Stop
+    assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]

@@ -92,6 +92,11 @@ def test_nothing_is_lost_or_counted_twice(runs, odd_dir, name):
     assert_matches_sql(runs[name].result().read(), odd_dir, JOBS[name][2])
 
 
+def test_the_staged_table_is_plain_parquet(runs, spark, odd_dir):
+    staged = spark.read.parquet(f"{runs['staging'].result().folder}/staged").drop("load")
+    assert_matches_sql(staged, odd_dir, sql.STREAM_STAGE_EVENTS)
+
+
 def test_each_bad_line_is_quarantined_once(runs, odd_dir):
     bad_lines = f"SELECT line_text, reason FROM ({QUARANTINE_BAD_LINES}) WHERE source_table = 'event_lines'"
     assert_matches_sql(runs["staging"].result().quarantine.read(), odd_dir, bad_lines)
