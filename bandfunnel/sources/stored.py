@@ -15,7 +15,7 @@ from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -178,6 +178,13 @@ class KeyedTable(_VersionedTable):
         if version.number == 0:
             self._publish(version, None, folders=[self._write(rows.to(self.schema))])
 
+    def read_lasting(self, condition: Column) -> DataFrame:
+        """The current rows that meet a condition which, once true of a key, is true of all its later changes.
+
+        Such a condition can be applied in the scans, so the other rows are never shuffled.
+        """
+        return self._rows(self._current(), condition)
+
     def apply(self, load: Load, changes: DataFrame) -> None:
         """Apply at most one change per key, unless the table has the load already.
 
@@ -199,11 +206,11 @@ class KeyedTable(_VersionedTable):
         if version.change_folders:
             self._publish(version, None, folders=[self._write(self._rows(version))], change_folders=[])
 
-    def _rows(self, version: _Version) -> DataFrame:
-        older = self._scan(version.folders)
+    def _rows(self, version: _Version, condition: Column | str = "true") -> DataFrame:
+        older = self._scan(version.folders).where(condition)
         if not version.change_folders:
             return older
-        changes = self._scan(version.change_folders, *self._CHANGE_FIELDS)
+        changes = self._scan(version.change_folders, *self._CHANGE_FIELDS).where(condition)
         values = [name for name in (*self.schema.names, "is_removed") if name not in self.keys]
         newest = changes.groupBy(*self.keys).agg(*[F.max_by(name, "version").alias(name) for name in values])
         # Both sides are plain scans, so adaptive execution can split a key that the starting rows repeat often.

@@ -83,7 +83,8 @@ class ContactBursts(StreamJob):
         )
 
     def read(self) -> DataFrame:
-        return self.runs.read().where(F.col("contact_count") >= self.min_contacts)
+        # Runs only grow, and the change that removes a run carries the count of the one that absorbed it.
+        return self.runs.read_lasting(F.col("contact_count") >= self.min_contacts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(filter_not_null(stream, "event_ts").where(has_code(TARGETED)), [*_PAIR, "event_ts"])
