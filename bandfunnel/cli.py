@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
+import shlex
 from collections.abc import Sequence
+from dataclasses import astuple, is_dataclass
 from datetime import datetime
 from typing import Any
 
@@ -76,10 +78,16 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.default is parameter.empty:
         command.add_argument(option, dest=parameter.name, required=True, help=about, **reading)
     else:
-        about += "" if parameter.default is None else " (default: %(default)s)"
+        about += "" if parameter.default is None else f" (default: {_spelled(parameter.default)})"
         command.add_argument(option, dest=parameter.name, default=parameter.default, help=about, **reading)
 
 
+def _spelled(value: Any) -> str:
+    """A value as it is typed on the command line."""
+    parts = astuple(value) if is_dataclass(value) else value
+    return shlex.join(map(str, parts)) if isinstance(parts, tuple) else str(parts)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Master, sizing and ``spark.checkpoint.dir`` come from the cluster's configuration."""
     parser = _build_parser()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from bandfunnel.domain import STAGES
 from bandfunnel.experiments.lift import lift
 from bandfunnel.functions.measures import total
-from bandfunnel.operators.funnel import STAGE_COLUMNS, participation, sum_by_key
+from bandfunnel.operators.funnel import STAGE_COLUMNS, sum_by_key
+from bandfunnel.operators.groups import participation
 
 
 def pooled_lift_bootstrap(events: DataFrame, resamples: int = 2000, seed: int = 0) -> DataFrame:

@@ -11,7 +11,7 @@ from bandfunnel.functions.columns import as_rows
 from bandfunnel.functions.measures import has_code, population_stddev, snap_to_zero, time_of
 from bandfunnel.operators.consumers import audience_members, largest_kpis
 from bandfunnel.operators.filters import filter_time_window, placed_events
-from bandfunnel.operators.funnel import participation
+from bandfunnel.operators.groups import participation
 from bandfunnel.operators.running import Running, with_ranks, with_running
 from bandfunnel.operators.skew import time_slices
 from bandfunnel.settings import SHUFFLE_PARTITIONS

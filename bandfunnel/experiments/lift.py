@@ -11,7 +11,8 @@ from bandfunnel.functions.columns import as_rows
 from bandfunnel.functions.measures import snap_to_zero
 from bandfunnel.operators.consumers import largest_kpis
 from bandfunnel.operators.filters import filter_kpi_band, filter_not_null, filter_time_window
-from bandfunnel.operators.funnel import participation, sum_by_key
+from bandfunnel.operators.funnel import sum_by_key
+from bandfunnel.operators.groups import participation
 from bandfunnel.operators.running import Running, first_per_group, range_sliced, with_running
 
 

@@ -8,13 +8,8 @@ from bandfunnel.functions.measures import has_code, is_stage
 from bandfunnel.functions.times import clock_literal
 from bandfunnel.operators.consumers import band_states, count_listings
 from bandfunnel.operators.filters import filter_time_window
-from bandfunnel.operators.funnel import (
-    audience_funnel,
-    funnels_side_by_side,
-    participation,
-    pivot_event_counts,
-    sum_by_key,
-)
+from bandfunnel.operators.funnel import audience_funnel, funnels_side_by_side, pivot_event_counts, sum_by_key
+from bandfunnel.operators.groups import participation
 from bandfunnel.operators.running import as_of_join, first_per_group
 from bandfunnel.operators.segments import slab_members
 from bandfunnel.operators.skew import time_slices

@@ -10,7 +10,7 @@ from bandfunnel.functions.columns import as_rows
 from bandfunnel.functions.measures import time_of, total
 from bandfunnel.functions.times import MICROSECOND, clock_literal, steps_between
 from bandfunnel.operators.filters import filter_not_null, placed_events
-from bandfunnel.operators.funnel import group_entries
+from bandfunnel.operators.groups import group_entries
 from bandfunnel.operators.running import exact_median, first_per_group
 from bandfunnel.sources.scratch import checkpointed
 

@@ -11,7 +11,7 @@ from bandfunnel.functions.measures import has_code
 from bandfunnel.functions.times import clock_literal
 from bandfunnel.models.features import complete_profiles, kpi_features, scale_kpis
 from bandfunnel.models.linear import fit_log_odds, probability
-from bandfunnel.operators.funnel import group_entries
+from bandfunnel.operators.groups import group_entries
 from bandfunnel.operators.running import first_per_group
 from bandfunnel.sources.scratch import checkpointed
 

@@ -1,20 +1,19 @@
 """The campaign funnel: how many of an audience were targeted, converted, held out, and converted anyway."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import CG, CG_CONVERTED, CONVERTED, STAGES, TARGETED, Funnel
+from bandfunnel.domain import STAGES, Funnel
 from bandfunnel.functions.bands import in_band
-from bandfunnel.functions.measures import group_name, has_code, is_stage, stage_counts
-from bandfunnel.functions.times import follows_within, in_window
+from bandfunnel.functions.measures import has_code, stage_counts
+from bandfunnel.functions.times import in_window
 from bandfunnel.operators.consumers import band_listings
-from bandfunnel.operators.filters import filter_not_null, filter_time_window, placed_events
-from bandfunnel.operators.skew import salt_hot_keys, salted_join
+from bandfunnel.operators.filters import filter_time_window
+from bandfunnel.operators.skew import salted_join
 
 STAGE_COLUMNS = ", ".join(f"{stage} bigint" for stage in STAGES)
 FUNNEL_SCHEMA = f"campaign_name string, {STAGE_COLUMNS}"
@@ -106,56 +105,3 @@ def funnels_side_by_side(events: DataFrame, consumers: DataFrame, funnels: Mappi
         .groupBy(*by)
         .agg(*[pairs(funnel).alias(name) for name, funnel in funnels.items()])
     )
-
-
-def campaign_audiences(events: DataFrame) -> DataFrame:
-    """One row per named campaign and consumer whom it targeted."""
-    contacts = filter_not_null(events, "campaign_name").where(has_code(TARGETED))
-    return contacts.select("consumer_id", "campaign_name").distinct()
-
-
-def participation(events: DataFrame) -> DataFrame:
-    """One row per named campaign and member of its targeted or control group, with a 0 or 1 per stage.
-
-    A conversion counts only for a member of the group that it belongs to, in whatever order they came.
-    """
-    saw = {code: F.bool_or(has_code(code)) for code in STAGES.values()}
-    flags = {
-        "targeted": saw[TARGETED],
-        "converted": saw[TARGETED] & saw[CONVERTED],
-        "cg": saw[CG],
-        "cg_converted": saw[CG] & saw[CG_CONVERTED],
-    }
-    return (
-        filter_not_null(events, "campaign_name")
-        .where(is_stage())
-        .groupBy("consumer_id", "campaign_name")
-        .agg(*[flag.cast("int").alias(stage) for stage, flag in flags.items()])
-        .where(F.col("targeted") + F.col("cg") > 0)
-    )
-
-
-def first_conversions(entries: DataFrame, conversions: DataFrame, keys: Sequence[str], horizon: timedelta) -> DataFrame:
-    """Give each entry ``converted_ts``: the earliest conversion that follows it within the horizon, or null.
-
-    Args:
-        entries: One row per key, with ``entered_ts``.
-        conversions: Any number of rows per key, with ``converted_ts``.
-    """
-    in_time = F.when(follows_within("converted_ts", "entered_ts", horizon), F.col("converted_ts"))
-    conversions, salted_entries, salted_keys = salt_hot_keys(conversions, entries, keys)
-    paired = salted_entries.join(conversions, salted_keys, "left")
-    return paired.groupBy(*entries.columns).agg(F.min(in_time).alias("converted_ts"))
-
-
-def group_entries(events: DataFrame, horizon: timedelta) -> DataFrame:
-    """One row per named campaign, ``group_name`` and member, with ``entered_ts`` and ``converted_ts``.
-
-    A member enters with their earliest targeting or holding out, and converts with the group's earliest
-    conversion within the horizon after that.
-    """
-    member = ["consumer_id", "campaign_name", "group_name"]
-    events = events.withColumn("group_name", group_name())
-    entries = placed_events(events, TARGETED, CG).groupBy(*member).agg(F.min("event_ts").alias("entered_ts"))
-    conversions = placed_events(events, CONVERTED, CG_CONVERTED).withColumnRenamed("event_ts", "converted_ts")
-    return first_conversions(entries, conversions.select(*member, "converted_ts"), member, horizon)

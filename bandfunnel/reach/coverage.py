@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bandfunnel.domain import Band, TimeWindow
 from bandfunnel.operators.consumers import audience_members
 from bandfunnel.operators.filters import filter_time_window
-from bandfunnel.operators.funnel import campaign_audiences
+from bandfunnel.operators.groups import campaign_audiences
 from bandfunnel.sources.scratch import persisted
 from bandfunnel.sources.tables import constant_table
 

@@ -1,10 +1,10 @@
 """Exact overlap between the audiences of campaigns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandfunnel.operators.components import connected_components
-from bandfunnel.operators.funnel import campaign_audiences
+from bandfunnel.operators.groups import campaign_audiences
 from bandfunnel.sources.scratch import checkpointed
 
 # A consumer in more campaigns than this is "wide", as house and test accounts are. The number only decides
@@ -42,10 +42,12 @@ def campaign_overlap_groups(events: DataFrame, one_in: int = 10, block_size: int
 
 
 def _members(events: DataFrame) -> DataFrame:
-    """Each campaign's targeted consumers, with the number of ``campaigns`` that each of them is in."""
-    audiences = campaign_audiences(events)
-    breadth = audiences.groupBy("consumer_id").agg(F.count("*").alias("campaigns"))
-    return checkpointed(audiences.join(breadth, "consumer_id"))
+    """Each campaign's targeted consumers, with the number of ``campaigns`` that each of them is in.
+
+    However many events a consumer has, the window sees one row per campaign.
+    """
+    breadth = F.count("*").over(Window.partitionBy("consumer_id"))
+    return checkpointed(campaign_audiences(events).withColumn("campaigns", breadth))
 
 
 def _with_both_campaigns(pairs: DataFrame, campaigns: DataFrame) -> DataFrame:

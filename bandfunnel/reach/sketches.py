@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from bandfunnel.domain import TARGETED, Band, TimeWindow
 from bandfunnel.functions.measures import has_code, is_stage, stage_totals
 from bandfunnel.functions.times import event_day
-from bandfunnel.operators.consumers import audience_members
-from bandfunnel.operators.filters import filter_not_null, filter_time_window
+from bandfunnel.operators.filters import filter_kpi_band, filter_not_null, filter_time_window
 from bandfunnel.operators.skew import broadcast_if_small, salted_join
 from bandfunnel.sources.files import Location
 
@@ -29,12 +28,18 @@ def _month_no(day: str) -> Column:
 
 
 def approx_unique_funnel(events: DataFrame, consumers: DataFrame, band: Band, window: TimeWindow) -> DataFrame:
-    """Estimate each campaign's distinct consumers per stage among those who have a row in the band."""
-    in_window = filter_time_window(events, window).select("consumer_id", "campaign_name", "event_type_id")
+    """Estimate each campaign's distinct consumers per stage among those who have a row in the band.
+
+    The events are shuffled once at most, to meet the audience, and with hashes in place of their ids.
+    """
+    id_hash = _id_hash().alias("id_hash")
+    in_window = filter_time_window(events, window).select(id_hash, "campaign_name", "event_type_id")
+    audience = filter_kpi_band(consumers, band).select(id_hash).distinct()
+    sketch = F.hll_sketch_agg(F.when(is_stage(), F.col("id_hash")), SKETCH_BITS)
     return (
-        salted_join(in_window, audience_members(consumers, band), ["consumer_id"], "left_semi")
+        salted_join(in_window, audience, ["id_hash"], "left_semi")
         .groupBy("campaign_name", "event_type_id")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(is_stage(), _id_hash()), SKETCH_BITS)).alias("consumers"))
+        .agg(F.hll_sketch_estimate(sketch).alias("consumers"))
         .groupBy("campaign_name")
         .agg(*stage_totals("consumers"))
     )

@@ -9,7 +9,7 @@ from bandfunnel.domain import CONVERSION_HORIZON, CONVERTED, TARGETED
 from bandfunnel.functions.measures import has_code, time_of
 from bandfunnel.functions.times import outset, steps_between
 from bandfunnel.operators.filters import filter_not_null, placed_events
-from bandfunnel.operators.funnel import first_conversions
+from bandfunnel.operators.groups import first_conversions
 from bandfunnel.sources.stored import KeyedTable, Load, LogTable
 from bandfunnel.streaming.job import StreamJob, first_arrivals
 

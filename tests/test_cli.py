@@ -1,6 +1,8 @@
 """The command line, run within the tests' session."""
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -37,6 +39,12 @@ def test_every_query_is_listed(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(standard_queries())
 
 
+def test_every_query_and_command_is_documented():
+    top = Path(__file__).parents[1]
+    assert re.findall(r"^- `(\w+)`", (top / "QUERIES.md").read_text(), re.MULTILINE) == list(standard_queries())
+    assert all(f"`{command}`" in (top / "README.md").read_text() for command in COMMANDS)
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -17,7 +17,7 @@ from bandfunnel.models.conversion import conversion_propensity
 from bandfunnel.models.imputation import fill_missing_kpi
 from bandfunnel.models.neighbours import nearest_neighbours
 from bandfunnel.models.sql import SCALED_POINTS
-from bandfunnel.operators.funnel import participation
+from bandfunnel.operators.groups import participation
 from bandfunnel.sources.tables import SCHEMAS, Tables, constant_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
