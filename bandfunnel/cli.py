@@ -41,6 +41,7 @@ _OPTIONS: dict[str, tuple[str, str, dict[str, Any]]] = {
     "kind": ("--kind", "what the funnel counts", {"choices": FUNNEL_KINDS}),
     "kpi_path": ("--kpis", "the KPI export: a text file, folder or glob", {}),
     "event_path": ("--events", "the event export: a text file, folder or glob", {}),
+    "export_path": ("--export", "any export: a text file, folder or glob", {}),
     "consumer_path": ("--consumers", "the consumer table, as Parquet", {}),
     "tables": ("--tables", "the folder that holds each table as <name>.parquet", {}),
     "load_path": ("--load", "the new rows, as Parquet", {}),

@@ -14,7 +14,7 @@ from bandfunnel.incremental.events import DailyFunnelStore, EventStore
 from bandfunnel.operators.consumers import band_listings
 from bandfunnel.plans import quarantine, reports, requests, staging
 from bandfunnel.sources import views
-from bandfunnel.sources.archive import line_tables
+from bandfunnel.sources.archive import archive_export, line_tables
 from bandfunnel.sources.files import Location
 from bandfunnel.sources.sinks import write_parquet
 from bandfunnel.sources.stored import Load
@@ -136,6 +136,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "stage-events": staging.stage_events,
     "staged-slab-summary": staging.write_staged_slab_summary,
     "staged-reports": staging.write_staged_reports,
+    "archive": archive_export,
     "quarantine": sort_out_lines,
     "requests": run_requests,
     "export-audience": export_audience,

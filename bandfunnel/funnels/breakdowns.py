@@ -34,9 +34,11 @@ def top_campaigns_per_slab(
     A campaign needs ``min_targeted`` consumers in the slab. Ties go to the larger campaign, then by name.
     """
     responses = participation(filter_time_window(events, window).where(has_code(TARGETED, CONVERTED)))
-    members = slab_members(consumers, slabs).select("consumer_id", "segment_id").distinct()
+    # A consumer's slabs cross the shuffle as one set, which is never longer than the slab table.
+    members = slab_members(consumers, slabs).groupBy("consumer_id").agg(F.collect_set("segment_id").alias("slabs"))
+    by_slab = responses.join(members, "consumer_id").withColumn("segment_id", F.explode("slabs"))
     rates = (
-        sum_by_key(responses.join(members, "consumer_id"), ["segment_id", "campaign_name"], ["targeted", "converted"])
+        sum_by_key(by_slab, ["segment_id", "campaign_name"], ["targeted", "converted"])
         .where(F.col("targeted") >= min_targeted)
         .withColumn("conversion_rate", F.col("converted") / F.col("targeted"))
     )

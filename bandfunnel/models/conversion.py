@@ -55,20 +55,20 @@ def conversion_propensity(events: DataFrame, consumers: DataFrame, periods: Peri
 def conversion_uplift(events: DataFrame, consumers: DataFrame, periods: Periods) -> DataFrame:
     """Score each later campaign member with how much targeting raises their probability of converting.
 
-    One model is learned from the earlier members of both groups, with an effect of targeting that varies
+    One model is learned from the earlier members of both groups, with an effect of holding out that varies
     with each KPI. The small control groups then need only show how they differ from the targeted ones.
     A consumer who was both targeted and held out counts as targeted.
     """
     members = campaign_cases(events, consumers, periods.horizon)
-    targeted_first = F.col("group_name") != "targeted"
-    cases = checkpointed(first_per_group(members, ["consumer_id", "campaign_name"], [targeted_first], 1))
+    is_control = F.col("group_name") == "cg"
+    cases = checkpointed(first_per_group(members, ["consumer_id", "campaign_name"], [is_control], 1))
     baseline, moderators = kpi_features(), [F.lit(1.0), *map(F.col, KPI_NAMES)]
 
-    def features(is_targeted: Column) -> list[Column]:
-        return [*baseline, *[is_targeted.cast("double") * moderator for moderator in moderators]]
+    def features(is_held_out: Column) -> list[Column]:
+        return [*baseline, *[is_held_out.cast("double") * moderator for moderator in moderators]]
 
-    model = fit_log_odds(periods.earlier(cases), features(F.col("group_name") == "targeted"), "converted")
-    if_targeted, if_held_out = (probability(model.term(features(F.lit(choice)))) for choice in (True, False))
+    model = fit_log_odds(periods.earlier(cases), features(is_control), "converted")
+    if_targeted, if_held_out = (probability(model.term(features(F.lit(choice)))) for choice in (False, True))
     return periods.later(cases).select(
         "consumer_id", "campaign_name", "group_name", "converted", (if_targeted - if_held_out).alias("uplift")
     )

@@ -1,14 +1,40 @@
-"""Line tables: raw exports archived as Parquet, one row per line, and the way back to text files."""
+"""Line tables: raw exports archived as Parquet, one row per line, and the ways from and to text files."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from bandfunnel.operators.skew import broadcast_if_small
 from bandfunnel.sources.exports import LAYOUTS
-from bandfunnel.sources.scratch import scratch_path, temporary_folder
+from bandfunnel.sources.files import Location
+from bandfunnel.sources.scratch import checkpointed, scratch_path, temporary_folder
+from bandfunnel.sources.sinks import write_parquet
 from bandfunnel.sources.tables import Tables
 
+_IDS_PER_BLOCK = 2**33
+
+
+def archive_export(spark: SparkSession, export_path: str, output_path: str) -> None:
+    """Store an export's text files as a line table, which the audits and the quarantine read.
+
+    ``line_id`` rises through each file and from file to file in the order of their paths, with gaps. Only the
+    blocks in which Spark reads the files are sorted for it, never the lines.
+    """
+    Location(spark, output_path).require_absent()
+    block = ["file_path", "file_block_start"]
+    # The lower bits of an increasing id count a task's rows in the order in which it reads them.
+    lines = spark.read.text(export_path).select(
+        *[f"_metadata.{name}" for name in (*block, "file_name")],
+        F.col("value").alias("line_text"),
+        (F.monotonically_increasing_id() % _IDS_PER_BLOCK).alias("row_no"),
+    )
+    blocks = lines.select(block).distinct().withColumn("block_no", F.row_number().over(Window.orderBy(block)) - 1)
+    line_id = (F.col("block_no") * _IDS_PER_BLOCK + F.col("row_no")).alias("line_id")
+    numbered = lines.join(broadcast_if_small(checkpointed(blocks)), block)
+    write_parquet(numbered.select(line_id, "file_name", "line_text"), output_path)
+
 
 def line_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The archived exports in a folder of tables, by table name."""

@@ -13,9 +13,10 @@ from pyspark.sql import types as T
 from bandfunnel.functions.parsing import cast_value, parse_code, parse_event_time, parse_number
 from bandfunnel.functions.text import split_quoted_fields, unquote
 from bandfunnel.sources import exports
+from bandfunnel.sources.archive import archive_export
 from bandfunnel.sources.exports import EVENT_EXPORT, KPI_EXPORT, Dialect, OnError
-from bandfunnel.sources.tables import constant_table
-from tests.support import assert_same_rows, write_lines
+from bandfunnel.sources.tables import Tables, constant_table
+from tests.support import assert_same_rows, rows_of, session_with, write_lines
 
 
 def _lines(spark, *texts):
@@ -103,3 +104,16 @@ def test_impossible_layouts_are_refused(spark):
         exports.select_positions(_lines(spark), [])
     with pytest.raises(ValueError, match="binary"):
         cast_value("line_text", T.BinaryType())
+
+
+def test_an_archive_keeps_every_line_in_order_however_the_files_are_split(spark, tmp_path):
+    files = {"a.csv": ["", ' "x', *map(str, range(900))], "b.csv": ["same", "same"], "c.csv": ["same", "é"] * 400}
+    (tmp_path / "export").mkdir()
+    for name, lines in files.items():
+        write_lines(tmp_path / "export" / name, lines)
+
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
+    archive_export(session, str(tmp_path / "export"), str(tmp_path / "kpi_lines.parquet"))
+    archived = sorted(rows_of(Tables(spark, str(tmp_path)).read("kpi_lines")))
+    assert [row[1:] for row in archived] == [(name, line) for name, lines in files.items() for line in lines]
+    assert len({row[0] for row in archived}) == len(archived)

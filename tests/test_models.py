@@ -125,10 +125,12 @@ def test_rare_points_among_a_mass_of_copies_get_segments_of_their_own(spark, rar
     assert sorted(size for _, size in sizes.collect()) == [*[1] * rare_points, 20_000]
 
 
-@pytest.mark.parametrize(("candidate_count", "cell_size"), [(1500, 50), (1500, 5000), (2, 50)])
-def test_neighbours_are_exact_across_cell_borders_and_among_copies(spark, candidate_count, cell_size):
+@pytest.mark.parametrize(
+    ("probe_count", "candidate_count", "cell_size"), [(300, 1500, 50), (300, 1500, 5000), (300, 2, 50), (0, 1500, 50)]
+)
+def test_neighbours_are_exact_across_cell_borders_and_among_copies(spark, probe_count, candidate_count, cell_size):
     rng = np.random.default_rng(0)
-    probes, candidates = (rng.normal(size=(count, 4)).round(1) for count in (300, candidate_count))
+    probes, candidates = (rng.normal(size=(count, 4)).round(1) for count in (probe_count, candidate_count))
     probes[:100] = candidates[: candidate_count // 3] = 0.5
 
     def table(points):
