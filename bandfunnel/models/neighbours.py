@@ -44,7 +44,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int, ce
     candidate_count = candidates.count()
     if candidate_count == 0:
         return constant_table(queries.sparkSession, [], "id string, place int, neighbour_id string, distance double")
-    tree = _cut_into_cells(candidates, count, max(cell_size, candidate_count // _MAX_CELLS))
+    cell_size = max(cell_size, candidate_count // _MAX_CELLS)
+    tree = _cut_into_cells(candidates, count, cell_size)
 
     @F.arrow_udf("bigint")
     def home_cell(points: pa.Array) -> pa.Array:

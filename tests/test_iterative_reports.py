@@ -6,6 +6,7 @@ from bandfunnel.domain import KPI_NAMES
 from bandfunnel.functions.sql import IN_WINDOW
 from bandfunnel.kpis.queries import trimmed_kpi_band
 from bandfunnel.reach.queries import widest_reach_campaigns
+from bandfunnel.sources.sql import AUDIENCE_ROWS
 from tests.support import assert_same_rows, sql_rows
 
 
@@ -23,8 +24,8 @@ def test_trimming_matches_cutting_the_values_one_pass_at_a_time(spark, data_dir)
 
 def test_widest_reach_matches_a_greedy_choice_among_sets(spark, data_dir):
     reach = f"""
-    SELECT campaign_name, list(consumer_id) FROM campaign_events JOIN consumers USING (consumer_id)
-    WHERE event_type_id = 5 AND campaign_name IS NOT NULL AND {IN_WINDOW} AND kpi1 BETWEEN 10 AND 50 GROUP BY ALL
+    SELECT campaign_name, list(consumer_id) FROM campaign_events SEMI JOIN ({AUDIENCE_ROWS}) USING (consumer_id)
+    WHERE event_type_id = 5 AND campaign_name IS NOT NULL AND {IN_WINDOW} GROUP BY ALL
     """
     audiences = {name: set(consumers) for name, consumers in sql_rows(data_dir, reach)}
     picks, reached = [], set()

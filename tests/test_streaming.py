@@ -57,6 +57,18 @@ def _run_until_stopped(job, inbox, after_merge):
         _run(job, inbox)
 
 
+def _run_losing_cache(job, inbox):
+    """As when an executor is lost, each merge has to compute its batch, and any state, a second time."""
+    merge = job.merge
+
+    def merge_without_cache(load, batch):
+        job.spark.catalog.clearCache()
+        merge(load, batch)
+
+    job.merge = merge_without_cache
+    _run(job, inbox)
+
+
 def _run_with_stops(tables, name, folder):
     """Three deliveries. The second is stopped before its merge, and again between its merge and its commit."""
     job_class, argument, _ = JOBS[name]
@@ -73,7 +85,7 @@ def _run_with_stops(tables, name, folder):
     _run_until_stopped(restarted(), inbox, after_merge=False)
     _run_until_stopped(restarted(), inbox, after_merge=True)
     _deliver(tables, job_class.feed, inbox, 2)
-    _run(restarted(), inbox)
+    _run_losing_cache(restarted(), inbox)
     return restarted()
 
 
