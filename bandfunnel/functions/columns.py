@@ -1,6 +1,6 @@
 """Helpers for building column expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -22,3 +22,8 @@ def named(columns: Mapping[str, Any]) -> list[Column]:
 def as_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
     """A generator that turns each input row into ``rows``, which map names to columns or constants."""
     return F.inline(F.array(*[F.struct(*named(row)) for row in rows]))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value worked out once per row however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

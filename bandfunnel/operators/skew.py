@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from bandfunnel.functions.times import steps_since_epoch
 from bandfunnel.settings import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, SHUFFLE_PARTITIONS
 
+JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
+
 # Only the heaviest keys are listed; any other holds under a thousandth of the table.
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_OF_HOT_KEY = 50
@@ -50,12 +52,7 @@ def time_slices(rows: DataFrame, keys: Sequence[str], moment: str) -> Column | N
     return None if is_hot is None else F.when(is_hot, steps_since_epoch(moment, _TIME_SLICE))
 
 
-def salted_join(
-    skewed: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
-) -> DataFrame:
+def salted_join(skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
     """An equi-join that spreads each hot key of ``skewed`` over all shuffle partitions.
 
     Use it where rows cannot be aggregated before the join: adaptive execution does not split a skewed
@@ -67,6 +64,13 @@ def salted_join(
     return skewed.join(other, salted_keys, how).drop("_salt")
 
 
+def lookup_join(skewed: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
+    """Join a saved table of short rows: by broadcast if a count shows it to be small, and otherwise with salt."""
+    if table.count() <= MAX_BROADCAST_ROWS.of(table.sparkSession):
+        return skewed.join(F.broadcast(table), list(keys), how)
+    return salted_join(skewed, table, keys, how)
+
+
 def salt_hot_keys(skewed: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and the columns to join them on, with a salt added if ``skewed`` has hot keys.
 

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bandfunnel.settings import default_settings
 from bandfunnel.sources.files import Location
 
 _SETTING = "spark.checkpoint.dir"
@@ -39,6 +40,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, Spark frees a query's shuffle files when it ends, not at some later collection."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def saved(rows: DataFrame, place: Location | None = None) -> DataFrame:
+    """The rows, computed once and kept as a table on shared storage, at ``place`` or else at a fresh path.
+
+    Unlike a checkpoint, the table is compressed, and its readers skip the columns that they do not need.
+    """
+    spark = rows.sparkSession
+    path = place.path if place else scratch_path(spark, "table")
+    with releasing_shuffles(spark):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the actions inside a ``with`` block. Lost blocks are recomputed."""
