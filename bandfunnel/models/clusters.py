@@ -1,101 +1,156 @@
 """Consumer segments from all KPIs together, by k-means.
 
-k-means needs several starts to avoid a poor local optimum, and MLlib's can neither restart nor take
-given centres. So the starts are tried on a small sample, and only the best is refined on all consumers.
+k-means needs several starts to avoid a poor local optimum, and MLlib's can neither restart nor take given
+centres. Here all starts advance together: each pass reads every consumer once and returns a few rows per start.
+Seeding is greedy k-means++ over all consumers, so a small group that lies far out is found at any table size.
 """
 
+import sys
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandfunnel.domain import KPI_NAMES
 from bandfunnel.models.features import complete_profiles, scale_kpis
 
-_SEEDING_POINTS = 2000
-_SEEDING_STARTS = 10
-_SEEDING_STEPS = 15
-_MAX_PASSES = 100
+# The code that runs in tasks travels with them, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Each new centre is the best of this many that are drawn.
+_DRAWS = 4
+
+# The centres of each start, by its number.
+_Starts = Mapping[int, np.ndarray]
 
 
-def consumer_kpi_clusters(consumers: DataFrame, segments: int = 5, tolerance: float = 0.01, seed: int = 0) -> DataFrame:
+def consumer_kpi_clusters(
+    consumers: DataFrame, segments: int = 5, starts: int = 10, tolerance: float = 0.01, max_passes: int = 300
+) -> DataFrame:
     """Give each consumer who has all KPIs a ``segment_id`` from 0, by distance in the scaled KPIs.
 
-    Refining stops once at most the share ``tolerance`` of consumers lies nearer to another segment's mean
-    than to their own, and no segment is empty that could be filled.
+    The start with the least sum of squared distances wins. A start has settled once at most the share
+    ``tolerance`` of consumers lies nearer to another segment's mean than to their own, and no segment is empty
+    that could be filled. One that has not after ``max_passes`` raises ``ArithmeticError``.
     """
     points = scale_kpis(complete_profiles(consumers))
-    sample = _sample(points, seed)
-    if not len(sample):
+    seeded = _filled_up(points, dict.fromkeys(range(starts), np.empty((0, len(KPI_NAMES)))), segments)
+    if not len(seeded[0]):
         return points.select("consumer_id", F.lit(0).alias("segment_id"))
-    centres = _refine(points, _best_start(sample, segments, np.random.default_rng(seed)), tolerance)
-    return _assigned(points, centres).select("consumer_id", "segment_id")
-
-
-def _sample(points: DataFrame, seed: int) -> np.ndarray:
-    """A fixed number of points to try the starts on, the same however the points are partitioned."""
-    shuffled = points.orderBy(F.xxhash64(F.lit(seed), "consumer_id"))
-    return np.array(shuffled.limit(_SEEDING_POINTS).select(*KPI_NAMES).collect())
-
-
-def _best_start(sample: np.ndarray, segments: int, rng: np.random.Generator) -> np.ndarray:
-    """The centres of the best of several k-means++ runs on the sample."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres = rng.choice(sample, 1)
-        while len(centres) < segments:
-            gaps = squared_distances(centres).min(axis=1)
-            centres = np.vstack([centres, rng.choice(sample, p=gaps / gaps.sum() if gaps.any() else None)])
-        for _ in range(_SEEDING_STEPS):
-            labels = squared_distances(centres).argmin(axis=1)
-            for label in np.unique(labels):
-                centres[label] = sample[labels == label].mean(axis=0)
-        return centres
-
-    runs = [run() for _ in range(_SEEDING_STARTS)]
-    return min(runs, key=lambda centres: squared_distances(centres).min(axis=1).sum())
-
-
-def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add ``segment_id``, the number of the nearest centre, and ``gap``, the squared distance to it."""
+    _, centres = min(_settled(points, seeded, tolerance, max_passes), key=lambda outcome: outcome[0])
 
     def squared_distance(centre: list[float]) -> Column:
         offsets = [F.col(kpi) - value for kpi, value in zip(KPI_NAMES, centre, strict=True)]
         return sum(offset * offset for offset in offsets)
 
-    gap = F.array_min("gaps")
     measured = points.withColumn("gaps", F.array(*map(squared_distance, centres.tolist())))
-    return measured.withColumns({"segment_id": F.array_position("gaps", gap).cast("int") - 1, "gap": gap})
-
-
-def _refine(points: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarray:
-    """Lloyd's algorithm. A pass is one aggregation over all points that returns a row per segment."""
-    previous = None
-    for _ in range(_MAX_PASSES):
-        before = points.withColumn("segment_id", F.lit(-1)) if previous is None else _assigned(points, previous)
-        found = (
-            _assigned(before.withColumnRenamed("segment_id", "previous_id"), centres)
-            .groupBy("segment_id")
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(F.col("segment_id") != F.col("previous_id")).alias("moved"),
-                F.array(*map(F.avg, KPI_NAMES)).alias("mean"),
-            )
-            .collect()
-        )
-        # The centres are the means of the previous segments, so few moves show that those were settled.
-        if previous is not None and sum(row.moved for row in found) <= tolerance * sum(row.size for row in found):
-            return previous
-
-        previous, centres = centres, centres.copy()
-        if empty := set(range(len(centres))) - {row.segment_id for row in found}:
-            gap, *farthest = _assigned(points, centres).agg(F.max(F.struct("gap", *KPI_NAMES))).first()[0]
-            if gap == 0:
-                return centres
-            previous, centres[min(empty)] = None, farthest
-        else:
-            for row in found:
-                centres[row.segment_id] = row.mean
-    return centres
+    nearest = F.array_position("gaps", F.array_min("gaps")).cast("int") - 1
+    return measured.select("consumer_id", nearest.alias("segment_id"))
+
+
+def _filled_up(points: DataFrame, starts: _Starts, segments: int) -> _Starts:
+    """The starts with further centres, up to ``segments`` or until every point is a centre."""
+    filled = dict(starts)
+    while starts := {start: filled[start] for start in starts if len(filled[start]) < segments}:
+        starts = _with_next_centre(points, starts)
+        filled |= starts
+    return filled
+
+
+def _with_next_centre(points: DataFrame, starts: _Starts) -> _Starts:
+    """Draw points in proportion to their squared distance from the centres, and add the one that helps most."""
+
+    def gaps(start: int, values: np.ndarray) -> np.ndarray:
+        return _squared_distances(values, starts[start]).min(axis=0, initial=np.inf)
+
+    def draw(start: int, values: np.ndarray, hashes: np.ndarray) -> Iterator[list[float]]:
+        # Every point runs an exponential race at the speed of its weight. The first home is the one drawn.
+        weights = gaps(start, values) if len(starts[start]) else np.ones(len(hashes))
+        for number in range(_DRAWS if len(starts[start]) else 1):
+            distances = -np.log(_uniform(hashes, (start, len(starts[start]), number)))
+            times = np.divide(distances, weights, out=np.full(len(hashes), np.inf), where=weights > 0)
+            yield [times.min(), *values[:, times.argmin()]]
+
+    races = _one_pass(points, starts, draw, F.min("figures"))
+    drawn = {start: winners[:, 1:] for start, winners in races.items() if np.isfinite(winners[0, 0])}
+    if not drawn:
+        return {}
+
+    def costs(start: int, values: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return np.minimum(gaps(start, values), _squared_distances(values, drawn[start])).sum(axis=1, keepdims=True)
+
+    totals = _one_pass(points, drawn, costs, _sums(1))
+    return {start: np.vstack([starts[start], drawn[start][totals[start].argmin()]]) for start in drawn}
+
+
+def _settled(points: DataFrame, starts: _Starts, tolerance: float, max_passes: int) -> list[tuple[float, np.ndarray]]:
+    """Lloyd's algorithm: the cost and the centres at which each start settles."""
+    outcomes, previous, starts = [], {}, dict(starts)
+
+    def tally(start: int, values: np.ndarray, _: np.ndarray) -> np.ndarray:
+        distances = _squared_distances(values, starts[start])
+        now = distances.argmin(axis=0)
+        before = _squared_distances(values, previous[start]).argmin(axis=0) if start in previous else now
+        figures = [None, now != before, distances[before, np.arange(len(now))], *values]
+        return np.column_stack([np.bincount(now, weights, len(distances)) for weights in figures])
+
+    for _ in range(max_passes):
+        for start, totals in _one_pass(points, starts, tally, _sums(3 + len(KPI_NAMES))).items():
+            sizes, moved, costs = totals[:, :3].T
+            # The centres are the means of the previous segments, so few moves show that those were settled.
+            if start in previous and moved.sum() <= tolerance * sizes.sum():
+                outcomes.append((costs.sum(), previous[start]))
+                del starts[start]
+            elif sizes.all():
+                previous[start], starts[start] = starts[start], totals[:, 3:] / sizes[:, None]
+            else:
+                previous.pop(start, None)
+                starts |= _filled_up(points, {start: starts[start][sizes > 0]}, len(sizes))
+        if not starts:
+            return outcomes
+    raise ArithmeticError(f"{len(starts)} of the k-means starts had not settled after {max_passes} passes")
+
+
+def _one_pass(
+    points: DataFrame,
+    starts: Iterable[int],
+    measure: Callable[[int, np.ndarray, np.ndarray], Iterable[Iterable[float]]],
+    combine: Column,
+) -> dict[int, np.ndarray]:
+    """Per start, the rows of figures that ``measure`` gives for a batch of points, combined over all batches."""
+
+    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            values, hashes = np.array(batch.columns[1:]), batch.column(0).to_numpy().view(np.uint64)
+            yield pa.RecordBatch.from_pylist([
+                {"start": start, "row": row, "figures": figures}
+                for start in starts
+                for row, figures in enumerate(measure(start, values, hashes))
+            ])
+
+    hashed = points.select(F.xxhash64("consumer_id").alias("id_hash"), *KPI_NAMES)
+    measured = hashed.mapInArrow(measure_all, "start bigint, row bigint, figures array<double>")
+    rows = defaultdict(list)
+    for start, _, figures in sorted(measured.groupBy("start", "row").agg(combine).collect()):
+        rows[start].append(figures)
+    return {start: np.array(figures) for start, figures in rows.items()}
+
+
+def _sums(width: int) -> Column:
+    return F.array(*[F.sum(F.col("figures")[place]) for place in range(width)])
+
+
+def _squared_distances(values: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre and one column per point, from one row of values per KPI."""
+    return sum((of_points - of_centres[:, None]) ** 2 for of_points, of_centres in zip(values, centres.T, strict=True))
+
+
+def _uniform(hashes: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:
+    """A number between 0 and 1 for each hash, which is the same whichever task or attempt draws it."""
+    for multiplier in np.random.default_rng(seed).integers(2**64, size=2, dtype=np.uint64):
+        hashes = (hashes ^ (hashes >> 32)) * (multiplier | 1)
+    return ((hashes >> 12) + 0.5) / 2**52

@@ -39,12 +39,14 @@ _PAIR = ["consumer_id", "campaign_name"]
 
 
 def next_campaign_offers(events: DataFrame, consumers: DataFrame, count: int = 3) -> DataFrame:
-    """Each listed consumer's ``count`` best campaigns among those of which they have no event.
+    """Each consumer's ``count`` best campaigns among those of which they have no event.
+
+    An id that is known only from events is taken to have average KPIs. It is served and learned from too.
 
     Returns:
         ``consumer_id``, ``place`` from 1, ``campaign_name`` and ``score``, the probability of converting.
     """
-    profiles = scale_kpis(largest_kpis(consumers))
+    profiles = scale_kpis(largest_kpis(consumers.unionByName(events.select("consumer_id"), allowMissingColumns=True)))
     history = checkpointed(_responses(events).join(profiles, "consumer_id"))
 
     features = kpi_features()

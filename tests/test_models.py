@@ -19,6 +19,7 @@ from bandfunnel.models.neighbours import nearest_neighbours
 from bandfunnel.models.sql import SCALED_POINTS
 from bandfunnel.operators.groups import participation
 from bandfunnel.sources.tables import SCHEMAS, Tables, constant_table
+from tests import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 PROFILES = f"""(
@@ -100,13 +101,29 @@ def _means(points, labels):
 
 
 def _k_means_cost(points, seed):
-    centres = np.random.default_rng(seed).choice(points, 5, replace=False)
-    for _ in range(50):
+    """One run with k-means++ seeding."""
+    rng = np.random.default_rng(seed)
+    centres = rng.choice(points, 1)
+    while len(centres) < 5:
+        gaps = ((points - centres[_nearest_centres(points, centres)]) ** 2).sum(axis=1)
+        centres = np.vstack([centres, rng.choice(points, p=gaps / gaps.sum())])
+    for _ in range(25):
         centres = _means(points, _nearest_centres(points, centres))
     return ((points - centres[_nearest_centres(points, centres)]) ** 2).sum()
 
 
-def test_clusters_are_settled_and_near_the_best_of_ten_runs(spark, data_dir):
+@pytest.fixture
+def rare_groups_dir(tmp_path):
+    """Many consumers, among whom each of four KPIs is zero but for six consumers of its own."""
+    kpis = np.zeros((60_000, 6))
+    kpis[:, :2] = np.random.default_rng(0).lognormal(3, 1, (60_000, 2))
+    kpis[np.arange(24), 2 + np.arange(24) // 6] = 500
+    return odd_tables.write(tmp_path, {"consumers": [(f"c{no}", *values) for no, values in enumerate(kpis.tolist())]})
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir", "rare_groups_dir"])
+def test_clusters_are_settled_and_near_the_best_of_ten_runs(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     ids, points = zip(*sorted(sql_rows(data_dir, SCALED_POINTS)), strict=True)
     labelled_ids, labels = zip(*sorted(rows_of(queries.consumer_kpi_clusters(spark, data_dir))), strict=True)
     assert labelled_ids == ids and set(labels) == set(range(5))
@@ -117,6 +134,11 @@ def test_clusters_are_settled_and_near_the_best_of_ten_runs(spark, data_dir):
     assert ((points - means[labels]) ** 2).sum() <= 1.25 * min(_k_means_cost(points, seed) for seed in range(10))
 
 
+def test_clusters_that_do_not_settle_are_an_error(odd):
+    with pytest.raises(ArithmeticError, match="not settled"):
+        consumer_kpi_clusters(odd.consumers, segments=2, max_passes=1)
+
+
 @pytest.mark.parametrize("rare_points", [1, 4])
 def test_rare_points_among_a_mass_of_copies_get_segments_of_their_own(spark, rare_points):
     values = [*range(1, rare_points + 1), *[0] * 20_000]
@@ -150,7 +172,8 @@ def test_offers_are_the_best_of_all_the_campaigns_new_to_a_consumer(odd, monkeyp
     monkeypatch.setattr(offers, "_BROADCAST_RANKS", 4)
     every_offer = offers.next_campaign_offers(odd.events, odd.consumers, count=100)
     unseen = """
-    SELECT consumers.consumer_id, campaign_name FROM consumers, campaign_events
+    SELECT known.consumer_id, campaign_name
+    FROM (SELECT consumer_id FROM consumers UNION SELECT consumer_id FROM campaign_events) AS known, campaign_events
     WHERE event_type_id = 5 AND campaign_name IS NOT NULL
     EXCEPT SELECT consumer_id, campaign_name FROM campaign_events
     """
@@ -167,6 +190,30 @@ def test_offers_are_the_best_of_all_the_campaigns_new_to_a_consumer(odd, monkeyp
     assert_same_rows(queries.next_campaign_offers(odd.spark, odd.folder).drop("campaign_name"), best)
 
 
+def test_offers_follow_planted_tastes_and_need_the_campaign_effects_for_it(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    favourites = {f"c{number}": f"campaign {number % 4}" for number in range(1200)}
+    consumers = [(f"c{no}", 10.0 + 90 * (no % 2), 10.0 + 90 * (no % 4 // 2), *[1.0] * 4) for no in range(1200)]
+    events = [
+        (consumer, campaign, None, code, None)
+        for consumer, favourite in favourites.items()
+        for campaign in rng.choice([f"campaign {number}" for number in range(8)], 3, replace=False).tolist()
+        for code in ([5, 15] if rng.random() < (0.6 if campaign == favourite else 0.1) else [5])
+    ]
+    to_find = favourites.items() - {event[:2] for event in events}
+    events = constant_table(spark, events, SCHEMAS["campaign_events"])
+    consumers = constant_table(spark, consumers, SCHEMAS["consumers"])
+
+    def share_found():
+        first_offers = offers.next_campaign_offers(events, consumers, count=1).select("consumer_id", "campaign_name")
+        return len(to_find & set(rows_of(first_offers))) / len(to_find)
+
+    # One ranking for all puts a single taste first, and finds the others only for those who have had that one.
+    assert share_found() > 0.95
+    monkeypatch.setattr(offers, "_CELL_SPREAD", 1e-12)
+    assert share_found() < 0.5
+
+
 def test_offer_scores_predict_hidden_responses(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     is_hidden = F.pmod(F.hash("consumer_id", "campaign_name"), F.lit(5)) == 0
