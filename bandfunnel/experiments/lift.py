@@ -1,5 +1,6 @@
 """Lift: how much more often a campaign's targeted consumers convert than its control group."""
 
+import sys
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -14,6 +15,7 @@ from bandfunnel.operators.filters import filter_kpi_band, filter_not_null, filte
 from bandfunnel.operators.funnel import sum_by_key
 from bandfunnel.operators.groups import participation
 from bandfunnel.operators.running import Running, first_per_group, range_sliced, with_running
+from bandfunnel.sources.scratch import checkpointed
 
 
 def lift() -> Column:
@@ -44,29 +46,68 @@ def matched_control_lift(events: DataFrame, consumers: DataFrame, kpi: str = "kp
     targeted are no controls, a control may be matched many times, and of two equally near values the lower
     is taken.
     """
-    value, is_control = F.col(kpi), F.col("cg") * (1 - F.col("targeted"))
+    is_control = F.col("cg") * (1 - F.col("targeted"))
     members = (
         participation(events)
         .join(filter_not_null(largest_kpis(consumers, [kpi]), kpi), "consumer_id")
-        .withColumns({"cg": is_control, "cg_converted": is_control * F.col("cg_converted")})
+        .withColumns({"cg": is_control, "cg_converted": is_control * F.col("cg_converted"), "value": F.col(kpi)})
     )
-    by_value = range_sliced(sum_by_key(members, ["campaign_name", kpi]), ["campaign_name", kpi])
-
-    control = F.when(F.col("cg") > 0, F.struct(value.alias("value"), F.try_divide("cg_converted", "cg").alias("rate")))
-    nearest = {"below": Running(F.max, control), "above": Running(F.min, control, backward=True)}
-    matched = with_running(by_value, ["campaign_name"], [kpi], "slice_no", nearest, keep=F.col("targeted") > 0)
-
-    below, above = F.col("below"), F.col("above")
-    baseline = F.when(below.isNull() | (above.value - value < value - below.value), above.rate).otherwise(below.rate)
-    campaigns = matched.groupBy("campaign_name").agg(
+    by_value = range_sliced(sum_by_key(members, ["campaign_name", "value"]), ["campaign_name", "value"])
+    campaigns = _with_baselines(by_value).groupBy("campaign_name").agg(
         F.sum("targeted").alias("targeted"),
         F.sum("converted").alias("converted"),
-        F.sum(baseline * F.col("targeted")).alias("expected_conversions"),
+        F.sum(F.col("baseline") * F.col("targeted")).alias("expected_conversions"),
     )
     matched_lift = (F.col("converted") - F.col("expected_conversions")) / F.col("targeted")
     return filter_not_null(campaigns, "expected_conversions").withColumn("matched_lift", snap_to_zero(matched_lift))
 
 
+def _with_baselines(by_value: DataFrame) -> DataFrame:
+    """The counts of each campaign's targeted values, with ``baseline``, the rate of the nearest control value.
+
+    That is the next control value below or above. Rounding can make several lower ones equally near, though.
+    Only where the second below is as near as the first is the lowest of them looked up.
+    """
+    key, value, is_targeted = ["campaign_name"], F.col("value"), F.col("targeted") > 0
+    next_lower = {"lower": Running(F.max, F.when(F.col("cg") > 0, value), exclusive=True)}
+    chained = checkpointed(with_running(by_value, key, ["value"], "slice_no", next_lower))
+
+    control = F.when(F.col("cg") > 0, F.struct(value, F.try_divide("cg_converted", "cg").alias("rate"), "lower"))
+    at_or_above = {"above": Running(F.min, control, backward=True)}
+    neighbours = {"below": Running(F.max, control), **at_or_above}
+    matched = checkpointed(with_running(chained, key, ["value"], "slice_no", neighbours, keep=is_targeted))
+
+    below, above, counts = F.col("below"), F.col("above"), [*key, "targeted", "converted"]
+    takes_above = F.coalesce(below.isNull() | (above.value - value < value - below.value), F.lit(False))
+    is_tied = F.coalesce(~takes_above & (value - below.lower == value - below.value), F.lit(False))
+    clear = matched.where(~is_tied).select(*counts, F.when(takes_above, above).otherwise(below).rate.alias("baseline"))
+    tied = matched.where(is_tied)
+    if tied.isEmpty():
+        return clear
+
+    probes = tied.select(*counts, _lowest_as_near(value, below.value).alias("value"))
+    controls = chained.where(F.col("cg") > 0).drop("targeted", "slice_no")
+    timeline = range_sliced(probes.unionByName(controls, allowMissingColumns=True), [*key, "value"])
+    resolved = with_running(timeline, key, ["value"], "slice_no", at_or_above, keep=is_targeted)
+    return clear.unionByName(resolved.select(*counts, above.rate.alias("baseline")))
+
+
+def _lowest_as_near(value: Column, lower: Column) -> Column:
+    """The lowest float whose rounded difference from ``value`` is that of ``lower``, found by bisection.
+
+    The border lies within a last digit of the difference, and the floats there need at most 53 more bits.
+    """
+    gap = value - lower
+
+    def halve(bounds: Column, _: Column) -> Column:
+        middle = bounds[0] / 2 + bounds[1] / 2
+        return F.when(value - middle == gap, F.array(bounds[0], middle)).otherwise(F.array(middle, bounds[1]))
+
+    too_far = F.greatest(lower - F.greatest(gap, F.abs(lower)) * 2.0**-50, F.lit(-sys.float_info.max))
+    border = F.aggregate(F.array_repeat(F.lit(0), 64), F.array(too_far, lower), halve)[1]
+    return F.when(value - too_far == gap, too_far).otherwise(border)
+
+
 def best_band_per_campaign(
     events: DataFrame,
     consumers: DataFrame,

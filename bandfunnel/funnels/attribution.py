@@ -34,7 +34,9 @@ def last_touch_attribution(events: DataFrame, horizon: timedelta = CONVERSION_HO
         "own_touch_ts": Running(F.max, time_of(TARGETED), within=("campaign_name",)),
     }
     slices = time_slices(steps, _KEY, "event_ts")
-    conversions = with_running(steps.distinct(), _KEY, ["event_ts"], slices, latest, keep=has_code(CONVERTED))
+    # Copies of a hot key's event must be dropped before they meet. Without such a key one shuffle serves for both.
+    steps = steps.repartition(*_KEY).distinct() if slices is None else steps.distinct()
+    conversions = with_running(steps, _KEY, ["event_ts"], slices, latest, keep=has_code(CONVERTED))
 
     touch = F.col("touch")
     in_time = follows_within("event_ts", touch.event_ts, horizon)

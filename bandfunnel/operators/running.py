@@ -26,17 +26,20 @@ class Running(NamedTuple):
         value: What is aggregated. Nulls are skipped.
         backward: Aggregate from the row to the end instead.
         within: Further columns that the aggregated rows must share with the row.
+        exclusive: Leave the row itself out. No two rows may tie then.
     """
 
     aggregate: Callable[[str], Column]
     value: ColumnOrName
     backward: bool = False
     within: tuple[str, ...] = ()
+    exclusive: bool = False
 
     def window(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
         """The window that runs in this direction, with nulls at its start."""
         direction = F.desc_nulls_first if self.backward else F.asc_nulls_first
-        return Window.partitionBy(*partition, *self.within).orderBy(*map(direction, order))
+        window = Window.partitionBy(*partition, *self.within).orderBy(*map(direction, order))
+        return window.rowsBetween(Window.unboundedPreceding, -1) if self.exclusive else window
 
 
 def range_sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -81,13 +84,17 @@ def with_running(
 def _carries(
     sliced: DataFrame, keys: Sequence[str], within: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    """For each slice that has rows to keep, the aggregates of all the slices that precede it."""
+    """For each slice that has rows to keep, the aggregates of all the slices that precede it.
+
+    A generator picks the sliced rows. Unlike a filter it is not pushed down and prunes no column, so the plan
+    beneath stays that of the rows themselves, and Spark reuses its last shuffle instead of scanning again.
+    """
     preceding = {
         name: run.aggregate(name).over(run.window(keys, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1))
         for name, run in columns.items()
     }
     return (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.select(F.inline(F.when(F.col("_slice").isNotNull(), F.array(F.struct("*")))))
         .groupBy(*keys, *within, "_slice")
         .agg(F.bool_or("_keep").alias("_keep"), *[run.aggregate(name).alias(name) for name, run in columns.items()])
         .withColumns(preceding)

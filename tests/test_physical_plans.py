@@ -47,6 +47,14 @@ def test_many_requests_share_one_scan_of_each_table(odd):
     assert physical_plan(request_funnels(odd.events, odd.consumers, funnels)).count("FileScan") == 2
 
 
+@pytest.mark.parametrize("name", ["last_touch_attribution", "funnel_as_of_kpi", "contact_cap_breaches"])
+def test_hot_keys_cost_no_scan_of_the_events_but_their_sample(spark, odd_dir, name):
+    result = REPORTS[name](session_with(spark, AS_IF_LARGE), odd_dir)
+    result.collect()
+    plan = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert "_slice" in plan and len(re.findall(r"FileScan parquet \[[^\]]*campaign_name", plan)) == 1
+
+
 def test_a_line_is_split_once_however_it_is_filtered(odd):
     events = filter_time_window(parse_lines(odd.read("event_lines"), EVENT_EXPORT), STANDARD_WINDOW)
     assert physical_plan(events.where("event_type_id = 5")).count("split(") == 1
