@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bandfunnel.audiences import membership, selection
 from bandfunnel.domain import STANDARD_BAND, STANDARD_WINDOW
+from bandfunnel.settings import SHUFFLE_PARTITIONS
 from bandfunnel.sources.scratch import scratch_path
 from bandfunnel.sources.tables import Tables
 
 
 def audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard audience, exported as at most one text file per core and read back."""
-    consumers, max_files = Tables(spark, data_dir).consumers, spark.sparkContext.defaultParallelism
+    """The standard audience, exported as at most one text file per shuffle partition and read back."""
+    consumers, max_files = Tables(spark, data_dir).consumers, SHUFFLE_PARTITIONS.of(spark)
     return selection.export_audience(consumers, STANDARD_BAND, scratch_path(spark, "audience"), max_files)
 
 

@@ -62,7 +62,7 @@ def run_requests(
         funnels = {request.request_id: _requested_funnel(request) for request in group}
         reports = request_funnels(events, consumers, funnels).repartition("request_id")
         with output.temporary_subfolder("drafts") as drafts:
-            report_writer(reports).partitionBy("request_id").save(f"{drafts.path}/reports")
+            report_writer(reports, "request_id").save(f"{drafts.path}/reports")
             for request_id in funnels:
                 _publish(drafts / f"reports/request_id={request_id}", _report_file(output, request_id))
 
@@ -93,7 +93,7 @@ def _report_file(output: Location, request_id: int) -> Location:
 
 def _publish(drafts: Location, target: Location) -> None:
     """Move the folder's one text file into place. Spark writes none for a report without rows."""
-    match drafts.names("*.csv"):
+    match drafts.names("part-*"):
         case [name]:
             (drafts / name).move_to(target)
         case []:

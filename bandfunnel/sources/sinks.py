@@ -13,6 +13,7 @@ _REPORT_FORMAT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
@@ -41,9 +42,15 @@ def limit_partitions(rows: DataFrame, limit: int | None) -> DataFrame:
     return rows.coalesce(limit)
 
 
-def report_writer(report: DataFrame) -> DataFrameWriter:
-    """A writer of headerless comma-separated text, one file per partition."""
-    return report.write.format("csv").options(**_REPORT_FORMAT, maxRecordsPerFile=0)
+def report_writer(report: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """A writer of headerless comma-separated text, one file per partition.
+
+    Readers drop a byte-order mark that opens a file, so a first field that begins with one is quoted.
+    """
+    names = [name if name in partition_by else f"_{place}" for place, name in enumerate(report.columns)]
+    line = F.to_csv(F.struct(*[name for name in names if name not in partition_by]), _REPORT_FORMAT)
+    lines = report.toDF(*names).select(F.regexp_replace(line, "^\ufeff[^,]*", '"$0"').alias("line"), *partition_by)
+    return lines.write.format("text").option("maxRecordsPerFile", 0).partitionBy(*partition_by)
 
 
 def write_report(report: DataFrame, path: str) -> None:

@@ -94,3 +94,10 @@ def test_a_temporary_folder_is_removed_and_nothing_beside_it(spark, tmp_path):
         (folder / "note.txt").publish_text("half done")
         raise Stop
     assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
+
+
+@pytest.mark.parametrize("odd_id", ["a\rb", "a\r\nb", "\r", "\ufeffC1", "\ufeff", "\ufeffa,b", '\ufeff"', "#x", ""])
+def test_an_odd_id_survives_as_the_first_row_of_an_exported_file(spark, tmp_path, odd_id):
+    rows = [(odd_id, 20.0), ("C1", 30.0), (odd_id, 40.0)]
+    consumers = constant_table(spark, rows, "consumer_id string, kpi1 double").coalesce(1)
+    assert rows_of(export_audience(consumers, STANDARD_BAND, f"{tmp_path}/audience", None)) == rows
