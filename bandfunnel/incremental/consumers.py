@@ -32,11 +32,8 @@ class ConsumerStore:
         The stored rows are narrowed to the batch's consumers first, so a small batch does not shuffle the table.
         """
         version = F.struct("effective_ts", "update_id")
-        stored = (
-            filter_not_null(self.table.read(), "update_id")
-            .join(updates.select("consumer_id").distinct(), "consumer_id", "left_semi")
-            .select("consumer_id", version.alias("stored_version"))
-        )
+        stored = filter_not_null(self.table.read_matching(updates.select("consumer_id")), "update_id")
+        stored = stored.select("consumer_id", version.alias("stored_version"))
         newer = (
             winning_updates(updates, ["is_closed", *KPI_NAMES])
             .join(stored, "consumer_id", "left")

@@ -1,12 +1,16 @@
 """Tables by event day that loads of events are merged into. A late event goes to its own day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandfunnel.functions.times import event_day, week_start
+from bandfunnel.operators.consumers import winning_updates
 from bandfunnel.operators.filters import filter_not_null
 from bandfunnel.operators.funnel import FUNNEL_SCHEMA, add_up_stages, audience_funnel
-from bandfunnel.sources.scratch import persisted
+from bandfunnel.operators.skew import lookup_join
+from bandfunnel.sources.scratch import saved, temporary_folder
 from bandfunnel.sources.stored import DatedTable, Load
 
 _EVENT_COLUMNS = ("consumer_id", "campaign_name", "event_ts", "event_type_id")
@@ -15,22 +19,45 @@ _EVENT_STORE_SCHEMA = (
     "event_day date, first_received_ts timestamp_ntz, delivery_count bigint"
 )
 
+# Counts are so few that a load can afford to compact them.
+_MAX_PARTS_OF_WEEK = 16
+
 
 class EventStore:
     """Every event once, with its first arrival and the number of times that it was delivered."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = DatedTable(spark, path, _EVENT_STORE_SCHEMA, "event_day")
+        self.table = DatedTable(spark, path, _EVENT_STORE_SCHEMA, "event_day", self._one_row_per_event)
 
     def merge(self, load: Load, events: DataFrame) -> None:
-        """Merge a load of deliveries into the days on which its events happened."""
+        """Add a load of deliveries to the days on which its events happened. No stored row is read or rewritten."""
         deliveries = events.select(
             *_EVENT_COLUMNS,
             event_day("event_ts").alias("event_day"),
             F.col("received_ts").alias("first_received_ts"),
             F.lit(1).alias("delivery_count"),
         )
-        self.table.merge(load, deliveries, self._one_row_per_event)
+        self.table.merge(load, deliveries)
+
+    def purge(self, updates: DataFrame, first_day: date) -> list[str]:
+        """Erase the events from before ``first_day``, and all events of accounts whose latest update closed them.
+
+        An event without a time counts from its first arrival. Only days that hold such events are rewritten, and
+        all at once, so a purge that stops changes nothing and can simply be run again.
+
+        Returns:
+            What :meth:`DatedTable.clean_up` leaves: the folders of other runs that still hold erased events.
+        """
+        is_expired = F.coalesce("event_day", event_day("first_received_ts")) < F.lit(first_day)
+        with temporary_folder(self.table.spark, "purge") as folder:
+            closed = winning_updates(updates, ["is_closed"]).where("is_closed").select("consumer_id")
+            closed = saved(closed, folder / "closed")
+            stored = self.read()
+            unwanted = stored.where(is_expired).unionByName(lookup_join(stored, closed, ["consumer_id"], "left_semi"))
+            self.table.remove(
+                unwanted, lambda events: lookup_join(events.where(~is_expired), closed, ["consumer_id"], "left_anti")
+            )
+        return self.table.clean_up()
 
     def read(self) -> DataFrame:
         """The stored events. Filter on ``event_day`` to read a range of days alone."""
@@ -47,7 +74,8 @@ class DailyFunnelStore:
     """Each campaign's funnel by day, for an audience. The counts are few, so they are stored by week."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = DatedTable(spark, path, f"event_day date, {FUNNEL_SCHEMA}, week_start date", "week_start")
+        schema = f"event_day date, {FUNNEL_SCHEMA}, week_start date"
+        self.table = DatedTable(spark, path, schema, "week_start", add_up_stages)
 
     def merge(self, load: Load, events: DataFrame, listings: DataFrame) -> None:
         """Add a load's counts to the stored ones; earlier loads are not read again.
@@ -56,8 +84,9 @@ class DailyFunnelStore:
             listings: The audience, from :func:`~bandfunnel.operators.consumers.band_listings`.
         """
         dated = filter_not_null(events, "event_ts").withColumn("event_day", event_day("event_ts"))
-        with persisted(audience_funnel(dated, listings, by=["event_day", "campaign_name"])) as counts:
-            self.table.merge(load, counts.withColumn("week_start", week_start("event_day")), add_up_stages)
+        counts = audience_funnel(dated, listings, by=["event_day", "campaign_name"])
+        self.table.merge(load, counts.withColumn("week_start", week_start("event_day")))
+        self.table.compact(_MAX_PARTS_OF_WEEK)
 
     def read(self) -> DataFrame:
         """The stored counts."""

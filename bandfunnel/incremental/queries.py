@@ -1,5 +1,7 @@
 """The stored tables, built load by load from a folder of tables in shared scratch storage."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bandfunnel.domain import STANDARD_BAND
@@ -10,6 +12,8 @@ from bandfunnel.operators.consumers import band_listings
 from bandfunnel.sources.scratch import persisted, scratch_path
 from bandfunnel.sources.tables import Tables
 
+FIRST_DAY_TO_KEEP = date(2014, 11, 10)
+
 
 def upsert_consumer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer table after all batches of updates."""
@@ -33,7 +37,19 @@ def incremental_funnel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event store after all loads, with one row for an event however often it was delivered."""
-    store = EventStore(spark, scratch_path(spark, "event-store"))
-    for load, events in cut_into_loads(Tables(spark, data_dir).events, "received_ts"):
+    return _filled_event_store(Tables(spark, data_dir)).read()
+
+
+def purge_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event store after expired events, and all those of closed accounts, have been erased from its files."""
+    tables = Tables(spark, data_dir)
+    store = _filled_event_store(tables)
+    store.purge(tables.updates, FIRST_DAY_TO_KEEP)
+    return store.read().drop("event_day")
+
+
+def _filled_event_store(tables: Tables) -> EventStore:
+    store = EventStore(tables.spark, scratch_path(tables.spark, "event-store"))
+    for load, events in cut_into_loads(tables.events, "received_ts"):
         store.merge(load, events)
-    return store.read()
+    return store

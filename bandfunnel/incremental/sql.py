@@ -19,3 +19,9 @@ EVENT_STORE_MERGE = f"""
 SELECT {EVENT_COLUMNS}, event_ts::DATE AS event_day, min(received_ts) AS first_received_ts, count(*) AS delivery_count
 FROM campaign_events GROUP BY ALL
 """
+
+PURGE_EVENT_STORE = f"""
+SELECT * EXCLUDE (event_day) FROM ({EVENT_STORE_MERGE})
+WHERE coalesce(event_ts, first_received_ts) >= DATE '2014-11-10'
+  AND consumer_id NOT IN (SELECT consumer_id FROM {WINNING_UPDATES} WHERE is_closed)
+"""

@@ -65,7 +65,7 @@ def salted_join(skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: J
 
 
 def lookup_join(skewed: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
-    """Join a saved table of short rows: by broadcast if a count shows it to be small, and otherwise with salt."""
+    """Join a table of short rows: by broadcast if a count shows it to be small, and otherwise with salt."""
     if table.count() <= MAX_BROADCAST_ROWS.of(table.sparkSession):
         return skewed.join(F.broadcast(table), list(keys), how)
     return salted_join(skewed, table, keys, how)

@@ -70,15 +70,30 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def new_subfolder(self, prefix: str) -> OwnFolder:
+        """A path inside this folder, under a name that nothing has had before. Nothing exists there yet."""
+        return OwnFolder(self.spark, f"{self.path}/{prefix}{uuid4().hex}")
+
     @contextmanager
     def temporary_subfolder(self, purpose: str) -> Iterator[Location]:
         """Make a new folder with a unique name inside this one, and remove it after the ``with`` block."""
-        folder = self / f"{purpose}-{uuid4().hex}"
+        folder = self.new_subfolder(f"{purpose}-")
         self._fs.mkdirs(folder._hadoop_path)
         try:
             yield folder
         finally:
-            self._fs.delete(folder._hadoop_path, True)
+            folder.remove()
 
     def _entries(self, pattern: str) -> Sequence:
         return self._fs.globStatus(self._hadoop_path.suffix(f"/{pattern}")) or []
+
+
+class OwnFolder(Location):
+    """A folder from :meth:`Location.new_subfolder`, or a path inside one. Nothing else is ever removed."""
+
+    def __truediv__(self, name: str) -> OwnFolder:
+        return OwnFolder(self.spark, f"{self.path}/{name}")
+
+    def remove(self) -> None:
+        """Remove it with all that it holds."""
+        self._fs.delete(self._hadoop_path, True)

@@ -2,24 +2,26 @@
 
 A load first writes its rows out of sight and then publishes them with one rename. So a reader always sees
 a complete table, a run that stops midway leaves the table as it was, and a load that is offered again is
-recognised. Nothing that was published is overwritten or deleted. A table takes one writer at a time.
+recognised. Nothing is overwritten, and superseded rows stay until they are cleaned up on request. A table
+takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from posixpath import basename
 from typing import NamedTuple
 from urllib.parse import quote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bandfunnel.sources.files import Location
+from bandfunnel.operators.skew import broadcast_if_small
+from bandfunnel.sources.files import Location, OwnFolder
 from bandfunnel.sources.tables import constant_table
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -77,6 +79,7 @@ class _VersionedTable:
         self.schema = T.StructType.fromDDL(schema)
         self._data = Location(spark, f"{path}/data")
         self._versions = Location(spark, f"{path}/versions")
+        self._own_writes: dict[str, OwnFolder] = {}
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -87,6 +90,25 @@ class _VersionedTable:
         version = self._current()
         return self._paths([*version.folders, *version.change_folders])
 
+    def clean_up(self) -> list[str]:
+        """Remove the superseded folders that this object wrote, and return the paths of all other superseded ones.
+
+        Those are from other runs, and it is for the table's owner to remove them. Clean up only once nothing
+        reads an earlier version any more.
+        """
+        version, others = self._current(), []
+        current = {*version.folders, *version.change_folders}
+        writes_in_use = {folder.partition("/")[0] for folder in current}
+        for write in sorted(set(self._data.names("write_id=*")) - current):
+            folder = self._own_writes.get(write) or self._data / write
+            unused = [folder / name for name in folder.names("*=*") if f"{write}/{name}" not in current]
+            for place in unused if write in writes_in_use else [folder]:
+                if isinstance(place, OwnFolder):
+                    place.remove()
+                else:
+                    others.append(place.path)
+        return others
+
     def _rows(self, version: _Version) -> DataFrame:
         return self._scan(version.folders)
 
@@ -103,9 +125,10 @@ class _VersionedTable:
         return [f"{self._data.path}/{folder}" for folder in folders]
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"write_id={uuid4().hex}"
-        rows.write.parquet(f"{self._data.path}/{folder}", partitionBy=list(partition_by))
-        return folder
+        folder = self._data.new_subfolder("write_id=")
+        self._own_writes[basename(folder.path)] = folder
+        rows.write.parquet(folder.path, partitionBy=list(partition_by))
+        return basename(folder.path)
 
     def _scan(self, folders: Sequence[str], *extra: T.StructField) -> DataFrame:
         schema = T.StructType([*self.schema, *extra])
@@ -127,33 +150,52 @@ class TotalsTable(_VersionedTable):
 
 
 class DatedTable(_VersionedTable):
-    """A table partitioned by a date column, so that a load or a filtered read pays only for its own dates."""
+    """A table partitioned by a date column, so that a filtered read pays only for its own dates.
+
+    A load writes nothing but its own rows, as one more part of each date that it touches. ``combine`` makes one
+    set of rows of several, and must give the same whether it meets them at once or in steps, as sums and minima
+    do. Reading applies it to the dates that have several parts, and :meth:`compact` stores the result.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str, combine: Combine) -> None:
         super().__init__(spark, path, schema)
         self.date_column = date_column
+        self._combine = combine
 
-    def merge(self, load: Load, rows: DataFrame, combine: Combine) -> None:
-        """Replace the dates that occur in ``rows`` by ``combine`` of their stored and new rows.
+    def merge(self, load: Load, rows: DataFrame) -> None:
+        """Add the rows, unless the table has the load already."""
+        version = self._current()
+        if not version.has(load):
+            self._publish(version, load, folders=[*version.folders, *self._write_dates(self._combine(rows))])
 
-        Nothing happens if the table has the load already. ``rows`` is evaluated twice, so persist it if
-        it is costly.
-        """
+    def compact(self, min_parts: int = 2) -> None:
+        """Store each date that has at least ``min_parts`` parts as one. The table's content stays the same."""
+        parts = Counter(map(basename, self._current().folders))
+        self._rewrite({date for date, count in parts.items() if count >= min_parts}, lambda rows: rows)
+
+    def remove(self, unwanted: DataFrame, remaining: Combine) -> None:
+        """Replace the rows of the dates that occur in ``unwanted`` by what ``remaining`` leaves of them."""
+        dates = unwanted.select(self.date_column).distinct().select(F.col(self.date_column).cast("string"))
+        self._rewrite({f"{self.date_column}={date or _NULL_PARTITION}" for (date,) in dates.collect()}, remaining)
+
+    def _rewrite(self, dates: Collection[str], change: Combine) -> None:
         version = self._current()
-        if version.has(load):
-            return
-        folders = {basename(folder): folder for folder in version.folders}
-        touched = self._partition_names(rows) & folders.keys() if folders else set()
-        merged = combine(self._scan([folders[name] for name in sorted(touched)]).unionByName(rows))
+        chosen = [folder for folder in version.folders if basename(folder) in dates]
+        if chosen:
+            untouched = [folder for folder in version.folders if basename(folder) not in dates]
+            written = self._write_dates(change(self._rows(replace(version, folders=chosen))))
+            self._publish(version, None, folders=[*untouched, *written])
 
-        # Rebalancing gives a small date one file and spreads a large one over many tasks.
-        written = self._write(merged.to(self.schema).hint("rebalance", self.date_column), self.date_column)
-        folders |= {name: f"{written}/{name}" for name in (self._data / written).names(f"{self.date_column}=*")}
-        self._publish(version, load, folders=list(folders.values()))
+    def _rows(self, version: _Version) -> DataFrame:
+        parts = Counter(map(basename, version.folders))
+        whole = [folder for folder in version.folders if parts[basename(folder)] == 1]
+        in_parts = [folder for folder in version.folders if parts[basename(folder)] > 1]
+        return self._scan(whole).unionByName(self._combine(self._scan(in_parts)))
 
-    def _partition_names(self, rows: DataFrame) -> set[str]:
-        dates = rows.select(self.date_column).distinct().select(F.col(self.date_column).cast("string"))
-        return {f"{self.date_column}={date or _NULL_PARTITION}" for (date,) in dates.collect()}
+    def _write_dates(self, rows: DataFrame) -> list[str]:
+        # Rebalancing gives a small date one file and spreads a large one over many tasks.
+        written = self._write(rows.to(self.schema).hint("rebalance", self.date_column), self.date_column)
+        return [f"{written}/{name}" for name in (self._data / written).names(f"{self.date_column}=*")]
 
 
 class KeyedTable(_VersionedTable):
@@ -183,7 +225,15 @@ class KeyedTable(_VersionedTable):
 
         Such a condition can be applied in the scans, so the other rows are never shuffled.
         """
-        return self._rows(self._current(), condition)
+        return self._rows(self._current(), lambda rows: rows.where(condition))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, which has some of the key columns.
+
+        Both scans are narrowed before changes are laid over older rows, so a few keys shuffle only their own.
+        """
+        keys = broadcast_if_small(wanted.distinct())
+        return self._rows(self._current(), lambda rows: rows.join(keys, keys.columns, "left_semi"))
 
     def apply(self, load: Load, changes: DataFrame) -> None:
         """Apply at most one change per key, unless the table has the load already.
@@ -206,11 +256,11 @@ class KeyedTable(_VersionedTable):
         if version.change_folders:
             self._publish(version, None, folders=[self._write(self._rows(version))], change_folders=[])
 
-    def _rows(self, version: _Version, condition: Column | str = "true") -> DataFrame:
-        older = self._scan(version.folders).where(condition)
+    def _rows(self, version: _Version, narrow: Combine = lambda rows: rows) -> DataFrame:
+        older = narrow(self._scan(version.folders)).select(self.schema.names)
         if not version.change_folders:
             return older
-        changes = self._scan(version.change_folders, *self._CHANGE_FIELDS).where(condition)
+        changes = narrow(self._scan(version.change_folders, *self._CHANGE_FIELDS))
         values = [name for name in (*self.schema.names, "is_removed") if name not in self.keys]
         newest = changes.groupBy(*self.keys).agg(*[F.max_by(name, "version").alias(name) for name in values])
         # Both sides are plain scans, so adaptive execution can split a key that the starting rows repeat often.

@@ -10,6 +10,8 @@ from bandfunnel.functions.measures import has_code, time_of
 from bandfunnel.functions.times import outset, steps_between
 from bandfunnel.operators.filters import filter_not_null, placed_events
 from bandfunnel.operators.groups import first_conversions
+from bandfunnel.operators.skew import lookup_join
+from bandfunnel.sources.scratch import persisted
 from bandfunnel.sources.stored import KeyedTable, Load, LogTable
 from bandfunnel.streaming.job import StreamJob, first_arrivals
 
@@ -54,9 +56,11 @@ class ConversionMatcher(StreamJob):
     def merge(self, load: Load, batch: DataFrame) -> None:
         self.conversions.append(load, filter_not_null(batch, "converted_ts"))
         entries = filter_not_null(batch, "entered_ts").select(*_PAIR, "entered_ts")
-        matches = first_conversions(entries, self.conversions.read(), _PAIR, self.horizon)
-        changes = {"targeted_ts": F.col("entered_ts"), "is_removed": F.col("converted_ts").isNull()}
-        self.matches.apply(load, matches.withColumns(changes))
+        # The log is narrowed to the batch's pairs first, so that a small batch shuffles only its own conversions.
+        with persisted(lookup_join(self.conversions.read(), entries.select(_PAIR), _PAIR, "left_semi")) as conversions:
+            matches = first_conversions(entries, conversions, _PAIR, self.horizon)
+            changes = {"targeted_ts": F.col("entered_ts"), "is_removed": F.col("converted_ts").isNull()}
+            self.matches.apply(load, matches.withColumns(changes))
 
 
 class ContactBursts(StreamJob):
@@ -98,7 +102,7 @@ class ContactBursts(StreamJob):
             F.count("*").alias("contact_count"),
             F.lit(True).alias("is_new"),
         )
-        stored = self.runs.read().join(batch.select("consumer_id").distinct(), "consumer_id", "left_semi")
+        stored = self.runs.read_matching(batch.select("consumer_id"))
         pieces = stored.withColumn("is_new", F.lit(False)).unionByName(new.drop("stretch"))
         self.runs.apply(load, self._changes(pieces))
 

@@ -1,7 +1,10 @@
 """Stored tables under loads that come out of order, come twice, or are cut short."""
 
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -11,14 +14,16 @@ from bandfunnel.incremental import sql
 from bandfunnel.incremental.consumers import ConsumerStore
 from bandfunnel.incremental.events import DailyFunnelStore, EventStore
 from bandfunnel.incremental.loads import cut_into_loads
+from bandfunnel.incremental.queries import FIRST_DAY_TO_KEEP
 from bandfunnel.operators.consumers import band_listings
 from bandfunnel.sources.stored import KeyedTable, Load, LogTable
-from bandfunnel.sources.tables import SCHEMAS, constant_table
+from bandfunnel.sources.tables import SCHEMAS, Tables, constant_table
 from tests.support import (
     Stop,
     assert_matches_sql,
     assert_same_rows,
     physical_plan,
+    rows_moved,
     rows_of,
     session_with,
     stop_before_publishing,
@@ -63,7 +68,7 @@ def test_the_daily_funnel_survives_mishaps(spark, odd, tmp_path):
     assert_matches_sql(stored, odd.folder, sql.INCREMENTAL_FUNNEL_REFRESH)
 
 
-def test_a_load_rewrites_only_its_own_days_and_a_day_is_read_alone(spark, tmp_path):
+def test_a_load_rewrites_nothing_and_a_day_is_read_alone(spark, tmp_path):
     def deliveries(*days):
         rows = [("c1", "A", day and datetime(2014, 12, day), 5, datetime(2014, 12, 9)) for day in days]
         return constant_table(spark, rows, SCHEMAS["campaign_events"])
@@ -73,11 +78,61 @@ def test_a_load_rewrites_only_its_own_days_and_a_day_is_read_alone(spark, tmp_pa
     before = set(store.table.current_paths())
     store.merge(Load("feed", 1), deliveries(2, 3, None))
 
-    assert [path.rpartition("/")[2] for path in before & set(store.table.current_paths())] == ["event_day=2014-12-01"]
+    assert before < set(store.table.current_paths())
     one_day = store.read().where(F.col("event_day") == date(2014, 12, 2))
     assert "2014-12-02" in physical_plan(one_day).partition("PartitionFilters")[2].partition("]")[0]
     assert [row.delivery_count for row in one_day.collect()] == [2]
 
+    content = rows_of(store.read())
+    store.table.compact()
+    assert [path.rpartition("/")[2] for path in before & set(store.table.current_paths())] == ["event_day=2014-12-01"]
+    assert store.table.clean_up() == [] and "Exchange" not in physical_plan(store.read())
+    assert_same_rows(store.read(), content)
+    assert _rows_in_files(tmp_path) == len(content)
+
+
+def _rows_in_files(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
+def test_hourly_loads_write_no_more_rows_than_they_bring(spark, sample_dir, tmp_path):
+    events, store = Tables(spark, sample_dir).events, EventStore(spark, str(tmp_path))
+    hour = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '2014-12-10 09:00:00', received_ts)")
+    store.merge(Load("history"), events.where(hour < 0))
+    for number in range(8):
+        load = events.where(hour == number)
+        shuffled, written = rows_moved(spark, partial(store.merge, Load("hourly", number), load))
+        assert 0 < written <= load.count() and shuffled <= 2 * written
+    assert store.read().agg(F.sum("delivery_count")).first()[0] == events.where(hour < 8).count()
+
+
+def test_a_purge_survives_a_stop_and_leaves_no_erased_event_in_any_file(spark, odd, tmp_path):
+    store = EventStore(spark, str(tmp_path))
+    for load, events in cut_into_loads(odd.events, "received_ts", 2):
+        store.merge(load, events)
+    (tmp_path / "data/notes.txt").write_text("not the store's")
+
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(Stop):
+        stop_before_publishing(monkeypatch)
+        store.purge(odd.updates, FIRST_DAY_TO_KEEP)
+    assert_matches_sql(store.read(), odd.folder, sql.EVENT_STORE_MERGE)
+
+    assert store.purge(odd.updates, FIRST_DAY_TO_KEEP) == []
+    paths = store.table.current_paths()
+    assert store.purge(odd.updates, FIRST_DAY_TO_KEEP) == [] and store.table.current_paths() == paths
+    assert_matches_sql(store.read().drop("event_day"), odd.folder, sql.PURGE_EVENT_STORE)
+    assert _rows_in_files(tmp_path) == store.read().count() and (tmp_path / "data/notes.txt").exists()
+
+
+def test_a_purge_lists_the_superseded_folders_of_other_runs_and_removes_none(spark, odd, tmp_path):
+    EventStore(spark, str(tmp_path)).merge(Load("all"), odd.events)
+    store = EventStore(spark, str(tmp_path))
+    before = set(store.table.current_paths())
+    listed = store.purge(odd.updates, FIRST_DAY_TO_KEEP)
+    superseded = before - set(store.table.current_paths())
+    assert superseded and {path for path in before if path.startswith(tuple(listed))} == superseded
+    assert all(Path(path).exists() for path in before)
+
 
 def test_compaction_keeps_the_content_and_the_record_of_loads(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_after=2)

@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from bandfunnel.domain import BY_TIME, STANDARD_BAND, STANDARD_WINDOW, UNIQUE, WIDE_BAND, Funnel
 from bandfunnel.plans.sql import QUARANTINE_BAD_LINES
+from bandfunnel.sources.stored import KeyedTable, Load
 from bandfunnel.sources.tables import Tables
 from bandfunnel.streaming import sql
 from bandfunnel.streaming.audience import LiveAudience
 from bandfunnel.streaming.funnels import HourlyFunnel, RunningFunnel
 from bandfunnel.streaming.journeys import ContactBursts, ConversionMatcher
 from bandfunnel.streaming.staging import EventStaging
-from tests.support import Stop, assert_matches_sql, write_lines
+from tests.support import Stop, assert_matches_sql, rows_moved, session_with, write_lines
 
 # Each job's class, what it takes after the consumers if it takes those, and the SQL for its final table.
 JOBS = {
@@ -29,6 +30,9 @@ JOBS = {
     "bursts": (ContactBursts, None, sql.STREAM_CONTACT_BURSTS),
 }
 
+NOON = "TIMESTAMP_NTZ '2014-12-01 12:00:00'"
+WITHOUT_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def _deliver(tables, feed, inbox, number):
     """Put one of three parts of the feed's shuffled rows into the inbox."""
@@ -70,7 +74,7 @@ def _run_losing_cache(job, inbox):
 
 
 def _run_with_stops(tables, name, folder):
-    """Three deliveries. The second is stopped before its merge, and again between its merge and its commit."""
+    """Three deliveries, with a compaction after the first. The second is stopped before and after its merge."""
     job_class, argument, _ = JOBS[name]
     inbox = folder / "inbox"
     inbox.mkdir()
@@ -78,9 +82,15 @@ def _run_with_stops(tables, name, folder):
     def restarted():
         return job_class(tables.spark, str(folder / "job"), *([tables.consumers, argument] if argument else []))
 
+    def compact():
+        for table in vars(restarted()).values():
+            if isinstance(table, KeyedTable):
+                table.compact()
+
     _deliver(tables, job_class.feed, inbox, 0)
     _run(restarted(), inbox)
     assert not restarted().read().isEmpty()
+    compact()
     _deliver(tables, job_class.feed, inbox, 1)
     _run_until_stopped(restarted(), inbox, after_merge=False)
     _run_until_stopped(restarted(), inbox, after_merge=True)
@@ -123,3 +133,27 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(runs):
     job = runs["unique_funnel"].result()
     assert "RocksDBStateStoreProvider" in (Path(job.folder) / "checkpoint/offsets/0").read_text()
     assert job.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_small_batch_of_contacts_shuffles_only_its_consumers_runs(spark, tmp_path):
+    session = session_with(spark, WITHOUT_AUTOMATIC_BROADCASTS)
+    job, history = ContactBursts(session, str(tmp_path)), session.range(50_000).selectExpr("string(id) AS consumer_id")
+    runs = history.selectExpr("*", f"{NOON} AS first_ts", f"{NOON} AS last_ts", "2 AS contact_count")
+    job.runs.initialize(runs)
+    job.runs.apply(Load("stream", 0), runs.where("consumer_id LIKE '1%'").selectExpr("*", "false AS is_removed"))
+
+    batch = session.sql(f"SELECT '7' AS consumer_id, 'A' AS campaign_name, {NOON} AS event_ts")
+    shuffled, written = rows_moved(session, lambda: job.merge(Load("stream", 1), batch))
+    assert shuffled < 20 and written == 1
+    assert [(run.consumer_id, run.contact_count) for run in job.read().collect()] == [("7", 3)]
+
+
+def test_a_small_batch_of_targeting_shuffles_only_its_own_conversions(spark, tmp_path):
+    session = session_with(spark, WITHOUT_AUTOMATIC_BROADCASTS)
+    job = ConversionMatcher(session, str(tmp_path))
+    pairs = session.range(50_000).selectExpr("string(id) AS consumer_id", "'A' AS campaign_name")
+    job.conversions.append(Load("history"), pairs.selectExpr("*", f"{NOON} AS converted_ts"))
+
+    batch = pairs.where("consumer_id = '7'").selectExpr("*", f"{NOON} AS entered_ts", "NULL AS converted_ts")
+    shuffled, written = rows_moved(session, lambda: job.merge(Load("stream"), batch.coalesce(1)))
+    assert shuffled < 20 and written == 1 and [match.consumer_id for match in job.read().collect()] == ["7"]
