@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bandfunnel.operators.components import connected_components
 from bandfunnel.operators.groups import campaign_audiences
+from bandfunnel.operators.skew import salted_join
 from bandfunnel.sources.scratch import checkpointed
 
 # A consumer in more campaigns than this is "wide", as house and test accounts are. The number only decides
@@ -93,25 +94,21 @@ def _shared_counts(members: DataFrame, block_size: int) -> DataFrame:
 
 
 def _links(members: DataFrame, sizes: DataFrame, one_in: int, block_size: int) -> DataFrame:
-    """The linked pairs of campaigns, found without pairing up all the campaigns of a wide consumer.
+    """Linked pairs of campaigns, found without pairing up all the campaigns of a wide consumer.
 
-    If a campaign's wide members are too few to link it by themselves, each of its links also has an ordinary
-    member in common. Its wide members are therefore left out of the pairing, and looked up afterwards for
-    just those pairs that they could tip over the threshold.
+    Ordinary members pair up their campaigns, and :func:`_pairs_by_wide_members` adds the few pairs that are
+    needed beyond those. Wide members are then looked up for just the pairs that they could tip over the
+    threshold. Not every link is returned, but the links connect the same groups as all of them would.
     """
 
     def suffices(shared: Column) -> Column:
         return shared * one_in >= F.col("size_a") + F.col("size_b") - shared
 
-    wide_members = members.where("is_wide")
-    mostly_wide = sizes.where(F.col("wide") * one_in >= F.col("size"))
-    paired = members.where(~F.col("is_wide")).unionByName(wide_members.join(mostly_wide, "campaign_name", "left_semi"))
-    unpaired = F.when(F.col("wide") * one_in < F.col("size"), F.col("wide")).otherwise(0)
-
-    shared = F.col("shared_count")
-    missed_at_most = F.when(F.greatest("unpaired_a", "unpaired_b") > 0, F.least("wide_a", "wide_b")).otherwise(0)
-    pairs = _with_both_campaigns(_shared_counts(paired, block_size), sizes.withColumn("unpaired", unpaired))
-    candidates = checkpointed(pairs.where(suffices(shared + missed_at_most)))
+    wide_members, shared = members.where("is_wide"), F.col("shared_count")
+    by_wide = _pairs_by_wide_members(wide_members, sizes, one_in).withColumn("shared_count", F.lit(0))
+    pairs = _shared_counts(members.where(~F.col("is_wide")), block_size).unionByName(by_wide)
+    pairs = _with_both_campaigns(pairs.groupBy(*_PAIR).agg(F.max(shared).alias("shared_count")), sizes)
+    candidates = checkpointed(pairs.where(suffices(shared + F.least("wide_a", "wide_b"))))
 
     wide_members = wide_members.select("consumer_id", "campaign_name")
     tipped = (
@@ -123,3 +120,27 @@ def _links(members: DataFrame, sizes: DataFrame, one_in: int, block_size: int) -
         .where(suffices(shared + F.col("missed")))
     )
     return candidates.where(suffices(shared)).select(*_PAIR).unionByName(tipped.select(*_PAIR))
+
+
+def _pairs_by_wide_members(wide_members: DataFrame, sizes: DataFrame, one_in: int) -> DataFrame:
+    """Pairs whose links connect all campaigns that their wide members alone would link.
+
+    Each campaign lists its wide members, the narrowest first. What two campaigns share lies in the *rests* of
+    their lists from the first common member on. Of the campaigns with the same rest, the smallest has every such
+    link that any of them has, so it stands in for all. The campaigns of a house account have one rest, the
+    account itself, and so form one pair each.
+    """
+    in_order = Window.partitionBy("campaign_name").orderBy(F.desc("campaigns"), "consumer_id")
+    rest = {"rest": F.bit_xor(F.xxhash64("consumer_id")).over(in_order), "rest_size": F.row_number().over(in_order)}
+    listed = wide_members.join(sizes.where(F.col("wide") * one_in >= F.col("size")), "campaign_name").withColumns(rest)
+    listed = checkpointed(listed.where(F.col("rest_size") * one_in >= F.col("size")))
+
+    smallest = F.min(F.struct("size", "campaign_name", "rest_size")).alias("stand_in")
+    stand_ins = listed.groupBy("consumer_id", "rest").agg(smallest).drop("rest")
+    ends, most_shared = ["campaign_name", "stand_in.campaign_name"], F.least("rest_size", "stand_in.rest_size")
+    return (
+        salted_join(listed, stand_ins, ["consumer_id"])
+        .where(F.col("size") + F.col("stand_in.size") <= (one_in + 1) * most_shared)
+        .select(F.least(*ends).alias("campaign_a"), F.greatest(*ends).alias("campaign_b"))
+        .where(F.col("campaign_a") != F.col("campaign_b"))
+    )

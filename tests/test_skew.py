@@ -21,7 +21,7 @@ from bandfunnel.reach.sql import CAMPAIGN_OVERLAP, CAMPAIGN_OVERLAP_GROUPS
 from bandfunnel.settings import HOT_KEY_ROWS, MAX_BROADCAST_ROWS
 from bandfunnel.sources.tables import Tables, constant_table
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, session_with
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_moved, session_with
 
 START = datetime(2014, 12, 1)
 _draw = random.Random(0)
@@ -162,6 +162,20 @@ def test_wide_consumers_count_in_full_when_their_campaigns_are_cut_into_blocks(s
     assert_matches_sql(report(Tables(spark, wide_consumer_dir).events, block_size=4), wide_consumer_dir, sql)
 
 
+@pytest.mark.parametrize(("own_members", "groups"), [(7, 2000), (2, 1)], ids=["unlinked", "linked"])
+def test_the_small_campaigns_of_a_house_account_are_not_all_paired(spark, own_members, groups):
+    size = own_members + 1
+    events = spark.range(2000 * size).selectExpr(
+        f"if(id % {size} = 0, 'house', string(id)) AS consumer_id",
+        f"string(id DIV {size}) AS campaign_name",
+        "5 AS event_type_id",
+    )
+    found = []
+    shuffled, _ = rows_moved(spark, lambda: found.extend(overlap.campaign_overlap_groups(events).collect()))
+    assert len(found) == 2000 and len({row.group_name for row in found}) == groups
+    assert shuffled < 60 * 2000
+
+
 @pytest.mark.parametrize("days", [1, 150])
 def test_rolling_windows_may_be_shorter_or_longer_than_a_word(odd, days):
     sql = ROLLING_UNIQUE_FUNNEL.replace("range(14)", f"range({days})")
