@@ -11,14 +11,19 @@ from bandfunnel.operators.filters import filter_time_window
 from bandfunnel.operators.funnel import audience_funnel, funnels_side_by_side, pivot_event_counts, sum_by_key
 from bandfunnel.operators.groups import participation
 from bandfunnel.operators.running import as_of_join, first_per_group
-from bandfunnel.operators.segments import slab_members
+from bandfunnel.operators.segments import holding_slabs, slab_members
 from bandfunnel.operators.skew import time_slices
 
 
 def funnel_by_slab(events: DataFrame, consumers: DataFrame, slabs: DataFrame, window: TimeWindow) -> DataFrame:
-    """Each campaign's funnel within each slab of the slab table, from one pass over the events."""
-    listings = count_listings(slab_members(consumers, slabs), "segment_id")
-    return audience_funnel(filter_time_window(events, window), listings)
+    """Each campaign's funnel within each slab of the slab table, from one pass over the events.
+
+    A consumer row crosses the join once, with the list of its slabs. The list is unrolled afterwards.
+    """
+    held = consumers.select("consumer_id", holding_slabs(slabs).alias("slabs"))
+    listings = count_listings(held, "slabs").where(F.size("slabs") > 0)
+    by_list = audience_funnel(filter_time_window(events, window), listings)
+    return sum_by_key(by_list.withColumn("segment_id", F.explode("slabs")), ["segment_id", "campaign_name"])
 
 
 def top_campaigns_per_slab(

@@ -54,7 +54,9 @@ def filter_day_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled consumer rows that have a slab."""
-    return filters.filter_not_null(_labelled_consumers(spark, data_dir), "slab")
+    # Spark cannot push a test of the label into the scan, so the band goes first.
+    in_band = filters.filter_kpi_band(_labelled_consumers(spark, data_dir), STANDARD_BAND)
+    return filters.filter_not_null(in_band, "slab")
 
 
 def segment_consumers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandfunnel.domain import KPI_NAMES, Band
-from bandfunnel.functions.bands import finite, is_finite, segment_flag, slab_label
+from bandfunnel.functions.bands import finite, in_band, is_finite, segment_flag, slab_label
 from bandfunnel.functions.measures import kpi_stats, kpi_summary
 from bandfunnel.operators.filters import filter_kpi_band
 from bandfunnel.operators.reshape import kpi_values
@@ -71,6 +71,15 @@ def slab_members(consumers: DataFrame, slabs: DataFrame, kpis: Sequence[str] = K
     )
 
 
+def holding_slabs(slabs: DataFrame, kpis: Sequence[str] = KPI_NAMES) -> Column:
+    """The ``segment_id`` of each slab that holds a consumer row. The slabs are parameters, and enter the plan."""
+    tests = [
+        F.when(in_band(slab.kpi_name, Band(slab.band_min, slab.band_max)), slab.segment_id)
+        for slab in slabs.where(F.col("kpi_name").isin(*kpis)).dropna().collect()
+    ]
+    return F.array_compact(F.array(*tests).cast("array<bigint>"))
+
+
 def slab_table_summary(consumers: DataFrame, slabs: DataFrame) -> DataFrame:
     """The statistics of the finite values in every slab, empty ones included, from one pass over the consumers."""
     values = slab_members(consumers, slabs).where(is_finite("kpi_value"))

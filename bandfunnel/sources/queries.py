@@ -12,6 +12,7 @@ from bandfunnel.functions.times import event_day
 from bandfunnel.operators.consumers import audience_rows
 from bandfunnel.operators.funnel import pivot_event_counts
 from bandfunnel.operators.segments import band_stats
+from bandfunnel.settings import SHUFFLE_PARTITIONS
 from bandfunnel.sources import exports, sinks, tables, views
 from bandfunnel.sources.archive import restored_export
 from bandfunnel.sources.exports import OnError
@@ -80,8 +81,8 @@ def read_campaign_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_selected_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions 11, 2, 2 and 7 of the wide KPI export, as ``kpi1`` to ``kpi4``."""
-    path = restored_export(spark, data_dir, "wide_kpi_lines")
-    return exports.read_selected_kpis(spark, path, [11, 2, 2, 7], OnError.DROP)
+    layout = exports.kpi_layout([11, 2, 2, 7], has_remarks=True)
+    return exports.parse_lines(Tables(spark, data_dir).read("wide_kpi_lines"), layout, on_error=OnError.DROP)
 
 
 def select_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +132,8 @@ def write_stats_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limit_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumer table in no more partitions than the cluster has cores."""
-    return sinks.limit_partitions(Tables(spark, data_dir).consumers, spark.sparkContext.defaultParallelism)
+    """The consumer table in no more partitions than a shuffle has."""
+    return sinks.limit_partitions(Tables(spark, data_dir).consumers, SHUFFLE_PARTITIONS.of(spark))
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
