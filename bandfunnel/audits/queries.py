@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandfunnel.audits import coverage, deliveries, pressure
+from bandfunnel.audits import coverage, deliveries, pressure, spellings
 from bandfunnel.domain import STANDARD_BAND, STANDARD_WINDOW
 from bandfunnel.sources.archive import line_tables
 from bandfunnel.sources.tables import Tables
@@ -24,6 +24,12 @@ def repeated_consumer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.repeated_consumer_audit(tables.consumers, tables.events, STANDARD_BAND, STANDARD_WINDOW)
 
 
+def key_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and campaign names that are spelled in several ways, with one spelling proposed for each."""
+    tables = Tables(spark, data_dir)
+    return spellings.key_spelling_audit(tables.events, tables.consumers)
+
+
 def funnel_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's events by whether the funnel counts them, and if not, why."""
     tables = Tables(spark, data_dir)

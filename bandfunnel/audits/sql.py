@@ -69,3 +69,21 @@ SELECT campaign_name, count(*) AS contacts, count(*) FILTER (recent > 3) AS brea
        count(DISTINCT consumer_id) FILTER (recent > 3) AS consumers
 FROM contacts GROUP BY ALL
 """
+
+KEY_SPELLING_AUDIT = """
+WITH uses AS (
+    SELECT 'consumer_id' AS key_name, consumer_id AS spelling, true AS is_event FROM campaign_events
+    UNION ALL SELECT 'campaign_name', campaign_name, true FROM campaign_events WHERE campaign_name IS NOT NULL
+    UNION ALL SELECT 'consumer_id', consumer_id, false FROM consumers
+),
+spellings AS (
+    SELECT key_name, spelling, nfc_normalize(lower(trim(spelling, ' '))) AS plain,
+           count(*) FILTER (is_event) AS event_count, count(*) FILTER (NOT is_event) AS consumer_rows
+    FROM uses GROUP BY key_name, spelling
+),
+proposals AS (
+    SELECT key_name, plain, first(spelling ORDER BY consumer_rows = 0, event_count DESC, spelling) AS preferred
+    FROM spellings GROUP BY ALL HAVING count(*) > 1
+)
+SELECT key_name, spelling, preferred, event_count, consumer_rows FROM spellings JOIN proposals USING (key_name, plain)
+"""
