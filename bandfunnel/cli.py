@@ -5,7 +5,7 @@ import inspect
 import shlex
 from collections.abc import Sequence
 from dataclasses import astuple, is_dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,6 +28,8 @@ class _Range(argparse.Action):
 
 _BAND = {"action": _Range, "const": Band, "nargs": 2, "type": float, "metavar": ("MIN", "MAX")}
 _WINDOW = {**_BAND, "const": TimeWindow, "type": datetime.fromisoformat, "metavar": ("START", "END")}
+_TEXT_INPUT = {"action": "append", "nargs": 3, "metavar": ("NAME", "PATH", "SCHEMA")}
+_STAGED_INPUT = {"action": "append", "nargs": 2, "metavar": ("NAME", "PATH")}
 _SWITCH = {"action": argparse.BooleanOptionalAction}
 
 # For each parameter that a job may have: its option, its help, and how its value is read.
@@ -44,10 +46,18 @@ _OPTIONS: dict[str, tuple[str, str, dict[str, Any]]] = {
     "export_path": ("--export", "any export: a text file, folder or glob", {}),
     "consumer_path": ("--consumers", "the consumer table, as Parquet", {}),
     "tables": ("--tables", "the folder that holds each table as <name>.parquet", {}),
+    "staged_kpi_path": ("--staged-kpis", "the folder that stage-kpis wrote", {}),
+    "staged_event_path": ("--staged-events", "the folder that stage-events wrote", {}),
+    "text_inputs": ("--text", "a text export, typed as in 'id string, kpi double'; may be repeated", _TEXT_INPUT),
+    "staged_inputs": ("--staged", "a staged or other Parquet table; may be repeated", _STAGED_INPUT),
+    "update_path": ("--updates", "all KPI updates, as Parquet", {}),
     "load_path": ("--load", "the new rows, as Parquet", {}),
     "inbox_path": ("--inbox", "the folder in which files arrive", {}),
     "store_path": ("--store", "the folder in which the job keeps its tables", {}),
     "output_path": ("--output", "the folder to write", {}),
+    "output_format": ("--format", "Parquet, one text file or several", {"choices": ("parquet", "text", "text-parts")}),
+    "first_day": ("--first-day", "the first day to keep, as in 2014-11-10", {"type": date.fromisoformat}),
+    "min_parts": ("--min-parts", "the fewest loads in a day that is compacted", {"type": int}),
     "positions": ("--positions", "the fields to read as kpi1, kpi2, ...; the id is 0", {"nargs": "+", "type": int}),
     "on_error": ("--on-error", "what a malformed line does", {"type": OnError, "choices": list(OnError)}),
     "zone": ("--zone", "the zone of the clocks that timed the events", {}),

@@ -1,7 +1,8 @@
 """The jobs that can be run from the command line. Each takes a session, paths and plain values."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from bandfunnel.incremental.consumers import ConsumerStore
 from bandfunnel.incremental.events import DailyFunnelStore, EventStore
 from bandfunnel.operators.consumers import band_listings
 from bandfunnel.plans import quarantine, reports, requests, staging
-from bandfunnel.sources import views
+from bandfunnel.plans.statements import Input, query_inputs, write_sql_report
 from bandfunnel.sources.archive import archive_export, line_tables
+from bandfunnel.sources.exports import OnError
 from bandfunnel.sources.files import Location
 from bandfunnel.sources.sinks import write_parquet
 from bandfunnel.sources.stored import Load
@@ -41,12 +43,25 @@ def run_query(spark: SparkSession, query: str, tables: str, output_path: str | N
 
 
 def run_sql(
-    spark: SparkSession, statement: str, tables: str, parameters: str = "{}", output_path: str | None = None
+    spark: SparkSession,
+    statement: str,
+    tables: str | None = None,
+    text_inputs: Sequence[Sequence[str]] | None = None,
+    staged_inputs: Sequence[Sequence[str]] | None = None,
+    parameters: str = "{}",
+    on_error: OnError = OnError.FAIL,
+    output_path: str | None = None,
+    output_format: str = "parquet",
 ) -> None:
-    """Run SQL over a folder of tables; write its result as Parquet, or print its first rows."""
-    folder = Tables(spark, tables)
-    views.register_views(**{name: folder.read(name) for name in SCHEMAS if Location(spark, folder.path(name)).exists()})
-    _deliver(spark, lambda: views.run_sql(spark, statement, **json.loads(parameters)), output_path)
+    """Run SQL over text exports, staged tables or a folder of tables; write its result, or print its first rows."""
+    paths = {name: Tables(spark, tables).path(name) for name in SCHEMAS if tables}
+    inputs = {name: Input(path) for name, path in paths.items() if Location(spark, path).exists()}
+    inputs |= {name: Input(*source) for name, *source in [*(text_inputs or []), *(staged_inputs or [])]}
+    values = json.loads(parameters)
+    if output_path is None or output_format == "parquet":
+        _deliver(spark, lambda: query_inputs(spark, statement, inputs, values, on_error), output_path)
+    else:
+        write_sql_report(spark, statement, inputs, output_path, values, on_error, single_file=output_format == "text")
 
 
 def sort_out_lines(spark: SparkSession, tables: str, output_path: str) -> None:
@@ -79,6 +94,18 @@ def merge_events(spark: SparkSession, store_path: str, load_path: str) -> None:
     EventStore(spark, store_path).merge(*_read_load(spark, load_path))
 
 
+def compact_events(spark: SparkSession, store_path: str, min_parts: int = 8) -> None:
+    """Store each day that many loads have added to as one part, and print the folders that are now superseded."""
+    table = EventStore(spark, store_path).table
+    table.compact(min_parts)
+    print(*table.clean_up(), sep="\n")
+
+
+def purge_events(spark: SparkSession, store_path: str, update_path: str, first_day: date) -> None:
+    """Erase expired events and those of closed accounts, and print the superseded folders that still hold them."""
+    print(*EventStore(spark, store_path).purge(scan_parquet(spark, update_path), first_day), sep="\n")
+
+
 def refresh_funnel(spark: SparkSession, band: Band, store_path: str, load_path: str, consumer_path: str) -> None:
     """Add a load of events to the stored daily funnel of a band of the first KPI."""
     listings = band_listings(scan_parquet(spark, consumer_path), band)
@@ -136,12 +163,15 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "stage-events": staging.stage_events,
     "staged-slab-summary": staging.write_staged_slab_summary,
     "staged-reports": staging.write_staged_reports,
+    "report-staged": staging.report_from_staged,
     "archive": archive_export,
     "quarantine": sort_out_lines,
     "requests": run_requests,
     "export-audience": export_audience,
     "merge-updates": merge_updates,
     "merge-events": merge_events,
+    "compact-events": compact_events,
+    "purge-events": purge_events,
     "refresh-funnel": refresh_funnel,
     "stream": run_stream,
     "query": run_query,

@@ -46,6 +46,8 @@ def cast_value(text: ColumnOrName, data_type: T.DataType) -> Column:
             return parse_number(text).cast("float")
         case T.IntegerType():
             return parse_code(text)
+        case T.LongType():
+            return _cast_if_spelled(text, _CODE, "bigint")
         case T.TimestampNTZType():
             return parse_event_time(text)
         case T.DateType():

@@ -19,9 +19,9 @@ def number(text: str) -> str:
     return f"CASE WHEN regexp_full_match(trim({text}, ' '), '{spelling}') THEN TRY_CAST({text} AS DOUBLE) END"
 
 
-def code(text: str) -> str:
+def code(text: str, kind: str = "INTEGER") -> str:
     """SQL for a field's value as an event code, or null."""
-    return f"CASE WHEN regexp_full_match(trim({text}, ' '), '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
+    return f"CASE WHEN regexp_full_match(trim({text}, ' '), '[+-]?[0-9]+') THEN TRY_CAST({text} AS {kind}) END"
 
 
 def time(text: str) -> str:

@@ -4,20 +4,42 @@ Each query restores the archived exports as text files, runs its job into shared
 malformed lines dropped, and returns what the job wrote.
 """
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import STANDARD_BAND, STANDARD_WINDOW, WIDE_BAND
+from bandfunnel.domain import STANDARD_BAND, STANDARD_WINDOW, WIDE_BAND, Band, TimeWindow
 from bandfunnel.operators import filters
 from bandfunnel.operators.funnel import FUNNEL_SCHEMA
 from bandfunnel.operators.segments import SLAB_SUMMARY_SCHEMA
 from bandfunnel.plans import quarantine, reports, requests, staging
+from bandfunnel.plans.statements import Input, write_sql_report
 from bandfunnel.sources.archive import line_tables, temporary_exports
 from bandfunnel.sources.exports import OnError
-from bandfunnel.sources.scratch import scratch_path
+from bandfunnel.sources.scratch import scratch_path, temporary_folder
 from bandfunnel.sources.sinks import read_report, read_stats_lines
 from bandfunnel.sources.tables import Tables
 
+_STAGED_REPORTS = {
+    1: (WIDE_BAND, STANDARD_WINDOW),
+    2: (Band(50.0, 250.0), TimeWindow(datetime(2014, 11, 1), STANDARD_WINDOW.start)),
+}
+
+# Both sides are counted before the join, so that a house account does not overload one task of it.
+_DAILY_CODES = """
+WITH audience AS (
+    SELECT id, count(*) AS listings, sum(kpi1) AS kpi_sum
+    FROM kpi_export WHERE kpi1 BETWEEN :band_min AND :band_max GROUP BY id
+),
+counted AS (SELECT id, date(time) AS event_day, code, count(*) AS events FROM event_export GROUP BY ALL)
+SELECT event_day, code AS event_type_id, sum(events * listings) AS pair_count, count(*) AS consumer_count,
+       sum(events * kpi_sum) / sum(events * listings) AS kpi_avg
+FROM counted JOIN audience USING (id)
+GROUP BY event_day, code
+"""
+
 
 def kpi_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six statistics of the first KPI within the band, from the KPI export."""
@@ -61,6 +83,32 @@ def campaign_funnel_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report(spark, f"{output}/{staging.UNIQUE_FUNNEL}", FUNNEL_SCHEMA)
 
 
+def reports_from_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnels of distinct consumers for two bands and windows, from one staging whose exports are gone."""
+    output, funnels = scratch_path(spark, "reports"), []
+    with temporary_folder(spark, "staged") as folder:
+        with temporary_exports(spark, data_dir, "wide_kpi_lines", "event_lines") as (kpis, events):
+            staging.stage_exports(spark, kpis, events, f"{folder.path}/tables", on_error=OnError.DROP)
+        tables = [f"{folder.path}/tables/{name}" for name in (staging.STAGED_KPIS, staging.STAGED_EVENTS)]
+        for number, (band, window) in _STAGED_REPORTS.items():
+            staging.report_from_staged(spark, band, window, *tables, f"{output}/{number}")
+            funnel = read_report(spark, f"{output}/{number}/{staging.UNIQUE_FUNNEL}", FUNNEL_SCHEMA)
+            funnels.append(funnel.select(F.lit(number).alias("report_no"), "*"))
+    return reduce(DataFrame.union, funnels)
+
+
+def sql_over_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The band's events, consumers and mean KPI per day and code, from SQL straight over both text exports."""
+    output, band = scratch_path(spark, "sql-report"), {"band_min": STANDARD_BAND.low, "band_max": STANDARD_BAND.high}
+    with temporary_exports(spark, data_dir, "kpi_lines", "event_lines") as (kpis, events):
+        inputs = {
+            "kpi_export": Input(kpis, "id string, kpi1 double, kpi2 double"),
+            "event_export": Input(events, "id string, campaign string, time timestamp_ntz, code bigint"),
+        }
+        schema = write_sql_report(spark, _DAILY_CODES, inputs, output, band, OnError.DROP)
+    return read_report(spark, output, schema)
+
+
 def stage_kpis_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first two KPIs of the wide export as a staged table."""
     with temporary_exports(spark, data_dir, "wide_kpi_lines") as (kpis,):

@@ -6,6 +6,7 @@ from bandfunnel.functions.sql import (
     ON_WINDOW_DAYS,
     SEGMENT_ID,
     SLAB,
+    START,
     WIDE_FIELDS,
     code,
     counters,
@@ -48,6 +49,26 @@ JOIN {PLAIN_WIDE_KPIS} USING (consumer_id)
 WHERE kpi1 BETWEEN 2 AND 52 GROUP BY ALL
 """
 
+REPORTS_FROM_STAGED = f"""
+SELECT 1 AS report_no, * FROM ({CAMPAIGN_FUNNEL_UNIQUE})
+UNION ALL
+SELECT 2, campaign_name, {counters()}
+FROM (SELECT DISTINCT consumer_id, campaign_name, event_type_id FROM {PLAIN_EVENTS}
+      WHERE event_ts BETWEEN TIMESTAMP '2014-11-01 00:00:00' AND {START})
+JOIN {PLAIN_WIDE_KPIS} USING (consumer_id)
+WHERE kpi1 BETWEEN 50 AND 250 GROUP BY ALL
+"""
+
+SQL_OVER_EXPORTS = f"""
+WITH events AS (
+    SELECT f[1] AS consumer_id, ({time("f[3]")})::DATE AS event_day, {code("f[4]", "BIGINT")} AS event_type_id
+    FROM (SELECT {FIELDS} AS f FROM event_lines) WHERE event_day IS NOT NULL AND event_type_id IS NOT NULL
+)
+SELECT event_day, event_type_id, count(*) AS pair_count, count(DISTINCT consumer_id) AS consumer_count,
+       avg(kpi1) AS kpi_avg
+FROM events JOIN {PLAIN_KPIS} USING (consumer_id) WHERE kpi1 BETWEEN 10 AND 50 GROUP BY ALL
+"""
+
 STAGE_KPIS_TO_PARQUET = f"SELECT * FROM {PLAIN_WIDE_KPIS}"
 
 STAGE_EVENTS_TO_PARQUET = f"""

@@ -115,8 +115,31 @@ def write_staged_reports(
     ``slab_band`` is the summary's band and ``band`` the funnel's; both apply to the first listed KPI.
     """
     consumers, events = stage_exports(spark, kpi_path, event_path, output_path, positions, on_error, zone)
-    write_report(slab_summary(consumers, slab_band), f"{output_path}/{SLAB_SUMMARY}")
+    _write_reports(consumers, events, slab_band, band, window, output_path, zone)
 
+
+def report_from_staged(
+    spark: SparkSession,
+    band: Band,
+    window: TimeWindow,
+    staged_kpi_path: str,
+    staged_event_path: str,
+    output_path: str,
+    zone: str = "UTC",
+) -> None:
+    """Write a band's slab summary and its funnel of distinct consumers from tables that were staged earlier.
+
+    The exports are not read again, and the staged tables stay as they are.
+    """
+    Location(spark, output_path).require_absent()
+    consumers, events = scan_parquet(spark, staged_kpi_path), scan_parquet(spark, staged_event_path)
+    _write_reports(consumers, events, band, band, window, output_path, zone)
+
+
+def _write_reports(
+    consumers: DataFrame, events: DataFrame, slab_band: Band, band: Band, window: TimeWindow, folder: str, zone: str
+) -> None:
+    write_report(slab_summary(consumers, slab_band), f"{folder}/{SLAB_SUMMARY}")
     in_window = filter_epoch_window(events, window, zone=zone)
     funnel = audience_funnel(in_window, band_listings(consumers, band, UNIQUE.kpi), unique=True)
-    write_report(funnel, f"{output_path}/{UNIQUE_FUNNEL}")
+    write_report(funnel, f"{folder}/{UNIQUE_FUNNEL}")

@@ -109,6 +109,7 @@ _FAULT_BY_TYPE = {
     T.DoubleType(): "bad_number",
     T.FloatType(): "bad_number",
     T.IntegerType(): "bad_code",
+    T.LongType(): "bad_code",
     T.TimestampNTZType(): "bad_time",
     T.DateType(): "bad_time",
 }

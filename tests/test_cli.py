@@ -5,6 +5,7 @@ import shlex
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from bandfunnel.catalog import standard_queries
 from bandfunnel.cli import main
@@ -68,6 +69,30 @@ def test_report_jobs(tmp_path):
     assert sorted(report_lines(tmp_path / "staged/unique_funnel")) == example.UNIQUE_FUNNEL
 
 
+def test_staged_tables_serve_further_reports_and_sql_without_their_exports(tmp_path):
+    kpis, events = tmp_path / "kpis.csv", tmp_path / "events.csv"
+    _run(f"stage-kpis --kpis {write_lines(kpis, example.KPI_LINES)} --output {tmp_path}/k")
+    _run(f"stage-events --events {write_lines(events, example.EVENT_LINES)} --output {tmp_path}/e")
+    kpis.unlink()
+    events.unlink()
+
+    report = f"report-staged {WINDOW} --staged-kpis {tmp_path}/k --staged-events {tmp_path}/e"
+    _run(f"{report} --band 2 52 --output {tmp_path}/wide")
+    _run(f"{report} --band 10 50 --output {tmp_path}/narrow")
+    assert sorted(report_lines(tmp_path / "wide/unique_funnel")) == example.UNIQUE_FUNNEL
+    assert report_lines(tmp_path / "narrow/slab_summary") == example.SLAB_SUMMARY
+    with pytest.raises(FileExistsError):
+        _run(f"{report} --band 2 52 --output {tmp_path}/wide")
+
+    codes = write_lines(tmp_path / "codes.csv", ["c1,4294967301", "c2,05", "c3,5.0", "c4,9223372036854775808"])
+    statement = "SELECT id, code, kpi1 FROM codes JOIN k ON id = consumer_id ORDER BY code"
+    sql = f"sql '{statement}' --text codes {codes} 'id string, code bigint' --staged k {tmp_path}/k --format text"
+    _run(f"{sql} --on-error drop --output {tmp_path}/joined")
+    assert report_lines(tmp_path / "joined") == ["c2,5,50.0", "c1,4294967301,10.0"]
+    with pytest.raises(SparkRuntimeException, match="bad_code"):
+        _run(f"{sql} --output {tmp_path}/strict")
+
+
 def test_a_query_is_written_as_parquet(spark, odd_dir, tmp_path):
     _run(f"query campaign_lift --tables {odd_dir} --output {tmp_path}/lift")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/lift"), odd_dir, CAMPAIGN_LIFT)
