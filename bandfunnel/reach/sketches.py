@@ -6,11 +6,11 @@ Distinct ids are counted by their hashes, because those sketches ignore empty te
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandfunnel.domain import TARGETED, Band, TimeWindow
-from bandfunnel.functions.measures import has_code, is_stage, stage_totals
+from bandfunnel.domain import STAGES, TARGETED, Band, TimeWindow
+from bandfunnel.functions.measures import has_code
 from bandfunnel.functions.times import event_day
 from bandfunnel.operators.filters import filter_kpi_band, filter_not_null, filter_time_window
-from bandfunnel.operators.skew import broadcast_if_small, salted_join
+from bandfunnel.operators.skew import broadcast_if_small
 from bandfunnel.sources.files import Location
 
 # Sketches have 2^14 slots, which gives a standard error of about 0.8%.
@@ -30,18 +30,19 @@ def _month_no(day: str) -> Column:
 def approx_unique_funnel(events: DataFrame, consumers: DataFrame, band: Band, window: TimeWindow) -> DataFrame:
     """Estimate each campaign's distinct consumers per stage among those who have a row in the band.
 
-    The events are shuffled once at most, to meet the audience, and with hashes in place of their ids.
+    Consumers are known by the hash of their id, and events are reduced before any shuffle to one row per consumer
+    and campaign, with a bit for each stage. So a house account needs no salt, the rows are far shorter than the
+    exact funnel's, and a count errs only where two ids have the same hash.
     """
     id_hash = _id_hash().alias("id_hash")
-    in_window = filter_time_window(events, window).select(id_hash, "campaign_name", "event_type_id")
-    audience = filter_kpi_band(consumers, band).select(id_hash).distinct()
-    sketch = F.hll_sketch_agg(F.when(is_stage(), F.col("id_hash")), SKETCH_BITS)
+    stage_bit = F.coalesce(*[F.when(has_code(code), 1 << bit) for bit, code in enumerate(STAGES.values())], F.lit(0))
     return (
-        salted_join(in_window, audience, ["id_hash"], "left_semi")
-        .groupBy("campaign_name", "event_type_id")
-        .agg(F.hll_sketch_estimate(sketch).alias("consumers"))
+        filter_time_window(events, window)
+        .groupBy(id_hash, "campaign_name")
+        .agg(F.bit_or(stage_bit).alias("bits"))
+        .join(filter_kpi_band(consumers, band).select(id_hash).distinct(), "id_hash")
         .groupBy("campaign_name")
-        .agg(*stage_totals("consumers"))
+        .agg(*[F.sum(F.bit_get("bits", F.lit(bit))).alias(stage) for bit, stage in enumerate(STAGES)])
     )
 
 
