@@ -18,6 +18,7 @@ from bandfunnel.plans.statements import Input, query_inputs, write_sql_report
 from bandfunnel.sources.archive import archive_export, line_tables
 from bandfunnel.sources.exports import OnError
 from bandfunnel.sources.files import Location
+from bandfunnel.sources.scratch import temporary_working_files
 from bandfunnel.sources.sinks import write_parquet
 from bandfunnel.sources.stored import Load
 from bandfunnel.sources.tables import SCHEMAS, Tables, scan_parquet
@@ -39,7 +40,8 @@ STREAMS = (*_PLAIN_STREAMS, "funnel", "live-audience")
 
 def run_query(spark: SparkSession, query: str, tables: str, output_path: str | None = None) -> None:
     """Run a standard query on a folder of tables; write its result as Parquet, or print its first rows."""
-    _deliver(spark, lambda: standard_queries()[query](spark, tables), output_path)
+    with temporary_working_files(spark):
+        _deliver(spark, lambda: standard_queries()[query](spark, tables), output_path)
 
 
 def run_sql(

@@ -1,5 +1,6 @@
 """Working storage: the shared folder that the cluster names in ``spark.checkpoint.dir``, and the executors' cache."""
 
+import posixpath
 import tempfile
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -34,6 +35,21 @@ def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManage
     return Location(spark, checkpoint_folder(spark)).temporary_subfolder(purpose)
 
 
+@contextmanager
+def temporary_working_files(spark: SparkSession) -> Iterator[None]:
+    """Put all checkpoints and working tables of a ``with`` block into a new folder, which is removed after it.
+
+    Results go on reading those files, so write them out inside the block. It holds for the whole application.
+    """
+    shared = posixpath.dirname(checkpoint_folder(spark))
+    with temporary_folder(spark, "job") as folder:
+        spark.sparkContext.setCheckpointDir(folder.path)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setCheckpointDir(shared)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, computed once and saved to shared storage, where they outlive any executor."""
     checkpoint_folder(rows.sparkSession)

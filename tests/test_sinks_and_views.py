@@ -13,7 +13,7 @@ from bandfunnel.operators.consumers import audience_rows
 from bandfunnel.operators.segments import segment_comparison
 from bandfunnel.sources import sinks, views
 from bandfunnel.sources.files import Location
-from bandfunnel.sources.scratch import checkpoint_folder
+from bandfunnel.sources.scratch import checkpoint_folder, checkpointed, saved, temporary_working_files
 from bandfunnel.sources.tables import constant_table
 from tests.odd_tables import CAMPAIGNS, ODD_IDS
 from tests.support import Stop, assert_same_rows, data_files, rows_of
@@ -101,3 +101,11 @@ def test_an_odd_id_survives_as_the_first_row_of_an_exported_file(spark, tmp_path
     rows = [(odd_id, 20.0), ("C1", 30.0), (odd_id, 40.0)]
     consumers = constant_table(spark, rows, "consumer_id string, kpi1 double").coalesce(1)
     assert rows_of(export_audience(consumers, STANDARD_BAND, f"{tmp_path}/audience", None)) == rows
+
+
+def test_only_the_working_files_of_a_block_are_removed_after_it(spark):
+    earlier = saved(spark.range(3))
+    with temporary_working_files(spark):
+        folder = Location(spark, checkpoint_folder(spark))
+        assert saved(checkpointed(earlier)).count() == 3 and len(folder.names()) == 2
+    assert not folder.exists() and checkpointed(earlier).count() == 3
