@@ -105,16 +105,19 @@ def _repeated_spans(texts: DataFrame, length: int, crowded_suffixes: int) -> Dat
         shared_cores = undecided.groupBy("core").count().where(F.col("count") > 1).select("core")
         to_sort = saved(salted_join(undecided, shared_cores, ["core"], "left_semi"), folder / "to_sort")
 
-        buckets = max(SHUFFLE_PARTITIONS.of(spark), to_sort.count() // _SUFFIXES_IN_MEMORY + 1)
+        tasks = SHUFFLE_PARTITIONS.of(spark)
+        buckets = tasks * (to_sort.count() // (tasks * _SUFFIXES_IN_MEMORY) + 1)
         suffix = F.struct(F.pmod("core", F.lit(buckets)).alias("bucket"), "start", "begin", "end")
         # Repeated rows share a key. Each of them takes the key's suffixes once, and so meets the others.
-        per_text = to_sort.groupBy("key").agg(F.collect_set(suffix).alias("suffixes"))
-        runs = texts.join(per_text, "key").mapInArrow(partial(_sorted_runs, buckets), from_arrow_schema(_RUN))
+        per_text = to_sort.groupBy("key").agg(F.sort_array(F.collect_set(suffix)).alias("suffixes"))
+        # A task that is run again must cut the same runs, since some buckets may have read its first attempt.
+        in_order = texts.join(per_text, "key").sortWithinPartitions("key")
+        runs = in_order.mapInArrow(partial(_sorted_runs, buckets), from_arrow_schema(_RUN))
 
         def merge(bucket: pa.Table) -> pa.Table:
             return _merge_bucket(bucket, length)
 
-        by_bucket = runs.repartitionById(buckets, "bucket").groupBy("bucket")
+        by_bucket = runs.repartitionById(tasks, "bucket").groupBy("bucket")
         found = by_bucket.applyInArrow(merge, from_arrow_schema(pa.schema(_SPAN)))
         found = found.select(F.struct("id", "digest").alias("key"), "begin", "end")
         return saved(merged_spans(found.unionByName(periodic.select(*found.columns))))
