@@ -109,6 +109,9 @@ def _deal_to_tries(fingerprints: DataFrame, max_distance: int, trie_size: int) -
         wider = ((F.lit(mask).cast("bigint"), F.lit(_wider_masks(mask, max_distance + 1))) for mask in masks)
         members = members.withColumn("mask", F.explode(F.create_map(*chain(*wider))[F.col("mask")]))
         members = members.select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"), "fingerprint")
+        if masks != [0]:
+            # Widening different masks can lead to the same one.
+            members = members.distinct()
         oversized = saved(members.groupBy("mask", "bits").count().where(F.col("count") > trie_size).drop("count"))
         masks = [row.mask for row in oversized.select("mask").distinct().collect()]
         if not masks:
