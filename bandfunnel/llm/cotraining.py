@@ -9,6 +9,7 @@ labelled rows and ``exchanges * picks`` pseudo-labelled ones per model.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,20 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandfunnel.functions.columns import as_rows
 from bandfunnel.llm import arrays
 from bandfunnel.llm.corpus import KEY_TYPE, row_key, whole_text
 from bandfunnel.llm.document_views import TEXT_WIDTH, metadata_slots, metadata_view, text_view
-from bandfunnel.operators.running import first_per_group
-from bandfunnel.sources.scratch import saved
+from bandfunnel.sources.scratch import saved, temporary_folder
 
 _BATCH_BYTES = 1 << 20
 _OTHER_VIEW = {"text": "metadata", "metadata": "text"}
 _RIDGE = {"text": 0.02, "metadata": 3.0}
 _PSEUDO_LABEL_WEIGHT = 0.25
 _NEWTON_STEPS = 50
-# Spark ranks within each task, before the shuffle, only up to this many rows per group.
-_MAX_PSEUDO_LABELS = 1000
 
 
 class CoTraining(NamedTuple):
@@ -70,8 +67,6 @@ def score_quality(
         Per input row: ``doc_id``, the combined ``score``, ``kept`` (a score of one half or more), and the
         calibrated ``text_score`` and ``metadata_score``.
     """
-    if training.exchanges * training.picks > _MAX_PSEUDO_LABELS:
-        raise ValueError(f"a model can pass on at most {_MAX_PSEUDO_LABELS} labels")
     described = _describe(documents, categories, sizes)
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     verdicts = verdicts.where(F.col("label").isin(0, 1))
@@ -126,12 +121,18 @@ def _co_train(labelled: pa.Table, unlabelled: DataFrame, training: CoTraining) -
 
 def _surest(rows: DataFrame, models: Mapping[str, np.ndarray], good: int, bad: int, confidence: float) -> pa.Table:
     """For each view as ``teacher``, the rows that it is surest are good and those it is surest are bad."""
-    scored = rows.withColumns({f"by_{view}": _log_odds(view, model) for view, model in models.items()})
-    verdicts = scored.select("key", *models, as_rows({"teacher": view, "odds": F.col(f"by_{view}")} for view in models))
-    verdicts = verdicts.where(_probability(F.abs("odds")) >= confidence)
-    verdicts = verdicts.withColumn("label", (F.col("odds") > 0).cast("double"))
-    ranked = first_per_group(verdicts, ["teacher", "label"], [F.abs("odds").desc(), "key"], max(good, bad))
-    return ranked.where(F.col("place") <= F.when(F.col("label") == 1, good).otherwise(bad)).toArrow()
+    scores = rows.select("key", *[_log_odds(view, model).alias(view) for view, model in models.items()])
+    with temporary_folder(rows.sparkSession, "exchange") as folder:
+        scores = saved(scores, folder / "scores")
+
+        def surest_keys(teacher: str, label: float, count: int) -> DataFrame:
+            odds = F.col(teacher) if label else -F.col(teacher)
+            best = scores.where(_probability(odds) >= confidence).orderBy(odds.desc(), "key").limit(count)
+            return best.select("key", F.lit(teacher).alias("teacher"), F.lit(label).alias("label"))
+
+        picks = [surest_keys(view, label, count) for view in models for label, count in ((1.0, good), (0.0, bad))]
+        picked = rows.drop("label").join(F.broadcast(reduce(DataFrame.union, picks).distinct()), "key")
+        return picked.dropDuplicates(["teacher", "key"]).toArrow()
 
 
 def _calibrate(models: Mapping[str, np.ndarray], held_back: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -156,7 +157,9 @@ def _fit_view(view: str, labelled: pa.Table, taught: pa.Table) -> np.ndarray:
     return _logistic(inputs, truth, weights, _RIDGE[view], np.zeros(inputs.shape[1] + 1))
 
 
-def _logistic(inputs: np.ndarray, truth: np.ndarray, weights: np.ndarray, ridge: float, prior: np.ndarray) -> np.ndarray:
+def _logistic(
+    inputs: np.ndarray, truth: np.ndarray, weights: np.ndarray, ridge: float, prior: np.ndarray
+) -> np.ndarray:
     """Coefficients, the constant last, that are drawn towards ``prior``. Newton steps are halved until they help."""
     inputs = np.column_stack([inputs, np.ones(len(inputs))])
 
