@@ -27,7 +27,7 @@ from bandfunnel.llm.corpus import (
     spans_or_none,
     whole_text,
 )
-from bandfunnel.operators.skew import lookup_join
+from bandfunnel.operators.skew import salted_join
 from bandfunnel.sources.scratch import saved
 
 # After lower-casing A-Z, a word is a run of digits, small letters and characters beyond ASCII.
@@ -66,7 +66,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     scanned = saved(keyed_texts(documents).mapInArrow(scan, f"key {KEY_TYPE}, n_words bigint, {_WINDOW_COLUMNS}"))
     word_counts = scanned.where(F.col("n_words").isNotNull()).select("key", "n_words").distinct()
     candidates = scanned.where(F.col("n_words").isNull())
-    hits = lookup_join(candidates, item_windows.drop("begin", "end").distinct(), ["fingerprint", "words"])
+    hits = salted_join(candidates, item_windows.drop("begin", "end").distinct(), ["fingerprint", "words"])
     hit_items = hits.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
     found = word_counts.join(merged_spans(hits), "key", "left").join(hit_items, "key", "left")

@@ -123,7 +123,8 @@ class Page:
         parent = self._open[-1]
         is_article = tag in ("article", "main")
         is_furniture = tag in _FURNITURE and not (tag == "header" and parent.in_article)
-        is_furniture = parent.is_furniture or is_furniture or (tag != "main" and _named_furniture(attributes))
+        # The main element is content even inside a wrapper with a name like "content-and-sidebar".
+        is_furniture = tag != "main" and (parent.is_furniture or is_furniture or _named_furniture(attributes))
         self._depths[tag].append(len(self._open))
         if is_block:
             self._depths[_ANY_BLOCK].append(len(self._open))

@@ -15,7 +15,7 @@ from bandfunnel.llm.quality_rules import apply_quality_rules
 from bandfunnel.llm.simhash import drop_near_duplicates
 from bandfunnel.llm.suffix_dedup import remove_repeats
 from bandfunnel.llm.tokens import tokenizer_file
-from bandfunnel.sources.scratch import saved
+from bandfunnel.sources.scratch import saved, temporary_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +62,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table ``documents`` through all stages. Each result is written as Parquet and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last_stage) = STAGES
+    with temporary_folder(spark, "pipeline") as folder:
+        for name, stage in cleaning:
+            docs = saved(stage(spark, docs, sf_dir), folder / name)
+        return saved(last_stage(spark, docs, sf_dir))

@@ -1,3 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from tests.llm import corpora
@@ -22,3 +25,18 @@ def empty_corpus(tmp_path_factory) -> str:
 def corpus(request) -> str:
     """The odd tables, the generated ones, and the empty ones in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def result_of(spark, odd_corpus, sample_dir, empty_corpus):
+    """Gives a query's rows for a corpus. It runs once on all three, side by side, as each leaves most cores idle."""
+
+    def collect(query, folder):
+        return query(spark.newSession(), folder).collect()
+
+    @cache
+    def on_every_corpus(query):
+        with ThreadPoolExecutor() as pool:
+            return {folder: pool.submit(collect, query, folder) for folder in (odd_corpus, sample_dir, empty_corpus)}
+
+    return lambda query, folder: on_every_corpus(query)[folder].result()

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from bandfunnel.llm.corpus import SCHEMAS
 from bandfunnel.sources.tables import constant_table
 
-WORDS = ["".join(parts) for size in (1, 2, 3) for parts in product("ka lo mé ni su ta ro be wü da".split(), repeat=size)]
+_SYLLABLES = "ka lo mé ni su ta ro be wü da".split()
+WORDS = ["".join(parts) for size in (1, 2, 3) for parts in product(_SYLLABLES, repeat=size)]
 
 # Names that the operators use for their own columns.
-CLASHING = "key document group words spans kept count value offset block shard slot score label n_words slice_no".split()
+CLASHING = "key document group words spans kept count value offset block shard slot score n_words slice_no".split()
 
 ITEMS = [
     (1, "Which of these ten fine rivers runs through the old town of Ulm?"),

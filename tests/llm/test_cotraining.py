@@ -10,8 +10,8 @@ from tests.llm import corpora
 from tests.support import assert_same_rows
 
 
-def test_every_row_gets_a_probability(spark, corpus):
-    scores = queries.quality_scores(spark, corpus).collect()
+def test_every_row_gets_a_probability(result_of, corpus):
+    scores = result_of(queries.quality_scores, corpus)
     assert_same_rows([row[:1] for row in scores], corpora.sql_rows(corpus, "SELECT doc_id FROM documents"))
     assert all(0 <= row.score <= 1 and row.kept == (row.score >= 0.5) for row in scores)
 

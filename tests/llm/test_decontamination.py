@@ -9,8 +9,8 @@ from tests.llm import corpora
 from tests.support import AS_IF_LARGE, assert_same_rows, session_with
 
 
-def test_hits_are_those_of_comparing_all_windows(spark, corpus):
-    found = queries.benchmark_contamination(spark, corpus)
+def test_hits_are_those_of_comparing_all_windows(result_of, corpus):
+    found = result_of(queries.benchmark_contamination, corpus)
     assert_same_rows(found, corpora.sql_rows(corpus, sql.BENCHMARK_CONTAMINATION))
 
 

@@ -33,21 +33,21 @@ def _random_model():
     return model._replace(weights=rng.normal(0, 0.3, model.weights.shape).astype(np.float32))
 
 
-def test_counts_and_base_scores_are_those_of_plain_counting(spark, corpus):
+def test_counts_and_base_scores_are_those_of_plain_counting(result_of, corpus):
     documents = corpora.texts_of(corpus)
     held_out = [doc_id is not None and crc32(str(doc_id).encode()) % 10 == 0 for doc_id, _ in documents]
     texts = [text for _, text in documents]
     base = _base([text for text, held in zip(texts, held_out, strict=True) if not held], texts)
     expected = [(doc_id, held, *rest) for (doc_id, _), held, rest in zip(documents, held_out, base, strict=True)]
-    scores = queries.language_model_scores(spark, corpus).collect()
+    scores = result_of(queries.language_model_scores, corpus)
     assert_same_rows([row[:-1] for row in scores], expected)
     assert all(-np.inf < row.score < 0 for row in scores)
 
 
-def test_the_model_beats_word_frequencies_on_held_out_documents(spark, sample_dir):
-    held_out = queries.language_model_scores(spark, sample_dir).where("held_out").toPandas()
-    assert (held_out.score - held_out.base_score).sum() / held_out.n_tokens.sum() > 0.15
-    assert (held_out.score > held_out.base_score).mean() > 0.9
+def test_the_model_beats_word_frequencies_on_held_out_documents(result_of, sample_dir):
+    held_out = [row for row in result_of(queries.language_model_scores, sample_dir) if row.held_out]
+    gains = np.array([row.score - row.base_score for row in held_out])
+    assert gains.sum() / sum(row.n_tokens for row in held_out) > 0.15 and (gains > 0).mean() > 0.9
 
 
 def test_word_order_is_learned(spark):

@@ -53,8 +53,8 @@ def test_no_choice_of_cuts_is_cheaper(steps):
 
 
 def test_the_sequences_hold_every_document_in_order_of_id(spark, corpus):
-    sequences = pack_documents(read_table(spark, corpus, "documents"), tokenizer_file(TOKENIZER), 1, block_bytes=300_000)
-    unpacked = list(_unpacked(sequences.collect()))
+    documents = read_table(spark, corpus, "documents")
+    unpacked = list(_unpacked(pack_documents(documents, tokenizer_file(TOKENIZER), 1, block_bytes=300_000).collect()))
     assert Counter(unpacked) == Counter(_encoded(corpus))
     doc_ids = [-np.inf if doc_id is None else doc_id for doc_id, _ in unpacked]
     assert doc_ids == sorted(doc_ids)

@@ -11,16 +11,16 @@ from tests.llm import corpora
 from tests.support import AS_IF_LARGE, assert_same_rows, session_with
 
 
-def test_counts_and_base_rules_match_their_sql(spark, corpus):
-    verdicts = queries.quality_verdicts(spark, corpus).collect()
+def test_counts_and_base_rules_match_their_sql(result_of, corpus):
+    verdicts = result_of(queries.quality_verdicts, corpus)
     assert_same_rows([row[:7] for row in verdicts], corpora.sql_rows(corpus, sql.TEXT_COUNTS_AND_BASE_RULES))
     assert all(row.kept == (not row.base_failed and not row.reasons) for row in verdicts)
 
 
-def test_of_the_documents_that_pass_the_base_rules_good_ones_stay_and_bad_ones_go(spark, sample_dir):
+def test_of_the_documents_that_pass_the_base_rules_good_ones_stay_and_bad_ones_go(result_of, sample_dir):
     quality = dict(corpora.sql_rows(sample_dir, "SELECT doc_id, quality FROM labels"))
-    verdicts = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed").toPandas()
-    kept_share = verdicts.groupby(verdicts.doc_id.map(quality)).kept.mean()
+    verdicts = [row for row in result_of(queries.quality_verdicts, sample_dir) if not row.base_failed]
+    kept_share = [np.mean([row.kept for row in verdicts if quality.get(row.doc_id) == label]) for label in (0, 1)]
     assert kept_share[1] > 0.98 and kept_share[0] < 0.1
 
 

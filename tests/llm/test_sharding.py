@@ -25,10 +25,8 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, axes, bits):
     assert (np.abs(np.diff(walk[:, 1:], axis=0)).sum(axis=1) == 1).all()
 
 
-def test_shards_are_equal_gapless_runs_of_the_curve(spark, corpus):
-    result = queries.document_shards(spark, corpus)
-    assert not re.search("Python|Pandas|Arrow", physical_plan(result))
-    placed = result.orderBy("shard", "slot").collect()
+def test_shards_are_equal_gapless_runs_of_the_curve(result_of, corpus):
+    placed = sorted(result_of(queries.document_shards, corpus), key=lambda row: (row.shard, row.slot))
     expected = [(doc_id, len(text.encode()) + 1, crc32(text.encode())) for doc_id, text in corpora.texts_of(corpus)]
     assert_same_rows([row[:3] for row in placed], expected)
     sizes = map(len, np.array_split(range(len(placed)), 8))
@@ -37,7 +35,7 @@ def test_shards_are_equal_gapless_runs_of_the_curve(spark, corpus):
 
 
 def test_a_filter_on_either_skewed_dimension_skips_most_files(spark, tmp_path):
-    rows = spark.range(4096).selectExpr("id AS doc_id", "exp(id % 64) AS size", "format_string('%02d', id DIV 64) AS site")
+    rows = spark.range(4096).selectExpr("id AS doc_id", "exp(id % 64) AS size", "lpad(id DIV 64, 2, '0') AS site")
     write_shards(hilbert_shards(corpora.with_clashing_columns(rows), ["size", "site"], 16), 16, f"{tmp_path}/shards")
     files = [pq.read_table(path).to_pandas() for path in data_files(tmp_path / "shards")]
     assert [len(file) for file in files] == [256] * 16 and list(files[0]) == [*rows.columns, *corpora.CLASHING]
@@ -48,4 +46,5 @@ def test_a_filter_on_either_skewed_dimension_skips_most_files(spark, tmp_path):
 @pytest.mark.parametrize(("row_count", "sizes"), [(1000, [250] * 4), (2, [1, 1])])
 def test_one_cell_with_all_rows_is_cut_like_any_other(spark, row_count, sizes):
     placed = hilbert_shards(spark.range(row_count).selectExpr("id AS doc_id", "'en' AS lang"), ["lang"], 4)
+    assert not re.search("Python|Pandas|Arrow", physical_plan(placed))
     assert Counter(row.shard for row in placed.collect()) == dict(enumerate(sizes))

@@ -43,14 +43,14 @@ def _clustered(seed, size):
     return np.unique(np.uint64(values))
 
 
-def test_groups_are_those_of_comparing_all_pairs(spark, corpus):
+def test_groups_are_those_of_comparing_all_pairs(result_of, corpus):
     documents = corpora.texts_of(corpus)
     fingerprints = np.uint64([_fingerprint(text) for _, text in documents])
     labels = _components(len(documents), _all_close_pairs(fingerprints, 3))
     named = [(label, doc_id) for label, (doc_id, _) in zip(labels, documents, strict=True) if doc_id is not None]
     smallest = dict(sorted(named, reverse=True))
-    expected = [(doc_id, f"{fingerprints[no]:016x}", smallest.get(labels[no])) for no, (doc_id, _) in enumerate(documents)]
-    assert_same_rows(queries.near_duplicates(spark, corpus), expected)
+    expected = [(row[0], f"{fingerprints[no]:016x}", smallest.get(labels[no])) for no, row in enumerate(documents)]
+    assert_same_rows(result_of(queries.near_duplicates, corpus), expected)
 
 
 @pytest.mark.parametrize("budget", [0, 1, 3, 7])

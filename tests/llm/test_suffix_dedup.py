@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +37,13 @@ def _sampled(texts, crowded_cores=()):
     return pa.Table.from_batches(SuffixSampler(200).suffixes(np.sort(np.int64(crowded_cores)), [batch])).to_pandas()
 
 
-def test_removed_bytes_are_those_of_counting_every_window(spark, corpus):
+def test_removed_bytes_are_those_of_counting_every_window(result_of, corpus):
     documents = corpora.texts_of(corpus)
     expected = [
         (doc_id, len(data), removed.sum(), (np.diff(removed, prepend=0) == 1).sum(), sha256(data[~removed]).hexdigest())
         for (doc_id, _), (data, removed) in zip(documents, _removed([text for _, text in documents], 200), strict=True)
     ]
-    assert_same_rows(queries.repeated_passages(spark, corpus), expected)
+    assert_same_rows(result_of(queries.repeated_passages, corpus), expected)
 
 
 @pytest.mark.parametrize(("length", "crowded"), [(2, 4096), (14, 4096), (14, 2), (40, 3)])
@@ -69,7 +70,8 @@ def test_each_window_of_a_long_text_has_exactly_one_of_few_suffixes():
 
 
 def test_the_suffixes_of_a_crowded_core_are_spread():
-    texts = [f"{corpora.prose(seed, 40)} {corpora.prose(999, 20)} {corpora.prose(seed + 300, 40)}" for seed in range(300)]
+    common = corpora.prose(999, 20)
+    texts = [f"{corpora.prose(seed, 40)} {common} {corpora.prose(seed + 300, 40)}" for seed in range(300)]
     sizes = _sampled(texts).core.value_counts()
     assert sizes.max() > 100 and _sampled(texts, sizes.index[sizes > 10]).core.value_counts().max() <= 10
 
@@ -80,7 +82,7 @@ def test_the_loser_tree_sorts_and_gives_the_common_prefixes(runs):
     readers = list(map(iter, runs))
     merged = [(next(readers[run]), shared) for run, shared in merge_runs(list(map(front_coded, runs)))]
     ordered = sorted(string for run in runs for string in run)
-    assert merged == [(pair[0], len(os.path.commonprefix(pair))) for pair in zip(ordered, [b"", *ordered], strict=False)]
+    assert merged == [(pair[1], len(os.path.commonprefix(pair))) for pair in pairwise([b"", *ordered])]
 
 
 def test_the_loser_tree_never_compares_a_known_prefix_again(monkeypatch):

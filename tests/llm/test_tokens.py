@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
-from bandfunnel.llm import queries
+from bandfunnel.llm import queries, tokens
 from bandfunnel.llm.token_files import TokenSequences, read_token_files, write_token_files
 from bandfunnel.llm.tokens import Encoder, tokenizer_file
 from tests.llm import corpora
@@ -19,7 +19,8 @@ PIECES = [*"aZ9.,'s \t\n\r\x0b\x1c\x00\x85\xa0é́Σ   　日😀", "<|end
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_words_put_together_give_the_ids_of_the_whole_text(name):
+def test_words_put_together_give_the_ids_of_the_whole_text(name, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 200)
     whole, by_word = Tokenizer.from_file(tokenizer_file(name)), Encoder(tokenizer_file(name), 7)
 
     @settings(deadline=None, database=None, max_examples=300)
@@ -40,11 +41,10 @@ def test_a_tokenizer_that_depends_on_context_is_refused(tmp_path):
         Encoder(f"{tmp_path}/stripping.json", 0)
 
 
-def test_the_files_hold_every_document_in_order_of_id(spark, corpus):
+def test_the_files_hold_every_document_in_order_of_id(result_of, corpus):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     encoded = [(doc_id, [*tokenizer.encode(text).ids, 0]) for doc_id, text in corpora.texts_of(corpus)]
-    found = queries.token_file_contents(spark, corpus).collect()
-    found.sort(key=lambda row: row.start)
+    found = sorted(result_of(queries.token_file_contents, corpus), key=lambda row: row.start)
     expected = Counter((doc_id, len(ids), crc32(np.array(ids, "<u4"))) for doc_id, ids in encoded)
     assert Counter((row.doc_id, row.n_tokens, row.ids_crc32) for row in found) == expected
     assert [row.start for row in found] == np.cumsum([0, *(row.n_tokens for row in found)])[:-1].tolist()
