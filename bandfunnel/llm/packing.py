@@ -6,7 +6,7 @@ padding plus penalties are found exactly, in time linear in the number of places
 """
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
@@ -54,7 +54,8 @@ def pack_documents(
         with ``doc_id``, ``start`` and ``length`` in the document, its ``doc_tokens``, and ``offset`` here.
     """
     piece = ", ".join(f"{name}: bigint" for name in _PIECE)
-    pack = partial(_pack_block, tokenizer, end_id, sequence_length, penalties)
+    encoder = tokens.worker_encoder(documents.sparkSession, tokenizer, end_id)
+    pack = partial(_pack_block, encoder, sequence_length, penalties)
     blocks = ordered_blocks(documents, block_bytes)
     return blocks.mapInArrow(pack, f"sequence_id bigint, token_ids binary, pieces array<struct<{piece}>>")
 
@@ -116,13 +117,13 @@ def _encode_block(encoder: tokens.Encoder, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _pack_block(
-    tokenizer: str, end_id: int, length: int, penalties: Penalties, batches: Iterator[pa.RecordBatch]
+    get_encoder: Callable[[], tokens.Encoder], length: int, penalties: Penalties, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     batches = arrays.small_batches(batches, tokens.BATCH_BYTES)
     if (first := next(batches, None)) is None:
         return
     first_id = first["block"][0].as_py() << 32
-    doc_ids, block = _encode_block(tokens.Encoder(tokenizer, end_id), chain([first], batches))
+    doc_ids, block = _encode_block(get_encoder(), chain([first], batches))
     all_cuts = np.array(cheapest_cuts(*_cut_places(block, length, penalties), length))
     for number in range(0, len(all_cuts) - 1, _SEQUENCES_PER_BATCH):
         cuts = all_cuts[number : number + _SEQUENCES_PER_BATCH + 1]

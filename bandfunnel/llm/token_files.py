@@ -11,7 +11,7 @@ begins. So any sequence is one seek away, and is read without a copy. The manife
 only complete files. Executors reach the folder through Arrow, which knows local, HDFS, S3 and GCS paths.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from urllib.parse import urlsplit
@@ -57,7 +57,8 @@ def write_token_files(
     """
     folder = Location(documents.sparkSession, path)
     folder.require_absent()
-    write = partial(_write_block, folder.full_path, tokenizer, end_id, sequence_length)
+    encoder = tokens.worker_encoder(documents.sparkSession, tokenizer, end_id)
+    write = partial(_write_block, folder.full_path, encoder, sequence_length)
     files = saved(ordered_blocks(documents, block_bytes).mapInArrow(write, from_arrow_schema(_FILE)))
     manifest, _ = with_offsets(files, ["file"], F.col("n_tokens"))
     manifest.withColumnRenamed("offset", "first_token").write.parquet((folder / "manifest").path)
@@ -149,13 +150,13 @@ def _resolve(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _write_block(
-    path: str, tokenizer: str, end_id: int, length: int, batches: Iterator[pa.RecordBatch]
+    path: str, get_encoder: Callable[[], tokens.Encoder], length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write under a name of this attempt's own and rename. A second attempt puts the same bytes in place."""
     batches = arrays.small_batches(batches, tokens.BATCH_BYTES)
     if (first := next(batches, None)) is None:
         return
-    encoder = tokens.Encoder(tokenizer, end_id)
+    encoder = get_encoder()
     storage, folder = _resolve(path)
     storage.create_dir(folder)
     name, draft = f"tokens-{first['block'][0].as_py():08d}.arrows", f"{folder}/_draft-{uuid4().hex}"

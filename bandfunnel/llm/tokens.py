@@ -5,21 +5,23 @@ cut there and put together from the ids of its words, with the very result of en
 """
 
 import os
+from collections.abc import Callable
 from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from bandfunnel.llm import arrays
 
 # Texts are best encoded in batches of about this size.
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 21
 
 _REMEMBERED_WORDS = 1 << 20
-_WORDS_PER_CALL = 1 << 12
+_WORDS_PER_CALL = 256
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _PROBE = "It's  1,024 words.\n\n  Ünï\u00a0 code,\tof the end \r\n"
 
@@ -48,7 +50,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._forget()
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
         self.id_limit = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([_PROBE])).ids.tolist() != [*whole, end_id]:
@@ -72,18 +74,36 @@ class Encoder:
 
     def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
         if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        places = pc.index_in(distinct_words, self._words).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
-        new = distinct_words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        loads = batched(new.to_pylist(), _WORDS_PER_CALL)
-        encodings = (self._tokenizer.encode_batch_fast(load, add_special_tokens=False) for load in loads)
-        new_ids = pa.array((encoding.ids for encoding in chain.from_iterable(encodings)), self._ids.type, size=len(new))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+            # The words that were met first are the frequent ones.
+            self._words, self._ids = self._words[: _REMEMBERED_WORDS // 2], self._ids[: _REMEMBERED_WORDS // 2]
+        matches = pc.index_in(self._words, distinct_words)
+        places = np.full(len(distinct_words), -1)
+        places[matches.drop_null()] = np.flatnonzero(matches.is_valid())
+        if len(new := distinct_words.filter(places < 0)):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
         return self._ids.take(places)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        loads = batched(words.to_pylist(), _WORDS_PER_CALL)
+        encodings = (self._tokenizer.encode_batch_fast(load, add_special_tokens=False) for load in loads)
+        return pa.array((encoding.ids for encoding in chain.from_iterable(encodings)), self._ids.type, size=len(words))
+
+
+def worker_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], Encoder]:
+    """A function that gives a task its Python worker's encoder, which remembers the words of earlier tasks."""
+    # A worker keeps its own copy of a broadcast from one task to the next, and drops it when the job is over.
+    holder = spark.sparkContext.broadcast([])
+
+    def encoder() -> Encoder:
+        if not holder.value:
+            # A task has one core. The library's own threads would only add memory.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            holder.value.append(Encoder(path, end_id))
+        return holder.value[0]
+
+    return encoder
 
 
 def _word_cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
