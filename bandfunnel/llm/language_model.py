@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from bandfunnel.llm import arrays
 from bandfunnel.llm.corpus import KEY_TYPE, keyed_texts, whole_text
-from bandfunnel.llm.maxent import BINS, MaxEnt, Tokens
+from bandfunnel.llm.maxent import BINS, FAN_OUT, MaxEnt, Tokens
 from bandfunnel.operators.skew import salted_join
+from bandfunnel.settings import SHUFFLE_PARTITIONS
 from bandfunnel.sources.scratch import releasing_shuffles, saved
 
 SMOOTHING = 0.1
 
 _BATCH_BYTES = 1 << 22
 _TOKENS_PER_LOAD = 1 << 16
-_GRADIENT_SLICES = 32
 _RARE_BIN = 0
 
 
@@ -145,13 +145,14 @@ def _binned(frequent: pa.Table) -> _Lexicon:
 
 
 def _gradient_counts(texts: DataFrame, lexicon: _Lexicon, maxent: MaxEnt) -> np.ndarray:
-    columns = "slice int, counts binary"
-    per_task = texts.mapInArrow(partial(_count_features, lexicon, maxent), columns)
+    """The counts of :meth:`MaxEnt.count`. Each shuffle partition sums one slice: every so-manyth row of them."""
+    slices, columns = SHUFFLE_PARTITIONS.of(texts.sparkSession), "slice int, counts binary"
+    per_task = texts.mapInArrow(partial(_count_features, lexicon, maxent, slices), columns)
     with releasing_shuffles(texts.sparkSession):
-        slices = per_task.repartitionById(_GRADIENT_SLICES, "slice").mapInArrow(_sum_slices, columns).collect()
+        sums = per_task.repartitionById(slices, "slice").mapInArrow(_sum_slices, columns).collect()
     counts = np.zeros((2, *maxent.weights.shape), np.float32)
-    for number, values in slices:
-        counts.reshape(_GRADIENT_SLICES, -1)[number] = np.frombuffer(values, np.float32)
+    for number, values in sums:
+        counts.reshape(-1, FAN_OUT)[number::slices] = np.frombuffer(values, np.float32).reshape(-1, FAN_OUT)
     return counts
 
 
@@ -173,14 +174,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["word", "hint", "count"])
 
 
-def _count_features(lexicon: _Lexicon, maxent: MaxEnt, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(
+    lexicon: _Lexicon, maxent: MaxEnt, slices: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, *maxent.weights.shape), np.float32)
     for batch in arrays.small_batches(batches, _BATCH_BYTES):
         tokens, borders = _tokens(batch["text"])
         for load in lexicon.loads(lexicon.numbers(tokens), borders):
             maxent.count(load, counts)
-    slices = arrays.as_binary(counts, counts.size // _GRADIENT_SLICES * np.arange(_GRADIENT_SLICES + 1))
-    yield pa.record_batch([np.arange(_GRADIENT_SLICES, dtype=np.int32), slices], ["slice", "counts"])
+    sliced = [counts.reshape(-1, FAN_OUT)[number::slices].tobytes() for number in range(slices)]
+    yield pa.record_batch({"slice": np.arange(slices, dtype=np.int32), "counts": sliced})
 
 
 def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
