@@ -35,20 +35,20 @@ def with_offsets(rows: DataFrame, order: Sequence[str], weight: Column) -> tuple
 def ordered_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     """``block``, ``key`` and ``text``, sorted by key, with one partition per block of about ``block_bytes``.
 
-    The borders follow from the ids and text sizes alone, so they are the same however the input is stored,
-    and the texts are shuffled once. Null ids come first, and rows that share an id share a block.
+    The borders follow from the keys and text sizes alone, so they are the same however the input is stored,
+    and the texts are shuffled once. Null ids come first, and only rows that share their id and text stay together.
     """
     texts = keyed_texts(documents)
-    doc_id = F.coalesce("key.id", F.lit(np.iinfo(np.int64).min))
-    sizes = texts.select(doc_id.alias("doc_id"), (F.octet_length("text") + 1).alias("size"))
-    placed, total_bytes = with_offsets(sizes, ["doc_id"], F.col("size"))
+    place = [F.coalesce("key.id", F.lit(np.iinfo(np.int64).min)).alias("id"), F.col("key.digest")]
+    sizes = texts.select(*place, (F.octet_length("text") + 1).alias("size"))
+    placed, total_bytes = with_offsets(sizes, ["id", "digest"], F.col("size"))
     block_bytes = max(block_bytes, total_bytes // _MAX_BLOCKS + 1)
-    firsts = placed.groupBy(F.floor(F.col("offset") / block_bytes)).agg(F.min("doc_id").alias("doc_id"))
-    borders = np.unique(firsts.select("doc_id").toArrow()["doc_id"].to_numpy())[1:]
+    firsts = placed.groupBy(F.floor(F.col("offset") / block_bytes)).agg(F.min(F.struct("id", "digest")).alias("first"))
+    borders = np.unique(np.rec.fromarrays(firsts.select("first.*").toArrow().columns))[1:]
 
     @F.arrow_udf("int")
-    def block_of(doc_ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(borders, doc_ids.to_numpy(), "right"), pa.int32())
+    def block_of(ids: pa.Array, digests: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(borders, np.rec.fromarrays([ids, digests]), "right"), pa.int32())
 
-    blocks = texts.withColumn("block", block_of(doc_id))
+    blocks = texts.withColumn("block", block_of(*place))
     return blocks.repartitionById(len(borders) + 1, "block").sortWithinPartitions("key.id", "key.digest")

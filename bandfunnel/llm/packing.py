@@ -17,9 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandfunnel.llm import arrays, tokens
-from bandfunnel.llm.ordering import ordered_blocks
+from bandfunnel.llm.ordering import ordered_blocks, with_offsets
+from bandfunnel.operators.skew import lookup_join
+from bandfunnel.sources.scratch import saved
 
 _SEQUENCES_PER_BATCH = 256
+# A sequence's id has its block's number above this many bits, and its own number in the block below them.
+_BLOCK_SHIFT = 32
 _PIECE = ("doc_id", "start", "length", "doc_tokens", "offset")
 
 
@@ -61,11 +65,20 @@ def pack_documents(
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the packed sequences, with its ``sequence_id`` and ``ids_crc32``, its ids' checksum."""
+    """One row per piece of the sequences, with its ``sequence_id``, its own ``token_ids`` and their ``ids_crc32``."""
     ids = F.substring("token_ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
-    return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
-        "doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = sequences.select("sequence_id", "token_ids", F.inline("pieces")).withColumn("token_ids", ids)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+
+
+def numbered_without_gaps(rows: DataFrame) -> DataFrame:
+    """All sequences, or all pieces, with ``sequence_id`` counting up from 0. The rows are saved to count them."""
+    rows = saved(rows.withColumn("block", F.shiftright("sequence_id", _BLOCK_SHIFT)))
+    in_block = F.col("sequence_id") % (1 << _BLOCK_SHIFT)
+    blocks, _ = with_offsets(rows.groupBy("block").agg((F.max(in_block) + 1).alias("size")), ["block"], F.col("size"))
+    placed = lookup_join(rows, blocks.select("block", F.col("offset").alias("first_id")), ["block"])
+    return placed.withColumn("sequence_id", F.col("first_id") + in_block).drop("block", "first_id")
 
 
 def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int) -> list[int]:
@@ -122,7 +135,7 @@ def _pack_block(
     batches = arrays.small_batches(batches, tokens.BATCH_BYTES)
     if (first := next(batches, None)) is None:
         return
-    first_id = first["block"][0].as_py() << 32
+    first_id = first["block"][0].as_py() << _BLOCK_SHIFT
     doc_ids, block = _encode_block(get_encoder(), chain([first], batches))
     all_cuts = np.array(cheapest_cuts(*_cut_places(block, length, penalties), length))
     for number in range(0, len(all_cuts) - 1, _SEQUENCES_PER_BATCH):

@@ -7,7 +7,7 @@ from bandfunnel.llm.corpus import read_table, whole_text
 from bandfunnel.llm.cotraining import score_quality
 from bandfunnel.llm.decontamination import find_contamination
 from bandfunnel.llm.language_model import score_documents, train_language_model
-from bandfunnel.llm.packing import list_pieces, pack_documents
+from bandfunnel.llm.packing import list_pieces, numbered_without_gaps, pack_documents
 from bandfunnel.llm.quality_rules import apply_quality_rules
 from bandfunnel.llm.sharding import hilbert_shards
 from bandfunnel.llm.simhash import near_duplicate_groups
@@ -90,8 +90,8 @@ def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list every piece with its checksum."""
-    documents = read_table(spark, sf_dir, "documents")
-    return list_pieces(pack_documents(documents, tokenizer_file("word_bpe_49k.json"), end_id=1))
+    sequences = pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return numbered_without_gaps(list_pieces(sequences).drop("token_ids"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

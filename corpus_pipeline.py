@@ -46,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents in order into sequences of 2048 tokens, and list where each piece of each one lies."""
+    """Pack the documents in order into sequences of 2048 tokens, and give each piece its place and token ids."""
     return list_pieces(pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, sequence_length=2048))
 
 

@@ -7,11 +7,12 @@ from zlib import crc32
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bandfunnel.llm import queries
 from bandfunnel.llm.corpus import read_table
-from bandfunnel.llm.packing import cheapest_cuts, pack_documents
+from bandfunnel.llm.packing import cheapest_cuts, numbered_without_gaps, pack_documents
 from bandfunnel.llm.tokens import tokenizer_file
 from tests.llm import corpora
 
@@ -68,6 +69,13 @@ def test_pieces_have_their_checksums_and_leave_little_padding(spark, sample_dir)
     assert tokens == sum(map(len, encoded.values())) > 0.985 * 2048 * len({piece.sequence_id for piece in pieces})
 
 
+def test_documents_without_ids_fill_several_blocks_whose_sequences_can_be_numbered_on(spark):
+    documents = corpora.as_documents(spark, list(map(corpora.prose, range(20)))).withColumn("doc_id", F.lit(None))
+    sequences = pack_documents(documents, tokenizer_file(TOKENIZER), 1, 256, block_bytes=7000)
+    numbers = sorted(numbered_without_gaps(sequences.selectExpr("sequence_id AS original", "sequence_id")).collect())
+    assert [row.sequence_id for row in numbers] == list(range(len(numbers))) and numbers[-1].original >> 32 == 2
+
+
 def test_cuts_fall_after_sentences_however_the_input_is_partitioned(spark):
     texts = ["The cat sat down. It slept! " * (1 + number % 9) for number in range(60)]
     one, other = (
