@@ -100,9 +100,10 @@ def group_quartiles(measured: DataFrame, rules: Sequence[Rule], min_group_size:
     for level, least in levels.items():
         merged = quantile_sketch.merged(sketches.withColumn("corpus", F.lit(0)), [level, "rule"])
         estimates = quantile_sketch.quantiles(merged, [level, "rule"], _QUARTILES).where(F.col("count") >= least)
-        by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct(*_QUARTILES))))
+        by_rule = F.collect_list(F.struct("rule", F.struct(*_QUARTILES)))
         groups = lookup_join(groups, saved(estimates.groupBy(level).agg(by_rule.alias(f"of_{level}"))), [level], "left")
-    return saved(groups.select("group", F.coalesce(*[f"of_{level}" for level in levels]).alias("quartiles")))
+    closest = F.coalesce(*[f"of_{level}" for level in levels])
+    return saved(groups.select("group", F.map_from_entries(closest).alias("quartiles")))
 
 
 def _breaks(rule: Rule, spreads: float) -> Column:
