@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandfunnel.functions.columns import as_rows
+from bandfunnel.operators.skew import salted_join
 from bandfunnel.sources.scratch import checkpointed
 
 
@@ -28,7 +29,8 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at the smallest of that node and its neighbours."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    # Most edges of a large component soon point at one node.
+    return salted_join(edges, smallest, ["low"], "left").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
