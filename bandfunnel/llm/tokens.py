@@ -1,7 +1,7 @@
 """Encoding texts with a file of the ``tokenizers`` library, each distinct word once.
 
-Byte-level and word-level BPE never merge across the white space that follows a word. A text can therefore be
-cut there and put together from the ids of its words, with the very result of encoding it whole.
+Byte-level and word-level BPE never merge a word with the white space, comma or full stop that follows it. A text
+can therefore be cut there and put together from the ids of its words, with the very result of encoding it whole.
 """
 
 import os
@@ -21,7 +21,8 @@ from bandfunnel.llm import arrays
 BATCH_BYTES = 1 << 21
 
 _REMEMBERED_WORDS = 1 << 20
-_WORDS_PER_CALL = 256
+_SLOTS = 1 << 23
+_WORDS_PER_CALL = 64
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _PROBE = "It's  1,024 words.\n\n  Ünï\u00a0 code,\tof the end \r\n"
 
@@ -50,7 +51,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+        # The words met so far, their ids, and by hash the place of one of them. Unused slots name the empty word.
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([[]], pa.list_(pa.uint32()))
+        self._places = np.zeros(_SLOTS, np.int32)
         self.id_limit = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([_PROBE])).ids.tolist() != [*whole, end_id]:
@@ -69,26 +72,31 @@ class Encoder:
         ids = np.insert(word_ids.flatten().to_numpy(), text_borders[1:], self._end_id)
         inner = cuts[1:-1]
         ends = ids_before[1:-1][np.isin(data[inner - 1], _SENTENCE_ENDS) | np.isin(data[inner], list(b"\r\n"))]
-        ends = np.setdiff1d(ends, text_borders)
+        ends = ends[(np.diff(ends, prepend=-1) > 0) & ~np.isin(ends, text_borders)]
         return Encoded(ids, text_borders + np.arange(len(text_borders)), ends + arrays.owners(text_borders, ends))
 
     def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
         if len(self._words) > _REMEMBERED_WORDS:
             # The words that were met first are the frequent ones.
             self._words, self._ids = self._words[: _REMEMBERED_WORDS // 2], self._ids[: _REMEMBERED_WORDS // 2]
-        matches = pc.index_in(self._words, distinct_words)
-        places = np.full(len(distinct_words), -1)
-        places[matches.drop_null()] = np.flatnonzero(matches.is_valid())
-        if len(new := distinct_words.filter(places < 0)):
-            places[places < 0] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, new])
+            self._places[self._places >= len(self._words)] = 0
+        data, borders = arrays.byte_view(distinct_words)
+        slots = arrays.word_hashes(data, borders[:-1], borders[1:]) % _SLOTS
+        places = self._places[slots]
+        is_new = np.array(pc.not_equal(self._words.take(places), distinct_words), bool)
+        if len(new := distinct_words.filter(is_new)):
             self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+            self._places[slots[is_new]] = places[is_new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        loads = batched(words.to_pylist(), _WORDS_PER_CALL)
-        encodings = (self._tokenizer.encode_batch_fast(load, add_special_tokens=False) for load in loads)
-        return pa.array((encoding.ids for encoding in chain.from_iterable(encodings)), self._ids.type, size=len(words))
+        ids, counts = [], []
+        for load in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            encoding = self._tokenizer.encode(load, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            counts.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(load)))
+        return pa.ListArray.from_arrays(arrays.borders_of(np.concatenate(counts)), np.array(ids, np.uint32))
 
 
 def worker_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], Encoder]:
@@ -107,11 +115,13 @@ def worker_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[],
 
 
 def _word_cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """The borders of the texts, and every place where ASCII white space follows another kind of character."""
+    """The borders of the texts, where ASCII white space follows other text, and where ``.,`` follows a letter."""
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[:-1] > 0x20) & arrays.is_space(data[1:])
+    before, after = data[:-1], data[1:]
+    is_cut[1:-1] = (before > 0x20) & arrays.is_space(after)
     # All white space beyond ASCII has two bytes that begin with C2, or three that begin with E1 to E3.
-    is_cut[2:] &= data[:-1] != 0xC2
-    is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_cut[2:] &= before != 0xC2
+    is_cut[3:] &= (before[:-1] < 0xE1) | (before[:-1] > 0xE3)
+    is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
     is_cut[borders] = True
     return np.flatnonzero(is_cut)
