@@ -8,6 +8,8 @@ from bandfunnel.functions.columns import let
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_PLACES = 1 << 31
+_HASH_BITS = (1 << 63) - _PLACES
 
 
 def text_measures(text: Column) -> Column:
@@ -41,11 +43,26 @@ def _like_previous(ordered: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the text's windows, keep those equal to a neighbour, and count the words that they cover."""
+    """Sort the text's windows, keep those equal to a neighbour, and count the words that they cover.
 
-    def window_at(_: Column, place: Column) -> Column:
-        joined = F.concat_ws(" ", *[words[place + shift] for shift in range(_WINDOW_WORDS)])
-        return F.struct(joined.alias("words"), place.alias("place"))
+    A first sort of plain numbers, each a window's hash above its place, leaves few windows to sort as text.
+    """
+
+    def words_at(place: Column) -> list[Column]:
+        return [words[place + shift] for shift in range(_WINDOW_WORDS)]
+
+    def hash_and_place(_: Column, place: Column) -> Column:
+        return F.xxhash64(*words_at(place)).bitwiseAND(_HASH_BITS) + place
+
+    def windows_that_share_a_hash(ordered: Column) -> Column:
+        def shares_hash(number: Column, rank: Column) -> Column:
+            return F.least(*[number.bitwiseXOR(F.get(ordered, rank + step)) for step in (-1, 1)]) < _PLACES
+
+        def window(number: Column) -> Column:
+            place = (number % _PLACES).cast("int")
+            return F.struct(F.concat_ws(" ", *words_at(place)).alias("words"), place.alias("place"))
+
+        return F.transform(F.filter(ordered, shares_hash), window)
 
     def repeated_places(ordered: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:
@@ -57,5 +74,6 @@ def _repeat_words(words: Column) -> Column:
         fresh = F.transform(places, lambda place, rank: F.least(place - F.get(places, rank - 1), F.lit(_WINDOW_WORDS)))
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    windows = F.transform(F.slice(words, _WINDOW_WORDS, F.size(words)), window_at)
+    numbers = F.transform(F.slice(words, _WINDOW_WORDS, F.size(words)), hash_and_place)
+    windows = let(F.sort_array(numbers), windows_that_share_a_hash)
     return let(let(F.sort_array(windows), repeated_places), covered)
