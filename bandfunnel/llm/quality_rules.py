@@ -6,12 +6,13 @@ of its own group. A small group takes the merged sketch of its language instead,
 """
 
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandfunnel.functions.columns import as_rows
+from bandfunnel.functions.columns import as_rows, named
 from bandfunnel.llm import quantile_sketch
 from bandfunnel.llm.corpus import row_key, whole_text
 from bandfunnel.llm.text_measures import text_measures
@@ -95,15 +96,19 @@ def group_quartiles(measured: DataFrame, rules: Sequence[Rule], min_group_size:
     language = F.struct("group.lang").alias("language")
     sketches = saved(quantile_sketch.sketches(values, ["group", "rule"], "value")).select("*", language)
 
-    groups = measured.select("group").distinct().select("group", language, F.lit(0).alias("corpus"))
-    levels = {"group": min_group_size, "language": min_group_size, "corpus": 1}
-    for level, least in levels.items():
-        merged = quantile_sketch.merged(sketches.withColumn("corpus", F.lit(0)), [level, "rule"])
-        estimates = quantile_sketch.quantiles(merged, [level, "rule"], _QUARTILES).where(F.col("count") >= least)
-        by_rule = F.collect_list(F.struct("rule", F.struct(*_QUARTILES)))
-        groups = lookup_join(groups, saved(estimates.groupBy(level).agg(by_rule.alias(f"of_{level}"))), [level], "left")
-    closest = F.coalesce(*[f"of_{level}" for level in levels])
-    return saved(groups.select("group", F.map_from_entries(closest).alias("quartiles")))
+    def estimates(keys: Sequence[str], least: int) -> DataFrame:
+        merged = quantile_sketch.merged(sketches, [*keys, "rule"])
+        by_rule = quantile_sketch.quantiles(merged, [*keys, "rule"], _QUARTILES).where(F.col("count") >= least)
+        return by_rule.select(*keys, F.struct("rule", F.struct(*_QUARTILES).alias("quartiles")).alias("entry"))
+
+    groups = measured.select("group").distinct().select("group", language)
+    for level in ("group", "language"):
+        listed = estimates([level], min_group_size).groupBy(level).agg(F.collect_list("entry").alias(f"of_{level}"))
+        groups = lookup_join(groups, saved(listed), [level], "left")
+    # One row per rule.
+    of_corpus = [(F.lit(rule), F.struct(*named(both.asDict()))) for ((rule, both),) in estimates([], 1).collect()]
+    own = F.map_from_entries(F.coalesce("of_group", "of_language"))
+    return saved(groups.select("group", F.coalesce(own, F.create_map(*chain(*of_corpus))).alias("quartiles")))
 
 
 def _breaks(rule: Rule, spreads: float) -> Column:
