@@ -76,8 +76,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """One row of each of the :func:`near_duplicate_groups`, with all its columns: the one with the smallest id."""
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
     leaders = groups.where(F.col("key") == F.col("leader_key")).select("key")
-    leading = keyed_rows(documents).join(leaders, "key", "left_semi")
-    return leading.dropDuplicates(["key"]).select("document.*")
+    # Dropping repeated rows takes the one shuffle of the texts, and the join uses it too.
+    return keyed_rows(documents).dropDuplicates(["key"]).join(leaders.distinct(), "key").select("document.*")
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, trie_size: int) -> DataFrame:
