@@ -19,9 +19,6 @@ _EVENT_STORE_SCHEMA = (
     "event_day date, first_received_ts timestamp_ntz, delivery_count bigint"
 )
 
-# Counts are so few that a load can afford to compact them.
-_MAX_PARTS_OF_WEEK = 16
-
 
 class EventStore:
     """Every event once, with its first arrival and the number of times that it was delivered."""
@@ -75,7 +72,7 @@ class DailyFunnelStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"event_day date, {FUNNEL_SCHEMA}, week_start date"
-        self.table = DatedTable(spark, path, schema, "week_start", add_up_stages)
+        self.table = DatedTable(spark, path, schema, "week_start", add_up_stages, compact_at=16)
 
     def merge(self, load: Load, events: DataFrame, listings: DataFrame) -> None:
         """Add a load's counts to the stored ones; earlier loads are not read again.
@@ -86,7 +83,6 @@ class DailyFunnelStore:
         dated = filter_not_null(events, "event_ts").withColumn("event_day", event_day("event_ts"))
         counts = audience_funnel(dated, listings, by=["event_day", "campaign_name"])
         self.table.merge(load, counts.withColumn("week_start", week_start("event_day")))
-        self.table.compact(_MAX_PARTS_OF_WEEK)
 
     def read(self) -> DataFrame:
         """The stored counts."""

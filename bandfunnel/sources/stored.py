@@ -154,12 +154,22 @@ class DatedTable(_VersionedTable):
 
     A load writes nothing but its own rows, as one more part of each date that it touches. ``combine`` makes one
     set of rows of several, and must give the same whether it meets them at once or in steps, as sums and minima
-    do. Reading applies it to the dates that have several parts, and :meth:`compact` stores the result.
+    do. Reading applies it to the dates that have several parts, and :meth:`compact` stores the result. Where
+    dates are small, ``compact_at`` lets a load do that for each date that has reached so many parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str, combine: Combine) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        date_column: str,
+        combine: Combine,
+        compact_at: int | None = None,
+    ) -> None:
         super().__init__(spark, path, schema)
         self.date_column = date_column
+        self.compact_at = compact_at
         self._combine = combine
 
     def merge(self, load: Load, rows: DataFrame) -> None:
@@ -167,6 +177,8 @@ class DatedTable(_VersionedTable):
         version = self._current()
         if not version.has(load):
             self._publish(version, load, folders=[*version.folders, *self._write_dates(self._combine(rows))])
+        if self.compact_at:
+            self.compact(self.compact_at)
 
     def compact(self, min_parts: int = 2) -> None:
         """Store each date that has at least ``min_parts`` parts as one. The table's content stays the same."""
@@ -190,7 +202,7 @@ class DatedTable(_VersionedTable):
         parts = Counter(map(basename, version.folders))
         whole = [folder for folder in version.folders if parts[basename(folder)] == 1]
         in_parts = [folder for folder in version.folders if parts[basename(folder)] > 1]
-        return self._scan(whole).unionByName(self._combine(self._scan(in_parts)))
+        return self._scan(whole).unionByName(self._combine(self._scan(in_parts))) if in_parts else self._scan(whole)
 
     def _write_dates(self, rows: DataFrame) -> list[str]:
         # Rebalancing gives a small date one file and spreads a large one over many tasks.

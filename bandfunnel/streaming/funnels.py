@@ -12,7 +12,6 @@ from bandfunnel.functions.times import hour_start, week_start
 from bandfunnel.operators.consumers import band_listings
 from bandfunnel.operators.filters import filter_time_window
 from bandfunnel.operators.funnel import FUNNEL_SCHEMA, add_up_stages, audience_funnel, pivot_event_counts
-from bandfunnel.sources.scratch import persisted
 from bandfunnel.sources.stored import DatedTable, Load, LogTable, TotalsTable
 from bandfunnel.streaming.job import StreamJob, first_arrivals
 
@@ -53,16 +52,15 @@ class HourlyFunnel(StreamJob):
     """Counts each campaign's events by the hour in which they happened.
 
     Events without a time, or received more than ``lateness`` after it, are set aside. Each row is judged by
-    its own two times, so unlike with a watermark the result does not depend on the batches. A batch rewrites
-    the counts of only the weeks that it touches.
+    its own two times, so unlike with a watermark the result does not depend on the batches. A batch writes
+    only its own counts, to the weeks that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = timedelta(days=2)) -> None:
         super().__init__(spark, folder)
         self.lateness = lateness
-        self.counts = DatedTable(
-            spark, f"{folder}/counts", f"hour_start timestamp_ntz, {FUNNEL_SCHEMA}, week_start date", "week_start"
-        )
+        schema = f"hour_start timestamp_ntz, {FUNNEL_SCHEMA}, week_start date"
+        self.counts = DatedTable(spark, f"{folder}/counts", schema, "week_start", add_up_stages, compact_at=16)
         self.set_aside = LogTable(spark, f"{folder}/set_aside", self.feed.schema)
 
     def read(self) -> DataFrame:
@@ -75,5 +73,5 @@ class HourlyFunnel(StreamJob):
     def merge(self, load: Load, batch: DataFrame) -> None:
         self.set_aside.append(load, batch.where(~F.col("is_timely")))
         timely = batch.where("is_timely").withColumn("hour_start", hour_start("event_ts"))
-        with persisted(pivot_event_counts(timely, ["hour_start", "campaign_name"])) as counts:
-            self.counts.merge(load, counts.withColumn("week_start", week_start("hour_start")), add_up_stages)
+        counts = pivot_event_counts(timely, ["hour_start", "campaign_name"])
+        self.counts.merge(load, counts.withColumn("week_start", week_start("hour_start")))

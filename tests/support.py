@@ -103,7 +103,8 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int,
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = [store.lastStageAttempt(stage) for stage in stage_ids]
+    # Spark soon forgets the stages that it skipped.
+    stages = [store.lastStageAttempt(stage) for stage in stage_ids if tracker.getStageInfo(stage)]
     return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
 
 
