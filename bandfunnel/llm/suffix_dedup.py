@@ -13,7 +13,7 @@ Hashes only decide where bytes are compared. A collision costs work and never ch
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched, chain, count, islice
+from itertools import batched, chain, count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -114,8 +114,8 @@ def _repeated_spans(texts: DataFrame, length: int, crowded_suffixes: int) -> Dat
         in_order = texts.join(per_text, "key").sortWithinPartitions("key")
         runs = in_order.mapInArrow(partial(_sorted_runs, buckets), from_arrow_schema(_RUN))
 
-        def merge(bucket: pa.Table) -> pa.Table:
-            return _merge_bucket(bucket, length)
+        def merge(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(pa.RecordBatch.from_struct_array, _merge_bucket(bucket, length))
 
         by_bucket = runs.repartitionById(tasks, "bucket").groupBy("bucket")
         found = by_bucket.applyInArrow(merge, from_arrow_schema(pa.schema(_SPAN)))
@@ -169,22 +169,52 @@ def _run_entries(contents: Sequence[_Content], places: dict[_Content, list[_Plac
     return [(*code, content[2], *places[content][0]) for code, content in zip(codes, contents, strict=True)]
 
 
-def _merge_bucket(runs: pa.Table, length: int) -> pa.Table:
-    """The spans that a bucket's repeated windows cover, and those that came already settled."""
-    entries = runs["entries"].combine_chunks().flatten()
-    borders = arrays.borders_of(pc.list_value_length(runs["entries"]).to_numpy())
-    codes = list(zip(entries.field("shared").to_numpy().tolist(), entries.field("rest").to_pylist(), strict=True))
-    merged = merge_runs([codes[begin:end] for begin, end in zip(borders[:-1], borders[1:], strict=True)])
-    run_numbers, shared = np.fromiter(merged, np.dtype((np.int32, 2)), len(entries)).T
-    # The k-th suffix that the merge took from a run is that run's k-th entry.
-    entries = entries.take(np.argsort(np.argsort(run_numbers, kind="stable")))
+def _merge_bucket(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.StructArray]:
+    """The spans that a bucket's repeated windows cover, and those that came already settled.
 
+    A very common suffix arrives once with every run. So runs that outgrow the memory are merged into one
+    without its copies before more are read.
+    """
+    runs, limit = pa.array([], pa.list_(_ENTRY)), 2 * _SUFFIXES_IN_MEMORY
+    for batch in batches:
+        yield batch["settled"].flatten().cast(_SPAN)
+        runs = pa.concat_arrays([runs, batch["entries"].cast(runs.type)])
+        if len(runs.flatten()) > limit:
+            run, copies = _without_copies(*_merged(runs))
+            yield pa.array(copies, _SPAN)
+            runs, limit = pa.array([run], runs.type), max(limit, 2 * len(run))
+
+    entries, shared = _merged(runs)
     nearest, farthest = _repeated_windows(shared, entries.field("lead").to_pylist(), length)
     start = entries.field("start").to_numpy()
     columns = [entries.field("id"), entries.field("digest"), start - farthest, start - nearest + length]
-    spans = pa.StructArray.from_arrays(columns, fields=_SPAN).filter(farthest >= 0)
-    settled = runs["settled"].combine_chunks().flatten().cast(_SPAN)
-    return pa.Table.from_struct_array(pa.concat_arrays([spans, settled]))
+    yield pa.StructArray.from_arrays(columns, fields=_SPAN).filter(farthest >= 0)
+
+
+def _merged(runs: pa.ListArray) -> tuple[pa.StructArray, np.ndarray]:
+    """The runs' entries in the order of their suffixes, and the length that each shares with the one before."""
+    entries, borders = runs.flatten(), arrays.borders_of(pc.list_value_length(runs).to_numpy())
+    codes = list(zip(entries.field("shared").to_numpy().tolist(), entries.field("rest").to_pylist(), strict=True))
+    merged = merge_runs([codes[begin:end] for begin, end in pairwise(borders)])
+    run_numbers, shared = np.fromiter(merged, np.dtype((np.int32, 2)), len(entries)).T
+    # The k-th suffix that the merge took from a run is that run's k-th entry.
+    return entries.take(np.argsort(np.argsort(run_numbers, kind="stable"))), shared
+
+
+def _without_copies(entries: pa.StructArray, shared: np.ndarray) -> tuple[list[tuple], list[tuple]]:
+    """One front-coded run with each suffix and lead of the merged entries once, and the spans of all copies."""
+    run, copies, span_by_lead = [], set(), {}
+    for entry, common in zip(entries.to_pylist(), shared.tolist(), strict=True):
+        known, rest, lead, *key, start = entry.values()
+        span = (*key, start - len(lead), start + known + len(rest))
+        if rest := rest[common - known :]:
+            span_by_lead.clear()
+        if lead in span_by_lead:
+            copies |= {span, span_by_lead[lead]}
+        else:
+            span_by_lead[lead] = span
+            run.append((common, rest, lead, *key, start))
+    return run, list(copies)
 
 
 def _repeated_windows(shared: np.ndarray, leads: Sequence[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bandfunnel.llm import queries, string_merge
+from bandfunnel.llm import queries, string_merge, suffix_dedup
 from bandfunnel.llm.string_merge import front_coded, merge_runs, shared_length
 from bandfunnel.llm.suffix_dedup import remove_repeats
 from bandfunnel.llm.suffix_sampling import SuffixSampler
@@ -46,13 +46,15 @@ def test_removed_bytes_are_those_of_counting_every_window(result_of, corpus):
     assert_same_rows(result_of(queries.repeated_passages, corpus), expected)
 
 
-@pytest.mark.parametrize(("length", "crowded"), [(2, 4096), (14, 4096), (14, 2), (40, 3)])
-def test_texts_of_few_letters_with_every_kind_of_overlap(spark, length, crowded):
+@pytest.mark.parametrize(("length", "crowded", "in_memory"), [(2, 4096, 40), (14, 4096, 3), (14, 2, 999), (40, 3, 999)])
+def test_texts_of_few_letters_with_every_kind_of_overlap(spark, monkeypatch, length, crowded, in_memory):
+    monkeypatch.setattr(suffix_dedup, "_SUFFIXES_IN_MEMORY", in_memory)
+    session = session_with(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
     draw = random.Random(length)
     pieces = ["".join(draw.choices("ab", k=draw.randrange(1, length + 9))) for _ in range(60)]
     texts = ["".join(draw.choice(pieces) * draw.choice([1, 1, 1, 2, 9]) for _ in range(size % 6)) for size in range(90)]
     texts += ["xy", "cd" * (length // 2 + 1), "efg" * length, "h" * length, "i" * (length + 1)]
-    result = remove_repeats(corpora.as_documents(session_with(spark, AS_IF_LARGE), texts), length, crowded)
+    result = remove_repeats(corpora.as_documents(session, texts), length, crowded)
     expected = enumerate(data[~removed].tobytes() for data, removed in _removed(texts, length))
     assert_same_rows(result.select("doc_id", "kept_bytes"), expected)
 
