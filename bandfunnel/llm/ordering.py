@@ -22,14 +22,29 @@ def with_offsets(rows: DataFrame, order: Sequence[str], weight: Column) -> tuple
     The sorted rows are cut into as many slices as there are shuffle partitions. Only the slices' totals meet
     in one place. Nulls come first, and rows that tie follow each other in any order.
     """
-    sliced = saved(rows.repartitionByRange(*order).withColumn("slice_no", F.spark_partition_id()))
+    sliced, total = _with_carries(rows.repartitionByRange(*order), weight)
+    so_far = Window.partitionBy("slice_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.col("carry") + F.sum(weight).over(so_far) - weight
+    return sliced.withColumn("offset", offset).drop("slice_no", "carry"), total
+
+
+def with_ranks(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with ``rank``, from 0, and their number. Unlike :func:`with_offsets`, it shuffles them only once."""
+    # The lower 33 bits of this id count the rows of a partition.
+    in_slice = F.monotonically_increasing_id() % (1 << 33)
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced, total = _with_carries(in_order.withColumn("rank", in_slice), F.lit(1))
+    return sliced.withColumn("rank", F.col("carry") + F.col("rank")).drop("slice_no", "carry"), total
+
+
+def _with_carries(rows: DataFrame, weight: Column) -> tuple[DataFrame, int]:
+    """The saved rows with their partition as ``slice_no`` and the earlier ones' weight as ``carry``; and the total."""
+    sliced = saved(rows.withColumn("slice_no", F.spark_partition_id()))
     totals = sorted(sliced.groupBy("slice_no").agg(F.sum(weight)).collect())
     *carries, total = accumulate((slice_weight for _, slice_weight in totals), initial=0)
     carried = zip((slice_no for slice_no, _ in totals), carries, strict=True)
     carried = constant_table(rows.sparkSession, carried, "slice_no int, carry bigint")
-    so_far = Window.partitionBy("slice_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.col("carry") + F.sum(weight).over(so_far) - weight
-    return sliced.join(F.broadcast(carried), "slice_no").withColumn("offset", offset).drop("slice_no", "carry"), total
+    return sliced.join(F.broadcast(carried), "slice_no"), total
 
 
 def ordered_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:

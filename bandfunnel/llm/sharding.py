@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandfunnel.llm.ordering import with_offsets
+from bandfunnel.llm.ordering import with_offsets, with_ranks
 
 
 def hilbert_shards(
@@ -37,10 +37,10 @@ def hilbert_shards(
         *[column.alias(name) for name, column in ties.items()],
         F.struct("*").alias("document"),
     )
-    ranked, row_count = with_offsets(on_curve, ["curve_index", *ties], F.lit(1))
+    ranked, row_count = with_ranks(on_curve, ["curve_index", *ties])
 
     shard_rows, longer_shards = divmod(row_count, shards)
-    rank = F.col("offset")
+    rank = F.col("rank")
     shard = F.greatest(_div(rank, shard_rows + 1), _div(rank - longer_shards, max(shard_rows, 1)))
     slot = rank - shard * shard_rows - F.least(shard, F.lit(longer_shards))
     return ranked.select("curve_index", shard.cast("int").alias("shard"), slot.alias("slot"), "document")
