@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bandfunnel.llm import arrays
 from bandfunnel.llm.corpus import KEY_TYPE, keyed_texts, whole_text
-from bandfunnel.llm.maxent import BINS, FAN_OUT, MaxEnt, Tokens
+from bandfunnel.llm.maxent import BINS, FAN_OUT, HISTORY, MaxEnt, Tokens
 from bandfunnel.operators.skew import salted_join
 from bandfunnel.settings import SHUFFLE_PARTITIONS
 from bandfunnel.sources.scratch import releasing_shuffles, saved
@@ -30,6 +30,8 @@ SMOOTHING = 0.1
 _BATCH_BYTES = 1 << 22
 _TOKENS_PER_LOAD = 1 << 16
 _RARE_BIN = 0
+# A longer word counts as rare however frequent it is, which bounds the lexicon's bytes.
+_MAX_WORD_BYTES = 64
 
 
 class _Lexicon(NamedTuple):
@@ -43,11 +45,11 @@ class _Lexicon(NamedTuple):
         return pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
 
     def loads(self, numbers: np.ndarray, borders: np.ndarray) -> Iterator[Tokens]:
-        """Runs of whole documents that are small enough for the processor's cache."""
-        cuts = np.union1d(np.searchsorted(borders, np.arange(0, borders[-1], _TOKENS_PER_LOAD)), len(borders) - 1)
-        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
-            words = numbers[borders[first] : borders[last]]
-            yield Tokens(words, self.bins[words], borders[first : last + 1] - borders[first])
+        """The tokens in loads that are small enough for the processor's cache, however long a document is."""
+        for begin in range(0, len(numbers), _TOKENS_PER_LOAD):
+            first = max(0, begin - HISTORY)
+            words = numbers[first : begin + _TOKENS_PER_LOAD]
+            yield Tokens(words, self.bins[words], (borders - first).clip(0, len(words)), begin - first)
 
 
 class LanguageModel(NamedTuple):
@@ -84,9 +86,10 @@ def train_language_model(
     by_word = by_hint.agg(F.sum("count").alias("count")).groupBy("word")
     vocabulary = saved(by_word.agg(F.sum("count").alias("count"), _usual_hint().alias("hint")))
 
-    frequencies = sorted(vocabulary.groupBy("count").agg(F.count("*")).collect(), reverse=True)
-    counts, word_counts = np.array(frequencies, np.int64).reshape(-1, 2).T
-    is_rare = F.col("count") <= int(counts[np.cumsum(word_counts) > lexicon_size].max(initial=1))
+    is_long = F.octet_length("word") > _MAX_WORD_BYTES
+    frequencies = sorted(vocabulary.groupBy("count").agg(F.count("*"), F.count_if(~is_long)).collect(), reverse=True)
+    counts, word_counts, short_counts = np.array(frequencies, np.int64).reshape(-1, 3).T
+    is_rare = is_long | (F.col("count") <= int(counts[np.cumsum(short_counts) > lexicon_size].max(initial=1)))
     lexicon = _binned(vocabulary.where(~is_rare).toArrow())
 
     train_tokens = int(counts @ word_counts)

@@ -22,6 +22,7 @@ BINS = FAN_OUT * FAN_OUT
 
 # What each feature sees of the history, and how many tokens back: three n-grams, and two that skip tokens.
 _FEATURES = (("word", (1,)), ("word", (1, 2)), ("class", (1, 2, 3)), ("word", (2,)), ("class", (4, 5, 6)))
+HISTORY = max(max(distances) for _, distances in _FEATURES)
 
 # All features of a token move at once, so each takes only a part of the step that it would take alone.
 _STEP = 2 / len(_FEATURES)
@@ -30,11 +31,15 @@ _DAMPING_COUNT = 12.0
 
 
 class Tokens(NamedTuple):
-    """Documents end to end: each token's word number and bin, and the borders between the documents."""
+    """Documents end to end: each token's word number and bin, and the borders between the documents.
+
+    The first ``context`` tokens are not predicted. They are the history of a document that was cut.
+    """
 
     words: np.ndarray
     bins: np.ndarray
     borders: np.ndarray
+    context: int = 0
 
 
 class MaxEnt(NamedTuple):
@@ -50,7 +55,7 @@ class MaxEnt(NamedTuple):
 
     def log10_bin_probabilities(self, tokens: Tokens) -> np.ndarray:
         """For each token, the probability of its class and bin given the tokens before it in its document."""
-        total = np.zeros(len(tokens.bins))
+        total = np.zeros(len(tokens.bins) - tokens.context)
         for _, outcomes, probabilities in self._softmaxes(tokens):
             total += np.log10(probabilities[np.arange(len(outcomes)), outcomes])
         return total
@@ -72,25 +77,25 @@ class MaxEnt(NamedTuple):
 
     def _softmaxes(self, tokens: Tokens) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
         """For the class and then the bin: each feature's table rows, the true outcomes, and all probabilities."""
-        classes, places = np.divmod(tokens.bins, FAN_OUT)
+        classes, places = np.divmod(tokens.bins[tokens.context :], FAN_OUT)
         mass = self.bin_mass.reshape(FAN_OUT, FAN_OUT).astype(np.float32)
         last_row = self.weights.shape[2] - 1
-        class_rows = [(hashes & last_row).astype(np.intp) for hashes in _feature_hashes(tokens, classes)]
+        class_rows = [(hashes & last_row).astype(np.intp) for hashes in _feature_hashes(tokens)]
         shifts = (arrays.mixed(np.arange(FAN_OUT, dtype=np.uint64)) & last_row).astype(np.intp)[classes]
         bin_rows = [rows ^ shifts for rows in class_rows]
         yield class_rows, classes, _softmax(self.weights[0], class_rows, mass.sum(axis=1))
         yield bin_rows, places, _softmax(self.weights[1], bin_rows, mass.take(classes, axis=0))
 
 
-def _feature_hashes(tokens: Tokens, classes: np.ndarray) -> Iterator[np.ndarray]:
+def _feature_hashes(tokens: Tokens) -> Iterator[np.ndarray]:
     """Each feature's hash for every token. What would lie before the document's start counts as zero."""
-    tokens_before = np.arange(len(classes)) - np.repeat(tokens.borders[:-1], np.diff(tokens.borders))
-    seen = {"word": tokens.words.astype(np.uint64) + 1, "class": classes.astype(np.uint64) + 1}
+    tokens_before = np.arange(len(tokens.bins)) - np.repeat(tokens.borders[:-1], np.diff(tokens.borders))
+    seen = {"word": tokens.words.astype(np.uint64) + 1, "class": tokens.bins.astype(np.uint64) // FAN_OUT + 1}
     for kind, distances in _FEATURES:
         hashes = np.uint64(0)
         for distance in distances:
             hashes = (hashes + np.roll(seen[kind], distance) * (tokens_before >= distance)) * arrays.MULTIPLIER
-        yield hashes >> 32
+        yield hashes[tokens.context :] >> 32
 
 
 def _softmax(tables: np.ndarray, feature_rows: list[np.ndarray], mass: np.ndarray) -> np.ndarray:

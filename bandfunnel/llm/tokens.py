@@ -20,7 +20,7 @@ from bandfunnel.llm import arrays
 # Texts are best encoded in batches of about this size.
 BATCH_BYTES = 1 << 21
 
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_BYTES = 48 << 20
 _SLOTS = 1 << 23
 _WORDS_PER_CALL = 64
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
@@ -76,10 +76,11 @@ class Encoder:
         return Encoded(ids, text_borders + np.arange(len(text_borders)), ends + arrays.owners(text_borders, ends))
 
     def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
-        if len(self._words) > _REMEMBERED_WORDS:
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             # The words that were met first are the frequent ones.
-            self._words, self._ids = self._words[: _REMEMBERED_WORDS // 2], self._ids[: _REMEMBERED_WORDS // 2]
-            self._places[self._places >= len(self._words)] = 0
+            kept = len(self._words) // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._places[self._places >= kept] = 0
         data, borders = arrays.byte_view(distinct_words)
         slots = arrays.word_hashes(data, borders[:-1], borders[1:]) % _SLOTS
         places = self._places[slots]

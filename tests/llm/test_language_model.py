@@ -10,7 +10,7 @@ import pytest
 
 from bandfunnel.llm import queries
 from bandfunnel.llm.language_model import score_documents, train_language_model
-from bandfunnel.llm.maxent import BINS, MaxEnt, Tokens
+from bandfunnel.llm.maxent import BINS, HISTORY, MaxEnt, Tokens
 from tests.llm import corpora
 from tests.support import AS_IF_LARGE, assert_same_rows, session_with
 
@@ -62,7 +62,7 @@ def test_word_order_is_learned(spark):
 
 
 def test_words_beyond_the_lexicon_keep_their_exact_counts(spark):
-    texts = [corpora.prose(seed) for seed in range(30)]
+    texts = [corpora.prose(seed) + " " + "long" * 20 for seed in range(30)]
     documents = corpora.as_documents(session_with(spark, AS_IF_LARGE), texts)
     scores = score_documents(documents, train_language_model(documents.where("doc_id < 20"), steps=0, lexicon_size=9))
     for row, (n_tokens, n_known, _, base) in zip(sorted(scores.collect()), _base(texts[:20], texts), strict=True):
@@ -75,6 +75,13 @@ def test_the_probabilities_after_any_history_add_up_to_one():
     assert (10 ** scores[3::4]).sum() == pytest.approx(1, abs=1e-5) and len(set(scores[::4])) == 1
 
 
+def test_a_cut_document_scores_the_same_given_its_history():
+    model, bins = _random_model(), np.random.default_rng(1).integers(BINS, size=40)
+    whole = model.log10_bin_probabilities(Tokens(bins, bins, np.array([0, 40])))
+    rest = model.log10_bin_probabilities(Tokens(bins[10:], bins[10:], np.array([0, 30]), HISTORY))
+    assert rest == pytest.approx(whole[10 + HISTORY :])
+
+
 def test_observed_less_expected_counts_are_the_gradient():
     model, bins = _random_model(), np.random.default_rng(1).integers(BINS, size=500)
     tokens, counts = Tokens(bins, bins, np.array([0, 200, 500])), np.zeros((2, *model.weights.shape), np.float32)

@@ -20,7 +20,7 @@ PIECES = [*"aZ9.,'s \t\n\r\x0b\x1c\x00\x85\xa0é́Σ   　日😀", "<|end
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_put_together_give_the_ids_of_the_whole_text(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 200)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 10_000)
     whole, by_word = Tokenizer.from_file(tokenizer_file(name)), Encoder(tokenizer_file(name), 7)
 
     @settings(deadline=None, database=None, max_examples=300)
