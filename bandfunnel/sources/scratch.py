@@ -1,6 +1,8 @@
 """Working storage: the shared folder that the cluster names in ``spark.checkpoint.dir``, and the executors' cache."""
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -19,9 +21,12 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get(_SETTING, None)
-        if not shared and not context.master.startswith("local"):
-            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="bandfunnel-"))
+        if not shared:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+            shared = tempfile.mkdtemp(prefix="bandfunnel-")
+            atexit.register(shutil.rmtree, shared, ignore_errors=True)
+        context.setCheckpointDir(shared)
     return context.getCheckpointDir()
 
 

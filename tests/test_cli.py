@@ -124,6 +124,15 @@ def test_a_load_is_merged_once_however_its_path_is_spelled(spark, odd, tmp_path,
     assert_matches_sql(store(spark, str(tmp_path)).read(), odd.folder, expected)
 
 
+def test_a_purge_prints_the_folders_that_still_hold_erased_events(spark, odd, tmp_path, capsys):
+    _run(f"merge-events --store {tmp_path} --load {odd.path('campaign_events')}")
+    _run(f"compact-events --store {tmp_path}")
+    assert capsys.readouterr().out.split() == []
+    _run(f"purge-events --store {tmp_path} --updates {odd.path('kpi_updates')} --first-day 2014-11-10")
+    assert capsys.readouterr().out.startswith(f"{tmp_path}/data/write_id=")
+    assert_matches_sql(EventStore(spark, str(tmp_path)).read().drop("event_day"), odd.folder, sql.PURGE_EVENT_STORE)
+
+
 def test_a_stream_can_stop_after_the_files_present(spark, odd_dir, tmp_path):
     _run(f"stream hourly-funnel --inbox {odd_dir}/campaign_events* --store {tmp_path} --no-keep-running")
     assert_matches_sql(HourlyFunnel(spark, str(tmp_path)).read(), odd_dir, STREAM_HOURLY_FUNNEL)
