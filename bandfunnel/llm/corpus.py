@@ -28,10 +28,10 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
+def row_key() -> Column:
     """The column ``key``. Two keys are equal, also in a join, if their ids are both null."""
-    digest = F.xxhash64(whole_text(text_column))
-    return F.struct(F.col(id_column).cast("bigint").alias("id"), digest.alias("digest")).alias("key")
+    # The cast gives it the very type of a saved key, so a join with one can reuse a partitioning by it.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(KEY_TYPE).alias("key")
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:

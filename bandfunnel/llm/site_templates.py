@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from bandfunnel.llm import arrays
-from bandfunnel.llm.corpus import KEY_TYPE, merged_spans, row_key, spans_or_none, whole_text
+from bandfunnel.llm.corpus import KEY_TYPE, merged_spans, spans_or_none, whole_text
 from bandfunnel.llm.html_blocks import Page
 from bandfunnel.operators.skew import lookup_join
 from bandfunnel.sources.scratch import saved, temporary_folder
@@ -55,7 +55,7 @@ def extract_main_text(
     Returns:
         Per input row: ``page_id``, ``url``, ``text``, and ``n_template_blocks``, the blocks removed as template.
     """
-    key = F.struct(row_key("page_id", "html").id.alias("id"), F.xxhash64("url", "html").alias("digest"))
+    key = F.struct("page_id", F.xxhash64("url", "html")).cast(KEY_TYPE)
     keyed = pages.select(key.alias("key"), F.col("url").cast("string"), whole_text("html").alias("text"))
     templates = _template_spans(keyed, anywhere, in_article)
     parsed = keyed.mapInArrow(_main_blocks, f"key {KEY_TYPE}, url string, blocks array<string>")
