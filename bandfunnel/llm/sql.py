@@ -9,15 +9,18 @@ worded AS MATERIALIZED (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
 ),
-items AS (SELECT *, least(len(words), 10) AS size FROM worded WHERE NOT is_document AND len(words) > 0),
+outlooks AS MATERIALIZED (
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT row_no, item_id, is_document, unnest(words) AS word, generate_subscripts(words, 1) AS first
+          FROM worded)
+),
 item_windows AS (
-    SELECT item_id, array_to_string(words[first : first + size - 1], ' ') AS passage
-    FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS first FROM items)
+    SELECT item_id, array_to_string(ahead, ' ') AS passage, len(ahead) AS item_size
+    FROM outlooks WHERE NOT is_document AND (first = 1 OR len(ahead) = 10)
 ),
 document_windows AS (
-    SELECT row_no, first, size, array_to_string(words[first : first + size - 1], ' ') AS passage
-    FROM (SELECT row_no, words, size, unnest(range(1, len(words) - size + 2)) AS first
-          FROM worded, (SELECT DISTINCT size FROM items) WHERE is_document)
+    SELECT row_no, first, size, array_to_string(ahead[:size], ' ') AS passage
+    FROM outlooks, (SELECT DISTINCT item_size AS size FROM item_windows) WHERE is_document AND len(ahead) >= size
 ),
 hit_words AS (
     SELECT row_no, item_id, unnest(range(first, first + size)) AS place
