@@ -52,15 +52,25 @@ def time_slices(rows: DataFrame, keys: Sequence[str], moment: str) -> Column | N
     return None if is_hot is None else F.when(is_hot, steps_since_epoch(moment, _TIME_SLICE))
 
 
-def salted_join(skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
+def salted_join(
+    skewed: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: JoinKind = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """An equi-join that spreads each hot key of ``skewed`` over all shuffle partitions.
 
     Use it where rows cannot be aggregated before the join: adaptive execution does not split a skewed
     partition when the other side is an aggregate. Without hot keys this is the plain join.
+
+    Args:
+        keys_from: A table with the same keys as ``skewed``, and as often, that is cheaper to sample. The salt then
+            reads no other column of ``skewed``, and spreads a hot key by the partitions that its rows come from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    skewed, other, salted_keys = salt_hot_keys(skewed, other, keys)
+    skewed, other, salted_keys = salt_hot_keys(skewed, other, keys, keys_from)
     return skewed.join(other, salted_keys, how).drop("_salt")
 
 
@@ -71,18 +81,21 @@ def lookup_join(skewed: DataFrame, table: DataFrame, keys: Sequence[str], how: J
     return salted_join(skewed, table, keys, how)
 
 
-def salt_hot_keys(skewed: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def salt_hot_keys(
+    skewed: DataFrame, other: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and the columns to join them on, with a salt added if ``skewed`` has hot keys.
 
     A hot key's rows of ``skewed`` get one salt each, and its rows of ``other`` are repeated for every salt.
     """
-    is_hot = hot_key_test(skewed, keys)
+    sampled = skewed if keys_from is None else keys_from.select(*keys)
+    is_hot = hot_key_test(sampled, keys)
     if is_hot is None:
         return skewed, other, list(keys)
 
     salts = _SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(skewed.sparkSession)
     # The partition id parts exact copies, and unlike a random number it is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *skewed.columns), F.lit(salts))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *sampled.columns), F.lit(salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = skewed.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     return salted, other.withColumn("_salt", every_salt), [*keys, "_salt"]

@@ -180,3 +180,16 @@ def test_the_small_campaigns_of_a_house_account_are_not_all_paired(spark, own_me
 def test_rolling_windows_may_be_shorter_or_longer_than_a_word(odd, days):
     sql = ROLLING_UNIQUE_FUNNEL.replace("range(14)", f"range({days})")
     assert_matches_sql(rolling_unique_funnel(odd.events, days), odd.folder, sql)
+
+
+def test_hot_keys_can_be_found_in_a_narrower_table(spark):
+    settings = {
+        HOT_KEY_ROWS.name: "100",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    keys = session_with(spark, settings).range(600, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    wide, counts = keys.withColumn("tags", F.create_map("key", "key")), keys.groupBy("key").count()
+    joined = salted_join(wide, counts, ["key"], keys_from=keys).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], wide.join(counts, "key").collect())
+    assert max(Counter(row.task for row in joined if row.key == 0).values()) < 100
