@@ -39,6 +39,7 @@ _FILTER_BITS_PER_WINDOW = 1024
 # At most 32 MB are broadcast. A fuller bit set lets more windows through to the join, and loses none.
 _MAX_FILTER_BITS = 1 << 28
 
+_WINDOW = ("fingerprint", "words")
 _WINDOW_COLUMNS = "begin int, end int, fingerprint bigint, words binary"
 
 
@@ -64,13 +65,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
 
     scan = partial(_probe_documents, lengths, bit_set)
     scanned = saved(keyed_texts(documents).mapInArrow(scan, f"key {KEY_TYPE}, n_words bigint, {_WINDOW_COLUMNS}"))
-    word_counts = scanned.where(F.col("n_words").isNotNull()).select("key", "n_words").distinct()
-    candidates = scanned.where(F.col("n_words").isNull())
-    hits = salted_join(candidates, item_windows.drop("begin", "end").distinct(), ["fingerprint", "words"])
-    hit_items = hits.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    word_counts = scanned.where(F.col("n_words").isNotNull()).select("key", "n_words")
+    candidates = scanned.where(F.col("n_words").isNull()).drop("n_words")
+    hits = saved(salted_join(candidates, item_windows.select(*_WINDOW).distinct(), _WINDOW, "left_semi").distinct())
 
-    found = word_counts.join(merged_spans(hits), "key", "left").join(hit_items, "key", "left")
-    return keyed_rows(documents).join(found, "key").select(
+    found = word_counts.distinct().join(merged_spans(hits), "key", "left")
+    found = found.join(_hit_items(hits, item_windows), "key", "left")
+    return salted_join(keyed_rows(documents), found, ["key"], keys_from=word_counts).select(
         F.col("key.id").alias("doc_id"),
         "n_words",
         spans_or_none().alias("spans"),
@@ -81,6 +82,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     )
 
 
+def _hit_items(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Per ``key``, the sorted ``item_ids``. A window meets its items once, however often a document holds it."""
+    held = hits.select("key", *_WINDOW).distinct()
+    named = salted_join(held, item_windows.select("item_id", *_WINDOW).distinct(), _WINDOW)
+    return named.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
 def _bit_set(item_windows: DataFrame) -> np.ndarray:
     """A set of the items' fingerprints that may also hold a few others, as a power of two of 64-bit words."""
     size = min(_MAX_FILTER_BITS, 64 << (item_windows.count() * _FILTER_BITS_PER_WINDOW // 64).bit_length())

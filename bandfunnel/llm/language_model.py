@@ -126,7 +126,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         (F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)) / copies).alias("rare_log_counts"),
     )
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
-    return scored.join(rare, "key", "left").select(
+    return salted_join(scored, rare, ["key"], "left", keys_from=scored).select(
         F.col("key.id").alias("doc_id"),
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),

@@ -1,10 +1,12 @@
 """Positions in a total order, worked out without sending all rows to one task."""
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from bandfunnel.llm.corpus import keyed_texts
 from bandfunnel.sources.scratch import saved
 from bandfunnel.sources.tables import constant_table
 
-# This bounds the list of block borders. Beyond it the blocks grow instead.
+# The list of block borders is at most twice as long as this. Beyond it the blocks grow instead.
 _MAX_BLOCKS = 1 << 20
 
 
@@ -29,10 +31,14 @@ def with_offsets(rows: DataFrame, order: Sequence[str], weight: Column) -> tuple
 
 
 def with_ranks(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """The rows with ``rank``, from 0, and their number. Unlike :func:`with_offsets`, it shuffles them only once."""
+    """The rows with ``rank``, from 0, and their number. Unlike :func:`with_offsets`, it shuffles them only once.
+
+    Rows that tie follow the partitions that they come from, so a long tie is cut into slices too.
+    """
     # The lower 33 bits of this id count the rows of a partition.
     in_slice = F.monotonically_increasing_id() % (1 << 33)
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    by_range = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    in_order = by_range.sortWithinPartitions(*order, "origin").drop("origin")
     sliced, total = _with_carries(in_order.withColumn("rank", in_slice), F.lit(1))
     return sliced.withColumn("rank", F.col("carry") + F.col("rank")).drop("slice_no", "carry"), total
 
@@ -51,19 +57,34 @@ def ordered_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     """``block``, ``key`` and ``text``, sorted by key, with one partition per block of about ``block_bytes``.
 
     The borders follow from the keys and text sizes alone, so they are the same however the input is stored,
-    and the texts are shuffled once. Null ids come first, and only rows that share their id and text stay together.
+    and the texts are shuffled once. Null ids come first. A row whose copies outgrow a block begins as many
+    blocks as they fill, and every task deals its copies to those in turn.
     """
     texts = keyed_texts(documents)
     place = [F.coalesce("key.id", F.lit(np.iinfo(np.int64).min)).alias("id"), F.col("key.digest")]
-    sizes = texts.select(*place, (F.octet_length("text") + 1).alias("size"))
-    placed, total_bytes = with_offsets(sizes, ["id", "digest"], F.col("size"))
-    block_bytes = max(block_bytes, total_bytes // _MAX_BLOCKS + 1)
-    firsts = placed.groupBy(F.floor(F.col("offset") / block_bytes)).agg(F.min(F.struct("id", "digest")).alias("first"))
-    borders = np.unique(np.rec.fromarrays(firsts.select("first.*").toArrow().columns))[1:]
+    firsts = _first_keys(texts.select(*place, (F.octet_length("text") + 1).alias("size")), block_bytes)
 
     @F.arrow_udf("int")
-    def block_of(ids: pa.Array, digests: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(borders, np.rec.fromarrays([ids, digests]), "right"), pa.int32())
+    def block_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # Each key has turns of its own, so a retried task deals alike in whatever order its rows arrive.
+        turns = defaultdict(lambda: count(TaskContext.get().partitionId()))
+        for keys in map(np.rec.fromarrays, batches):
+            blocks = np.searchsorted(firsts, keys, "right") - 1
+            begun = blocks + 1 - np.searchsorted(firsts, keys)
+            for row in np.flatnonzero(begun > 1).tolist():
+                blocks[row] -= next(turns[blocks[row]]) % begun[row]
+            yield pa.array(blocks, pa.int32())
 
     blocks = texts.withColumn("block", block_of(*place))
-    return blocks.repartitionById(len(borders) + 1, "block").sortWithinPartitions("key.id", "key.digest")
+    return blocks.repartitionById(max(len(firsts), 1), "block").sortWithinPartitions("key.id", "key.digest")
+
+
+def _first_keys(sizes: DataFrame, block_bytes: int) -> np.ndarray:
+    """The ``id`` and ``digest`` with which each block begins, in order, from those and the ``size`` of every row."""
+    by_key = sizes.groupBy("id", "digest").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+    placed, total_bytes = with_offsets(by_key, ["id", "digest"], F.col("size"))
+    block_bytes = max(block_bytes, total_bytes // _MAX_BLOCKS + 1)
+    firsts = placed.groupBy(F.floor(F.col("offset") / block_bytes)).agg(F.min(F.struct("id", "digest")).alias("first"))
+    further_blocks = F.least(F.col("copies") - 1, F.floor(F.col("size") / block_bytes)).cast("int")
+    repeated = placed.select(F.inline(F.array_repeat(F.struct("id", "digest"), further_blocks)))
+    return np.sort(np.rec.fromarrays(firsts.select("first.*").union(repeated).toArrow().columns))

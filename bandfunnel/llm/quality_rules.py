@@ -16,7 +16,7 @@ from bandfunnel.functions.columns import as_rows, named
 from bandfunnel.llm import quantile_sketch
 from bandfunnel.llm.corpus import row_key, whole_text
 from bandfunnel.llm.text_measures import text_measures
-from bandfunnel.operators.skew import lookup_join
+from bandfunnel.operators.skew import lookup_join, salted_join
 from bandfunnel.sources.scratch import saved
 
 
@@ -79,7 +79,7 @@ def apply_quality_rules(
     failures = F.array_compact(F.array(*[F.when(_breaks(rule, spreads), rule.name) for rule in rules]))
     judged = lookup_join(measured, quartiles, ["group"]).withColumn("failed_rules", failures).drop("quartiles")
     rows = documents.select(*identity, F.struct("*").alias("document"))
-    return rows.join(judged.dropDuplicates(["key", "group"]), ["key", "group"]).select(
+    return salted_join(rows, judged.dropDuplicates(["key", "group"]), ["key", "group"], keys_from=measured).select(
         F.col("key.id").alias("doc_id"),
         *counts,
         "base_failed",

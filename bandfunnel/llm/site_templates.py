@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from bandfunnel.llm import arrays
 from bandfunnel.llm.corpus import KEY_TYPE, merged_spans, spans_or_none, whole_text
 from bandfunnel.llm.html_blocks import Page
-from bandfunnel.operators.skew import lookup_join
+from bandfunnel.operators.skew import hot_key_test, lookup_join
 from bandfunnel.sources.scratch import saved, temporary_folder
 
 _BATCH_BYTES = 1 << 22
@@ -80,6 +80,9 @@ def _template_spans(keyed: DataFrame, anywhere: Recurrence, in_article: Recurren
     columns = f"key {KEY_TYPE}, host string, content bigint, subtrees {from_arrow_type(_SUBTREES).simpleString()}"
     with temporary_folder(keyed.sparkSession, "subtrees") as folder:
         hashed = saved(with_host.drop("url").mapInArrow(_hash_subtrees, columns), folder / "pages")
+        if hot_key_test(hashed, ["key"]) is not None:
+            # Repeated rows count once anyway, and the spans of all their copies would meet in one task.
+            hashed = saved(hashed.dropDuplicates(["key"]), folder / "distinct_pages")
         subtrees = hashed.select("key", "host", "content", F.inline("subtrees"))
         hosts = saved(hashed.groupBy("host").agg(F.count_distinct("content").alias("host_pages")), folder / "hosts")
         counted = subtrees.groupBy("host", "subtree", "in_article").agg(F.count_distinct("content").alias("pages"))

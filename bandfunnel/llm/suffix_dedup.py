@@ -110,8 +110,9 @@ def _repeated_spans(texts: DataFrame, length: int, crowded_suffixes: int) -> Dat
         suffix = F.struct(F.pmod("core", F.lit(buckets)).alias("bucket"), "start", "begin", "end")
         # Repeated rows share a key. Each of them takes the key's suffixes once, and so meets the others.
         per_text = to_sort.groupBy("key").agg(F.sort_array(F.collect_set(suffix)).alias("suffixes"))
+        with_texts = salted_join(texts, per_text, ["key"], keys_from=to_sort.where(F.col("begin") == 0))
         # A task that is run again must cut the same runs, since some buckets may have read its first attempt.
-        in_order = texts.join(per_text, "key").sortWithinPartitions("key")
+        in_order = with_texts.sortWithinPartitions("key")
         runs = in_order.mapInArrow(partial(_sorted_runs, buckets), from_arrow_schema(_RUN))
 
         def merge(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +157,7 @@ def _sorted_runs(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             bucket, suffix, lead = content
             contents[bucket].append(content)
             if len(places[content]) > 1:
-                for *key, start in places[content]:
+                for *key, start in dict.fromkeys(places[content]):
                     settled[next(turns) % buckets].append((*key, start - len(lead), start + len(suffix)))
 
         receivers = sorted(contents.keys() | settled.keys())
