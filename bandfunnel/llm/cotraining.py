@@ -34,7 +34,7 @@ class CoTraining(NamedTuple):
     """How the models are trained.
 
     Attributes:
-        max_labelled: The most labelled documents to fit on. They are drawn by a hash of their text.
+        max_labelled: The most labelled documents to fit on. They are drawn by a hash of their text, one per text.
         exchanges: How often the models label documents for each other.
         picks: How many more documents each model labels in each exchange; never over a tenth of the labelled.
         confidence: The least probability that a model must give to a label that it passes on.
@@ -57,6 +57,7 @@ def score_quality(
 
     A null text is an empty one, a long one is described whole, and null metadata is a value like any other.
     Labels that are null, name no document or contradict each other are ignored, and repeated ones count once.
+    Of the copies of a text only the one with the least id teaches, so that they cannot crowd out other texts.
     Without any label every score is one half, which is kept. Repeated rows each get a row, an empty table none.
 
     Args:
@@ -101,10 +102,16 @@ def _describe(documents: DataFrame, categories: Sequence[str], sizes: Sequence[s
 
 
 def _draw_labelled(described: DataFrame, limit: int) -> pa.Table:
-    """The labelled rows with the least text hashes. The cut is found first, so only those rows' views travel."""
+    """The labelled texts with the least hashes. The cut is found first, so only those texts' views travel."""
     labelled = described.where(F.col("label").isNotNull())
-    cut = labelled.select("key.digest").orderBy("digest").limit(limit).agg(F.max("digest")).first()[0]
-    return labelled.where(F.col("key.digest") <= F.lit(cut)).orderBy("key.digest", "key.id").limit(limit).toArrow()
+    cut = labelled.select("key.digest").distinct().orderBy("digest").limit(limit).agg(F.max("digest")).first()[0]
+    drawn = _one_per_text(labelled.where(F.col("key.digest") <= F.lit(cut)))
+    return drawn.orderBy("key.digest").limit(limit).toArrow()
+
+
+def _one_per_text(rows: DataFrame) -> DataFrame:
+    """Of the rows whose ``key``, their first column, names the same text, the one with the least id."""
+    return rows.groupBy("key.digest").agg(F.min(F.struct(*rows.columns)).alias("first")).select("first.*")
 
 
 def _co_train(labelled: pa.Table, unlabelled: DataFrame, training: CoTraining) -> dict[str, np.ndarray]:
@@ -120,10 +127,10 @@ def _co_train(labelled: pa.Table, unlabelled: DataFrame, training: CoTraining) -
 
 
 def _surest(rows: DataFrame, models: Mapping[str, np.ndarray], good: int, bad: int, confidence: float) -> pa.Table:
-    """For each view as ``teacher``, the rows that it is surest are good and those it is surest are bad."""
+    """For each view as ``teacher``, the texts that it is surest are good and those it is surest are bad."""
     scores = rows.select("key", *[_log_odds(view, model).alias(view) for view, model in models.items()])
     with temporary_folder(rows.sparkSession, "exchange") as folder:
-        scores = saved(scores, folder / "scores")
+        scores = saved(_one_per_text(scores), folder / "scores")
 
         def surest_keys(teacher: str, label: float, count: int) -> DataFrame:
             odds = F.col(teacher) if label else -F.col(teacher)

@@ -1,6 +1,7 @@
 """The quality classifier on labels that it has not seen."""
 
 import numpy as np
+import xxhash
 
 from bandfunnel.llm import queries
 from bandfunnel.llm.corpus import SCHEMAS, read_table
@@ -10,6 +11,13 @@ from tests.llm import corpora
 from tests.support import assert_same_rows
 
 
+def _document(number):
+    """Made-up prose, corrupted on purpose for even numbers. Its source tells its quality, and is new from 300 on."""
+    is_good, text = number % 2, corpora.prose(number, 40)
+    source = f"{'labelled' if number < 300 else 'unseen'}-{is_good}"
+    return number, text if is_good else text.replace("a", "$"), "en", source, len(text)
+
+
 def test_every_row_gets_a_probability(result_of, corpus):
     scores = result_of(queries.quality_scores, corpus)
     assert_same_rows([row[:1] for row in scores], corpora.sql_rows(corpus, "SELECT doc_id FROM documents"))
@@ -26,12 +34,7 @@ def test_hidden_labels_are_predicted_and_the_scores_are_calibrated(spark, large_
 
 
 def test_the_text_teaches_the_metadata_model_about_sources_without_labels(spark):
-    def document(number):
-        is_good, text = number % 2, corpora.prose(number, 40)
-        source = f"{'labelled' if number < 300 else 'unseen'}-{is_good}"
-        return number, text if is_good else text.replace("a", "$"), "en", source, len(text)
-
-    documents = constant_table(spark, map(document, range(900)), SCHEMAS["documents"])
+    documents = constant_table(spark, map(_document, range(900)), SCHEMAS["documents"])
     labels = constant_table(spark, [(number, number % 2, 0) for number in range(300)], SCHEMAS["labels"])
 
     def metadata_error(exchanges):
@@ -42,6 +45,23 @@ def test_the_text_teaches_the_metadata_model_about_sources_without_labels(spark)
     assert metadata_error(exchanges=0) > 0.4 and metadata_error(exchanges=2) < 0.2
 
 
+def test_copies_crowd_out_neither_labels_nor_pseudo_labels(spark):
+    rows = list(map(_document, range(900)))
+    first_drawn = min(rows[:300], key=lambda row: int.from_bytes(xxhash.xxh64_digest(row[1].encode(), 42), signed=True))
+    labelled_copies = [(number, *first_drawn[1:]) for number in range(1000, 1400)]
+    surest_junk = [(number, "$$$ " * 40, "en", "junk", 160) for number in range(2000, 2400)]
+    labels = [(number, number % 2, 0) for number in range(300)]
+    labels += [(copy[0], first_drawn[0] % 2, 0) for copy in labelled_copies]
+    scores = score_quality(
+        constant_table(spark, rows + labelled_copies + surest_junk, SCHEMAS["documents"]),
+        constant_table(spark, labels, SCHEMAS["labels"]),
+        CoTraining(max_labelled=300, exchanges=2),
+    )
+    unseen = scores.where("doc_id BETWEEN 300 AND 899").toPandas()
+    assert scores.count() == 1700 and (unseen.kept == unseen.doc_id % 2).all()
+    assert unseen.metadata_score[unseen.doc_id % 2 == 0].mean() < 0.2
+
+
 def test_without_labels_all_is_kept(spark):
     scores = score_quality(corpora.as_documents(spark, ["a", ""]), constant_table(spark, [], SCHEMAS["labels"]))
     assert_same_rows(scores.select("doc_id", "score", "kept"), [(0, 0.5, True), (1, 0.5, True)])
