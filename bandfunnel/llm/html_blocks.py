@@ -18,6 +18,7 @@ _BLOCK = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody
     td tfoot th thead tr ul""".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ANY_BLOCK = "any block"
 # An element that ends when one like it begins: the elements that it ends, and the containers that shield them.
 _ENDS_SIBLING = {
@@ -122,9 +123,8 @@ class Page:
             return
         parent = self._open[-1]
         is_article = tag in ("article", "main")
-        is_furniture = tag in _FURNITURE and not (tag == "header" and parent.in_article)
         # The main element is content even inside a wrapper with a name like "content-and-sidebar".
-        is_furniture = tag != "main" and (parent.is_furniture or is_furniture or _named_furniture(attributes))
+        is_furniture = tag != "main" and (parent.is_furniture or _is_furniture(tag, attributes, parent.in_article))
         self._depths[tag].append(len(self._open))
         if is_block:
             self._depths[_ANY_BLOCK].append(len(self._open))
@@ -164,13 +164,19 @@ class Page:
                 self.subtrees.append(Subtree(int.from_bytes(digest, signed=True), *blocks, element.in_article))
 
 
-def _named_furniture(attributes: str) -> bool:
+def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's own markup hides it, or says that it is no part of the article."""
+    # The header of an article holds its headline.
+    spared = {"header"} if in_article else set()
+    if tag in _FURNITURE and tag not in spared:
+        return True
     for name, *forms in _ATTRIBUTE.findall(attributes.lower()):
         value = "".join(forms)
         if name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             return True
-        if name in ("class", "id", "role"):
+        # The id of a heading is a link target made from its text, as in "related-work".
+        if name in ("class", "role") or (name == "id" and tag not in _HEADINGS):
             names = (re.split("[-_]+", each) for each in value.split())
-            if any(words[0] not in _QUALIFIERS and not _FURNITURE_WORDS.isdisjoint(words) for words in names):
+            if any(words[0] not in _QUALIFIERS and _FURNITURE_WORDS.intersection(words) - spared for words in names):
                 return True
     return False

@@ -20,6 +20,9 @@ MARKUP = {
     "attributes": ("""<p title="a > b" data-class='ad'>a</p><p class=ad>b</p><p class="has-sidebar lead">c""", "a|c"),
     "furniture": ("<header>h</header><nav><p>n</nav>a<form>f</form><aside>s</aside><div id='comments'><p>c</div>", "a"),
     "article": ("<p>x<article><header><h1>A</h1></header><p>b <span class=ad>y</span>c<footer>z</article>w", "A|b c"),
+    "headline": ("<article><header class=entry-header><h1>A</h1><p class=header-ad>x</header><p>b</article>", "A|b"),
+    "masthead": ("<div class=site-header><h1>x</h1></div><p>a", "a"),
+    "anchors": ("<h2 id=related-work>A</h2><p>b<h2 class=related>x</h2><div id=related-posts><h2>y</h2></div>", "A|b"),
     "wrapped": ("<div class='content-sidebar'><main><p>a<div class=comments><article>b</article></div></main>c", "a"),
     "unclosed": ("<p><b>a<br><p>b</b>c</i></div><p>d<!-- e", "a|bc|d"),
     "cut_off": ("<p>a<a href='b", "a"),
