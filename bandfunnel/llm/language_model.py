@@ -86,15 +86,12 @@ def train_language_model(
     by_word = by_hint.agg(F.sum("count").alias("count")).groupBy("word")
     vocabulary = saved(by_word.agg(F.sum("count").alias("count"), _usual_hint().alias("hint")))
 
-    is_long = F.octet_length("word") > _MAX_WORD_BYTES
-    frequencies = sorted(vocabulary.groupBy("count").agg(F.count("*"), F.count_if(~is_long)).collect(), reverse=True)
-    counts, word_counts, short_counts = np.array(frequencies, np.int64).reshape(-1, 3).T
-    is_rare = is_long | (F.col("count") <= int(counts[np.cumsum(short_counts) > lexicon_size].max(initial=1)))
+    is_rare = _rarity_test(vocabulary, lexicon_size)
     lexicon = _binned(vocabulary.where(~is_rare).toArrow())
 
-    train_tokens = int(counts @ word_counts)
+    train_tokens, train_types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     bin_mass = np.bincount(lexicon.bins[:-1], lexicon.counts[:-1] + SMOOTHING, BINS).astype(np.float64)
-    rare_types = word_counts.sum() - len(lexicon.words) + 1
+    rare_types = train_types - len(lexicon.words) + 1
     bin_mass[_RARE_BIN] = train_tokens - lexicon.counts.sum() + SMOOTHING * rare_types
     maxent = MaxEnt.untrained(bin_mass, table_bits)
     for step in range(steps):
@@ -135,6 +132,16 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _rarity_test(vocabulary: DataFrame, lexicon_size: int) -> Column:
+    """A condition that holds for the words outside the lexicon: long ones, single ones, and the least frequent."""
+    is_long = F.octet_length("word") > _MAX_WORD_BYTES
+    by_count = vocabulary.where(~is_long).groupBy("count").agg(F.count("*").alias("words"))
+    # Every count belongs to a word, so the lexicon overflows within this many of the highest.
+    highest = by_count.orderBy(F.desc("count")).take(lexicon_size + 1)
+    counts, words = np.array(highest, np.int64).reshape(-1, 2).T
+    return is_long | (F.col("count") <= int(counts[np.cumsum(words) > lexicon_size].max(initial=1)))
+
+
 def _usual_hint() -> Column:
     """A 16-bit hash of the hint under which a word is most frequent. As a number, it needs no sort to aggregate."""
     return F.max(F.shiftleft("count", 16) + F.pmod(F.hash("hint"), F.lit(1 << 16))) % (1 << 16)
