@@ -46,12 +46,17 @@ def hilbert_shards(
     return ranked.select("curve_index", shard.cast("int").alias("shard"), slot.alias("slot"), "document")
 
 
-def write_shards(placed: DataFrame, shards: int, path: str) -> None:
-    """Write the result of :func:`hilbert_shards` as one Parquet file per shard, in the order of the slots.
+def write_shards(placed: DataFrame, shards: int, path: str, rows_per_file: int = 500_000) -> None:
+    """Write the result of :func:`hilbert_shards` as Parquet files, in the order of the shards and their slots.
 
-    The files hold the original columns, and their names sort as the shards do. The path must be free.
+    Every shard is cut into equally many runs of at most ``rows_per_file`` rows, and each run is one task and one
+    file. The files hold the original columns and are numbered along the curve. The path must be free.
     """
-    placed.repartitionById(shards, "shard").sortWithinPartitions("slot").select("document.*").write.parquet(path)
+    longest = (placed.agg(F.max("slot")).first()[0] or 0) + 1
+    runs = -(-longest // rows_per_file)
+    file_no = F.col("shard") * runs + _div(F.col("slot"), -(-longest // runs))
+    by_file = placed.repartitionById(shards * runs, file_no.cast("int"))
+    by_file.sortWithinPartitions("slot").select("document.*").write.parquet(path)
 
 
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:

@@ -48,3 +48,12 @@ def test_one_cell_with_all_rows_is_cut_like_any_other(spark, row_count, sizes):
     placed = hilbert_shards(spark.range(row_count).selectExpr("id AS doc_id", "'en' AS lang"), ["lang"], 4)
     assert not re.search("Python|Pandas|Arrow", physical_plan(placed))
     assert Counter(row.shard for row in placed.collect()) == dict(enumerate(sizes))
+
+
+@pytest.mark.parametrize("row_count, sizes", [(0, [0]), (20, [10, 10]), (51, [9, 9, 8, 9, 9, 7])])
+def test_a_large_shard_is_written_as_several_files_in_order(spark, tmp_path, row_count, sizes):
+    placed = hilbert_shards(spark.range(row_count).selectExpr("id AS doc_id", "id % 7 AS slot"), ["slot"], shards=2)
+    write_shards(placed, 2, f"{tmp_path}/shards", rows_per_file=10)
+    files = [pq.read_table(file)["doc_id"].to_pylist() for file in sorted(tmp_path.glob("shards/*.parquet"))]
+    assert list(map(len, files)) == sizes
+    assert sum(files, []) == [row.document.doc_id for row in placed.orderBy("shard", "slot").collect()]
