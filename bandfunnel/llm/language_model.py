@@ -1,7 +1,8 @@
 """Training the model of :mod:`maxent` on a corpus, and scoring documents with it.
 
-Spark counts the whole vocabulary. Its most frequent words, a bounded number, go to every task and are told apart
-by the model. All other words share one bin, and get their exact counts from a join with the vocabulary.
+Spark counts the whole vocabulary and gives every word a bin. The most frequent words, a bounded number, go to every
+task, and all others get their bins and counts from a join. Histories are hashed from the words themselves, so the
+way that a word takes has no bearing on any score.
 
 Training takes one step per fold of the training documents. Every task adds up the gradient of its share, Spark
 sums the tasks' results slice by slice, and only the sum, which is as large as the model, comes back.
@@ -9,51 +10,55 @@ sums the tasks' results slice by slice, and only the sum, which is as large as t
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandfunnel.llm import arrays
-from bandfunnel.llm.corpus import KEY_TYPE, keyed_texts, whole_text
+from bandfunnel.llm.corpus import keyed_texts, whole_text
 from bandfunnel.llm.maxent import BINS, FAN_OUT, HISTORY, MaxEnt, Tokens
-from bandfunnel.operators.skew import salted_join
+from bandfunnel.operators.skew import lookup_join, salted_join
 from bandfunnel.settings import SHUFFLE_PARTITIONS
-from bandfunnel.sources.scratch import releasing_shuffles, saved
+from bandfunnel.sources.files import Location
+from bandfunnel.sources.scratch import releasing_shuffles, saved, temporary_folder
+from bandfunnel.sources.tables import constant_table
 
 SMOOTHING = 0.1
 
 _BATCH_BYTES = 1 << 22
 _TOKENS_PER_LOAD = 1 << 16
-_RARE_BIN = 0
 # A longer word counts as rare however frequent it is, which bounds the lexicon's bytes.
 _MAX_WORD_BYTES = 64
+# Too little to show in a score. It keeps the softmax of a class without words defined.
+_EMPTY_BIN_MASS = 1e-20
+_TOKEN_COLUMNS = ("text", "bins", "rare_places", "rare_bins")
 
 
 class _Lexicon(NamedTuple):
-    """The frequent words. Their counts and bins have one more entry, which stands for all rare words."""
+    """The frequent words. Their log counts and bins end in a zero, which holds the place of any other word."""
 
     words: pa.Array
-    counts: np.ndarray
+    log_counts: np.ndarray
     bins: np.ndarray
 
+    @classmethod
+    def of(cls, frequent: pa.Table) -> "_Lexicon":
+        log_counts, bins = np.log10(frequent["count"].to_numpy() + SMOOTHING), frequent["bin"].to_numpy()
+        return cls(frequent["word"].combine_chunks(), np.append(log_counts, 0), np.append(bins, 0).astype(np.uint8))
+
     def numbers(self, tokens: pa.Array) -> np.ndarray:
         return pc.index_in(tokens, self.words).fill_null(len(self.words)).to_numpy()
 
-    def loads(self, numbers: np.ndarray, borders: np.ndarray) -> Iterator[Tokens]:
-        """The tokens in loads that are small enough for the processor's cache, however long a document is."""
-        for begin in range(0, len(numbers), _TOKENS_PER_LOAD):
-            first = max(0, begin - HISTORY)
-            words = numbers[first : begin + _TOKENS_PER_LOAD]
-            yield Tokens(words, self.bins[words], (borders - first).clip(0, len(words)), begin - first)
-
 
 class LanguageModel(NamedTuple):
-    """A trained model. ``rare_words`` is a table of ``word`` and ``count`` for all that the lexicon lacks."""
+    """A trained model. ``rare_words`` is a table of ``word``, ``count`` and ``bin`` for all that the lexicon lacks."""
 
     lexicon: _Lexicon
     maxent: MaxEnt
@@ -77,32 +82,39 @@ def train_language_model(
         documents: ``text``, and the column named in ``class_hint``.
         class_hint: Words that mostly occur under the same value of this column, null included, share classes.
         steps: The number of folds, and so of gradient steps.
-        lexicon_size: The most words that are broadcast. Words with equal counts are all in or all out.
+        lexicon_size: The most words that are broadcast. It divides the work and changes no score.
         table_bits: Each feature has ``2 ** table_bits`` rows of weights for each softmax.
     """
     hint = F.lit("") if class_hint is None else whole_text(class_hint)
     texts = documents.select(hint.alias("hint"), whole_text().alias("text"))
     by_hint = texts.mapInArrow(_count_words, "word string, hint string, count bigint").groupBy("word", "hint")
     by_word = by_hint.agg(F.sum("count").alias("count")).groupBy("word")
-    vocabulary = saved(by_word.agg(F.sum("count").alias("count"), _usual_hint().alias("hint")))
+    with temporary_folder(documents.sparkSession, "words") as folder:
+        counted = saved(by_word.agg(F.sum("count").alias("count"), _usual_hint().alias("hint")), folder / "counted")
+        vocabulary = saved(_binned(counted, folder))
 
     is_rare = _rarity_test(vocabulary, lexicon_size)
-    lexicon = _binned(vocabulary.where(~is_rare).toArrow())
+    lexicon, rare_words = _Lexicon.of(vocabulary.where(~is_rare).toArrow()), vocabulary.where(is_rare)
 
-    train_tokens, train_types = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    bin_mass = np.bincount(lexicon.bins[:-1], lexicon.counts[:-1] + SMOOTHING, BINS).astype(np.float64)
-    rare_types = train_types - len(lexicon.words) + 1
-    bin_mass[_RARE_BIN] = train_tokens - lexicon.counts.sum() + SMOOTHING * rare_types
+    by_bin = vocabulary.groupBy("bin").agg(F.sum("count"), F.count("*")).collect()
+    bins, tokens, types = np.array(by_bin, np.int64).reshape(-1, 3).T
+    train_tokens = int(tokens.sum())
+    bin_mass = np.maximum(np.bincount(bins, tokens + SMOOTHING * types, BINS), _EMPTY_BIN_MASS)
     maxent = MaxEnt.untrained(bin_mass, table_bits)
-    for step in range(steps):
-        fold = texts.select("text").where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        maxent = maxent.stepped(_gradient_counts(fold, lexicon, maxent))
-    return LanguageModel(lexicon, maxent, vocabulary.where(is_rare).select("word", "count"), train_tokens)
+    if steps:
+        with temporary_folder(documents.sparkSession, "training") as folder:
+            folds = texts.select(F.pmod(F.xxhash64("text"), F.lit(steps)).alias("fold"), "text")
+            with _encoded(folds, lexicon, rare_words) as encoded:
+                folds = saved(encoded.select("fold", *_TOKEN_COLUMNS), folder / "folds")
+            for step in range(steps):
+                maxent = maxent.stepped(_gradient_counts(folds.where(F.col("fold") == step), maxent))
+    return LanguageModel(lexicon, maxent, rare_words, train_tokens)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The probability of each whole text. A word that training never met has the smoothing count alone.
 
+    Such a word has no class to be predicted by, so it is equally likely after every history.
     A null or empty text is its end alone. Repeated rows each get a row, and an empty table none.
 
     Args:
@@ -112,24 +124,35 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         Per input row: ``doc_id``, ``n_tokens``, the ``n_known`` of them that training met, and the log10
         probabilities ``base_score``, by smoothed word frequencies alone, and ``score``, by the model.
     """
-    columns = f"key {KEY_TYPE}, n_tokens long, n_frequent long, log_counts double, log_bins double, rare array<string>"
-    scored = saved(keyed_texts(documents).mapInArrow(partial(_score_texts, model.lexicon, model.maxent), columns))
-
-    rare = scored.select("key", F.posexplode("rare").alias("place", "word"))
-    # Repeated rows share a key, so their sums are divided by the number of first words among them.
-    copies = F.count_if(F.col("place") == 0)
-    rare = salted_join(rare, model.rare_words, ["word"], "left").groupBy("key").agg(
-        (F.count("count") / copies).cast("bigint").alias("rare_known"),
-        (F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)) / copies).alias("rare_log_counts"),
-    )
-    log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
-    return salted_join(scored, rare, ["key"], "left", keys_from=scored).select(
-        F.col("key.id").alias("doc_id"),
-        "n_tokens",
-        (F.col("n_frequent") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n_tokens") * float(np.log10(model.maxent.bin_mass.sum()))).alias("base_score"),
-        (log_counts + F.col("log_bins")).alias("score"),
-    )
+    with _encoded(keyed_texts(documents), model.lexicon, model.rare_words) as encoded:
+        encoded = encoded.select(F.col("key.id").alias("doc_id"), "log_counts", *_TOKEN_COLUMNS)
+        columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        return saved(encoded.mapInArrow(partial(_score_texts, model.maxent), columns))
+
+
+@contextmanager
+def _encoded(texts: DataFrame, lexicon: _Lexicon, rare_words: DataFrame) -> Iterator[DataFrame]:
+    """Within a ``with`` block, the rows with their ``text`` as a 32-bit hash per token, and the tokens' ``bins``.
+
+    The lexicon lacks the tokens at ``rare_places``. For those that training met, ``rare_bins`` lists
+    ``place * BINS + bin`` in any order. ``log_counts`` is the sum over all tokens that training met.
+    """
+    columns = "text binary, bins binary, rare_places array<int>, rare array<string>, log_counts double"
+    with temporary_folder(texts.sparkSession, "tokens") as folder:
+        rows = texts.mapInArrow(partial(_encode_texts, lexicon), f"{texts.drop('text').schema.toDDL()}, {columns}")
+        # Once saved, the numbers are stable. They keep repeated rows apart.
+        rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), folder / "rows")
+        rare = rows.select("row", F.inline(F.arrays_zip("rare_places", "rare")).alias("place", "word"))
+        found = salted_join(rare, rare_words, ["word"]).select(
+            "row", "count", (F.col("place").cast("bigint") * BINS + F.col("bin")).alias("placed_bin")
+        )
+        # The join scatters a row's words, so there is nothing to gain from aggregating before the shuffle.
+        found = found.repartition("row").groupBy("row").agg(
+            F.collect_list("placed_bin").alias("rare_bins"),
+            F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_log_counts"),
+        )
+        joined = rows.join(saved(found, folder / "found").hint("merge"), "row", "left")
+        yield joined.withColumn("log_counts", F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0)))
 
 
 def _rarity_test(vocabulary: DataFrame, lexicon_size: int) -> Column:
@@ -147,17 +170,27 @@ def _usual_hint() -> Column:
     return F.max(F.shiftleft("count", 16) + F.pmod(F.hash("hint"), F.lit(1 << 16))) % (1 << 16)
 
 
-def _binned(frequent: pa.Table) -> _Lexicon:
-    frequent = frequent.sort_by([("hint", "ascending"), ("count", "descending"), ("word", "ascending")])
-    counts = frequent["count"].to_numpy()
-    bins = 1 + arrays.borders_of(counts)[:-1] * (BINS - 1) // max(counts.sum(), 1)
-    return _Lexicon(frequent["word"].combine_chunks(), np.append(counts, 0), np.append(bins, _RARE_BIN))
+def _binned(counted: DataFrame, folder: Location) -> DataFrame:
+    """Each ``word`` with its ``count`` and ``bin``. Bins are equal parts of all tokens, by hint and falling count.
 
-
-def _gradient_counts(texts: DataFrame, lexicon: _Lexicon, maxent: MaxEnt) -> np.ndarray:
+    Words that agree in hint and count form a tier, over which a hash spreads them, so only tiers are sorted.
+    """
+    tiers = saved(counted.groupBy("hint", "count").agg(F.sum("count").alias("tokens")), folder / "tiers")
+    by_hint = sorted(tiers.groupBy("hint").agg(F.sum("tokens")).collect())
+    hints, tokens = np.array(by_hint, np.int64).reshape(-1, 2).T
+    *begins, total = arrays.borders_of(tokens).tolist()
+    hints = constant_table(counted.sparkSession, zip(hints.tolist(), begins, strict=True), "hint bigint, begin bigint")
+    reached = F.sum("tokens").over(Window.partitionBy("hint").orderBy(F.desc("count")))
+    tiers = tiers.join(F.broadcast(hints), "hint").withColumn("begin", F.col("begin") + reached - F.col("tokens"))
+    position = F.col("begin") + F.pmod(F.xxhash64("word"), F.col("tokens"))
+    placed = lookup_join(counted, saved(tiers, folder / "placed_tiers"), ["hint", "count"])
+    return placed.select("word", "count", (position * BINS / max(total, 1)).cast("int").alias("bin"))
+
+
+def _gradient_counts(texts: DataFrame, maxent: MaxEnt) -> np.ndarray:
     """The counts of :meth:`MaxEnt.count`. Each shuffle partition sums one slice: every so-manyth row of them."""
     slices, columns = SHUFFLE_PARTITIONS.of(texts.sparkSession), "slice int, counts binary"
-    per_task = texts.mapInArrow(partial(_count_features, lexicon, maxent, slices), columns)
+    per_task = texts.mapInArrow(partial(_count_features, maxent, slices), columns)
     with releasing_shuffles(texts.sparkSession):
         sums = per_task.repartitionById(slices, "slice").mapInArrow(_sum_slices, columns).collect()
     counts = np.zeros((2, *maxent.weights.shape), np.float32)
@@ -184,13 +217,62 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["word", "hint", "count"])
 
 
-def _count_features(
-    lexicon: _Lexicon, maxent: MaxEnt, slices: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, *maxent.weights.shape), np.float32)
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A 32-bit hash of all the bytes of each word."""
+    data, borders = arrays.byte_view(words)
+    hashes = arrays.word_hashes(data, borders[:-1], borders[1:])
+    # That hash reads eight bytes from either end, and would miss the middle of these.
+    long = np.flatnonzero(np.diff(borders) > 16)
+    hashes[long] = np.fromiter((xxhash.xxh3_64_intdigest(word.encode()) for word in words.take(long).tolist()), "u8")
+    return hashes.astype("<u4")
+
+
+def _encode_texts(lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches, _BATCH_BYTES):
         tokens, borders = _tokens(batch["text"])
-        for load in lexicon.loads(lexicon.numbers(tokens), borders):
+        words = pc.dictionary_encode(tokens)
+        indices = words.indices.to_numpy()
+        numbers = lexicon.numbers(words.dictionary)[indices]
+        rare = np.flatnonzero(numbers == len(lexicon.words))
+        rare_borders = np.searchsorted(rare, borders)
+        places = rare - np.repeat(borders[:-1], np.diff(rare_borders))
+        yield pa.record_batch({
+            **{name: batch[name] for name in batch.schema.names if name != "text"},
+            "text": arrays.as_binary(_word_hashes(words.dictionary)[indices], borders),
+            "bins": arrays.as_binary(lexicon.bins[numbers], borders),
+            "rare_places": pa.ListArray.from_arrays(rare_borders, places.astype(np.int32)),
+            "rare": pa.ListArray.from_arrays(rare_borders, tokens.take(rare)),
+            "log_counts": np.add.reduceat(lexicon.log_counts[numbers], borders[:-1]),
+        })
+
+
+def _decoded(batch: pa.RecordBatch) -> tuple[Tokens, np.ndarray]:
+    """The tokens of rows from :func:`_encoded`, and which of them training met."""
+    bins, borders = arrays.byte_view(batch["bins"])
+    bins, is_known = bins.astype(np.intp), np.ones(len(bins), bool)
+
+    def begins(lists: pa.Array) -> np.ndarray:
+        return np.repeat(borders[:-1], pc.list_value_length(lists).fill_null(0).to_numpy())
+
+    is_known[begins(batch["rare_places"]) + batch["rare_places"].flatten().to_numpy()] = False
+    places, rare_bins = np.divmod(batch["rare_bins"].flatten().to_numpy(), BINS)
+    found = begins(batch["rare_bins"]) + places
+    bins[found], is_known[found] = rare_bins, True
+    return Tokens(arrays.byte_view(batch["text"])[0].view("<u4"), bins, borders), is_known
+
+
+def _loads(tokens: Tokens) -> Iterator[Tokens]:
+    """The tokens in loads that are small enough for the processor's cache, however long a document is."""
+    for begin in range(0, len(tokens.words), _TOKENS_PER_LOAD):
+        first, end = max(0, begin - HISTORY), begin + _TOKENS_PER_LOAD
+        words = tokens.words[first:end]
+        yield Tokens(words, tokens.bins[first:end], (tokens.borders - first).clip(0, len(words)), begin - first)
+
+
+def _count_features(maxent: MaxEnt, slices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros((2, *maxent.weights.shape), np.float32)
+    for batch in arrays.small_batches(batches, _BATCH_BYTES):
+        for load in _loads(_decoded(batch)[0]):
             maxent.count(load, counts)
     sliced = [counts.reshape(-1, FAN_OUT)[number::slices].tobytes() for number in range(slices)]
     yield pa.record_batch({"slice": np.arange(slices, dtype=np.int32), "counts": sliced})
@@ -205,21 +287,21 @@ def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"slice": np.int32([number]), "counts": [counts.astype(np.float32).tobytes()]})
 
 
-def _score_texts(lexicon: _Lexicon, maxent: MaxEnt, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All parts of the scores but the counts of the ``rare`` words, which are listed."""
-    log_counts = np.append(np.log10(lexicon.counts[:-1] + SMOOTHING), 0)
-    log_bin_mass = np.log10(maxent.bin_mass[lexicon.bins])
+def _score_texts(maxent: MaxEnt, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model moves probability between the bins, and so only among the words that training met."""
+    known_mass = maxent.bin_mass.sum()
+    log_bin_shares, log_total = np.log10(maxent.bin_mass / known_mass), np.log10(known_mass + SMOOTHING)
     for batch in arrays.small_batches(batches, _BATCH_BYTES):
-        tokens, borders = _tokens(batch["text"])
-        numbers = lexicon.numbers(tokens)
-        log_bins = np.concatenate([maxent.log10_bin_probabilities(load) for load in lexicon.loads(numbers, borders)])
-        rare = np.flatnonzero(numbers == len(lexicon.words))
-        rare_borders = np.searchsorted(rare, borders)
+        tokens, is_known = _decoded(batch)
+        begins, n_tokens = tokens.borders[:-1], np.diff(tokens.borders)
+        n_known = np.add.reduceat(is_known, begins, dtype=np.int64)
+        base = batch["log_counts"].to_numpy() + (n_tokens - n_known) * np.log10(SMOOTHING) - n_tokens * log_total
+        log_bins = np.concatenate([maxent.log10_bin_probabilities(load) for load in _loads(tokens)])
+        gains = np.where(is_known, log_bins - log_bin_shares[tokens.bins], 0)
         yield pa.record_batch({
-            "key": batch["key"],
-            "n_tokens": np.diff(borders),
-            "n_frequent": np.diff(borders - rare_borders),
-            "log_counts": np.add.reduceat(log_counts[numbers], borders[:-1]),
-            "log_bins": np.add.reduceat(log_bins - log_bin_mass[numbers], borders[:-1]),
-            "rare": pa.ListArray.from_arrays(rare_borders, tokens.take(rare)),
+            "doc_id": batch["doc_id"],
+            "n_tokens": n_tokens,
+            "n_known": n_known,
+            "base_score": base,
+            "score": base + np.add.reduceat(gains, begins),
         })

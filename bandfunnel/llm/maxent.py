@@ -31,7 +31,7 @@ _DAMPING_COUNT = 12.0
 
 
 class Tokens(NamedTuple):
-    """Documents end to end: each token's word number and bin, and the borders between the documents.
+    """Documents end to end: each token's word hash and bin, and the borders between the documents.
 
     The first ``context`` tokens are not predicted. They are the history of a document that was cut.
     """

@@ -69,6 +69,27 @@ def test_words_beyond_the_lexicon_keep_their_exact_counts(spark):
         assert row[1:] == pytest.approx((n_tokens, n_known, base, base), rel=1e-6)
 
 
+def test_the_size_of_the_lexicon_changes_no_score(spark):
+    texts = [f"{corpora.prose(seed % 25)} {'long' * 20} once{seed}" for seed in range(30)]
+    documents = corpora.as_documents(session_with(spark, AS_IF_LARGE), [*texts, "", "unseen"])
+    training = documents.where("doc_id < 20").selectExpr("text", "doc_id % 3 AS lang")
+    tiny, large = (
+        np.array(sorted(score_documents(documents.union(documents), model).collect()))
+        for model in (train_language_model(training, steps=2, lexicon_size=size) for size in (3, 10_000))
+    )
+    assert len(tiny) == 64 and tiny == pytest.approx(large, rel=1e-6)
+    assert (tiny[:40, -1] > tiny[:40, -2]).all()
+
+
+def test_the_order_of_words_beyond_the_lexicon_is_learned(spark):
+    words = [f"{'a' * 40}{number}{'z' * 40}" for number in range(10, 30)]
+    texts = [" ".join((words * 4)[begin % 20 :][: 40 + begin // 20]) for begin in range(100)]
+    model = train_language_model(corpora.as_documents(spark, texts), class_hint=None, steps=2, lexicon_size=1)
+    probes = corpora.as_documents(spark, [" ".join(words), " ".join(reversed(words))])
+    natural, backwards = sorted(score_documents(probes, model).collect())
+    assert natural.base_score == pytest.approx(backwards.base_score) and natural.score > backwards.score + 10
+
+
 def test_the_probabilities_after_any_history_add_up_to_one():
     bins = np.array([[3, 200, 17, following] for following in range(BINS)]).ravel()
     scores = _random_model().log10_bin_probabilities(Tokens(bins, bins, 4 * np.arange(BINS + 1)))
