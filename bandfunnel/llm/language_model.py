@@ -5,11 +5,11 @@ task, and all others get their bins and counts from a join. Histories are hashed
 way that a word takes has no bearing on any score.
 
 Training takes one step per fold of the training documents. Every task adds up the gradient of its share, Spark
-sums the tasks' results slice by slice, and only the sum, which is as large as the model, comes back.
+sums the tasks' results slice by slice, and only the step, which is as large as the model, comes back.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
@@ -17,13 +17,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandfunnel.llm import arrays
 from bandfunnel.llm.corpus import keyed_texts, whole_text
-from bandfunnel.llm.maxent import BINS, FAN_OUT, HISTORY, MaxEnt, Tokens
+from bandfunnel.llm.maxent import BINS, FAN_OUT, HISTORY, MaxEnt, Tokens, step_for, table_bits_for
 from bandfunnel.operators.skew import lookup_join, salted_join
 from bandfunnel.settings import SHUFFLE_PARTITIONS
 from bandfunnel.sources.files import Location
@@ -34,6 +36,8 @@ SMOOTHING = 0.1
 
 _BATCH_BYTES = 1 << 22
 _TOKENS_PER_LOAD = 1 << 16
+# A task hands back counts for every table row however little it reads, so it gets about so many tokens per row.
+_TASK_TOKENS_PER_ROW = 64
 # A longer word counts as rare however frequent it is, which bounds the lexicon's bytes.
 _MAX_WORD_BYTES = 64
 # Too little to show in a score. It keeps the softmax of a class without words defined.
@@ -71,7 +75,7 @@ def train_language_model(
     class_hint: str | None = "lang",
     steps: int = 4,
     lexicon_size: int = 1 << 17,
-    table_bits: int = 14,
+    table_bits: int | None = None,
 ) -> LanguageModel:
     """Learn from all tokens of all documents: the words between ASCII white space, A-Z lowered, and one end.
 
@@ -83,7 +87,8 @@ def train_language_model(
         class_hint: Words that mostly occur under the same value of this column, null included, share classes.
         steps: The number of folds, and so of gradient steps.
         lexicon_size: The most words that are broadcast. It divides the work and changes no score.
-        table_bits: Each feature has ``2 ** table_bits`` rows of weights for each softmax.
+        table_bits: Each feature has ``2 ** table_bits`` rows of weights for each softmax. By default they follow
+            the number of tokens, by :func:`maxent.table_bits_for`.
     """
     hint = F.lit("") if class_hint is None else whole_text(class_hint)
     texts = documents.select(hint.alias("hint"), whole_text().alias("text"))
@@ -100,14 +105,15 @@ def train_language_model(
     bins, tokens, types = np.array(by_bin, np.int64).reshape(-1, 3).T
     train_tokens = int(tokens.sum())
     bin_mass = np.maximum(np.bincount(bins, tokens + SMOOTHING * types, BINS), _EMPTY_BIN_MASS)
-    maxent = MaxEnt.untrained(bin_mass, table_bits)
+    maxent = MaxEnt.untrained(bin_mass, table_bits_for(train_tokens) if table_bits is None else table_bits)
     if steps:
         with temporary_folder(documents.sparkSession, "training") as folder:
             folds = texts.select(F.pmod(F.xxhash64("text"), F.lit(steps)).alias("fold"), "text")
             with _encoded(folds, lexicon, rare_words) as encoded:
                 folds = saved(encoded.select("fold", *_TOKEN_COLUMNS), folder / "folds")
+            tasks = 1 + train_tokens // (steps * _TASK_TOKENS_PER_ROW * maxent.weights.shape[2])
             for step in range(steps):
-                maxent = maxent.stepped(_gradient_counts(folds.where(F.col("fold") == step), maxent))
+                _take_step(folds.where(F.col("fold") == step).coalesce(tasks), maxent)
     return LanguageModel(lexicon, maxent, rare_words, train_tokens)
 
 
@@ -127,7 +133,30 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     with _encoded(keyed_texts(documents), model.lexicon, model.rare_words) as encoded:
         encoded = encoded.select(F.col("key.id").alias("doc_id"), "log_counts", *_TOKEN_COLUMNS)
         columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return saved(encoded.mapInArrow(partial(_score_texts, model.maxent), columns))
+        with _shared(documents.sparkSession, model.maxent) as get_maxent:
+            return saved(encoded.mapInArrow(partial(_score_texts, get_maxent), columns))
+
+
+@contextmanager
+def _shared(spark: SparkSession, maxent: MaxEnt) -> Iterator[Callable[[], MaxEnt]]:
+    """Within a ``with`` block, a function by which a task reads the model from shared storage.
+
+    A broadcast would leave the weights of every step on every executor's disk until some later collection.
+    """
+    with temporary_folder(spark, "model") as folder:
+        files, path = _arrow_path(folder / "weights")
+        with files.open_output_stream(path) as stream:
+            pa.ipc.write_tensor(pa.Tensor.from_numpy(maxent.weights), stream)
+        yield partial(_read_maxent, maxent.bin_mass, files, path)
+
+
+def _arrow_path(place: Location) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(place.full_path.removeprefix("file:").replace("s3a://", "s3://", 1))
+
+
+def _read_maxent(bin_mass: np.ndarray, files: fs.FileSystem, path: str) -> MaxEnt:
+    with files.open_input_file(path) as stream:
+        return MaxEnt(bin_mass, pa.ipc.read_tensor(stream).to_numpy())
 
 
 @contextmanager
@@ -187,16 +216,21 @@ def _binned(counted: DataFrame, folder: Location) -> DataFrame:
     return placed.select("word", "count", (position * BINS / max(total, 1)).cast("int").alias("bin"))
 
 
-def _gradient_counts(texts: DataFrame, maxent: MaxEnt) -> np.ndarray:
-    """The counts of :meth:`MaxEnt.count`. Each shuffle partition sums one slice: every so-manyth row of them."""
-    slices, columns = SHUFFLE_PARTITIONS.of(texts.sparkSession), "slice int, counts binary"
-    per_task = texts.mapInArrow(partial(_count_features, maxent, slices), columns)
-    with releasing_shuffles(texts.sparkSession):
-        sums = per_task.repartitionById(slices, "slice").mapInArrow(_sum_slices, columns).collect()
-    counts = np.zeros((2, *maxent.weights.shape), np.float32)
-    for number, values in sums:
-        counts.reshape(-1, FAN_OUT)[number::slices] = np.frombuffer(values, np.float32).reshape(-1, FAN_OUT)
-    return counts
+def _take_step(texts: DataFrame, maxent: MaxEnt) -> None:
+    """Move the weights, in place, up the gradient. Each shuffle partition sums one slice: every so-manyth row."""
+    spark = texts.sparkSession
+    slices = SHUFFLE_PARTITIONS.of(spark)
+    with _shared(spark, maxent) as get_maxent, temporary_folder(spark, "step") as folder:
+        per_task = texts.mapInArrow(partial(_count_features, get_maxent, slices), "slice int, counts binary")
+        steps = per_task.repartitionById(slices, "slice").mapInArrow(_slice_steps, "slice int, step binary")
+        saved(steps, folder / "slices")
+        # Unlike collecting them, this holds one slice at a time.
+        files, path = _arrow_path(folder / "slices")
+        for name in (folder / "slices").names("*.parquet"):
+            with pq.ParquetFile(f"{path}/{name}", filesystem=files) as file:
+                for row in file.read(use_threads=False).to_pylist():
+                    step = np.frombuffer(row["step"], np.float32).reshape(-1, FAN_OUT)
+                    maxent.weights.reshape(-1, FAN_OUT)[row["slice"] :: slices] += step
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -269,26 +303,31 @@ def _loads(tokens: Tokens) -> Iterator[Tokens]:
         yield Tokens(words, tokens.bins[first:end], (tokens.borders - first).clip(0, len(words)), begin - first)
 
 
-def _count_features(maxent: MaxEnt, slices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(
+    get_maxent: Callable[[], MaxEnt], slices: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    maxent = get_maxent()
     counts = np.zeros((2, *maxent.weights.shape), np.float32)
     for batch in arrays.small_batches(batches, _BATCH_BYTES):
         for load in _loads(_decoded(batch)[0]):
             maxent.count(load, counts)
-    sliced = [counts.reshape(-1, FAN_OUT)[number::slices].tobytes() for number in range(slices)]
-    yield pa.record_batch({"slice": np.arange(slices, dtype=np.int32), "counts": sliced})
+    for number in range(slices):
+        sliced = counts.reshape(2, -1, FAN_OUT)[:, number::slices]
+        yield pa.record_batch({"slice": np.int32([number]), "counts": [sliced.tobytes()]})
 
 
-def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slice_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(np.float64)
     for batch in batches:
         for number, counts in zip(batch["slice"].to_pylist(), batch["counts"], strict=True):
             sums[number] += np.frombuffer(counts.as_buffer(), np.float32)
     for number, counts in sums.items():
-        yield pa.record_batch({"slice": np.int32([number]), "counts": [counts.astype(np.float32).tobytes()]})
+        yield pa.record_batch({"slice": np.int32([number]), "step": [step_for(*counts.reshape(2, -1)).tobytes()]})
 
 
-def _score_texts(maxent: MaxEnt, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_texts(get_maxent: Callable[[], MaxEnt], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The model moves probability between the bins, and so only among the words that training met."""
+    maxent = get_maxent()
     known_mass = maxent.bin_mass.sum()
     log_bin_shares, log_total = np.log10(maxent.bin_mass / known_mass), np.log10(known_mass + SMOOTHING)
     for batch in arrays.small_batches(batches, _BATCH_BYTES):

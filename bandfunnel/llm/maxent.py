@@ -29,6 +29,20 @@ _STEP = 2 / len(_FEATURES)
 # Added to every count that a step divides by. It keeps the rows of rare features near zero.
 _DAMPING_COUNT = 12.0
 
+_TOKENS_PER_ROW = 16
+# At the most, every task gets 42 MB of weights and hands back 84 MB of counts.
+_MIN_TABLE_BITS, _MAX_TABLE_BITS = 14, 16
+
+
+def table_bits_for(tokens: int) -> int:
+    """The size of tables with a row for every 16 training tokens, as far as a task can hold them."""
+    return min(max((tokens // _TOKENS_PER_ROW).bit_length(), _MIN_TABLE_BITS), _MAX_TABLE_BITS)
+
+
+def step_for(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """One step up the gradient, scaled for each weight by its counts as in iterative scaling."""
+    return (_STEP * (observed - expected) / ((observed + expected) / 2 + _DAMPING_COUNT)).astype(np.float32)
+
 
 class Tokens(NamedTuple):
     """Documents end to end: each token's word hash and bin, and the borders between the documents.
@@ -62,18 +76,13 @@ class MaxEnt(NamedTuple):
 
     def count(self, tokens: Tokens, counts: np.ndarray) -> None:
         """Add each weight's observed and expected counts to ``counts``. Their difference is its gradient."""
-        table_rows = self.weights.shape[2]
         for softmax, (feature_rows, outcomes, probabilities) in enumerate(self._softmaxes(tokens)):
-            by_outcome = probabilities.T.astype(np.float64, order="C")
+            # As a complex number, two outcomes are added at once. The cost does not grow with the tables.
+            pairs, width = probabilities.view(np.complex64).reshape(-1), FAN_OUT // 2
+            columns = np.tile(np.arange(width), len(outcomes))
             for (observed, expected), rows in zip(counts[:, softmax].swapaxes(0, 1), feature_rows, strict=True):
                 np.add.at(observed.reshape(-1), rows * FAN_OUT + outcomes, np.float32(1))
-                expected += np.array([np.bincount(rows, column, table_rows) for column in by_outcome], np.float32).T
-
-    def stepped(self, counts: np.ndarray) -> "MaxEnt":
-        """The model after one step up the gradient, scaled for each weight by its counts as in iterative scaling."""
-        observed, expected = counts
-        step = _STEP * (observed - expected) / ((observed + expected) / 2 + _DAMPING_COUNT)
-        return self._replace(weights=self.weights + step.astype(np.float32))
+                np.add.at(expected.view(np.complex64).reshape(-1), np.repeat(rows * width, width) + columns, pairs)
 
     def _softmaxes(self, tokens: Tokens) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
         """For the class and then the bin: each feature's table rows, the true outcomes, and all probabilities."""

@@ -10,7 +10,7 @@ import pytest
 
 from bandfunnel.llm import queries
 from bandfunnel.llm.language_model import score_documents, train_language_model
-from bandfunnel.llm.maxent import BINS, HISTORY, MaxEnt, Tokens
+from bandfunnel.llm.maxent import BINS, HISTORY, MaxEnt, Tokens, table_bits_for
 from tests.llm import corpora
 from tests.support import AS_IF_LARGE, assert_same_rows, session_with
 
@@ -90,6 +90,12 @@ def test_the_order_of_words_beyond_the_lexicon_is_learned(spark):
     assert natural.base_score == pytest.approx(backwards.base_score) and natural.score > backwards.score + 10
 
 
+def test_the_tables_grow_with_the_training_tokens_up_to_their_bound(spark):
+    model = train_language_model(corpora.as_documents(spark, ["ka lo " * 150_000]), steps=0)
+    assert model.maxent.weights.shape[2] == 1 << 15
+    assert [table_bits_for(tokens) for tokens in (0, 600_000, 10**12)] == [14, 16, 16]
+
+
 def test_the_probabilities_after_any_history_add_up_to_one():
     bins = np.array([[3, 200, 17, following] for following in range(BINS)]).ravel()
     scores = _random_model().log10_bin_probabilities(Tokens(bins, bins, 4 * np.arange(BINS + 1)))
