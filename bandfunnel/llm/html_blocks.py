@@ -62,12 +62,16 @@ class Block(NamedTuple):
 
 
 class Subtree(NamedTuple):
-    """A block-level element with text: a hash of its tags and text, and the blocks that it holds."""
+    """A block-level element with text: a hash of its tags and text, and the blocks that it holds.
+
+    ``in_article`` holds for an ``article`` or ``main`` element and all inside, ``in_article_tag`` for the first only.
+    """
 
     digest: int
     first_block: int
     end_block: int
     in_article: bool
+    in_article_tag: bool
 
 
 class _Element(NamedTuple):
@@ -161,7 +165,8 @@ class Page:
                 digest = xxhash.xxh3_64_digest(b"\n".join([element.tag.encode(), *element.content]))
                 self._open[-1].content.append(digest)
                 blocks = element.first_block, len(self.blocks)
-                self.subtrees.append(Subtree(int.from_bytes(digest, signed=True), *blocks, element.in_article))
+                place = element.in_article, element.tag == "article" or self._depth("article") > 0
+                self.subtrees.append(Subtree(int.from_bytes(digest, signed=True), *blocks, *place))
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:

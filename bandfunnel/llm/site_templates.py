@@ -22,9 +22,8 @@ from bandfunnel.sources.scratch import saved, temporary_folder
 
 _BATCH_BYTES = 1 << 22
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-_SUBTREES = pa.list_(
-    pa.struct({"subtree": pa.int64(), "begin": pa.int32(), "end": pa.int32(), "in_article": pa.bool_()})
-)
+_PLACE = {"begin": pa.int32(), "end": pa.int32(), "in_article": pa.bool_(), "in_article_tag": pa.bool_()}
+_SUBTREES = pa.list_(pa.struct({"subtree": pa.int64(), **_PLACE}))
 
 
 class Recurrence(NamedTuple):
@@ -39,7 +38,10 @@ class Recurrence(NamedTuple):
 
 
 def extract_main_text(
-    pages: DataFrame, anywhere: Recurrence = Recurrence(3, 0.4), in_article: Recurrence = Recurrence(8, 0.8)
+    pages: DataFrame,
+    anywhere: Recurrence = Recurrence(3, 0.4),
+    in_article: Recurrence = Recurrence(8, 0.8),
+    section_pages: int = 100,
 ) -> DataFrame:
     """Each page's article as plain text: one line per block, with character references decoded.
 
@@ -51,13 +53,15 @@ def extract_main_text(
         pages: ``page_id``, ``url`` and ``html``.
         anywhere: What makes a subtree template.
         in_article: The stronger evidence that it takes inside an ``article`` or ``main`` element.
+        section_pages: On so many pages a subtree is template whatever their share, as is the menu of one section
+            of a large host. This does not hold inside an ``article`` element, since many may quote one passage.
 
     Returns:
         Per input row: ``page_id``, ``url``, ``text``, and ``n_template_blocks``, the blocks removed as template.
     """
     key = F.struct("page_id", F.xxhash64("url", "html")).cast(KEY_TYPE)
     keyed = pages.select(key.alias("key"), F.col("url").cast("string"), whole_text("html").alias("text"))
-    templates = _template_spans(keyed, anywhere, in_article)
+    templates = _template_spans(keyed, anywhere, in_article, section_pages)
     parsed = keyed.mapInArrow(_main_blocks, f"key {KEY_TYPE}, url string, blocks array<string>")
 
     def between_templates(begin: Column, end: Column) -> Column:
@@ -74,7 +78,7 @@ def extract_main_text(
     )
 
 
-def _template_spans(keyed: DataFrame, anywhere: Recurrence, in_article: Recurrence) -> DataFrame:
+def _template_spans(keyed: DataFrame, anywhere: Recurrence, in_article: Recurrence, section_pages: int) -> DataFrame:
     """Per ``key`` of a page that has any, the saved ``spans`` of its blocks that are template."""
     with_host = keyed.withColumn("host", F.regexp_extract(F.lower("url"), _HOST, 1)).where(F.col("host") != "")
     columns = f"key {KEY_TYPE}, host string, content bigint, subtrees {from_arrow_type(_SUBTREES).simpleString()}"
@@ -85,12 +89,16 @@ def _template_spans(keyed: DataFrame, anywhere: Recurrence, in_article: Recurren
             hashed = saved(hashed.dropDuplicates(["key"]), folder / "distinct_pages")
         subtrees = hashed.select("key", "host", "content", F.inline("subtrees"))
         hosts = saved(hashed.groupBy("host").agg(F.count_distinct("content").alias("host_pages")), folder / "hosts")
-        counted = subtrees.groupBy("host", "subtree", "in_article").agg(F.count_distinct("content").alias("pages"))
-        recurring = saved(counted.where(F.col("pages") >= min(anywhere.pages, in_article.pages)), folder / "recurring")
-
-        is_template = F.when(F.col("in_article"), in_article.is_reached()).otherwise(anywhere.is_reached())
-        templates = saved(lookup_join(recurring, hosts, ["host"]).where(is_template), folder / "templates")
-        return saved(merged_spans(lookup_join(subtrees, templates, ["host", "subtree", "in_article"], "left_semi")))
+        keys, outside = ["host", "subtree", "in_article"], ~F.col("in_article_tag")
+        per_page = subtrees.groupBy(*keys, "content").agg(F.bool_or(outside).alias("outside"))
+        counted = per_page.groupBy(*keys).agg(F.count("*").alias("pages"), F.count_if("outside").alias("pages_outside"))
+        fewest = min(anywhere.pages, in_article.pages, section_pages)
+        recurring = saved(counted.where(F.col("pages") >= fewest), folder / "recurring")
+
+        by_share = F.when(F.col("in_article"), in_article.is_reached()).otherwise(anywhere.is_reached())
+        templates = lookup_join(recurring, hosts, ["host"]).where(by_share | (F.col("pages_outside") >= section_pages))
+        templates = saved(templates.select(*keys, by_share.alias("by_share")), folder / "templates")
+        return saved(merged_spans(lookup_join(subtrees, templates, keys).where(F.col("by_share") | outside)))
 
 
 def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

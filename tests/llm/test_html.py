@@ -72,3 +72,16 @@ def test_what_a_host_repeats_goes_whatever_its_markup(spark, settings):
     pages = constant_table(session_with(spark, settings), rows, SCHEMAS["pages"]).selectExpr("*", "'other' AS text")
     texts = extract_main_text(corpora.with_clashing_columns(pages)).select("page_id", "url", "text")
     assert_same_rows(texts, [(*row[:2], case[2]) for row, case in zip(rows, cases, strict=True)])
+
+
+def test_each_section_of_a_large_host_loses_its_menu_but_articles_keep_what_they_quote(spark):
+    sections = [
+        ("<div><div>Sport</div><div>Results</div></div><div>{}</div>", "{}"),
+        ("<div><div>Kultur</div><div>Bücher</div></div><div>{}</div>", "{}"),
+        ("<main><div>Markets</div><div>{}</div></main>", "{}"),
+        ("<main><div>Travel</div><article><p>{}<div>Markets</div><p>quote</article></main>", "{}\nMarkets\nquote"),
+    ]
+    cases = [[form.format(f"story {no}") for form in section] for no, section in enumerate(sections * 120)]
+    rows = [(no, f"http://big.example/{no}", html) for no, (html, _) in enumerate(cases)]
+    texts = extract_main_text(constant_table(spark, rows, SCHEMAS["pages"])).select("page_id", "text")
+    assert_same_rows(texts, [(no, text) for no, (_, text) in enumerate(cases)])
