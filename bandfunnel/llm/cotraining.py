@@ -1,11 +1,11 @@
 """A quality classifier from few labels and many documents, by co-training (Blum and Mitchell, 1998).
 
 One logistic model sees only the text, and another only the page's metadata. In each exchange, both score all
-unlabelled documents, and the surest verdicts of each become training examples for the other. Labels that were
-held back then calibrate each model and weigh the two against each other.
+unlabelled documents, and the surest verdicts of each, from every source and language in turn, become training
+examples for the other. Labels that were held back then calibrate each model and weigh the two against each other.
 
 Spark describes, scores and ranks all documents. Only the fits run in one place, on at most ``max_labelled``
-labelled rows and ``exchanges * picks`` pseudo-labelled ones per model.
+labelled rows and, per model and exchange, a tenth as many pseudo-labelled ones.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,12 +15,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandfunnel.llm import arrays
 from bandfunnel.llm.corpus import KEY_TYPE, row_key, whole_text
 from bandfunnel.llm.document_views import TEXT_WIDTH, metadata_slots, metadata_view, text_view
+from bandfunnel.settings import default_settings
 from bandfunnel.sources.scratch import saved, temporary_folder
 
 _BATCH_BYTES = 1 << 20
@@ -36,13 +37,14 @@ class CoTraining(NamedTuple):
     Attributes:
         max_labelled: The most labelled documents to fit on. They are drawn by a hash of their text, one per text.
         exchanges: How often the models label documents for each other.
-        picks: How many more documents each model labels in each exchange; never over a tenth of the labelled.
+        picks: How many more documents each model labels in each exchange. By default, and at most, that is a tenth
+            of the labelled ones that it is fitted on.
         confidence: The least probability that a model must give to a label that it passes on.
     """
 
     max_labelled: int = 20_000
     exchanges: int = 3
-    picks: int = 300
+    picks: int | None = None
     confidence: float = 0.9
 
 
@@ -89,7 +91,10 @@ def score_quality(
 
 
 def _describe(documents: DataFrame, categories: Sequence[str], sizes: Sequence[str]) -> DataFrame:
-    """Each document's ``key`` and its two views, ``text`` as 16-bit floats and ``metadata`` as a list of slots."""
+    """Each document's ``key`` and its two views, ``text`` as 16-bit floats and ``metadata`` as a list of slots.
+
+    Documents that agree in all categories have the same ``group``.
+    """
 
     def describe_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches, _BATCH_BYTES):
@@ -97,8 +102,9 @@ def _describe(documents: DataFrame, categories: Sequence[str], sizes: Sequence[s
             yield batch.set_column(1, "text", arrays.as_binary(view, TEXT_WIDTH * np.arange(len(batch) + 1)))
 
     slots = metadata_slots(whole_text(), categories, sizes)
-    rows = documents.select(row_key(), whole_text().alias("text"), slots.alias("metadata"))
-    return rows.mapInArrow(describe_texts, f"key {KEY_TYPE}, text binary, metadata array<int>")
+    group = F.xxhash64(F.lit(0), *[whole_text(name) for name in categories])
+    rows = documents.select(row_key(), whole_text().alias("text"), slots.alias("metadata"), group.alias("group"))
+    return rows.mapInArrow(describe_texts, f"key {KEY_TYPE}, text binary, metadata array<int>, group bigint")
 
 
 def _draw_labelled(described: DataFrame, limit: int) -> pa.Table:
@@ -117,7 +123,7 @@ def _one_per_text(rows: DataFrame) -> DataFrame:
 def _co_train(labelled: pa.Table, unlabelled: DataFrame, training: CoTraining) -> dict[str, np.ndarray]:
     """Each view's model. Every exchange labels afresh, so an early mistake can be taken back."""
     models = {view: _fit_view(view, labelled, labelled[:0]) for view in _OTHER_VIEW}
-    picks = min(training.picks, len(labelled) // 10)
+    picks = len(labelled) // 10 if training.picks is None else min(training.picks, len(labelled) // 10)
     for exchange in range(1, training.exchanges + 1 if picks else 0):
         good = round(exchange * picks * pc.mean(labelled["label"]).as_py())
         sure = _surest(unlabelled, models, good, exchange * picks - good, training.confidence)
@@ -127,14 +133,21 @@ def _co_train(labelled: pa.Table, unlabelled: DataFrame, training: CoTraining) -
 
 
 def _surest(rows: DataFrame, models: Mapping[str, np.ndarray], good: int, bad: int, confidence: float) -> pa.Table:
-    """For each view as ``teacher``, the texts that it is surest are good and those it is surest are bad."""
-    scores = rows.select("key", *[_log_odds(view, model).alias(view) for view, model in models.items()])
-    with temporary_folder(rows.sparkSession, "exchange") as folder:
+    """For each view as ``teacher``, the texts that it is surest are good and those it is surest are bad.
+
+    The groups take turns, so none gives a second text of a label before each has given the first that it has.
+    """
+    # Up to this rank, every task drops its own surplus, so a large group does not meet in one task.
+    early_limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(max(good, bad) + 1)}
+    scores = rows.select("key", "group", *[_log_odds(view, model).alias(view) for view, model in models.items()])
+    with temporary_folder(rows.sparkSession, "exchange") as folder, default_settings(rows.sparkSession, early_limit):
         scores = saved(_one_per_text(scores), folder / "scores")
 
         def surest_keys(teacher: str, label: float, count: int) -> DataFrame:
             odds = F.col(teacher) if label else -F.col(teacher)
-            best = scores.where(_probability(odds) >= confidence).orderBy(odds.desc(), "key").limit(count)
+            turn = F.row_number().over(Window.partitionBy("group").orderBy(odds.desc(), "key"))
+            sure = scores.where(_probability(odds) >= confidence).withColumn("turn", turn)
+            best = sure.where(F.col("turn") <= count).orderBy("turn", odds.desc(), "key").limit(count)
             return best.select("key", F.lit(teacher).alias("teacher"), F.lit(label).alias("label"))
 
         picks = [surest_keys(view, label, count) for view in models for label, count in ((1.0, good), (0.0, bad))]

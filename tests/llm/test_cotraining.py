@@ -3,7 +3,7 @@
 import numpy as np
 import xxhash
 
-from bandfunnel.llm import queries
+from bandfunnel.llm import cotraining, queries
 from bandfunnel.llm.corpus import SCHEMAS, read_table
 from bandfunnel.llm.cotraining import CoTraining, score_quality
 from bandfunnel.sources.tables import constant_table
@@ -62,6 +62,27 @@ def test_copies_crowd_out_neither_labels_nor_pseudo_labels(spark):
     assert unseen.metadata_score[unseen.doc_id % 2 == 0].mean() < 0.2
 
 
+def test_pseudo_labels_grow_with_the_labels_and_reach_sources_that_are_not_the_surest(spark, monkeypatch):
+    def fit_view(view, labelled, taught, fit=cotraining._fit_view):
+        sizes[view] = len(labelled), len(taught)
+        return fit(view, labelled, taught)
+
+    sizes = {}
+    monkeypatch.setattr(cotraining, "_fit_view", fit_view)
+    labelled = [(*row[:3], f"labelled-{row[0] % 2}", row[4]) for row in map(_document, range(5000))]
+    unseen = list(map(_document, [*range(5000, 5400, 2), *range(8001, 8801, 2)]))
+    # Made up, and corrupted further on purpose: the text model is surer of these than of any other source.
+    junk = [(row[0], row[1].replace("o", "$"), "en", "junk", row[4]) for row in map(_document, range(6000, 8000, 2))]
+    scores = score_quality(
+        constant_table(spark, labelled + unseen + junk, SCHEMAS["documents"]),
+        constant_table(spark, [(number, number % 2, 0) for number in range(5000)], SCHEMAS["labels"]),
+        CoTraining(exchanges=1),
+    )
+    assert scores.where("doc_id BETWEEN 5000 AND 5399").toPandas().metadata_score.mean() < 0.2
+    fitted, taught = sizes["metadata"]
+    assert taught == fitted // 10 > 300
+
+
 def test_without_labels_all_is_kept(spark):
     scores = score_quality(corpora.as_documents(spark, ["a", ""]), constant_table(spark, [], SCHEMAS["labels"]))
     assert_same_rows(scores.select("doc_id", "score", "kept"), [(0, 0.5, True), (1, 0.5, True)])
