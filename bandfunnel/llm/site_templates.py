@@ -3,8 +3,10 @@
 Every block-level subtree is hashed and counted per host. One that recurs on many of the host's pages is its
 template, whatever its markup. Adverts and comments differ from page to page, so no count can find them; they go
 by what their markup calls them. Pages are parsed twice, which costs less than storing and shuffling their trees.
+Their text is shuffled at most once, and deflated, since a shuffle's own codec barely shrinks prose.
 """
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -62,20 +64,11 @@ def extract_main_text(
     key = F.struct("page_id", F.xxhash64("url", "html")).cast(KEY_TYPE)
     keyed = pages.select(key.alias("key"), F.col("url").cast("string"), whole_text("html").alias("text"))
     templates = _template_spans(keyed, anywhere, in_article, section_pages)
-    parsed = keyed.mapInArrow(_main_blocks, f"key {KEY_TYPE}, url string, blocks array<string>")
-
-    def between_templates(begin: Column, end: Column) -> Column:
-        return F.slice("blocks", begin + 1, end - begin)
-
-    spans = spans_or_none()
-    gap_begins, gap_ends = F.array_prepend(spans.end, 0), F.array_append(spans.begin, F.size("blocks"))
-    kept = F.flatten(F.zip_with(gap_begins, gap_ends, between_templates))
-    return parsed.join(templates, "key", "left").withColumn("kept", kept).select(
-        F.col("key.id").alias("page_id"),
-        "url",
-        F.concat_ws("\n", "kept").alias("text"),
-        (F.size("blocks") - F.size("kept")).alias("n_template_blocks"),
+    parsed = keyed.mapInArrow(_deflated_blocks, f"key {KEY_TYPE}, url string, text binary")
+    marked = parsed.join(templates, "key", "left").select(
+        F.col("key.id").alias("page_id"), "url", "text", spans_or_none().alias("spans")
     )
+    return marked.mapInArrow(_without_templates, "page_id bigint, url string, text string, n_template_blocks int")
 
 
 def _template_spans(keyed: DataFrame, anywhere: Recurrence, in_article: Recurrence, section_pages: int) -> DataFrame:
@@ -111,7 +104,21 @@ def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(columns, ["key", "host", "content", "subtrees"])
 
 
-def _main_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deflated_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the html by its blocks, a line each. A block that is not main text keeps its place as an empty line."""
     for batch in arrays.small_batches(batches, _BATCH_BYTES):
-        blocks = [Page(html).main_blocks() for html in batch["text"].to_pylist()]
-        yield batch.drop_columns("text").append_column("blocks", pa.array(blocks, pa.list_(pa.string())))
+        lines = ("\n".join(block or "" for block in Page(html).main_blocks()) for html in batch["text"].to_pylist())
+        deflated = pa.array([zlib.compress(text.encode()) for text in lines], pa.binary())
+        yield batch.drop_columns("text").append_column("text", deflated)
+
+
+def _without_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.small_batches(batches, _BATCH_BYTES):
+        texts, removed = [], []
+        for deflated, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
+            template = {number for span in spans for number in range(span["begin"], span["end"])}
+            blocks = enumerate(zlib.decompress(deflated).decode().split("\n"))
+            texts.append("\n".join(block for number, block in blocks if block and number not in template))
+            removed.append(len(template))
+        columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(removed, pa.int32())]
+        yield pa.record_batch(columns, ["page_id", "url", "text", "n_template_blocks"])

@@ -1,7 +1,9 @@
 """Main text from markup, and templates from counts. All pages are made up."""
 
+import random
 import re
 from html import unescape
+from string import ascii_lowercase
 
 import pytest
 
@@ -11,7 +13,7 @@ from bandfunnel.llm.html_blocks import Page
 from bandfunnel.llm.site_templates import extract_main_text
 from bandfunnel.sources.tables import constant_table
 from tests.llm import corpora
-from tests.support import AS_IF_LARGE, assert_same_rows, session_with
+from tests.support import AS_IF_LARGE, assert_same_rows, bytes_shuffled, session_with
 
 MARKUP = {
     "blocks": ("<h1>A</h1> b <i>c</i>d<br>e<ul><li>f<li>g</ul><table><tr><td>h<td>i</table>", "A|b cd|e|f|g|h|i"),
@@ -85,3 +87,16 @@ def test_each_section_of_a_large_host_loses_its_menu_but_articles_keep_what_they
     rows = [(no, f"http://big.example/{no}", html) for no, (html, _) in enumerate(cases)]
     texts = extract_main_text(constant_table(spark, rows, SCHEMAS["pages"])).select("page_id", "text")
     assert_same_rows(texts, [(no, text) for no, (_, text) in enumerate(cases)])
+
+
+def test_articles_take_far_less_room_in_the_shuffle_than_as_text(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.choices(ascii_lowercase, k=draw.randint(2, 9))) for _ in range(20_000)]
+    stories = [" ".join(draw.choices(words, k=2000)) for _ in range(60)]
+    rows = [(no, f"http://big.example/{no}", f"<div>Home</div><p>{story}") for no, story in enumerate(stories)]
+    pages = constant_table(session_with(spark, AS_IF_LARGE), rows, SCHEMAS["pages"])
+
+    def extract():
+        assert_same_rows(extract_main_text(pages).drop("url"), [(no, story, 1) for no, story in enumerate(stories)])
+
+    assert bytes_shuffled(spark, extract) < 0.75 * sum(map(len, stories))

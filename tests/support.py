@@ -94,6 +94,16 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
     """How many rows the action's jobs shuffle, and how many they write to files."""
+    stages = _stages_of(spark, action)
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the action's jobs write to shuffle files."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -104,8 +114,7 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int,
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     # Spark soon forgets the stages that it skipped.
-    stages = [store.lastStageAttempt(stage) for stage in stage_ids if tracker.getStageInfo(stage)]
-    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stage_ids if tracker.getStageInfo(stage)]
 
 
 class Stop(Exception):
