@@ -21,12 +21,30 @@ class Setting(NamedTuple):
 # Spark's own setting, which also decides into how many parts a hot key is cut.
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
+# Spark's own setting for the fewest tasks that a scan is cut into, as far as its files are large enough.
+SCAN_PARTITIONS = Setting("spark.sql.files.minPartitionNum", 1)
+
 # A key with about this many rows is hot, and its rows are spread over many tasks.
 HOT_KEY_ROWS = Setting("spark.bandfunnel.hotKeyRows", 50_000)
 
 # A table of short rows is broadcast only if it was counted to have no more rows than this.
 MAX_BROADCAST_ROWS = Setting("spark.bandfunnel.maxBroadcastRows", 500_000)
 
+# A step that holds its rows in memory gets a task for about this many of them.
+ROWS_PER_TASK = Setting("spark.bandfunnel.rowsPerTask", 500_000)
+
+
+@contextmanager
+def raised_setting(spark: SparkSession, setting: Setting, least: int) -> Iterator[None]:
+    """Within a ``with`` block, give a setting at least this value."""
+    before = setting.of(spark)
+    with default_settings(spark, {setting.name: str(before)}):
+        spark.conf.set(setting.name, max(before, least))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting.name, before)
+
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

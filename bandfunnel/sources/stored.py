@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bandfunnel.operators.skew import broadcast_if_small
+from bandfunnel.operators.sizing import estimated_size, spread
+from bandfunnel.settings import MAX_BROADCAST_ROWS
 from bandfunnel.sources.files import Location, OwnFolder
 from bandfunnel.sources.tables import constant_table
 
@@ -90,6 +91,11 @@ class _VersionedTable:
         version = self._current()
         return self._paths([*version.folders, *version.change_folders])
 
+    def estimated_size(self) -> int:
+        """About how many rows a whole read goes through, judged by the size of their files."""
+        version = self._current()
+        return estimated_size(self._scan([*version.folders, *version.change_folders]))
+
     def clean_up(self) -> list[str]:
         """Remove the superseded folders that this object wrote, and return the paths of all other superseded ones.
 
@@ -244,8 +250,11 @@ class KeyedTable(_VersionedTable):
 
         Both scans are narrowed before changes are laid over older rows, so a few keys shuffle only their own.
         """
-        keys = broadcast_if_small(wanted.distinct())
-        return self._rows(self._current(), lambda rows: rows.join(keys, keys.columns, "left_semi"))
+        keys, by = wanted.distinct(), wanted.columns
+        are_few = keys.count() <= MAX_BROADCAST_ROWS.of(wanted.sparkSession)
+        # Spark partitions the other side of a join like the one that is partitioned already.
+        keys = F.broadcast(keys) if are_few else spread(keys, by, self.estimated_size())
+        return self._rows(self._current(), lambda rows: rows.join(keys, by, "left_semi"), by)
 
     def apply(self, load: Load, changes: DataFrame) -> None:
         """Apply at most one change per key, unless the table has the load already.
@@ -268,13 +277,15 @@ class KeyedTable(_VersionedTable):
         if version.change_folders:
             self._publish(version, None, folders=[self._write(self._rows(version))], change_folders=[])
 
-    def _rows(self, version: _Version, narrow: Combine = lambda rows: rows) -> DataFrame:
+    def _rows(self, version: _Version, narrow: Combine = lambda rows: rows, by: Sequence[str] = ()) -> DataFrame:
         older = narrow(self._scan(version.folders)).select(self.schema.names)
         if not version.change_folders:
             return older
-        changes = narrow(self._scan(version.change_folders, *self._CHANGE_FIELDS))
+        all_changes = self._scan(version.change_folders, *self._CHANGE_FIELDS)
+        changes = narrow(all_changes)
         values = [name for name in (*self.schema.names, "is_removed") if name not in self.keys]
-        newest = changes.groupBy(*self.keys).agg(*[F.max_by(name, "version").alias(name) for name in values])
+        by_key = spread(changes, by or self.keys, estimated_size(all_changes)).groupBy(*self.keys)
+        newest = by_key.agg(*[F.max_by(name, "version").alias(name) for name in values])
         # Both sides are plain scans, so adaptive execution can split a key that the starting rows repeat often.
         unchanged = older.join(changes, self.keys, "left_anti")
         return unchanged.unionByName(newest.where(~F.col("is_removed")).drop("is_removed")).select(self.schema.names)

@@ -10,6 +10,7 @@ from bandfunnel.functions.measures import has_code, time_of
 from bandfunnel.functions.times import outset, steps_between
 from bandfunnel.operators.filters import filter_not_null, placed_events
 from bandfunnel.operators.groups import first_conversions
+from bandfunnel.operators.sizing import spread
 from bandfunnel.operators.skew import lookup_join
 from bandfunnel.sources.scratch import persisted
 from bandfunnel.sources.stored import KeyedTable, Load, LogTable
@@ -95,8 +96,9 @@ class ContactBursts(StreamJob):
 
     def merge(self, load: Load, batch: DataFrame) -> None:
         # Contacts within one stretch of the gap's length are sure to be in the same run.
-        stretch = steps_between(outset(), "event_ts", self.gap)
-        new = batch.groupBy("consumer_id", stretch.alias("stretch")).agg(
+        contacts = batch.withColumn("stretch", steps_between(outset(), "event_ts", self.gap))
+        keys, size = ["consumer_id", "stretch"], batch.count()
+        new = spread(contacts, keys, size).groupBy(*keys).agg(
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
             F.count("*").alias("contact_count"),
@@ -104,7 +106,7 @@ class ContactBursts(StreamJob):
         )
         stored = self.runs.read_matching(batch.select("consumer_id"))
         pieces = stored.withColumn("is_new", F.lit(False)).unionByName(new.drop("stretch"))
-        self.runs.apply(load, self._changes(pieces))
+        self.runs.apply(load, self._changes(spread(pieces, ["consumer_id"], size + self.runs.estimated_size())))
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """Join the pieces into runs. A changed run takes the key of its first piece and removes its other ones."""

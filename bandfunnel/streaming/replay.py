@@ -1,12 +1,15 @@
 """Replaying stored history through a streaming job, to see what the job makes of it."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bandfunnel.incremental.loads import BACKFILL_LOADS, load_borders
+from bandfunnel.operators.sizing import tasks_for
+from bandfunnel.settings import SCAN_PARTITIONS, SHUFFLE_PARTITIONS, raised_setting
 from bandfunnel.sources.files import Location
 from bandfunnel.sources.scratch import temporary_folder
 from bandfunnel.sources.tables import Tables
@@ -17,15 +20,20 @@ def replay(job: StreamJob, tables: Tables, batches: int = BACKFILL_LOADS) -> Dat
     """Deliver the whole table of a new job's feed to it as files, in order of arrival, and return its result.
 
     The deliveries are written in one pass. Each is then moved into the watched folder once the job has
-    finished the one before.
+    finished the one before. A batch is a fixed share of the history, so the scans and the state stores are
+    made as many as the largest delivery calls for.
     """
     history, arrival = tables.read(job.feed.table), job.feed.arrival_column
     passed = [(F.col(arrival) >= border).cast("int") for border in load_borders(history, arrival, batches)]
     deliveries = history.select(*T.StructType.fromDDL(job.feed.schema).names, sum(passed, F.lit(0)).alias("delivery"))
+    largest = max((size for _, size in deliveries.groupBy("delivery").count().collect()), default=0)
 
-    with temporary_folder(job.spark, "replay") as folder:
+    with temporary_folder(job.spark, "replay") as folder, ExitStack() as settings:
         waiting = folder / "waiting"
         deliveries.write.format(job.feed.file_format).partitionBy("delivery").save(waiting.path)
+        if (tasks := tasks_for(job.spark, largest)) > 1:
+            for setting in (SCAN_PARTITIONS, SHUFFLE_PARTITIONS):
+                settings.enter_context(raised_setting(job.spark, setting, tasks))
         _deliver(job, [waiting / f"delivery={number}" for number in range(batches)], folder / "inbox")
     return job.read()
 

@@ -103,6 +103,17 @@ def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
 
 
+def most_rows_held(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that any task of the action reads, among those that sort, group or join in memory."""
+    store, sizes = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage in _stages_of(spark, action):
+        if stage.peakExecutionMemory():
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            for metrics in (tasks.apply(number).taskMetrics().get() for number in range(tasks.size())):
+                sizes.append(metrics.inputMetrics().recordsRead() + metrics.shuffleReadMetrics().recordsRead())
+    return max(sizes)
+
+
 def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
