@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandfunnel.domain import CONVERTED, STAGES
+from bandfunnel.functions.columns import as_rows
 from bandfunnel.functions.measures import has_code, is_stage
 from bandfunnel.functions.times import event_day, week_start
 from bandfunnel.operators.filters import filter_not_null
 from bandfunnel.operators.funnel import pivot_event_counts, sum_by_key
+from bandfunnel.operators.sizing import spread_evenly
 
 _WORD_BITS = 64
 
@@ -38,7 +40,8 @@ def daily_funnel_trend(events: DataFrame) -> DataFrame:
 def weekly_unique_totals(events: DataFrame) -> DataFrame:
     """Distinct consumers per stage by campaign and week, by campaign, by week and in all.
 
-    ``total_level`` names the level and so tells a subtotal from the campaign whose name is null.
+    ``total_level`` names the level and so tells a subtotal from the campaign whose name is null. The events
+    are shuffled once, by consumer, so each task counts its own consumers at all four levels.
     """
     levels = {
         "campaign_week": ["campaign_name", "week_start"],
@@ -46,20 +49,25 @@ def weekly_unique_totals(events: DataFrame) -> DataFrame:
         "week": ["week_start"],
         "all": [],
     }
-    keys = ["consumer_id", "campaign_name", "week_start"]
-    weekly = (
-        _dated_stage_events(events)
-        .withColumn("week_start", week_start("event_ts"))
-        .groupBy(*keys)
-        .agg(*[F.bool_or(has_code(code)).alias(stage) for stage, code in STAGES.items()])
+    group = ["campaign_name", "week_start"]
+    at_levels = [
+        {"total_level": F.lit(level), **{name: F.when(F.lit(name in kept), F.col(name)) for name in group}}
+        for level, kept in levels.items()
+    ]
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.drop("stages").columns).agg(F.bit_or("stages").alias("stages"))
+
+    stage_bit = F.coalesce(*[F.when(has_code(code), 1 << bit) for bit, code in enumerate(STAGES.values())])
+    seen = _dated_stage_events(events).select(
+        "consumer_id", "campaign_name", week_start("event_ts").alias("week_start"), stage_bit.alias("stages")
     )
-    # The levels are listed in the order of their grouping ids.
-    level = F.get(F.lit(list(levels)), F.grouping_id().cast("int"))
+    weekly = once_each(spread_evenly(seen, ["consumer_id"], once_each))
+    # Unlike grouping sets, a generator keeps the partitioning by consumer.
     return (
-        weekly.groupingSets([["consumer_id", *columns] for columns in levels.values()], *keys)
-        .agg(level.alias("total_level"), *[F.bool_or(stage).alias(stage) for stage in STAGES])
-        .groupBy("total_level", "campaign_name", "week_start")
-        .agg(*[F.count_if(stage).alias(stage) for stage in STAGES])
+        once_each(weekly.select("consumer_id", "stages", as_rows(at_levels)))
+        .groupBy("total_level", *group)
+        .agg(*[F.sum(F.bit_get("stages", F.lit(bit))).alias(stage) for bit, stage in enumerate(STAGES)])
     )
 
 

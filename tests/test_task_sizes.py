@@ -3,6 +3,7 @@
 import pytest
 
 from bandfunnel.catalog import defining_sql, standard_queries
+from bandfunnel.funnels.trends import weekly_unique_totals
 from bandfunnel.settings import HOT_KEY_ROWS, ROWS_PER_TASK, SCAN_PARTITIONS, SHUFFLE_PARTITIONS
 from bandfunnel.sources.stored import Load
 from bandfunnel.sources.tables import Tables
@@ -15,6 +16,7 @@ SIZE, TASK_SIZE = 16_000, 2_000
 NOON = "TIMESTAMP_NTZ '2014-12-01 12:00:00'"
 SPREAD_QUERIES = [
     "upsert_consumer_kpis",
+    "weekly_unique_totals",
 ]
 
 
@@ -43,6 +45,11 @@ def _contacts(session):
     )
 
 
+def _with_copies(contacts):
+    """The contacts, and as many copies of one further contact."""
+    return contacts.union(contacts.selectExpr("'house'", "'A'", NOON, "5", "received_ts"))
+
+
 @pytest.mark.parametrize("name", SPREAD_QUERIES)
 def test_spreading_changes_no_result(spark, odd_dir, name):
     query, session = standard_queries()[name], session_with(spark, AS_IF_LARGE | {ROWS_PER_TASK.name: "500"})
@@ -63,3 +70,9 @@ def test_a_large_batch_of_contacts_meets_the_stored_runs_in_small_tasks(session,
     held = most_rows_held(session, lambda: job.merge(Load("stream", 1), contacts.where("minute(event_ts) > 0")))
     assert held < 3 * TASK_SIZE
     assert job.read().groupBy("contact_count").count().collect() == [(4, SIZE // 4)]
+
+
+def test_weekly_totals_are_counted_in_small_tasks(session):
+    events, totals = _with_copies(_contacts(session)), []
+    assert most_rows_held(session, lambda: totals.extend(weekly_unique_totals(events).collect())) < 3 * TASK_SIZE
+    assert [(row.targeted, row.converted) for row in totals] == [(SIZE // 4 + 1, 0)] * 4
