@@ -9,6 +9,7 @@ from bandfunnel.functions.times import event_day, week_start
 from bandfunnel.operators.consumers import winning_updates
 from bandfunnel.operators.filters import filter_not_null
 from bandfunnel.operators.funnel import FUNNEL_SCHEMA, add_up_stages, audience_funnel
+from bandfunnel.operators.sizing import spread_evenly
 from bandfunnel.operators.skew import lookup_join
 from bandfunnel.sources.scratch import saved, temporary_folder
 from bandfunnel.sources.stored import DatedTable, Load
@@ -24,7 +25,9 @@ class EventStore:
     """Every event once, with its first arrival and the number of times that it was delivered."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = DatedTable(spark, path, _EVENT_STORE_SCHEMA, "event_day", self._one_row_per_event)
+        self.table = DatedTable(
+            spark, path, _EVENT_STORE_SCHEMA, "event_day", self._one_row_per_event, keys=_EVENT_COLUMNS
+        )
 
     def merge(self, load: Load, events: DataFrame) -> None:
         """Add a load of deliveries to the days on which its events happened. No stored row is read or rewritten."""
@@ -34,7 +37,7 @@ class EventStore:
             F.col("received_ts").alias("first_received_ts"),
             F.lit(1).alias("delivery_count"),
         )
-        self.table.merge(load, deliveries)
+        self.table.merge(load, spread_evenly(deliveries, _EVENT_COLUMNS, self._one_row_per_event))
 
     def purge(self, updates: DataFrame, first_day: date) -> list[str]:
         """Erase the events from before ``first_day``, and all events of accounts whose latest update closed them.
@@ -72,7 +75,8 @@ class DailyFunnelStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"event_day date, {FUNNEL_SCHEMA}, week_start date"
-        self.table = DatedTable(spark, path, schema, "week_start", add_up_stages, compact_at=16)
+        keys = ["event_day", "campaign_name"]
+        self.table = DatedTable(spark, path, schema, "week_start", add_up_stages, compact_at=16, keys=keys)
 
     def merge(self, load: Load, events: DataFrame, listings: DataFrame) -> None:
         """Add a load's counts to the stored ones; earlier loads are not read again.

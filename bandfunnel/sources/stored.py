@@ -162,6 +162,7 @@ class DatedTable(_VersionedTable):
     set of rows of several, and must give the same whether it meets them at once or in steps, as sums and minima
     do. Reading applies it to the dates that have several parts, and :meth:`compact` stores the result. Where
     dates are small, ``compact_at`` lets a load do that for each date that has reached so many parts.
+    ``keys`` are the columns in which rows agree if they are combined; by them a large read is divided.
     """
 
     def __init__(
@@ -172,10 +173,12 @@ class DatedTable(_VersionedTable):
         date_column: str,
         combine: Combine,
         compact_at: int | None = None,
+        keys: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema)
         self.date_column = date_column
         self.compact_at = compact_at
+        self.keys = [date_column, *keys]
         self._combine = combine
 
     def merge(self, load: Load, rows: DataFrame) -> None:
@@ -208,7 +211,10 @@ class DatedTable(_VersionedTable):
         parts = Counter(map(basename, version.folders))
         whole = [folder for folder in version.folders if parts[basename(folder)] == 1]
         in_parts = [folder for folder in version.folders if parts[basename(folder)] > 1]
-        return self._scan(whole).unionByName(self._combine(self._scan(in_parts))) if in_parts else self._scan(whole)
+        if not in_parts:
+            return self._scan(whole)
+        pieces = self._scan(in_parts)
+        return self._scan(whole).unionByName(self._combine(spread(pieces, self.keys, estimated_size(pieces))))
 
     def _write_dates(self, rows: DataFrame) -> list[str]:
         # Rebalancing gives a small date one file and spreads a large one over many tasks.

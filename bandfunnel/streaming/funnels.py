@@ -60,7 +60,10 @@ class HourlyFunnel(StreamJob):
         super().__init__(spark, folder)
         self.lateness = lateness
         schema = f"hour_start timestamp_ntz, {FUNNEL_SCHEMA}, week_start date"
-        self.counts = DatedTable(spark, f"{folder}/counts", schema, "week_start", add_up_stages, compact_at=16)
+        keys = ["hour_start", "campaign_name"]
+        self.counts = DatedTable(
+            spark, f"{folder}/counts", schema, "week_start", add_up_stages, compact_at=16, keys=keys
+        )
         self.set_aside = LogTable(spark, f"{folder}/set_aside", self.feed.schema)
 
     def read(self) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from bandfunnel.catalog import defining_sql, standard_queries
 from bandfunnel.funnels.trends import weekly_unique_totals
+from bandfunnel.incremental.events import EventStore
 from bandfunnel.settings import HOT_KEY_ROWS, ROWS_PER_TASK, SCAN_PARTITIONS, SHUFFLE_PARTITIONS
 from bandfunnel.sources.stored import Load
 from bandfunnel.sources.tables import Tables
@@ -17,6 +18,7 @@ NOON = "TIMESTAMP_NTZ '2014-12-01 12:00:00'"
 SPREAD_QUERIES = [
     "upsert_consumer_kpis",
     "weekly_unique_totals",
+    "event_store_merge",
 ]
 
 
@@ -76,3 +78,14 @@ def test_weekly_totals_are_counted_in_small_tasks(session):
     events, totals = _with_copies(_contacts(session)), []
     assert most_rows_held(session, lambda: totals.extend(weekly_unique_totals(events).collect())) < 3 * TASK_SIZE
     assert [(row.targeted, row.converted) for row in totals] == [(SIZE // 4 + 1, 0)] * 4
+
+
+def test_a_large_day_is_loaded_and_read_in_small_tasks(session, tmp_path):
+    store, events = EventStore(session, str(tmp_path)), _with_copies(_contacts(session))
+
+    def load_twice_and_read():
+        for number in range(2):
+            store.merge(Load("feed", number), events)
+        assert sorted(store.read().groupBy("delivery_count").count().collect()) == [(2, SIZE), (2 * SIZE, 1)]
+
+    assert most_rows_held(session, load_twice_and_read) < 3 * TASK_SIZE
