@@ -9,8 +9,9 @@ from bandfunnel.functions.times import event_day, week_start
 from bandfunnel.operators.consumers import winning_updates
 from bandfunnel.operators.filters import filter_not_null
 from bandfunnel.operators.funnel import FUNNEL_SCHEMA, add_up_stages, audience_funnel
-from bandfunnel.operators.sizing import spread_evenly
+from bandfunnel.operators.sizing import spread_evenly, tasks_for
 from bandfunnel.operators.skew import lookup_join
+from bandfunnel.settings import SHUFFLE_PARTITIONS, raised_setting
 from bandfunnel.sources.scratch import saved, temporary_folder
 from bandfunnel.sources.stored import DatedTable, Load
 
@@ -49,7 +50,10 @@ class EventStore:
             What :meth:`DatedTable.clean_up` leaves: the folders of other runs that still hold erased events.
         """
         is_expired = F.coalesce("event_day", event_day("first_received_ts")) < F.lit(first_day)
-        with temporary_folder(self.table.spark, "purge") as folder:
+        spark = self.table.spark
+        # Closed accounts that are too many to broadcast meet the whole store in a shuffle.
+        tasks = tasks_for(spark, self.table.estimated_size())
+        with temporary_folder(spark, "purge") as folder, raised_setting(spark, SHUFFLE_PARTITIONS, tasks):
             closed = winning_updates(updates, ["is_closed"]).where("is_closed").select("consumer_id")
             closed = saved(closed, folder / "closed")
             stored = self.read()

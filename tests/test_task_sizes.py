@@ -5,6 +5,7 @@ import pytest
 from bandfunnel.catalog import defining_sql, standard_queries
 from bandfunnel.funnels.trends import weekly_unique_totals
 from bandfunnel.incremental.events import EventStore
+from bandfunnel.incremental.queries import FIRST_DAY_TO_KEEP
 from bandfunnel.settings import HOT_KEY_ROWS, ROWS_PER_TASK, SCAN_PARTITIONS, SHUFFLE_PARTITIONS
 from bandfunnel.sources.stored import Load
 from bandfunnel.sources.tables import Tables
@@ -19,6 +20,7 @@ SPREAD_QUERIES = [
     "upsert_consumer_kpis",
     "weekly_unique_totals",
     "event_store_merge",
+    "purge_event_store",
 ]
 
 
@@ -89,3 +91,14 @@ def test_a_large_day_is_loaded_and_read_in_small_tasks(session, tmp_path):
         assert sorted(store.read().groupBy("delivery_count").count().collect()) == [(2, SIZE), (2 * SIZE, 1)]
 
     assert most_rows_held(session, load_twice_and_read) < 3 * TASK_SIZE
+
+
+def test_a_large_store_is_purged_in_small_tasks(session, tmp_path):
+    store = EventStore(session, str(tmp_path))
+    for number in range(2):
+        store.merge(Load("feed", number), _contacts(session))
+    closings = session.range(100).selectExpr(
+        "id AS update_id", "sha2(string(id), 256) AS consumer_id", f"{NOON} AS effective_ts", "true AS is_closed"
+    )
+    assert most_rows_held(session, lambda: store.purge(closings, FIRST_DAY_TO_KEEP)) < 3 * TASK_SIZE
+    assert store.read().count() == SIZE - 4 * 100
