language_model_scores (op10): score training texts from their folds

Symptom: Scoring a corpus of 0.51 GB shuffled 4,213 MB, 8.27 times its size.
Evidence: Training looked up the rare words of nine tenths of the texts in 1,212 MB of shuffles and threw the result away. Scoring then did the same for all texts, in another 1,342 MB.
Fix: train_language_model(with_scores=True) scores its documents from the folds that it has saved anyway, so only held-out documents go through the joins of score_documents. Nothing more is broadcast or cached.
Effect: at 0.6 GB of input CPU 1156 -> 1137 s, shuffle 4.35 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 5.92 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 7108 -> 6381 s, shuffle 38.44 -> 26.29 GB, spill 0.00 -> 0.00 GB, read 60.49 -> 58.64 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 0.6 GB of input CPU 643 -> 650 s, shuffle 1.46 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 88 -> 84 MB.

@@ -43,6 +43,7 @@ _MAX_WORD_BYTES = 64
 # Too little to show in a score. It keeps the softmax of a class without words defined.
 _EMPTY_BIN_MASS = 1e-20
 _TOKEN_COLUMNS = ("text", "bins", "rare_places", "rare_bins")
+_SCORING_COLUMNS = ("key", "log_counts", *_TOKEN_COLUMNS)
 
 
 class _Lexicon(NamedTuple):
@@ -62,12 +63,16 @@ class _Lexicon(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """A trained model. ``rare_words`` is a table of ``word``, ``count`` and ``bin`` for all that the lexicon lacks."""
+    """A trained model. ``rare_words`` is a table of ``word``, ``count`` and ``bin`` for all that the lexicon lacks.
+
+    ``training_scores``, if they were asked for, are what :func:`score_documents` gives for the training documents.
+    """
 
     lexicon: _Lexicon
     maxent: MaxEnt
     rare_words: DataFrame
     train_tokens: int
+    training_scores: DataFrame | None = None
 
 
 def train_language_model(
@@ -76,6 +81,7 @@ def train_language_model(
     steps: int = 4,
     lexicon_size: int = 1 << 17,
     table_bits: int | None = None,
+    with_scores: bool = False,
 ) -> LanguageModel:
     """Learn from all tokens of all documents: the words between ASCII white space, A-Z lowered, and one end.
 
@@ -89,6 +95,8 @@ def train_language_model(
         lexicon_size: The most words that are broadcast. It divides the work and changes no score.
         table_bits: Each feature has ``2 ** table_bits`` rows of weights for each softmax. By default they follow
             the number of tokens, by :func:`maxent.table_bits_for`.
+        with_scores: Also score the documents, which then need a ``doc_id``. Training has looked up all their words,
+            so this takes no shuffle, whereas :func:`score_documents` would look them up again.
     """
     hint = F.lit("") if class_hint is None else whole_text(class_hint)
     texts = documents.select(hint.alias("hint"), whole_text().alias("text"))
@@ -106,15 +114,21 @@ def train_language_model(
     train_tokens = int(tokens.sum())
     bin_mass = np.maximum(np.bincount(bins, tokens + SMOOTHING * types, BINS), _EMPTY_BIN_MASS)
     maxent = MaxEnt.untrained(bin_mass, table_bits_for(train_tokens) if table_bits is None else table_bits)
-    if steps:
+    scores = None
+    if steps or with_scores:
+        n_folds = max(steps, 1)
         with temporary_folder(documents.sparkSession, "training") as folder:
-            folds = texts.select(F.pmod(F.xxhash64("text"), F.lit(steps)).alias("fold"), "text")
+            folds = keyed_texts(documents) if with_scores else texts.select("text")
+            folds = folds.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(n_folds)))
+            columns = _SCORING_COLUMNS if with_scores else _TOKEN_COLUMNS
             with _encoded(folds, lexicon, rare_words) as encoded:
-                folds = saved(encoded.select("fold", *_TOKEN_COLUMNS), folder / "folds")
-            tasks = 1 + train_tokens // (steps * _TASK_TOKENS_PER_ROW * maxent.weights.shape[2])
+                folds = saved(encoded.select("fold", *columns), folder / "folds")
+            tasks = 1 + train_tokens // (n_folds * _TASK_TOKENS_PER_ROW * maxent.weights.shape[2])
             for step in range(steps):
                 _take_step(folds.where(F.col("fold") == step).coalesce(tasks), maxent)
-    return LanguageModel(lexicon, maxent, rare_words, train_tokens)
+            if with_scores:
+                scores = _scores(folds, maxent)
+    return LanguageModel(lexicon, maxent, rare_words, train_tokens, scores)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -131,10 +145,15 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         probabilities ``base_score``, by smoothed word frequencies alone, and ``score``, by the model.
     """
     with _encoded(keyed_texts(documents), model.lexicon, model.rare_words) as encoded:
-        encoded = encoded.select(F.col("key.id").alias("doc_id"), "log_counts", *_TOKEN_COLUMNS)
-        columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        with _shared(documents.sparkSession, model.maxent) as get_maxent:
-            return saved(encoded.mapInArrow(partial(_score_texts, get_maxent), columns))
+        return _scores(encoded, model.maxent)
+
+
+def _scores(encoded: DataFrame, maxent: MaxEnt) -> DataFrame:
+    """The saved scores of keyed rows from :func:`_encoded`."""
+    encoded = encoded.select(*_SCORING_COLUMNS).withColumn("doc_id", F.col("key.id")).drop("key")
+    columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    with _shared(encoded.sparkSession, maxent) as get_maxent:
+        return saved(encoded.mapInArrow(partial(_score_texts, get_maxent), columns))
 
 
 @contextmanager

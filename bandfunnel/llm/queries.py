@@ -103,8 +103,9 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a model that learned from nine tenths of them."""
     documents = read_table(spark, sf_dir, "documents")
-    model = train_language_model(documents.where(~_held_out()))
-    return score_documents(documents, model).select(
+    model = train_language_model(documents.where(~_held_out()), with_scores=True)
+    held_out_scores = score_documents(documents.where(_held_out()), model)
+    return model.training_scores.unionByName(held_out_scores).select(
         "doc_id",
         _held_out().alias("held_out"),
         "n_tokens",

@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 
 from bandfunnel.llm import queries
+from bandfunnel.llm.corpus import read_table
 from bandfunnel.llm.language_model import score_documents, train_language_model
 from bandfunnel.llm.maxent import BINS, HISTORY, MaxEnt, Tokens, table_bits_for
+from bandfunnel.sources.tables import constant_table
 from tests.llm import corpora
-from tests.support import AS_IF_LARGE, assert_same_rows, session_with
+from tests.support import AS_IF_LARGE, assert_same_rows, bytes_shuffled, session_with
 
 
 def _tokens(text):
@@ -81,6 +83,26 @@ def test_the_size_of_the_lexicon_changes_no_score(spark):
     assert (tiny[:40, -1] > tiny[:40, -2]).all()
 
 
+@pytest.mark.parametrize("steps", [0, 2])
+def test_training_scores_are_those_of_scoring_the_documents_afterwards(spark, steps):
+    rows = [(seed % 7, f"{corpora.prose(seed)} once{seed}") for seed in range(10)]
+    rows += [rows[0], (None, corpora.prose(1)), (None, None), (20, None), (21, ""), (22, " \n")]
+    documents = constant_table(spark, rows, "doc_id bigint, text string")
+    model = train_language_model(documents, None, steps, lexicon_size=9, table_bits=8, with_scores=True)
+    assert model.training_scores.count() == len(rows)
+    assert_same_rows(model.training_scores, score_documents(documents, model))
+
+
+def test_scoring_a_corpus_does_not_shuffle_its_training_texts_again(spark, tmp_path):
+    # Made-up words that are too long for the lexicon, so every one of them is looked up by the join.
+    draw, words = random.Random(0), [f"{'a' * 70}{number}" for number in range(20)]
+    ids = [doc_id for doc_id in range(50) if crc32(str(doc_id).encode()) % 10]
+    rows = [(doc_id, " ".join(draw.choices(words, k=4000)), "en", "a", 0) for doc_id in ids]
+    folder = corpora.write(tmp_path, documents=rows)
+    training = bytes_shuffled(spark, lambda: train_language_model(read_table(spark, folder, "documents")))
+    assert bytes_shuffled(spark, lambda: queries.language_model_scores(spark, folder).collect()) < 1.05 * training
+
+
 def test_the_order_of_words_beyond_the_lexicon_is_learned(spark):
     words = [f"{'a' * 40}{number}{'z' * 40}" for number in range(10, 30)]
     texts = [" ".join((words * 4)[begin % 20 :][: 40 + begin // 20]) for begin in range(100)]
