@@ -181,6 +181,10 @@ class DatedTable(_VersionedTable):
         self.keys = [date_column, *keys]
         self._combine = combine
 
+    def read_parts(self) -> DataFrame:
+        """The current rows as they are stored. A date's parts are not combined, so nothing is shuffled."""
+        return self._scan(self._current().folders)
+
     def merge(self, load: Load, rows: DataFrame) -> None:
         """Add the rows, unless the table has the load already."""
         version = self._current()

@@ -98,6 +98,11 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int,
     return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the action's scans read. A row that is read twice counts twice."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
 def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many bytes the action's jobs write to shuffle files."""
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))

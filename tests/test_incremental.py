@@ -19,12 +19,14 @@ from bandfunnel.operators.consumers import band_listings
 from bandfunnel.sources.stored import KeyedTable, Load, LogTable
 from bandfunnel.sources.tables import SCHEMAS, Tables, constant_table
 from tests.support import (
+    AS_IF_LARGE,
     Stop,
     assert_matches_sql,
     assert_same_rows,
     physical_plan,
     rows_moved,
     rows_of,
+    rows_read,
     session_with,
     stop_before_publishing,
 )
@@ -124,6 +126,47 @@ def test_a_purge_survives_a_stop_and_leaves_no_erased_event_in_any_file(spark, o
     assert _rows_in_files(tmp_path) == store.read().count() and (tmp_path / "data/notes.txt").exists()
 
 
+def _closings(spark, *consumer_ids):
+    rows = [(number, consumer_id, datetime(2014, 12, 1), True) for number, consumer_id in enumerate(consumer_ids)]
+    schema = "update_id bigint, consumer_id string, effective_ts timestamp_ntz, is_closed boolean"
+    return constant_table(spark, rows, schema)
+
+
+def test_a_purge_reads_expired_days_once_and_combines_only_what_it_rewrites(spark, tmp_path):
+    # Made-up events, 1,000 on each of three days: one expired, one with a closed account, and one that stays as it is.
+    events = spark.range(3000).selectExpr(
+        "string(id) AS consumer_id",
+        "'A' AS campaign_name",
+        "timestampadd(DAY, id % 3, TIMESTAMP_NTZ '2014-11-09 12:00:00') AS event_ts",
+        "5 AS event_type_id",
+        "TIMESTAMP_NTZ '2014-12-01 12:00:00' AS received_ts",
+    )
+    store = EventStore(spark, str(tmp_path))
+    for number in range(2):
+        store.merge(Load("feed", number), events)
+    assert rows_read(spark, lambda: store.purge(_closings(spark, "1"), FIRST_DAY_TO_KEEP)) < 2 * (3000 + 1000) + 10
+    assert store.read().count() == 1999
+    shuffled, _ = rows_moved(spark, lambda: store.purge(_closings(spark, "1"), FIRST_DAY_TO_KEEP))
+    assert shuffled < 10
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_a_purge_judges_an_event_without_a_time_by_its_first_arrival_in_any_load(spark, tmp_path, settings):
+    session, early, late = session_with(spark, settings), datetime(2014, 11, 9, 23, 59), datetime(2014, 11, 10)
+    store = EventStore(session, str(tmp_path))
+    assert store.purge(_closings(session, "closed"), FIRST_DAY_TO_KEEP) == []
+    # Made-up deliveries, all without campaign, time or code.
+    loads = [[("old", late), ("kept", late), ("kept", late), ("closed", late)], [("old", early), ("kept", late)]]
+    for number, arrivals in enumerate(loads):
+        rows = [(consumer_id, None, None, None, received_ts) for consumer_id, received_ts in arrivals]
+        store.merge(Load("feed", number), constant_table(session, rows, SCHEMAS["campaign_events"]))
+
+    store.purge(_closings(session), FIRST_DAY_TO_KEEP)
+    assert_same_rows(store.read().select("consumer_id", "delivery_count"), [("closed", 1), ("kept", 3)])
+    store.purge(_closings(session, "closed"), FIRST_DAY_TO_KEEP)
+    assert_same_rows(store.read(), [("kept", None, None, None, None, late, 3)])
+
+
 def test_a_purge_lists_the_superseded_folders_of_other_runs_and_removes_none(spark, odd, tmp_path):
     EventStore(spark, str(tmp_path)).merge(Load("all"), odd.events)
     store = EventStore(spark, str(tmp_path))
