@@ -7,7 +7,9 @@ most rows are a group of their own, combining them before the shuffle also holds
 from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from bandfunnel.operators.skew import hot_key_test
 from bandfunnel.settings import ROWS_PER_TASK
@@ -40,10 +42,17 @@ def spread_evenly(rows: DataFrame, keys: Sequence[str], combine: Callable[[DataF
     """Count the rows and :func:`spread` them. Those of hot keys are first shrunk by ``combine``, where they lie.
 
     ``combine`` must keep the columns, and leave the result of the grouping that follows as it is.
+    The scan that samples the keys also counts the rows.
     """
     if tasks_for(rows.sparkSession, estimated_size(rows)) == 1:
         return rows
-    size, is_hot = rows.count(), hot_key_test(rows, keys)
+    scanned = Observation()
+    is_hot = hot_key_test(rows.select(*keys).observe(scanned, F.count("*").alias("size")), keys)
+    try:
+        size = scanned.get["size"]
+    except Py4JJavaError:
+        # Spark discards the observation if the rows are so few that their sample is empty.
+        size = rows.count()
     if is_hot is not None:
         rows = rows.where(~is_hot).unionByName(combine(rows.where(is_hot)))
     return spread(rows, keys, size)

@@ -12,7 +12,7 @@ from bandfunnel.sources.tables import Tables
 from bandfunnel.streaming.journeys import ContactBursts
 from bandfunnel.streaming.replay import replay
 from bandfunnel.streaming.sql import STREAM_CONTACT_BURSTS
-from tests.support import AS_IF_LARGE, assert_matches_sql, most_rows_held, session_with
+from tests.support import AS_IF_LARGE, assert_matches_sql, most_rows_held, rows_read, session_with
 
 SIZE, TASK_SIZE = 16_000, 2_000
 NOON = "TIMESTAMP_NTZ '2014-12-01 12:00:00'"
@@ -93,6 +93,18 @@ def test_a_large_day_is_loaded_and_read_in_small_tasks(session, tmp_path):
     assert most_rows_held(session, load_twice_and_read) < 3 * TASK_SIZE
 
 
+def test_a_large_load_is_read_once_to_plan_it_and_once_to_store_it(session, tmp_path):
+    store = EventStore(session, str(tmp_path))
+    assert rows_read(session, lambda: store.merge(Load("feed"), _contacts(session))) == 2 * SIZE
+
+
+@pytest.mark.parametrize("size", [0, 1])
+def test_a_load_may_be_next_to_nothing_of_a_large_table(session, tmp_path, size):
+    store = EventStore(session, str(tmp_path))
+    store.merge(Load("feed"), _contacts(session).where(f"consumer_id = sha2('0', 256) AND minute(event_ts) < {size}"))
+    assert store.read().count() == size
+
+
 def test_a_large_store_is_purged_in_small_tasks(session, tmp_path):
     store = EventStore(session, str(tmp_path))
     for number in range(2):
